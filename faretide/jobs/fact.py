@@ -20,6 +20,7 @@ from faretide.schemas import RIDE_COLUMNS, RIDE_UPDATES, RIDES, TEXT, conform
 from faretide.sources.keyed import UPSERT, KeyedTable
 from faretide.sources.scratch import materialize, scratch_scope
 from faretide.sources.store import Commit, Store, read_commits
+from faretide.sources.tables import fingerprint, read_table
 
 BUILD = "build"
 _STORED = StructType([*RIDES, RIDE_UPDATES["update_id"], RIDE_UPDATES["received_at"], StructField("change_type", TEXT)])
@@ -80,6 +81,15 @@ class FactTable:
             commit.write("medians", cleaning.medians)
             commit.write_note("report", {"source": source, **_build_report(cleaning, stored_rows)})
 
+    def build_from(self, data_dir: str, **options: bool) -> None:
+        """`build` from the staging table in a data folder, noting which files it then had."""
+        source = fingerprint(self.spark, data_dir, "stg_rides_raw")
+        self.build(read_table(self.spark, data_dir, "stg_rides_raw"), source=source, **options)
+
+    def is_built_from(self, data_dir: str) -> bool:
+        """Whether the latest build comes from the staging files that the data folder has now."""
+        return bool(self.builds()) and self.report()["source"] == fingerprint(self.spark, data_dir, "stg_rides_raw")
+
     def merge(self, updates: DataFrame) -> None:
         """Insert late rides and replace corrected ones.
 

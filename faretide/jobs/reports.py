@@ -61,22 +61,18 @@ def read_report(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
     return _report_store(spark, warehouse, name).latest().read("rows")
 
 
-def ensure_fact(spark: SparkSession, data_dir: str, warehouse: str) -> FactTable:
-    """The warehouse's fact table, built first unless it already comes from the present staging files."""
-    fact = FactTable(spark, warehouse)
-    staging = fingerprint(spark, data_dir, "stg_rides_raw")
-    if not fact.builds() or fact.report()["source"] != staging:
-        fact.build(read_table(spark, data_dir, "stg_rides_raw"), source=staging)
-    return fact
-
-
 def publish_reports(
     spark: SparkSession, data_dir: str, warehouse: str, names: Sequence[str] = tuple(REPORTS)
 ) -> dict[str, DataFrame]:
-    """Store the named reports, or all, under `reports/`, and return them as stored."""
+    """Store the named reports, or all, under `reports/`, and return them as stored.
+
+    The fact table is built first, unless it already comes from the present staging files.
+    """
     if unknown := sorted(set(names) - set(REPORTS)):
         raise ValueError(f"no such report: {', '.join(unknown)}")
-    fact = ensure_fact(spark, data_dir, warehouse)
+    fact = FactTable(spark, warehouse)
+    if not fact.is_built_from(data_dir):
+        fact.build_from(data_dir)
     version, rides = fact.store.latest().name, fact.rides()
 
     def publish(name: str) -> DataFrame:
@@ -94,8 +90,8 @@ def publish_reports(
 
 def row_counts(reports: Mapping[str, DataFrame]) -> DataFrame:
     """The `row_count` of each `report`."""
-    counts = (rows.select(F.lit(name).alias("report"), F.count("*").alias("row_count")) for name, rows in reports.items())
-    return reduce(DataFrame.unionByName, counts)
+    counts = (rows.select(F.lit(name), F.count("*")) for name, rows in reports.items())
+    return reduce(DataFrame.union, counts).toDF("report", "row_count")
 
 
 def run_study(spark: SparkSession, data_dir: str, warehouse: str) -> DataFrame:

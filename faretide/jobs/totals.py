@@ -24,7 +24,8 @@ _CELL = ["request_date", "zone_id"]
 
 def _entries(rides: DataFrame, sign: int = 1) -> DataFrame:
     """What each ride adds to, or takes from, its date and zone."""
-    return rides.select(clock.request_date(), "zone_id", F.lit(sign).alias("rides"), (sign * paid_fare()).alias("revenue"))
+    revenue = (sign * paid_fare()).alias("revenue")
+    return rides.select(clock.request_date(), "zone_id", F.lit(sign).alias("rides"), revenue)
 
 
 def _summed(*entries: DataFrame) -> DataFrame:

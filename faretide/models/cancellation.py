@@ -36,14 +36,12 @@ def train_and_score(rides: DataFrame, cutoff: date, warehouse: str) -> Scored:
 
     Rides without a status are left out. The baseline ranks rides by their multiplier alone.
     """
-    known = rides.where(F.col("ride_status").isNotNull())
+    known = rides.where(F.col("ride_status").isNotNull()).withColumn("cancelled", is_rider_cancel())
     is_history = F.col("request_timestamp") < clock.at(cutoff)
     with model_store(rides.sparkSession, warehouse, "cancellation").commit(str(cutoff)) as commit:
-        model = fit_classifier(known.where(is_history), features(), is_rider_cancel(), f"{commit.path}/model")
+        model = fit_classifier(known.where(is_history), features(), F.col("cancelled"), f"{commit.path}/model")
         scored = with_probability(known.where(~is_history), model, features(), "cancel_probability")
-        scores = commit.write(
-            "rows", scored.select("ride_id", is_rider_cancel().alias("cancelled"), "cancel_probability", "surge_multiplier")
-        )
+        scores = commit.write("rows", scored.select("ride_id", "cancelled", "cancel_probability", "surge_multiplier"))
         quality = classifier_quality(scores, "cancelled", "cancel_probability", "surge_multiplier")
         commit.write_note("quality", quality)
     return Scored(scores.drop("surge_multiplier"), quality)

@@ -56,7 +56,9 @@ def train_and_score(rides: DataFrame, cutoff: date, warehouse: str) -> Scored:
         a_week_earlier = rider_histories(rides, cutoff - HORIZON)
         model = fit_classifier(a_week_earlier, features(), F.col("churned"), f"{commit.path}/model")
         scored = with_probability(rider_histories(rides, cutoff), model, features(), "churn_probability")
-        scores = commit.write("rows", scored.select("rider_id", "past_rides", "churned", "churn_probability", "days_away"))
+        scores = commit.write(
+            "rows", scored.select("rider_id", "past_rides", "churned", "churn_probability", "days_away")
+        )
         quality = classifier_quality(scores, "churned", "churn_probability", "days_away")
         commit.write_note("quality", quality)
     return Scored(scores.drop("days_away"), quality)

@@ -104,9 +104,8 @@ def _event_hours(calendar: DataFrame, start: date, hours: int) -> DataFrame:
 
 
 def _outlook(predicted: DataFrame) -> DataFrame:
-    trigger = (
-        F.when(F.col("event"), "event").when(F.col("rain"), "rain").when(F.col("hour_factor") >= RUSH_FACTOR, "rush_hour")
-    )
+    is_rush_hour = F.col("hour_factor") >= RUSH_FACTOR
+    trigger = F.when(F.col("event"), "event").when(F.col("rain"), "rain").when(is_rush_hour, "rush_hour")
     return predicted.select(
         *_MARKET,
         "zone_id",

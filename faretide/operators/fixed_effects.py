@@ -35,7 +35,7 @@ class TwoWayFit(NamedTuple):
 
 def two_way_slope(panel: DataFrame, *, y: str, x: str, unit: str, period: str) -> TwoWayFit:
     """Fit `y = slope * x + a[unit] + b[period]` by least squares. Each unit has a period at most once."""
-    cells = panel.select(F.col(unit).alias("unit"), F.col(period).alias("period"), F.col(x).alias("x"), F.col(y).alias("y"))
+    cells = panel.select(unit, period, x, y).toDF("unit", "period", "x", "y")
     # The cache keeps each unit's rows together and in order, so the passes shuffle only period sums.
     cells = cells.repartition("unit").sortWithinPartitions("unit").persist()
     try:

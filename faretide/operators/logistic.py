@@ -89,6 +89,7 @@ def _newton_step(cells: DataFrame, state: DataFrame, by: str) -> DataFrame:
     level_step = F.try_divide("r", "w")
     slope_step = F.try_divide(F.col("rx") - shift * F.col("r"), F.col("wxx") - shift * F.col("wx"))
     improved = (F.col("loss") <= F.col("best_loss") * (1 + 1e-12)) & slope_step.isNotNull()
+    movement = F.abs(level_step) + F.abs(slope_step) * F.col("width")
     forward = {
         "centre": F.col("centre") + shift,
         "level": F.col("level") + F.col("slope") * shift + level_step,
@@ -96,7 +97,7 @@ def _newton_step(cells: DataFrame, state: DataFrame, by: str) -> DataFrame:
         "level_step": level_step,
         "slope_step": slope_step,
         "best_loss": F.col("loss"),
-        "moving": F.abs(level_step) + F.abs(slope_step) * F.col("width") > _TOLERANCE * (1 + F.abs("slope") * F.col("width")),
+        "moving": movement > _TOLERANCE * (1 + F.abs("slope") * F.col("width")),
     }
     back = {
         "level": F.col("level") - F.col("level_step") / 2,
@@ -104,9 +105,5 @@ def _newton_step(cells: DataFrame, state: DataFrame, by: str) -> DataFrame:
         "level_step": F.col("level_step") / 2,
         "slope_step": F.col("slope_step") / 2,
     }
-    return sums.select(
-        *(
-            F.when(improved, forward[name]).otherwise(back.get(name, F.col(name))).alias(name) if name in forward else name
-            for name in state.columns
-        )
-    )
+    updated = {name: F.when(improved, value).otherwise(back.get(name, F.col(name))) for name, value in forward.items()}
+    return sums.withColumns(updated).select(*state.columns)

@@ -11,7 +11,9 @@ from faretide.sources.tables import read_table
 _DELIVERIES = {"ride_csv_lines": RIDE_FEED, "supply_csv_lines": SUPPLY_FEED}
 
 
-def _imported(spark: SparkSession, data_dir: str, table: str, warehouse: str, max_files: int | None = None) -> FileImport:
+def _imported(
+    spark: SparkSession, data_dir: str, table: str, warehouse: str, max_files: int | None = None
+) -> FileImport:
     job = FileImport(spark, warehouse, _DELIVERIES[table])
     job.import_lines(read_table(spark, data_dir, table), max_files)
     return job

@@ -8,7 +8,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-_DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
+_DIALECT = {
+    "header": True,
+    "encoding": "UTF-8",
+    "escape": '"',
+    # Left unset, this is the NUL character, which the reader then drops next to a quote.
+    "charToEscapeQuoteEscaping": '"',
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
+}
 # A file whose fields may hold line breaks is read by a single task, so none may grow large.
 ROWS_PER_FILE = 1_000_000
 

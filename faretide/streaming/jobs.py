@@ -23,8 +23,8 @@ def ingest_rides(live: LiveFolder, raw: DataFrame) -> LiveTable:
 
 
 def latest_ride_state(live: LiveFolder, feed: DataFrame) -> LiveTable:
-    """Keep each ride's latest reported state in `ride_state`."""
-    return live.upsert("ride_state", updates.latest_ride_state(feed), ["ride_id"])
+    """Keep each ride's latest reported state in `latest_ride_state`."""
+    return live.upsert("latest_ride_state", updates.latest_ride_state(feed), ["ride_id"])
 
 
 def feed_health(live: LiveFolder, feed: DataFrame) -> LiveTable:

@@ -83,7 +83,8 @@ class LiveFolder:
             if then:
                 then(stored)
 
-        return LiveTable([self._start(name, stream.writeStream.outputMode("update").foreachBatch(store_batch))], table.read)
+        query = self._start(name, stream.writeStream.outputMode("update").foreachBatch(store_batch))
+        return LiveTable([query], table.read)
 
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
