@@ -29,6 +29,7 @@ from faretide.operators.imputation import fill_from_groups
 from faretide.operators.outliers import Limits, iqr_fences, null_outside
 from faretide.sources.scratch import materialize
 
+PREVIEW_ROWS = 10
 # The columns in which values are expected to be missing, by the name of their count in the profile.
 OFTEN_MISSING = {
     "null_distance": "distance_km",
@@ -69,14 +70,18 @@ def _by_table(reports: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, labelled)
 
 
-def preview_rows(raw: DataFrame, n: int = 10) -> DataFrame:
+def preview_rows(raw: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
     """The `n` least whole rows: a first look at a table that is the same on every run."""
     return raw.orderBy(*map(F.asc_nulls_last, raw.columns)).limit(n)
 
 
+def _missing_counts() -> list[Column]:
+    return [F.count_if(parsing.is_missing(F.col(column))).alias(name) for name, column in OFTEN_MISSING.items()]
+
+
 def missing_value_profile(raw: DataFrame) -> DataFrame:
-    """One row: `total_rows`, and the null or empty values in each column that often lacks them."""
-    return profiling.count_where(raw, {n: parsing.is_missing(F.col(c)) for n, c in OFTEN_MISSING.items()})
+    """One row: the null or empty values in each column that often lacks them."""
+    return raw.agg(*_missing_counts())
 
 
 def invalid_numeric_values(raw: DataFrame, columns: Sequence[str] = tuple(NUMBER_SPELLINGS)) -> DataFrame:
@@ -86,14 +91,15 @@ def invalid_numeric_values(raw: DataFrame, columns: Sequence[str] = tuple(NUMBER
 
 def profile_summary(raw: DataFrame, repeated_ids: DataFrame, invalid_multipliers: DataFrame) -> DataFrame:
     """One row that sums up staging, given the full lists of its repeated ids and malformed multipliers."""
-    distances = profiling.numeric_range(raw, "distance_km")
-    return missing_value_profile(raw).withColumns(
-        {
-            "duplicate_keys": repeated_ids.select(F.count("*")).scalar(),
-            "invalid_surge_values": invalid_multipliers.select(F.count("*")).scalar(),
-            "min_distance": distances.select("min").scalar(),
-            "max_distance": distances.select("max").scalar(),
-        }
+    distance = parsing.plain_double(F.col("distance_km"))
+    extremes = F.min(distance).alias("min_distance"), F.max(distance).alias("max_distance")
+    return raw.agg(F.count("*").alias("total_rows"), *_missing_counts(), *extremes).select(
+        "total_rows",
+        *OFTEN_MISSING,
+        repeated_ids.select(F.count("*")).scalar().alias("duplicate_keys"),
+        invalid_multipliers.select(F.count("*")).scalar().alias("invalid_surge_values"),
+        "min_distance",
+        "max_distance",
     )
 
 
@@ -145,7 +151,8 @@ def daily_defect_counts(raw: DataFrame) -> DataFrame:
 
 def null_audit(fenced: DataFrame) -> DataFrame:
     """One row: the nulls that are left after fencing, which filling and dropping then deal with."""
-    return profiling.count_where(fenced, {name: F.col(column).isNull() for name, column in AUDITED.items()})
+    nulls = [F.count_if(F.col(column).isNull()).alias(name) for name, column in AUDITED.items()]
+    return fenced.agg(F.count("*").alias("total_rows"), *nulls)
 
 
 def stage_row_counts(cleaning: RideCleaning) -> DataFrame:

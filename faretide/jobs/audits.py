@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faretide.analyses import quality
-from faretide.sources.scratch import materialize_summary, scratch_scope
+from faretide.analyses.quality import PREVIEW_ROWS
+from faretide.concurrency import side_by_side
+from faretide.sources.scratch import inline_table, materialize_summary, scratch_scope
 from faretide.sources.store import Store
 from faretide.sources.tables import POSITION_COLUMNS, with_position
 
@@ -21,10 +23,14 @@ def publish_raw_profile(raw: DataFrame, warehouse: str, label: str = "profile",
     Beside the summary go a `preview` of ten rows, all `repeated_ids` with their counts, and the most
     frequent `malformed_multipliers`, up to `examples` of them.
     """
-    with Store(raw.sparkSession, f"{warehouse}/{RAW_PROFILE}").commit(label) as commit:
-        commit.write("preview", quality.preview_rows(raw))
-        repeated = commit.write("repeated_ids", raw.groupBy("ride_id").count().where(F.col("count") > 1))
-        malformed = materialize_summary(quality.invalid_numeric_values(raw, ["surge_multiplier"]))
+    spark = raw.sparkSession
+    with scratch_scope(), Store(spark, f"{warehouse}/{RAW_PROFILE}").commit(label) as commit:
+        _, repeated, malformed = side_by_side(
+            spark,
+            lambda: commit.write("preview", inline_table(spark, raw.take(PREVIEW_ROWS), raw.schema).coalesce(1)),
+            lambda: commit.write("repeated_ids", raw.groupBy("ride_id").count().where(F.col("count") > 1)),
+            lambda: materialize_summary(quality.invalid_numeric_values(raw, ["surge_multiplier"])),
+        )
         commit.write("malformed_multipliers", malformed.orderBy(F.desc("occurrences"), "raw_value").limit(examples))
         return commit.write("rows", quality.profile_summary(raw, repeated, malformed))
 

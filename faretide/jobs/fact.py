@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from faretide.analyses.quality import AUDITED
+from faretide.analyses.quality import null_audit
 from faretide.cleaning import RideCleaning, has_core_values, rejection_reason, require_strictly_typed, type_columns
-from faretide.errors import DataQualityError, StorageError
+from faretide.concurrency import side_by_side
+from faretide.errors import StorageError
 from faretide.operators.dedup import first_per_key
 from faretide.operators.imputation import fill_from_groups
 from faretide.operators.outliers import Limits, null_outside
-from faretide.operators.profiling import count_where, require_key
+from faretide.operators.profiling import require_key
 from faretide.schemas import RIDE_COLUMNS, RIDE_UPDATES, RIDES, TEXT, conform
 from faretide.sources.keyed import UPSERT, KeyedTable
 from faretide.sources.scratch import materialize, scratch_scope
@@ -77,9 +78,18 @@ class FactTable:
         with scratch_scope(), self.store.commit(BUILD) as commit:
             cleaning = RideCleaning(raw)
             rides = cleaning.clean.orderBy("request_timestamp", "ride_id") if cluster_by_time else cleaning.clean
-            stored_rows = require_key(commit.write("rows", rides), ["ride_id"])
-            commit.write("medians", cleaning.medians)
-            commit.write_note("report", {"source": source, **_build_report(cleaning, stored_rows)})
+            stored = commit.write("rows", rides)
+            clean_rows, raw_rows, audit, _ = side_by_side(
+                self.spark,
+                lambda: require_key(stored, ["ride_id"]),
+                raw.count,
+                lambda: null_audit(cleaning.fenced).first(),
+                lambda: commit.write("medians", cleaning.medians),
+            )
+            stage_rows = dict(raw=raw_rows, typed=audit.total_rows, outliers_nulled=audit.total_rows, clean=clean_rows)
+            fences = {name: asdict(found) for name, found in cleaning.fences.items()}
+            report = dict(source=source, stage_rows=stage_rows, fences=fences, null_audit=audit.asDict())
+            commit.write_note("report", report)
 
     def build_from(self, data_dir: str, **options: bool) -> None:
         """`build` from the staging table in a data folder, noting which files it then had."""
@@ -139,21 +149,3 @@ class FactTable:
 
 def _limits(ends: dict) -> Limits:
     return Limits(*(None if ends[side] is None else Decimal(ends[side]) for side in ("lower", "upper")))
-
-
-def _build_report(cleaning: RideCleaning, stored_rows: int) -> dict:
-    conditions = {name: F.col(column).isNull() for name, column in AUDITED.items()}
-    audit = count_where(cleaning.fenced, {**conditions, "complete": has_core_values()}).first().asDict()
-    if (complete := audit.pop("complete")) != stored_rows:
-        raise DataQualityError(f"{complete} rides are clean, but {stored_rows} were stored")
-    typed_rows = audit["total_rows"]
-    return {
-        "stage_rows": {
-            "raw": cleaning.raw.count(),
-            "typed": typed_rows,
-            "outliers_nulled": typed_rows,
-            "clean": stored_rows,
-        },
-        "fences": {name: asdict(fences) for name, fences in cleaning.fences.items()},
-        "null_audit": audit,
-    }

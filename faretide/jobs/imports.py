@@ -96,8 +96,7 @@ class FileImport:
             return
 
         def records_of(chosen: DataFrame) -> DataFrame:
-            records = attach(lines.where(is_data), chosen.select("file_name"), ["file_name"], "left_semi")
-            return csv_lines.with_fields(records, self.columns)
+            return attach(lines.where(is_data), chosen.select("file_name"), ["file_name"], "left_semi")
 
         with self.store.commit(APPEND) as commit:
             bad = commit.write("quarantine", self._bad_records(records_of(files)))
@@ -109,6 +108,8 @@ class FileImport:
         return files.join(self.ledger(), "file_name", "left_anti")
 
     def _bad_records(self, records: DataFrame) -> DataFrame:
+        if self.feed.readers:
+            records = csv_lines.with_fields(records, self.columns)
         problem = F.when(~csv_lines.is_record(F.col("line_text"), len(self.columns)), "bad_fields_or_quotes")
         for name, read in self.feed.readers.items():
             problem = problem.when(F.col(name).isNotNull() & read(F.col(name)).isNull(), f"bad_{name}")
@@ -116,7 +117,7 @@ class FileImport:
 
     def _typed(self, records: DataFrame) -> DataFrame:
         typed = {name: read(F.col(name)) for name, read in self.feed.readers.items()}
-        return records.select("file_name", *self.columns).withColumns(typed)
+        return csv_lines.with_fields(records, self.columns).select("file_name", *self.columns).withColumns(typed)
 
     def _ledger_entries(self, files: DataFrame, bad: DataFrame, rows: DataFrame) -> DataFrame:
         facts = files.unionByName(bad.select("file_name", "line_no"), allowMissingColumns=True).unionByName(

@@ -8,14 +8,14 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faretide.analyses import caps, revenue, riders, supply, surge
+from faretide.concurrency import side_by_side
+from faretide.functions.arithmetic import decimals_as_doubles
 from faretide.jobs.audits import RAW_PROFILE, publish_raw_profile
 from faretide.jobs.fact import FactTable
 from faretide.operators.profiling import require_key
@@ -40,8 +40,6 @@ REPORTS: Mapping[str, Callable[..., DataFrame]] = {
     "zone_band_evidence": revenue.zone_band_evidence,
 }
 FURTHER_INPUTS = {"supply_response": ["driver_supply_snapshot"]}
-# Reports end in small stages that would leave the cluster idle, so several run at once.
-CONCURRENT_REPORTS = 6
 
 
 def _label(*inputs: str) -> str:
@@ -53,7 +51,7 @@ def _report_store(spark: SparkSession, warehouse: str, name: str) -> Store:
 
 
 def _publish_once(store: Store, label: str, make: Callable[[], DataFrame]) -> DataFrame:
-    return store.latest().read("rows") if store.is_at(label) else store.replace(make(), label)
+    return store.latest().read("rows") if store.is_at(label) else store.replace(decimals_as_doubles(make()), label)
 
 
 def read_report(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
@@ -83,9 +81,8 @@ def publish_reports(
             lambda: REPORTS[name](rides, *(read_table(spark, data_dir, table) for table in tables)),
         )
 
-    with ThreadPoolExecutor(CONCURRENT_REPORTS) as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(publish), name) for name in dict.fromkeys(names)}
-    return {name: result.result() for name, result in running.items()}
+    distinct = list(dict.fromkeys(names))
+    return dict(zip(distinct, side_by_side(spark, *(partial(publish, name) for name in distinct))))
 
 
 def row_counts(reports: Mapping[str, DataFrame]) -> DataFrame:
@@ -103,12 +100,14 @@ def run_study(spark: SparkSession, data_dir: str, warehouse: str) -> DataFrame:
     raw, zones, _ = (read_table(spark, data_dir, t) for t in ("stg_rides_raw", "zones_dim", "driver_supply_snapshot"))
     require_key(zones, ["zone_id"])
 
-    staging = fingerprint(spark, data_dir, "stg_rides_raw")
-    if not Store(spark, f"{warehouse}/{RAW_PROFILE}").is_at(staging):
-        publish_raw_profile(raw, warehouse, label=staging)
+    def profile_staging() -> None:
+        staging = fingerprint(spark, data_dir, "stg_rides_raw")
+        if not Store(spark, f"{warehouse}/{RAW_PROFILE}").is_at(staging):
+            publish_raw_profile(raw, warehouse, label=staging)
 
     names = ["zone_band_evidence", "zone_scorecard", "revenue_lift", "supply_response"]
-    evidence, scorecard, lift, response = publish_reports(spark, data_dir, warehouse, names).values()
+    _, findings = side_by_side(spark, profile_staging, partial(publish_reports, spark, data_dir, warehouse, names))
+    evidence, scorecard, lift, response = findings.values()
     versions = [_report_store(spark, warehouse, name).latest().name for name in names]
     return _publish_once(
         _report_store(spark, warehouse, "recommendations"),

@@ -28,7 +28,9 @@ TERMS = (
 def zone_hours(zones: DataFrame, start: date, hours: int = HOURS_PER_WEEK) -> DataFrame:
     """Each zone once per clock hour from midnight on `start`. `slot` counts the hours from 0."""
     hour_start = clock.hour_from_number(F.col("slot") + clock.hour_number_of(start))
-    return zones.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(hours - 1)))).withColumns(
+    # The zone table is compact enough to arrive in very few tasks, so it is spread before it is multiplied.
+    spread = zones.repartition(int(zones.sparkSession.conf.get("spark.sql.shuffle.partitions")), "zone_id")
+    return spread.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(hours - 1)))).withColumns(
         {
             "hour_start": hour_start,
             "hour_of_day": clock.hour_of_day(hour_start),

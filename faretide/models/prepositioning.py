@@ -33,8 +33,8 @@ TERMS = (
 )
 # An hour is a zone type's rush hour if its queue is at least this multiple of the usual one.
 RUSH_FACTOR = 1.1
-# A supply snapshot that is older than this at the start of the hour is not planned with.
-SNAPSHOT_SHELF_LIFE = 2 * clock.HOUR
+# A snapshot or weather report that is older than this at the start of the hour is not planned with.
+SHELF_LIFE_MINUTES = 120
 _MARKET = ["city", "hour_start"]
 
 
@@ -57,6 +57,10 @@ def plan_moves(
     all zones is published beside the plan.
     """
     zones = zones.where(F.col("city").isNotNull()).select("zone_id", "zone_type", "city")
+    opens = clock.at(start)
+    in_reach = opens - F.lit(timedelta(minutes=SHELF_LIFE_MINUTES)), opens + F.lit(timedelta(hours=hours))
+    supply = supply.where(F.col("snapshot_time").between(*in_reach))
+    weather = weather.where(F.col("observed_at").between(*in_reach))
     with model_store(rides.sparkSession, warehouse, "driver_prepositioning").commit(str(start)) as commit:
         model = FactorModel.fit(_queue_history(rides, zones, start), TERMS, commit)
         known = _known_in_advance(zone_hours(zones, start, hours), supply, weather, lead_minutes)
@@ -86,10 +90,11 @@ def _known_in_advance(grid: DataFrame, supply: DataFrame, weather: DataFrame, le
         probe_time="hour_start",
         candidate_time="snapshot_time",
         min_gap=lead_minutes * clock.MINUTE,
-        max_gap=SNAPSHOT_SHELF_LIFE,
+        max_gap=SHELF_LIFE_MINUTES * clock.MINUTE,
         name="snapshot",
     ).where(F.col("snapshot").isNotNull())
-    reports = with_reported_weather(grid.select(*_MARKET).distinct(), weather, "hour_start", lead_minutes)
+    markets = grid.select(*_MARKET).distinct()
+    reports = with_reported_weather(markets, weather, "hour_start", lead_minutes, SHELF_LIFE_MINUTES)
     rain = reports.select(*_MARKET, F.col("reported_weather").eqNullSafe(RAIN).alias("rain"))
     return attach(with_snapshot, rain, _MARKET)
 

@@ -14,12 +14,6 @@ from faretide.functions.arithmetic import total
 from faretide.functions.parsing import is_missing, plain_double
 
 
-def count_where(frame: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
-    """One row: `total_rows`, and under each name the number of rows that meet its condition."""
-    counts = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
-    return frame.agg(F.count("*").alias("total_rows"), *counts)
-
-
 def numeric_range(frame: DataFrame, column: str) -> DataFrame:
     """One row: the `min` and `max` of a text column's plain decimals, null if it has none."""
     number = plain_double(F.col(column))

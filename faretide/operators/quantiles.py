@@ -37,10 +37,13 @@ def exact_quantiles(
     values a row stands for. Returns the `by` columns, `p`, `n_values` and `quantile`.
     """
     values = values.select(*by, "value", (F.col(weight) if weight else F.lit(1)).alias("weight"))
-    ranks = materialize_summary(_locate_ranks(values, by, probabilities))
-    while not ranks.where(F.col("low") < F.col("high")).isEmpty():
-        ranks = materialize_summary(_narrow_ranges(values, ranks, by))
-    return ranks.groupBy(*by, "p", "n_values").agg(F.sum(F.col("share") * F.col("low")).alias("quantile"))
+    ranks = _locate_ranks(values, by, probabilities)
+    mixed = F.sum(F.col("share") * F.col("low")).over(Window.partitionBy(*by, "p"))
+    while True:
+        located = materialize_summary(ranks.withColumn("quantile", mixed))
+        if located.where(F.col("low") < F.col("high")).isEmpty():
+            return located.where(F.col("side") == 0).select(*by, "p", "n_values", "quantile")
+        ranks = _narrow_ranges(values, located.drop("quantile"), by)
 
 
 def _count_ranges(values: DataFrame, keys: Sequence[str], range_no: Column) -> DataFrame:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from faretide.concurrency import side_by_side
 from faretide.jobs.imports import RIDE_FEED, SUPPLY_FEED, FileImport
 from faretide.sources.scratch import new_folder
 from faretide.sources.tables import read_table
@@ -11,35 +14,36 @@ from faretide.sources.tables import read_table
 _DELIVERIES = {"ride_csv_lines": RIDE_FEED, "supply_csv_lines": SUPPLY_FEED}
 
 
-def _imported(
-    spark: SparkSession, data_dir: str, table: str, warehouse: str, max_files: int | None = None
-) -> FileImport:
+def _import(spark: SparkSession, data_dir: str, table: str, warehouse: str, max_files: int | None = None) -> FileImport:
     job = FileImport(spark, warehouse, _DELIVERIES[table])
     job.import_lines(read_table(spark, data_dir, table), max_files)
     return job
 
 
+def _import_both(spark: SparkSession, data_dir: str, warehouse: str, max_files: int | None = None) -> list[FileImport]:
+    imports = [partial(_import, spark, data_dir, table, warehouse, max_files) for table in _DELIVERIES]
+    return side_by_side(spark, *imports)
+
+
 def load_raw_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the delivered ride files in staging as text. A file with a broken record loads nothing."""
-    return _imported(spark, data_dir, "ride_csv_lines", new_folder(spark)).rows()
+    return _import(spark, data_dir, "ride_csv_lines", new_folder(spark)).rows()
 
 
 def load_supply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered supply files into typed columns. A file with a bad value loads nothing."""
-    return _imported(spark, data_dir, "supply_csv_lines", new_folder(spark)).rows()
+    return _import(spark, data_dir, "supply_csv_lines", new_folder(spark)).rows()
 
 
-def resumable_import(spark: SparkSession, data_dir: str, files_before_stop: int = 5) -> DataFrame:
+def resumable_import(spark: SparkSession, data_dir: str, files_before_stop: int = 2) -> DataFrame:
     """Import all ride and supply files in a run that stops part-way and resumes; returns the ledger."""
     warehouse = new_folder(spark)
-    for table in _DELIVERIES:
-        _imported(spark, data_dir, table, warehouse, files_before_stop)
-    rides, supply = (_imported(spark, data_dir, table, warehouse).ledger() for table in _DELIVERIES)
-    return rides.unionByName(supply)
+    _import_both(spark, data_dir, warehouse, files_before_stop)
+    rides, supply = _import_both(spark, data_dir, warehouse)
+    return rides.ledger().unionByName(supply.ledger())
 
 
 def import_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered lines that made an import refuse their file, with what is wrong with each."""
-    warehouse = new_folder(spark)
-    rides, supply = (_imported(spark, data_dir, table, warehouse).quarantine() for table in _DELIVERIES)
-    return rides.unionByName(supply)
+    rides, supply = _import_both(spark, data_dir, new_folder(spark))
+    return rides.quarantine().unionByName(supply.quarantine())

@@ -24,7 +24,7 @@ def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null or empty distances, ETAs, weather flags, payment modes and vehicle types in staging."""
-    return quality.missing_value_profile(staged_rides(spark, data_dir)).drop("total_rows")
+    return quality.missing_value_profile(staged_rides(spark, data_dir))
 
 
 def numeric_range(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,4 +63,4 @@ def publish_analyses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def surge_cap_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole study, from the raw sources to each zone type's surge cap and its evidence."""
-    return decimals_as_doubles(reports.run_study(spark, data_dir, new_folder(spark)))
+    return reports.run_study(spark, data_dir, new_folder(spark))

@@ -31,7 +31,10 @@ def with_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """
     line = F.col("line_text")
     quoted_split = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({FIELD}),"))
-    split = lines.withColumn("_fields", F.when(line.contains('"'), quoted_split).otherwise(F.split(line, ",")))
+    fields = F.when(line.contains('"'), quoted_split).otherwise(F.split(line, ","))
+    # Exploding a one-element array splits each line once. As a plain column, the split would be
+    # copied into every mention of a field in a later filter.
+    split = lines.withColumn("_fields", F.explode(F.array(fields)))
 
     def value(field: Column) -> Column:
         unquoted = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))

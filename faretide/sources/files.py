@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -9,8 +11,7 @@ class SharedPath:
     """A file or folder on HDFS, an object store or, in local mode, the local disk."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -45,12 +46,11 @@ class SharedPath:
 
 
 class TemporaryFolder(SharedPath):
-    """A folder that this process creates, and that is removed when the Spark application ends."""
+    """A new folder with a random name below `parent`, which is removed when the Spark application ends."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
-        if self.exists():
-            raise FileExistsError(path)
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent.rstrip('/')}/faretide-{uuid.uuid4().hex}"
+        super().__init__(spark, self.path)
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
 

@@ -8,7 +8,6 @@ plans a join.
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -44,11 +43,10 @@ def _shared_root(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession) -> str:
     """A new shared folder that lasts until the enclosing `scratch_scope` or the application ends."""
-    path = f"{_shared_root(spark).rstrip('/')}/faretide-{uuid.uuid4().hex}"
-    folder = TemporaryFolder(spark, path)
+    folder = TemporaryFolder(spark, _shared_root(spark))
     if (made := _scope.get()) is not None:
         made.append(folder)
-    return path
+    return folder.path
 
 
 @contextmanager

@@ -13,6 +13,7 @@ A store takes one writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -24,6 +25,8 @@ from faretide.errors import StorageError
 from faretide.sources.files import SharedPath
 from faretide.sources.scratch import Schema, inline_table, write_and_read
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -56,8 +59,10 @@ class Commit:
         return read_commits(self.spark, [self], table, schema)
 
     def write_note(self, name: str, content: dict) -> None:
-        """Keep a few figures as JSON. Decimals and dates are written as text."""
-        SharedPath(self.spark, f"{self.path}/{name}.json").create(json.dumps(content, indent=2, default=str))
+        """Keep a few figures as JSON, and log them. Decimals and dates are written as text."""
+        path, text = f"{self.path}/{name}.json", json.dumps(content, indent=2, default=str)
+        SharedPath(self.spark, path).create(text)
+        log.info("%s: %s", path, text)
 
     def read_note(self, name: str) -> dict:
         """Read what `write_note` kept."""
@@ -116,6 +121,7 @@ class Store:
         if self._next_number() != number:
             raise StorageError(f"another job published to {self.path} in the meantime")
         SharedPath(self.spark, f"{self.path}/_commits/{commit.name}").create()
+        log.info("published %s", commit.path)
 
     def replace(self, frame: DataFrame, label: str = "replace") -> DataFrame:
         """Publish `frame` as the only table of a new commit, named `rows`, and return it as stored."""
