@@ -93,7 +93,7 @@ def rebooking_after_surge_cancel(rides: DataFrame, within_seconds: int = 30 * cl
         forward=True,
         name="next",
     )
-    return attach(cancels, next_requests.where(F.col("next").isNotNull()), moment).select(
+    return attach(cancels, materialize(next_requests.where(F.col("next").isNotNull())), moment).select(
         "ride_id",
         "rider_id",
         F.col("next.ride_id").alias("next_ride_id"),

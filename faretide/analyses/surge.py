@@ -12,6 +12,7 @@ from faretide.functions.arithmetic import mean, ratio, rounded_mean, varies
 from faretide.functions.outcomes import is_cancelled
 from faretide.operators.dedup import top_per_key
 from faretide.operators.joins import attach
+from faretide.sources.scratch import materialize_summary
 
 # The groupings whose hold on surge is compared, by name.
 VARIANCE_FACTORS = {
@@ -91,7 +92,7 @@ def ride_surge_deviation(rides: DataFrame, ordered: bool = False) -> DataFrame:
     `ordered` sorts by zone type and then by difference, descending, at the price of a full shuffle.
     """
     exact_mean = F.sum("surge_multiplier") / F.count("surge_multiplier")
-    means = rides.groupBy("zone_type").agg(_avg_surge("zone_avg_surge"), exact_mean.alias("mean"))
+    means = materialize_summary(rides.groupBy("zone_type").agg(_avg_surge("zone_avg_surge"), exact_mean.alias("mean")))
     deviations = attach(rides.select("ride_id", "rider_id", "zone_type", "surge_multiplier"), means, ["zone_type"])
     difference = F.round(F.col("surge_multiplier") - F.col("mean"), 2).cast("double")
     deviations = deviations.withColumn("diff_from_zone_avg", difference).drop("mean")

@@ -100,7 +100,7 @@ class FileImport:
 
         with self.store.commit(APPEND) as commit:
             bad = commit.write("quarantine", self._bad_records(records_of(files)))
-            sound_files = files.join(bad.select("file_name").distinct(), "file_name", "left_anti")
+            sound_files = materialize_summary(files.join(bad.select("file_name").distinct(), "file_name", "left_anti"))
             rows = commit.write("rows", self._typed(records_of(sound_files)))
             commit.write("ledger", self._ledger_entries(files, bad, rows))
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faretide.functions.arithmetic import ratio
-from faretide.operators.joins import attach_stored
+from faretide.operators.joins import attach
 from faretide.sources.store import Commit
 
 
@@ -62,8 +62,8 @@ class FactorModel:
         """Add each `<term>_factor` and their product with the mean, `prediction`. Unseen keys get 1."""
         prediction = F.lit(self.mean)
         for term in self.terms:
-            table, factor = f"model/{term.name}", f"{term.name}_factor"
-            factors = self.commit.read(table, rows.select(*term.keys, F.lit(1.0).alias(factor)).schema)
-            rows = attach_stored(rows, factors, f"{self.commit.path}/{table}", term.keys).fillna({factor: 1.0})
+            factor = f"{term.name}_factor"
+            factors = self.commit.read(f"model/{term.name}", rows.select(*term.keys, F.lit(1.0).alias(factor)).schema)
+            rows = attach(rows, factors, term.keys).fillna({factor: 1.0})
             prediction *= F.col(factor)
         return rows.withColumn("prediction", prediction)

@@ -96,7 +96,7 @@ def _known_in_advance(grid: DataFrame, supply: DataFrame, weather: DataFrame, le
     markets = grid.select(*_MARKET).distinct()
     reports = with_reported_weather(markets, weather, "hour_start", lead_minutes, SHELF_LIFE_MINUTES)
     rain = reports.select(*_MARKET, F.col("reported_weather").eqNullSafe(RAIN).alias("rain"))
-    return attach(with_snapshot, rain, _MARKET)
+    return attach(with_snapshot, materialize(rain), _MARKET)
 
 
 def _event_hours(calendar: DataFrame, start: date, hours: int) -> DataFrame:
@@ -133,7 +133,7 @@ def balance(outlook: DataFrame) -> DataFrame:
     fair_share = requests * F.col("drivers_per_request")
     shortfall = F.when(F.col("trigger").isNotNull(), F.floor(F.least(fair_share, requests) - online))
     excess = F.least(F.floor(online - fair_share), "drivers_idle")
-    return attach(outlook, outlook.groupBy(*_MARKET).agg(cover), _MARKET).withColumns(
+    return attach(outlook, materialize(outlook.groupBy(*_MARKET).agg(cover)), _MARKET).withColumns(
         {"needs": F.greatest(shortfall, F.lit(0)), "spare": F.greatest(excess, F.lit(0))}
     )
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from faretide.operators.joins import attach
 from faretide.operators.quantiles import exact_quantiles, stack_columns
 from faretide.schemas import AMOUNT
+from faretide.sources.scratch import materialize_summary
 
 
 def group_medians(frame: DataFrame, columns: Sequence[str], by: str) -> DataFrame:
@@ -18,9 +19,8 @@ def group_medians(frame: DataFrame, columns: Sequence[str], by: str) -> DataFram
     values = stack_columns(frame.where(F.col(by).isNotNull()), columns, keep=[by])
     medians = exact_quantiles(values, [by, "column_name"], [Decimal("0.5")])
     median = F.col("quantile").cast(AMOUNT)
-    return medians.groupBy(by).agg(
-        *(F.max(F.when(F.col("column_name") == name, median)).alias(name) for name in columns)
-    )
+    per_column = [F.max(F.when(F.col("column_name") == name, median)).alias(name) for name in columns]
+    return materialize_summary(medians.groupBy(by).agg(*per_column))
 
 
 def fill_from_groups(frame: DataFrame, fillers: DataFrame, by: str) -> DataFrame:

@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faretide.sources.files import SharedPath
-from faretide.sources.scratch import materialize, new_folder, write_and_read
+from faretide.functions.arithmetic import total
+from faretide.sources.scratch import materialize
 
-# A lookup table is broadcast if its Parquet files are no larger than this.
-BROADCAST_BYTES = 16 << 20
+# A lookup table is broadcast if its rows, uncompressed, are no larger than this.
+BROADCAST_BYTES = 64 << 20
 # Beyond that size, this many of the most frequent keys are still broadcast. Every other key then
 # holds less than 1 / HOT_KEYS of the rows.
 HOT_KEYS = 10_000
@@ -27,20 +27,19 @@ def join_null_safe(
     return left.join(F.broadcast(right) if broadcast else right, same, how).drop(*renamed.values())
 
 
-def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join `rows` to a `lookup` that holds each key at most once. Null is a key like any other.
+def _uncompressed_bytes(frame: DataFrame) -> int:
+    """The size of the rows as text, plus a slot per field. File sizes can understate this a hundredfold."""
+    return frame.select(total(F.octet_length(F.struct("*").cast("string")) + 16 * len(frame.columns))).first()[0]
 
-    The lookup is stored and measured. A small one is broadcast. Otherwise the rows of the most
-    frequent keys are joined where they are, against the few lookup rows that they need, and only
-    the remaining, evenly spread rows are shuffled. `how` is inner, left, left_semi or left_anti.
-    """
-    path = f"{new_folder(rows.sparkSession)}/lookup"
-    return attach_stored(rows, write_and_read(lookup, path), path, keys, how)
 
+def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join `rows` to a stored `lookup` that holds each key at most once. Null is a key like any other.
 
-def attach_stored(rows: DataFrame, lookup: DataFrame, path: str, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """`attach` for a lookup that is read from the Parquet files at `path`."""
-    if SharedPath(rows.sparkSession, path).size() <= BROADCAST_BYTES:
+    The lookup is measured, and broadcast if it is small. Otherwise the rows of the most frequent
+    keys are joined where they are, against the few lookup rows that they need, and only the
+    remaining, evenly spread rows are shuffled. `how` is inner, left, left_semi or left_anti.
+    """
+    if _uncompressed_bytes(lookup) <= BROADCAST_BYTES:
         return join_null_safe(rows, lookup, keys, how, broadcast=True)
 
     frequency = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))

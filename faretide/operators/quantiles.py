@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faretide.operators.joins import attach
-from faretide.sources.scratch import materialize_summary
+from faretide.sources.scratch import materialize, materialize_summary
 
 # Ranges per factor of e in the first pass, and pieces per range in later ones. Values below 10^12
 # fall into fewer than two million ranges on either side of zero, which bounds every window here.
@@ -99,7 +99,7 @@ def _narrow_ranges(values: DataFrame, ranks: DataFrame, by: Sequence[str]) -> Da
     # The list has at most two entries per probability.
     searches = ranks.where(is_open).groupBy(*by).agg(F.collect_list(F.struct(*details)).alias("searches"))
     candidates = (
-        attach(values, searches, by, "inner")
+        attach(values, materialize(searches), by, "inner")
         .select(*values.columns, F.inline("searches"))
         .where(F.col("value").between(F.col("low"), F.col("high")))
     )

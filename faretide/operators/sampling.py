@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from faretide.operators.dedup import top_per_key
 from faretide.operators.joins import attach
+from faretide.sources.scratch import materialize_summary
 
 
 def stratified_sample(frame: DataFrame, strata: Sequence[str], key: str, size: int, seed: int) -> DataFrame:
@@ -17,7 +18,7 @@ def stratified_sample(frame: DataFrame, strata: Sequence[str], key: str, size: i
     The draw is the rows with the least hashes of the seed and the unique `key`, so it does not
     depend on the order of the input. `weight` is the number of rows that a drawn row stands for.
     """
-    sizes = frame.groupBy(*strata).agg(F.count("*").alias("_population"))
+    sizes = materialize_summary(frame.groupBy(*strata).agg(F.count("*").alias("_population")))
     population = F.col("_population")
     lots = attach(frame, sizes, strata, "inner").withColumn("_lot", F.xxhash64(F.lit(seed), key) / 2.0**64 + 0.5)
     # Only the lowest lots can win, so only they are sorted. The chance that fewer than `size` of them

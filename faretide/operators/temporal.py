@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from faretide.functions.arithmetic import total
 from faretide.functions.clock import DAY, HOUR, exact_seconds, second_number
 from faretide.operators.joins import attach
+from faretide.sources.scratch import materialize
 
 
 def asof_join(
@@ -96,10 +97,10 @@ def totals_before(
         sums = [F.coalesce(F.sum(m).over(earlier), F.lit(0)).alias(prefix + m) for m in measures]
         return steps.select(*group, step, "_asked", *sums).where("_asked").drop("_asked")
 
-    nearby = attach(points, moments.select(key, "_hour").distinct(), [key, "_hour"], "left_semi")
+    nearby = attach(points, materialize(moments.select(key, "_hour").distinct()), [key, "_hour"], "left_semi")
     in_earlier_hours = before_each_probe(points, [key], "_hour", "_hours_")
     in_same_hour = before_each_probe(nearby, [key, "_hour"], "_second", "_seconds_")
     answers = in_same_hour.join(in_earlier_hours, [key, "_hour"]).select(
         key, "_second", *((F.col(f"_hours_{m}") + F.col(f"_seconds_{m}")).alias(m) for m in measures)
     )
-    return attach(probes, answers, [key, "_second"], "inner").drop("_second")
+    return attach(probes, materialize(answers), [key, "_second"], "inner").drop("_second")

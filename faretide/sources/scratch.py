@@ -30,12 +30,17 @@ Schema = StructType | str
 _scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process on one machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise StorageError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="faretide-"))
     return context.getCheckpointDir()

@@ -61,8 +61,9 @@ def churn_alerts(live: LiveFolder, raw: DataFrame, min_cancels: int = AT_RISK_CA
 
     def revise_alerts(changed: DataFrame) -> None:
         with scratch_scope():
-            touched = attach(cancels.read(), changed.select("rider_id").distinct(), ["rider_id"], "left_semi")
-            alerts.upsert(_alerts_from(materialize(touched), min_cancels))
+            riders = materialize(changed.select("rider_id").distinct())
+            their_cancels = materialize(attach(cancels.read(), riders, ["rider_id"], "left_semi"))
+            alerts.upsert(_alerts_from(their_cancels, min_cancels))
         alerts.compact(live.compact_every)
 
     return LiveTable(live.upsert("surge_cancels", stream, keys, then=revise_alerts).queries, alerts.read)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from faretide.sources.keyed import KeyedTable
-from faretide.sources.scratch import Schema
+from faretide.sources.scratch import Schema, is_local
 from faretide.sources.store import Store
 
 # Used where the session does not choose otherwise. State that never expires must not live on the heap.
@@ -89,8 +89,12 @@ class LiveFolder:
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.trigger(**trigger).option("checkpointLocation", f"{self.warehouse}/checkpoints/{name}")
+        wanted = dict(STATE_SETTINGS)
+        if is_local(self.spark):
+            # Each partition opens a database of its own, and one machine gains nothing from 200 of them.
+            wanted["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
         # A query copies the session's settings when it starts, so they can be put back right after.
-        defaults = {key: value for key, value in STATE_SETTINGS.items() if self.spark.conf.get(key, None) is None}
+        defaults = {key: value for key, value in wanted.items() if self.spark.conf.get(key, None) is None}
         for key, value in defaults.items():
             self.spark.conf.set(key, value)
         try:
