@@ -130,21 +130,21 @@ def daily_defect_counts(raw: DataFrame) -> DataFrame:
         limits = BUSINESS_LIMITS[column]
         return ~parsing.plain_double(F.col(column)).between(float(limits.lower), float(limits.upper))
 
-    def rows_with(defects: list[Column]) -> Column:
-        return total(F.when(reduce(or_, defects), F.col("copies")))
-
-    missing = [parsing.is_missing(F.col(column)) for column in OFTEN_MISSING.values()]
-    priced = ("surge_multiplier", "final_fare", "drivers_online_zone")
-    request_date = parsing.wall_clock(F.col("request_timestamp")).cast("date")
+    numbers = ("surge_multiplier", "final_fare", "drivers_online_zone")
+    defects = {
+        "missing_rows": [parsing.is_missing(F.col(column)) for column in OFTEN_MISSING.values()],
+        "malformed_rows": [(F.col(column) != "") & _is_malformed(column) for column in numbers],
+        "out_of_range_rows": [beyond_limits("distance_km"), beyond_limits("final_fare")],
+    }
+    flags = [reduce(or_, checks).alias(name) for name, checks in defects.items()]
+    request_date = parsing.wall_clock(F.col("request_timestamp")).cast("date").alias("request_date")
     return (
-        profiling.distinct_rows(raw)
-        .groupBy("city", request_date.alias("request_date"))
+        profiling.distinct_rows(raw, "city", request_date, *flags)
+        .groupBy("city", "request_date")
         .agg(
             F.sum("copies").alias("raw_rows"),
             F.sum(F.col("copies") - 1).alias("repeated_rows"),
-            rows_with(missing).alias("missing_rows"),
-            rows_with([(F.col(c) != "") & _is_malformed(c) for c in priced]).alias("malformed_rows"),
-            rows_with([beyond_limits("distance_km"), beyond_limits("final_fare")]).alias("out_of_range_rows"),
+            *(total(F.when(F.col(name), F.col("copies"))).alias(name) for name in defects),
         )
     )
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from faretide.functions import clock
 from faretide.functions.arithmetic import mean, rounded_ratio, total, varies
-from faretide.functions.outcomes import found_no_driver, is_completed, is_surge_cancel
+from faretide.functions.outcomes import is_completed, is_unmet
 from faretide.operators.dedup import top_per_key
 from faretide.operators.fixed_effects import two_way_slope
 from faretide.operators.ordered import with_previous
@@ -195,7 +195,7 @@ def driver_bonus_windows(rides: DataFrame, k: int = 3) -> DataFrame:
         .groupBy("zone_id", clock.request_day_type(), clock.request_hour())
         .agg(
             F.count("*").alias("requests"),
-            F.count_if(found_no_driver() | is_surge_cancel()).alias("unmet_requests"),
+            F.count_if(is_unmet()).alias("unmet_requests"),
             mean("surge_multiplier").alias("avg_surge"),
         )
         .where(F.col("unmet_requests") > 0)

@@ -37,6 +37,11 @@ def found_no_driver() -> Column:
     return F.col("ride_status") == NO_DRIVER_FOUND
 
 
+def is_unmet() -> Column:
+    """More drivers might have saved the request: none was found, or surge drove the rider off."""
+    return found_no_driver() | is_surge_cancel()
+
+
 def paid_fare() -> Column:
     """The fare of a completed ride. Other requests carry a quoted fare too, but earn nothing."""
     return F.when(is_completed(), F.col("final_fare"))

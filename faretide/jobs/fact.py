@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import asdict
 from decimal import Decimal
 
@@ -23,6 +24,8 @@ from faretide.sources.scratch import materialize, scratch_scope
 from faretide.sources.store import Commit, Store, read_commits
 from faretide.sources.tables import fingerprint, read_table
 
+log = logging.getLogger(__name__)
+
 BUILD = "build"
 _STORED = StructType([*RIDES, RIDE_UPDATES["update_id"], RIDE_UPDATES["received_at"], StructField("change_type", TEXT)])
 _QUARANTINE = StructType([*RIDE_UPDATES, StructField("reason", TEXT)])
@@ -66,7 +69,7 @@ class FactTable:
         return read_commits(self.spark, merges, "quarantine", _QUARANTINE)
 
     def build(self, raw: DataFrame, *, strict: bool = False, cluster_by_time: bool = False, source: str = "") -> None:
-        """Clean the staged rides and replace the table with them.
+        """Clean the staged rides and replace the table, merged updates included, with them.
 
         `strict` refuses staging that holds junk in an unguarded number or an impossible date.
         `cluster_by_time` spends one more shuffle on files that a filter on the request time can skip.
@@ -75,6 +78,8 @@ class FactTable:
         raw = conform(raw, "stg_rides_raw")
         if strict:
             require_strictly_typed(raw)
+        if self.builds() and not self.store.is_at(BUILD):
+            log.warning("rebuilding %s drops its merged updates; merge the feed again afterwards", self.store.path)
         with scratch_scope(), self.store.commit(BUILD) as commit:
             cleaning = RideCleaning(raw)
             rides = cleaning.clean.orderBy("request_timestamp", "ride_id") if cluster_by_time else cleaning.clean

@@ -132,12 +132,12 @@ class FileImport:
         )
 
 
-def load_zones(spark: SparkSession, csv_path: str, warehouse: str, line_ending: str | None = None) -> DataFrame:
+def load_zones(spark: SparkSession, csv_path: str, warehouse: str) -> DataFrame:
     """Replace the zone dimension with a delivered CSV file, or a folder of them, and return it.
 
     A null or repeated `zone_id` raises `DataQualityError` and leaves the stored dimension as it was.
     """
     with Store(spark, f"{warehouse}/zones_dim").commit("load") as commit:
-        zones = commit.write("rows", read_csv(spark, csv_path, ZONES, line_ending))
+        zones = commit.write("rows", read_csv(spark, csv_path, ZONES))
         require_key(zones, ["zone_id"])
     return zones

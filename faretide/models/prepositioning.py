@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from faretide.analyses.triggers import EVENT_LEAD, RAIN, usable_events, with_reported_weather
 from faretide.functions import clock
-from faretide.functions.arithmetic import ratio
+from faretide.functions.arithmetic import ratio, total
 from faretide.functions.clock import HOURS_PER_WEEK
+from faretide.functions.outcomes import is_unmet
 from faretide.models.demand import zone_hours
 from faretide.models.factors import FactorModel, Term
 from faretide.models.holdout import model_store
@@ -160,3 +161,31 @@ def match_drivers(balanced: DataFrame) -> DataFrame:
         .groupBy(*_MARKET, "from_zone_id", "to_zone_id", *about_receiver)
         .agg(F.count("*").alias("drivers"))
     )
+
+
+def backtest(moves: DataFrame, rides: DataFrame) -> DataFrame:
+    """What really happened in the zone-hours that a plan would have taken drivers from and sent them to.
+
+    One row per `trigger` and `role`, sending or receiving. A sound plan finds higher surge and more
+    unmet requests on the receiving side.
+    """
+    planned = (
+        moves.withColumnsRenamed({"from_zone_id": "sending", "to_zone_id": "receiving"})
+        .unpivot(["trigger", "hour_start", "drivers"], ["sending", "receiving"], "role", "zone_id")
+        .groupBy("zone_id", "hour_start", "trigger", "role")
+        .agg(F.sum("drivers").alias("drivers"))
+    )
+    happened = rides.groupBy("zone_id", clock.hour_start(F.col("request_timestamp")).alias("hour_start")).agg(
+        F.count("*").alias("rides"), F.sum("surge_multiplier").alias("surge_sum"), F.count_if(is_unmet()).alias("unmet")
+    )
+    return (
+        planned.join(happened, ["zone_id", "hour_start"], "left")
+        .groupBy("trigger", "role")
+        .agg(
+            F.count("*").alias("zone_hours"),
+            F.sum("drivers").alias("drivers"),
+            total("rides").alias("requests"),
+            ratio(F.sum("surge_sum"), F.sum("rides")).alias("avg_surge"),
+            ratio(100 * F.sum("unmet"), F.sum("rides")).alias("unmet_pct"),
+        )
+    )

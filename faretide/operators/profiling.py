@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from faretide.errors import DataQualityError
 from faretide.functions.arithmetic import total
+from faretide.functions.identity import row_digest
 from faretide.functions.parsing import is_missing, plain_double
 
 
@@ -48,15 +49,15 @@ def column_profile(frame: DataFrame) -> DataFrame:
     )
 
 
-def distinct_rows(frame: DataFrame) -> DataFrame:
-    """Each distinct whole row once, with its number of `copies`."""
-    return frame.groupBy(*frame.columns).agg(F.count("*").alias("copies"))
+def distinct_rows(frame: DataFrame, *kept: Column | str) -> DataFrame:
+    """One row per distinct whole row, with the `kept` columns and its number of `copies`."""
+    return frame.groupBy(row_digest(frame.columns), *kept).agg(F.count("*").alias("copies")).drop("digest")
 
 
 def duplicate_keys(frame: DataFrame, key: str) -> DataFrame:
     """Keys on more than one row, with their `count` of rows and of distinct `versions`. Null is a key."""
     return (
-        distinct_rows(frame)
+        distinct_rows(frame, key)
         .groupBy(key)
         .agg(F.sum("copies").alias("count"), F.count("*").alias("versions"))
         .where(F.col("count") > 1)

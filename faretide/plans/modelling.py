@@ -70,15 +70,25 @@ def rider_churn_model(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT
     return churn.train_and_score(clean, cutoff, new_folder(spark)).rows
 
 
-def driver_preposition_plan(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
-    """Idle drivers to move between zones 45 minutes ahead of rain, events and rush hours in the holdout week."""
-    moves = prepositioning.plan_moves(
-        rides=rides(spark, data_dir, "open_requests_zone", *_CONTEXT),
+def _moves(spark: SparkSession, data_dir: str, clean: DataFrame, start: date) -> DataFrame:
+    return prepositioning.plan_moves(
+        rides=clean,
         supply=supply_snapshots(spark, data_dir),
         zones=zones(spark, data_dir),
         weather=read_table(spark, data_dir, "weather_reports"),
         calendar=read_table(spark, data_dir, "event_calendar"),
-        start=cutoff,
+        start=start,
         warehouse=new_folder(spark),
     )
-    return decimals_as_doubles(moves)
+
+
+def driver_preposition_plan(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+    """Idle drivers to move between zones 45 minutes ahead of rain, events and rush hours in the holdout week."""
+    clean = rides(spark, data_dir, "open_requests_zone", *_CONTEXT)
+    return decimals_as_doubles(_moves(spark, data_dir, clean, cutoff))
+
+
+def preposition_backtest(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+    """The surge and unmet demand that followed where `driver_preposition_plan` takes and sends drivers."""
+    clean = rides(spark, data_dir, "open_requests_zone", "ride_status", "cancel_reason", *_CONTEXT)
+    return prepositioning.backtest(_moves(spark, data_dir, clean, cutoff), clean)

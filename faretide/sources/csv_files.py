@@ -31,12 +31,8 @@ def write_csv(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     ).save(path, "csv", partitionBy=list(partition_by) or None)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, line_ending: str | None = "\n") -> DataFrame:
-    """Read CSV files whose headers match `schema`; a record that does not fit is an error.
-
-    A `line_ending` of None detects it per file, as is needed for files written on Windows. Line
-    endings of that kind inside quoted fields then become `\\n`.
-    """
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read CSV files whose headers match `schema`; a record that does not fit is an error."""
     # Spark reads both an empty field and `""` as null, unless null is given a spelling of its own.
     return spark.read.options(**_DIALECT).csv(
         path,
@@ -45,6 +41,5 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, line_ending: st
         mode="FAILFAST",
         enforceSchema=False,
         nullValue=uuid.uuid4().hex,
-        lineSep=line_ending,
         unescapedQuoteHandling="RAISE_ERROR",
     )

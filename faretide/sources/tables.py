@@ -58,6 +58,8 @@ def fingerprint(spark: SparkSession, data_dir: str, table: str) -> str:
 
 def stream_table(spark: SparkSession, data_dir: str, table: str, batch_bytes: int = 64 << 30) -> DataFrame:
     """`<table>.parquet` as a stream of its files, in batches of about `batch_bytes` at most."""
+    if not SharedPath(spark, f"{data_dir}/{table}.parquet").exists():
+        raise StorageError(f"{data_dir} holds no {table}.parquet to follow")
     # The file source insists on a folder unless it is given a pattern, which may also match one file.
     pattern = f"{escape_glob(f'{data_dir}/{table}')}.{{parquet}}"
     return spark.readStream.schema(TABLES[table]).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)

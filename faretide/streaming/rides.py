@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from faretide.cleaning import has_core_values, rejection_reason, type_columns
 from faretide.functions import clock, parsing
+from faretide.functions.identity import row_digest
 from faretide.functions.outcomes import is_cancelled, is_surge_cancel
 from faretide.functions.pricing import RECOMMENDED_CAPS, Caps, cap_low
 from faretide.schemas import RIDE_COLUMNS
@@ -34,10 +35,8 @@ def unusable_records(raw: DataFrame) -> DataFrame:
 
 def zone_hour_surge(raw: DataFrame) -> DataFrame:
     """Requests, surge and cancellations per zone and hour. Records equal in every column count once."""
-    # State holds a 32-byte digest in place of each record. JSON keeps null apart from empty.
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*RIDE_COLUMNS)), 256))
     records = _placed_in_time(raw).select(
-        digest.alias("digest"),
+        row_digest(RIDE_COLUMNS),
         "zone_id",
         clock.hour_start(F.col("requested_at")).alias("hour_start"),
         parsing.plain_double(F.col("surge_multiplier")).alias("surge"),

@@ -14,9 +14,8 @@ from faretide.schemas import TABLES
 from faretide.sources.scratch import CHECKPOINT_SETTING
 from tests import awkward_data
 
-# The tests run thousands of tiny queries, whose time goes into compiling rather than computing.
+# The tests run thousands of tiny queries, whose time goes into setting up rather than computing.
 QUICK_ON_TINY_DATA = {
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.leafNodeDefaultParallelism": "2",

@@ -36,7 +36,8 @@ def test_a_sum_of_flat_fares_on_a_tie_rounds_away_from_zero(spark):
 
 
 def test_the_three_meanings_of_cancelled(spark):
-    rides = typed(spark, *({"ride_status": s} for s in ("Completed", "Cancelled_By_Rider", "Cancelled_By_Driver", None)))
+    statuses = ["Completed", "Cancelled_By_Rider", "Cancelled_By_Driver", None]
+    rides = typed(spark, *({"ride_status": status} for status in statuses))
     assert rows(revenue.cancel_rate_by_band(rides)) == [("1.0x", 4, 50.0)]
     assert column(revenue.zone_scorecard(rides), "cancel_rate_pct") == [66.7]
     assert rows(revenue.cancel_reasons(rides)) == [(None, 1)]
@@ -83,8 +84,8 @@ def test_there_is_no_elasticity_if_the_mean_surge_never_varies(spark):
 
 
 def test_an_episode_crosses_midnight_and_ends_at_an_empty_hour(spark):
-    high = {"surge_multiplier": "1.5"}
-    rides = typed(spark, {"request_timestamp": "2025-03-08 23:59:59", **high}, at("00:00:00", **high), at("02:00:00", **high))
+    times = ["2025-03-08 23:59:59", "2025-03-09 00:00:00", "2025-03-09 02:00:00"]
+    rides = typed(spark, *({"request_timestamp": time, "surge_multiplier": "1.5"} for time in times))
     episodes = rows(surge.surge_episodes(rides), "episode_start", "episode_hours")
     assert sorted(episodes) == [(moment("2025-03-08 23:00"), 2), (moment("2025-03-09 02:00"), 1)]
 
@@ -99,7 +100,8 @@ def test_the_shield_starts_strictly_after_the_qualifying_ride(spark):
 
 def test_a_band_breaches_only_strictly_above_the_limit_and_with_enough_rides(spark):
     def band(multiplier, completed, cancelled):
-        return [{"surge_multiplier": multiplier, **outcome} for outcome in [{}] * completed + [SURGE_CANCEL] * cancelled]
+        outcomes = [{}] * completed + [SURGE_CANCEL] * cancelled
+        return [{"surge_multiplier": multiplier, **outcome} for outcome in outcomes]
 
     rides = typed(spark, *band("1.0", 3, 1), *band("1.2", 0, 3), *band("1.7", 2, 2), *band("2.5", 0, 4))
     assert rows(caps.recommend_caps(rides, min_rides=4)) == [("Business", Decimal("1.5"))]

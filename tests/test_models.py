@@ -16,12 +16,26 @@ from faretide.models.holdout import model_store
 from faretide.plans.catalog import PLANS
 from faretide.plans.modelling import DEFAULT_CUTOFF as CUTOFF
 from faretide.sources.tables import read_table
+from tests import planted_data
 from tests.support import column, table_of, typed
 
 
 @pytest.fixture(scope="module")
-def rides(spark, sample_dir):
-    return FactTable(spark, sample_dir).rides()
+def planted_dir(spark, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("planted")
+    planted_data.write_tables(folder)
+    FactTable(spark, str(folder)).build_from(str(folder))
+    return str(folder)
+
+
+@pytest.fixture(scope="module", params=["planted_dir", "sample_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def rides(spark, data_dir):
+    return FactTable(spark, data_dir).rides()
 
 
 @pytest.fixture(scope="module")
@@ -80,8 +94,8 @@ def test_the_surge_model_beats_the_mean(rides, table, warehouse):
     assert scored.quality == pytest.approx({"scored": len(scores), "rmse": error, "baseline_rmse": baseline})
 
 
-def test_the_demand_forecast_beats_repeating_last_week(spark, rides, table, sample_dir, warehouse):
-    zones = read_table(spark, sample_dir, "zones_dim")
+def test_the_demand_forecast_beats_repeating_last_week(spark, rides, table, data_dir, warehouse):
+    zones = read_table(spark, data_dir, "zones_dim")
     scored = demand.train_and_forecast(rides, zones, CUTOFF, warehouse)
     forecast = scored.rows.toPandas()
     counts = table.groupby(["zone_id", table.request_timestamp.dt.floor("h")]).size()
@@ -109,9 +123,10 @@ HINDSIGHT = {
     surge_context.train_and_score: {"surge_multiplier": 3, "dsr": 9, "final_fare": 1, "driver_eta_min": 1},
     forecast_two_zones: {"zone_id": "new"},
 }
+MODEL_NAMES = ["cancellation", "churn", "surge", "demand"]
 
 
-@pytest.mark.parametrize("train", HINDSIGHT)
+@pytest.mark.parametrize("train", HINDSIGHT, ids=MODEL_NAMES)
 def test_no_outcome_after_the_cutoff_reaches_a_prediction(spark, awkward_dir, warehouse, train):
     def predictions(frame):
         scores = train(frame, CUTOFF, warehouse).rows
@@ -125,7 +140,7 @@ def test_no_outcome_after_the_cutoff_reaches_a_prediction(spark, awkward_dir, wa
     assert predictions(odd.withColumns(altered)) == pytest.approx(expected, rel=1e-9)
 
 
-@pytest.mark.parametrize("train", HINDSIGHT)
+@pytest.mark.parametrize("train", HINDSIGHT, ids=MODEL_NAMES)
 def test_models_predict_with_next_to_no_history(spark, warehouse, train):
     unknown = {"zone_id": None, "zone_type": "Port", "driver_eta_min": None, "weather_flag": None}
     earlier = [{"request_timestamp": "2025-04-06 10:00:00"}] if train is churn.train_and_score else []
@@ -134,9 +149,14 @@ def test_models_predict_with_next_to_no_history(spark, warehouse, train):
     assert predictions and all(0 <= prediction <= 1 for prediction in predictions)
 
 
-def test_optimal_caps_equal_repricing_every_ride(spark, sample_dir, table):
-    curves = PLANS["cancel_response_curve"](spark, sample_dir).toPandas()
-    caps = PLANS["optimal_surge_caps"](spark, sample_dir).toPandas().sort_values("cap_tenths")
+def test_the_response_curves_recover_the_planted_slopes(spark, planted_dir):
+    slopes = dict(PLANS["cancel_response_curve"](spark, planted_dir).select("zone_type", "slope").collect())
+    assert slopes == pytest.approx({name: kind.cancel_slope for name, kind in planted_data.ZONE_TYPES.items()}, abs=0.6)
+
+
+def test_optimal_caps_equal_repricing_every_ride(spark, data_dir, table):
+    curves = PLANS["cancel_response_curve"](spark, data_dir).toPandas()
+    caps = PLANS["optimal_surge_caps"](spark, data_dir).toPandas().sort_values("cap_tenths")
     usable = table[table.ride_status.notna() & (table.surge_multiplier > 0)]
     sizes = usable.zone_type.value_counts()
     assert set(curves.zone_type) == set(caps.zone_type) == set(sizes[sizes >= 100].index)
@@ -156,8 +176,8 @@ def test_optimal_caps_equal_repricing_every_ride(spark, sample_dir, table):
         assert list(found.cap_tenths[found.is_best]) == [10 + np.argmax(revenue >= 0.999 * revenue.max())]
 
 
-def test_zone_clusters_are_settled_and_explain_the_profiles(spark, sample_dir, table):
-    zones = PLANS["zone_profile_clusters"](spark, sample_dir).toPandas().set_index("zone_id").sort_index()
+def test_zone_clusters_are_settled_and_explain_the_profiles(spark, data_dir, table):
+    zones = PLANS["zone_profile_clusters"](spark, data_dir).toPandas().set_index("zone_id").sort_index()
     counts = pd.crosstab(table.zone_id, table.request_timestamp.dt.hour).loc[lambda c: c.sum(axis=1) >= 50]
     profiles = counts.div(counts.sum(axis=1), axis=0)
     means = profiles.groupby(zones.cluster_no).mean()
@@ -166,7 +186,7 @@ def test_zone_clusters_are_settled_and_explain_the_profiles(spark, sample_dir, t
     assert zones.peak_hour.to_dict() == counts.idxmax(axis=1).to_dict() and list(means.index) == [0, 1, 2, 3, 4]
     assert zones.distance.to_numpy() == pytest.approx(distances.min(axis=1), abs=1e-9)
     assert (zones.distance**2).sum() <= 0.6 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
-    shares = PLANS["zone_cluster_profiles"](spark, sample_dir).orderBy("cluster_no", "hour_of_day")
+    shares = PLANS["zone_cluster_profiles"](spark, data_dir).orderBy("cluster_no", "hour_of_day")
     assert column(shares, "share") == pytest.approx(means.to_numpy().ravel())
 
 

@@ -7,10 +7,11 @@ import pytest
 
 from faretide.jobs.fact import FactTable
 from faretide.models.holdout import model_store
-from faretide.models.prepositioning import balance, plan_moves
+from faretide.models.prepositioning import backtest, balance, plan_moves
 from faretide.plans.catalog import PLANS
+from faretide.sources.scratch import inline_table
 from faretide.sources.tables import read_table
-from tests.support import moment, rows, table_of, typed
+from tests.support import SURGE_CANCEL, moment, rows, table_of, typed
 
 START = date(2025, 4, 7)
 
@@ -69,6 +70,22 @@ def test_the_plan_moves_as_many_drivers_as_are_both_spare_and_needed(spark, requ
     assert moves and not sent and not received and moved == spare & needed
 
 
-def test_all_three_triggers_occur_in_an_ordinary_week(spark, sample_dir):
-    plan = PLANS["driver_preposition_plan"](spark, sample_dir)
-    assert set(rows(plan, "trigger")) == {("event",), ("rain",), ("rush_hour",)}
+def test_the_backtest_counts_each_zone_hour_once_per_role(spark):
+    hour = moment("2025-03-03 10:00")
+    moves = inline_table(
+        spark,
+        [(hour, "Z2", "Z1", "rain", 3), (hour, "Z3", "Z1", "rain", 4)],
+        "hour_start timestamp_ntz, from_zone_id string, to_zone_id string, trigger string, drivers bigint",
+    )
+    rides = typed(spark, {}, {"surge_multiplier": "2", **SURGE_CANCEL}, {"request_timestamp": "2025-03-03 11:00:00"})
+    assert sorted(rows(backtest(moves, rides))) == [
+        ("rain", "receiving", 1, 7, 2, 1.5, 50.0),
+        ("rain", "sending", 2, 7, 0, None, None),
+    ]
+
+
+def test_in_the_holdout_week_drivers_move_toward_higher_surge_for_every_trigger(spark, sample_dir):
+    outcome = PLANS["preposition_backtest"](spark, sample_dir).collect()
+    surge = {(row.trigger, row.role): row.avg_surge for row in outcome}
+    for trigger in ("event", "rain", "rush_hour"):
+        assert surge[trigger, "receiving"] > surge[trigger, "sending"]

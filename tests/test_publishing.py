@@ -13,7 +13,17 @@ from faretide.sources.csv_files import write_csv
 from faretide.sources.store import Store
 from faretide.sources.tables import read_table
 from tests import awkward_data
-from tests.support import assert_same_rows, column, failing_write, ride_records, rows, staged, table_of, typed, write_parquet
+from tests.support import (
+    assert_same_rows,
+    column,
+    failing_write,
+    ride_records,
+    rows,
+    staged,
+    table_of,
+    typed,
+    write_parquet,
+)
 
 
 def published(warehouse) -> dict[str, int]:

@@ -18,7 +18,7 @@ from faretide.sources.csv_files import read_csv, write_csv
 from faretide.sources.keyed import KeyedTable
 from faretide.sources.scratch import inline_table
 from faretide.sources.store import Store
-from faretide.sources.tables import fingerprint, read_table
+from faretide.sources.tables import fingerprint, read_table, stream_table
 from tests.awkward_data import FREE_TEXT
 from tests.support import assert_same_rows, column, rows, staged, write_parquet
 
@@ -33,9 +33,10 @@ def test_a_table_must_have_its_declared_columns_and_types(spark):
         conform(raw.drop("city").withColumn("dsr", F.lit(1.0)), "stg_rides_raw")
 
 
-def test_an_absent_table_is_named(spark, tmp_path):
+@pytest.mark.parametrize("read", [read_table, stream_table])
+def test_an_absent_table_is_named(spark, tmp_path, read):
     with pytest.raises(StorageError, match="zones_dim"):
-        read_table(spark, str(tmp_path), "zones_dim")
+        read(spark, str(tmp_path), "zones_dim")
 
 
 def test_a_fingerprint_changes_with_the_files(spark, tmp_path):

@@ -26,6 +26,8 @@ class Feeds:
         arriving.rename(arriving.with_name(arriving.name[1:]))
 
     def start(self, job):
+        for table in jobs.INPUTS[job]:
+            (self.folder / f"{table}.parquet").mkdir(exist_ok=True)
         return job(self.live, *(stream_table(self.spark, str(self.folder), table) for table in jobs.INPUTS[job]))
 
 
