@@ -1,3 +1 @@
 """Surge-pricing analytics for ride-hailing data on Apache Spark."""
-
-__version__ = "0.1.0"

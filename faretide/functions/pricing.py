@@ -44,15 +44,27 @@ class SurgeBands:
         return _amount_for(F.col("surge_band"), self.lower_edges)
 
 
-# Band labels and edges. The evidence for caps splits the top band in two.
-_LOWER_BANDS = {
-    "1.0x": Decimal("1.0"),
-    "1.1-1.3x": Decimal("1.1"),
-    "1.3-1.5x": Decimal("1.3"),
-    "1.5-1.8x": Decimal("1.5"),
-}
-FIVE_BANDS = SurgeBands({**_LOWER_BANDS, "1.8x+": Decimal("1.8")})
-SIX_BANDS = SurgeBands({**_LOWER_BANDS, "1.8-2.2x": Decimal("1.8"), "2.2x+": Decimal("2.2")})
+# Band labels and lower edges of the standard reports.
+FIVE_BANDS = SurgeBands(
+    {
+        "1.0x": Decimal("1.0"),
+        "1.1-1.3x": Decimal("1.1"),
+        "1.3-1.5x": Decimal("1.3"),
+        "1.5-1.8x": Decimal("1.5"),
+        "1.8x+": Decimal("1.8"),
+    }
+)
+# Band labels and lower edges of the evidence for caps, which needs a closer look at the top.
+SIX_BANDS = SurgeBands(
+    {
+        "1.0x": Decimal("1.0"),
+        "1.1-1.3x": Decimal("1.1"),
+        "1.3-1.5x": Decimal("1.3"),
+        "1.5-1.8x": Decimal("1.5"),
+        "1.8-2.2x": Decimal("1.8"),
+        "2.2x+": Decimal("2.2"),
+    }
+)
 
 
 class Cap(NamedTuple):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from faretide.analyses.quality import null_audit
-from faretide.cleaning import RideCleaning, has_core_values, rejection_reason, require_strictly_typed, type_columns
+from faretide.cleaning import RideCleaning, rejection_reason, require_strictly_typed, type_columns
 from faretide.concurrency import side_by_side
 from faretide.errors import StorageError
 from faretide.operators.dedup import first_per_key

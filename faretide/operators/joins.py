@@ -12,8 +12,7 @@ from faretide.sources.scratch import materialize
 
 # A lookup table is broadcast if its rows, uncompressed, are no larger than this.
 BROADCAST_BYTES = 64 << 20
-# Beyond that size, this many of the most frequent keys are still broadcast. Every other key then
-# holds less than 1 / HOT_KEYS of the rows.
+# A key is hot if it holds more than 1 / HOT_KEYS of the rows, so there are fewer than this many.
 HOT_KEYS = 10_000
 
 
@@ -35,15 +34,16 @@ def _uncompressed_bytes(frame: DataFrame) -> int:
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows` to a stored `lookup` that holds each key at most once. Null is a key like any other.
 
-    The lookup is measured, and broadcast if it is small. Otherwise the rows of the most frequent
-    keys are joined where they are, against the few lookup rows that they need, and only the
-    remaining, evenly spread rows are shuffled. `how` is inner, left, left_semi or left_anti.
+    The lookup is measured, and broadcast if it is small. Otherwise the rows of the hot keys are
+    joined where they are, against the few lookup rows that they need, and only the remaining,
+    evenly spread rows are shuffled. `how` is inner, left, left_semi or left_anti.
     """
     if _uncompressed_bytes(lookup) <= BROADCAST_BYTES:
         return join_null_safe(rows, lookup, keys, how, broadcast=True)
 
     frequency = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    hot_keys = materialize(frequency.orderBy(F.desc("_rows")).limit(HOT_KEYS).select(*keys))
+    all_rows = frequency.select(F.sum("_rows")).scalar()
+    hot_keys = materialize(frequency.where(F.col("_rows") > all_rows / HOT_KEYS).select(*keys))
     hot_rows = join_null_safe(rows, hot_keys, keys, "left_semi", broadcast=True)
     other_rows = join_null_safe(rows, hot_keys, keys, "left_anti", broadcast=True)
     hot_lookup = join_null_safe(lookup, hot_keys, keys, "left_semi", broadcast=True)

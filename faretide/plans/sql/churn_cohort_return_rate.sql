@@ -14,6 +14,7 @@ SELECT
     count(next_week.rider_id) AS returned,
     100 * returned / riders AS return_pct
 FROM active this_week
-LEFT JOIN active next_week ON next_week.rider_id = this_week.rider_id AND next_week.week_start = this_week.week_start + 7
+LEFT JOIN active next_week
+    ON next_week.rider_id = this_week.rider_id AND next_week.week_start = this_week.week_start + 7
 WHERE this_week.week_start < (SELECT max(week_start) FROM active)
 GROUP BY 1, 2

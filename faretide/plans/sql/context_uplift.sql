@@ -6,6 +6,9 @@ FROM (
         avg(surge_multiplier) FILTER (weather_flag = 'Rain') AS exposed_surge
     FROM rides
     UNION ALL
-    SELECT 'event', avg(surge_multiplier) FILTER (event_flag = 'None'), avg(surge_multiplier) FILTER (event_flag = 'Event')
+    SELECT
+        'event',
+        avg(surge_multiplier) FILTER (event_flag = 'None'),
+        avg(surge_multiplier) FILTER (event_flag = 'Event')
     FROM rides
 )

@@ -17,12 +17,13 @@ WITH RECURSIVE passes (column_name, pass_no, values_in, lower_bound, upper_bound
             pass_no,
             place,
             value,
-            sum(value * greatest(0, 1 - abs(place - head - 0.25 * (tail - head)))) OVER (PARTITION BY column_name) AS q1,
-            sum(value * greatest(0, 1 - abs(place - head - 0.75 * (tail - head)))) OVER (PARTITION BY column_name) AS q3,
+            sum(value * greatest(0, 1 - abs(place - head - 0.25 * (tail - head)))) OVER remaining AS q1,
+            sum(value * greatest(0, 1 - abs(place - head - 0.75 * (tail - head)))) OVER remaining AS q3,
             greatest(2.5 * q1 - 1.5 * q3, if(column_name = 'driver_eta_min', 0, NULL)) AS low,
             2.5 * q3 - 1.5 * q1 AS high
         FROM passes JOIN sorted_values USING (column_name)
         WHERE values_removed > 0 AND place BETWEEN head AND tail
+        WINDOW remaining AS (PARTITION BY column_name)
     )
     GROUP BY column_name, pass_no, low, high
 )

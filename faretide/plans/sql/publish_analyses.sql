@@ -10,7 +10,8 @@ UNION ALL SELECT 'churn_risk_riders', count(*)
 UNION ALL SELECT 'churn_risk_share', 1
 UNION ALL SELECT 'cancel_reasons', count(DISTINCT [cancel_reason])
     FROM rides WHERE ride_status IN ('Cancelled_By_Rider', 'No_Driver_Found')
-UNION ALL SELECT 'supply_response', count(DISTINCT [zone_type]) FROM rides SEMI JOIN snapshots USING (zone_id, hour_start)
+UNION ALL SELECT 'supply_response', count(DISTINCT [zone_type])
+    FROM rides SEMI JOIN snapshots USING (zone_id, hour_start)
 UNION ALL SELECT 'zone_scorecard', count(DISTINCT [zone_type]) FROM rides WHERE completed OR cancelled
 UNION ALL SELECT 'ride_surge_deviation', count(*) FROM rides
 UNION ALL SELECT 'zone_band_evidence', count(DISTINCT (zone_type, band_of_six)) FROM rides

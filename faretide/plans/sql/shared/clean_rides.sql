@@ -17,11 +17,11 @@ parsed AS (
             try_cast(regexp_extract(driver_eta_min, '^[0-9]+(\.[0-9]+)?$') AS DECIMAL(18, 6)) AS driver_eta_min,
             try_cast(regexp_extract(drivers_online_zone, '^[0-9]+$') AS INTEGER) AS drivers_online_zone,
             try_cast(regexp_extract(open_requests_zone, '^ *[+-]?[0-9]+ *$') AS INTEGER) AS open_requests_zone,
-            try_cast(regexp_extract(duration_min, '^ *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *$').trim() AS DECIMAL(18, 6))
+            try_cast(regexp_extract(duration_min, '^ *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *$') AS DECIMAL(18, 6))
                 AS duration_min,
-            try_cast(regexp_extract(dsr, '^ *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *$').trim() AS DECIMAL(18, 6))
+            try_cast(regexp_extract(dsr, '^ *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *$') AS DECIMAL(18, 6))
                 AS dsr,
-            try_cast(regexp_extract(base_fare, '^ *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *$').trim() AS DECIMAL(18, 6))
+            try_cast(regexp_extract(base_fare, '^ *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *$') AS DECIMAL(18, 6))
                 AS base_fare
         ),
         ride_records AS raw

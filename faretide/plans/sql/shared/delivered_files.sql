@@ -12,7 +12,8 @@ judged_lines AS (
     SELECT
         *,
         try_strptime(
-            regexp_extract(fields[2], '^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d$').regexp_replace('^0000', ''), '%Y-%m-%d %H:%M:%S'
+            regexp_extract(fields[2], '^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d$').regexp_replace('^0000', ''),
+            '%Y-%m-%d %H:%M:%S'
         ) AS read_time,
         [try_cast(regexp_extract(field, '^ *[+-]?[0-9]+ *$') AS INTEGER) FOR field IN fields[3:5]] AS read_counts,
         CASE

@@ -6,9 +6,16 @@ snapshots AS (
 ),
 panel AS (
     SELECT zone_id, hour_start, n_snapshots, drivers, coalesce(n_rides, 0) AS requests, surge
-    FROM (SELECT zone_id, hour_start, count(*) AS n_snapshots, avg(drivers_online) AS drivers FROM snapshots GROUP BY ALL)
+    FROM (
+        SELECT zone_id, hour_start, count(*) AS n_snapshots, avg(drivers_online) AS drivers FROM snapshots GROUP BY ALL
+    )
     LEFT JOIN (
-        SELECT zone_id, hour_start, count(*) AS n_rides, (sum(surge_multiplier) * 1000000)::HUGEINT / (count(*) * 1000000) AS surge
+        SELECT
+            zone_id,
+            hour_start,
+            count(*) AS n_rides,
+            -- A quotient of whole numbers, so that equal means are equal doubles.
+            (sum(surge_multiplier) * 1000000)::HUGEINT / (count(*) * 1000000) AS surge
         FROM rides
         GROUP BY ALL
     ) USING (zone_id, hour_start)

@@ -13,7 +13,8 @@ FROM (
     SELECT
         zone_type,
         sum(total_rides)::BIGINT AS total_rides,
-        first(surge_band ORDER BY revenue_in_band DESC, lower_edge) FILTER (revenue_in_band IS NOT NULL) AS top_revenue_band
+        first(surge_band ORDER BY revenue_in_band DESC, lower_edge) FILTER (revenue_in_band IS NOT NULL)
+            AS top_revenue_band
     FROM band_evidence JOIN six_bands USING (surge_band)
     GROUP BY zone_type
 ) types

@@ -54,7 +54,7 @@ def test_a_key_must_be_filled_and_unique(spark, keys):
 @pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
 def test_attach_gives_the_same_rows_for_a_lookup_too_large_to_broadcast(spark, monkeypatch, how, broadcast_bytes):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
-    monkeypatch.setattr(joins, "HOT_KEYS", 2)
+    monkeypatch.setattr(joins, "HOT_KEYS", 5)
     facts = [(key, n) for n, key in enumerate(KEYS + [None, "unlisted"])]
     lookup = {"hot": 1, "a": 2, None: 3, "unused": 4}
     expected = {

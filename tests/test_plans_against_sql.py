@@ -2,13 +2,13 @@
 
 import pytest
 
-from faretide.plans import loading, warehouse
+from faretide.plans import revenue, riders, supply, surge
 from faretide.plans.catalog import PLANS, expected_sql
 from tests.support import assert_matches_sql, physical_plan
 
 SQL = expected_sql()
-# These run whole jobs, whose outcome turns on odd rows rather than on volume.
-JOBS = {name for name in SQL if PLANS[name].__module__ in (loading.__name__, warehouse.__name__)}
+# The analyses have thresholds and runs that also deserve data of a realistic shape.
+ANALYSES = [name for name in SQL if any(hasattr(topic, name) for topic in (surge, revenue, riders, supply))]
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
@@ -19,6 +19,6 @@ def test_on_awkward_tables(spark, awkward_dir, name):
     assert_matches_sql(result, SQL[name], awkward_dir)
 
 
-@pytest.mark.parametrize("name", [name for name in SQL if name not in JOBS])
+@pytest.mark.parametrize("name", ["clean_rides", *ANALYSES])
 def test_on_sample_tables(spark, sample_dir, name):
     assert_matches_sql(PLANS[name](spark, sample_dir), SQL[name], sample_dir)

@@ -38,7 +38,8 @@ def data_dir(tmp_path) -> str:
 
 
 def test_the_raw_profile_comes_with_its_side_outputs(spark, warehouse):
-    raw = staged(spark, *({"surge_multiplier": f"x{n}"} for n in range(25)), {"ride_id": "R0", "surge_multiplier": "x9"})
+    made_up_junk = [{"surge_multiplier": f"x{n}"} for n in range(25)]
+    raw = staged(spark, *made_up_junk, {"ride_id": "R0", "surge_multiplier": "x9"})
     summary = audits.publish_raw_profile(raw, warehouse).first()
     profile = Store(spark, f"{warehouse}/raw_profile").latest()
     assert (summary.duplicate_keys, summary.invalid_surge_values) == (1, 25)
