@@ -48,6 +48,7 @@ UNGUARDED: Mapping[str, Reader] = {
     "dsr": parsing.number_literal,
     "base_fare": parsing.number_literal,
 }
+RIDE_READERS: Mapping[str, Reader] = {**GUARDED, **UNGUARDED}
 
 FENCED_COLUMNS = ("distance_km", "final_fare", "driver_eta_min")
 FILLED_COLUMNS = ("distance_km", "driver_eta_min")
@@ -62,9 +63,8 @@ BUSINESS_LIMITS = {
 }
 
 
-def type_columns(raw: DataFrame) -> DataFrame:
-    """Give the time and number columns present in `raw` their types; unreadable values become null."""
-    readers = {**GUARDED, **UNGUARDED}
+def type_columns(raw: DataFrame, readers: Mapping[str, Reader] = RIDE_READERS) -> DataFrame:
+    """Type each column of `raw` that has a reader; unreadable values become null."""
     return raw.withColumns({name: readers[name](F.col(name)) for name in raw.columns if name in readers})
 
 

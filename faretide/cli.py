@@ -92,6 +92,12 @@ def _dashboard(spark: SparkSession, args: Namespace) -> Outcome:
     return handoff.refresh_dashboard_model(rides, read_table(spark, args.data, "zones_dim"), args.warehouse)
 
 
+def _panel(spark: SparkSession, args: Namespace) -> Outcome:
+    """Store supply, demand and surge by zone and hour."""
+    supply = read_table(spark, args.data, "driver_supply_snapshot")
+    return handoff.publish_zone_hour_panel(FactTable(spark, args.warehouse).rides(), supply, args.warehouse)
+
+
 def _train(spark: SparkSession, args: Namespace) -> Outcome:
     """Fit a model on the rides before a date, score the rest, and show its quality."""
     rides = FactTable(spark, args.warehouse).rides()
@@ -155,6 +161,7 @@ def _parser() -> argparse.ArgumentParser:
     add_job(_study)
     add_job(_export)
     add_job(_dashboard)
+    add_job(_panel)
     train = add_job(_train)
     train.add_argument("model", choices=[*_RIDE_MODELS, "demand_forecast"])
     train.add_argument("--cutoff", required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")

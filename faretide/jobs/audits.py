@@ -27,7 +27,7 @@ def publish_raw_profile(raw: DataFrame, warehouse: str, label: str = "profile",
     with scratch_scope(), Store(spark, f"{warehouse}/{RAW_PROFILE}").commit(label) as commit:
         _, repeated, malformed = side_by_side(
             spark,
-            lambda: commit.write("preview", inline_table(spark, raw.take(PREVIEW_ROWS), raw.schema).coalesce(1)),
+            lambda: commit.write("preview", inline_table(spark, raw.take(PREVIEW_ROWS), raw.schema)),
             lambda: commit.write("repeated_ids", raw.groupBy("ride_id").count().where(F.col("count") > 1)),
             lambda: materialize_summary(quality.invalid_numeric_values(raw, ["surge_multiplier"])),
         )

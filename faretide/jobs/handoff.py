@@ -1,4 +1,4 @@
-"""Hand the clean rides to reporting, as CSV files or as a star model, with proof that nothing was lost."""
+"""Hand the clean rides to reporting: as CSV files, as a star model, or set against supply."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from faretide.analyses.dashboard import additive_measures, date_dimension, ride_measures
+from faretide.analyses.supply import zone_hour_panel
 from faretide.errors import DataQualityError
 from faretide.functions import clock
 from faretide.functions.arithmetic import total
@@ -70,3 +71,8 @@ def refresh_dashboard_model(rides: DataFrame, zones: DataFrame, warehouse: str)
         if found != expected:
             raise DataQualityError(f"the model adds up to {found}, but the fact table to {expected}")
     return measures
+
+
+def publish_zone_hour_panel(rides: DataFrame, supply: DataFrame, warehouse: str) -> DataFrame:
+    """Replace `zone_hour_panel` and return it. The supply analyses can then read it in place of both sources."""
+    return Store(rides.sparkSession, f"{warehouse}/zone_hour_panel").replace(zone_hour_panel(rides, supply))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from faretide.cleaning import Reader
+from faretide.cleaning import Reader, type_columns
 from faretide.functions import parsing
 from faretide.functions.arithmetic import total
 from faretide.operators.joins import attach
@@ -116,8 +116,8 @@ class FileImport:
         return records.select(*CSV_LINES.names, problem.alias("problem")).where(F.col("problem").isNotNull())
 
     def _typed(self, records: DataFrame) -> DataFrame:
-        typed = {name: read(F.col(name)) for name, read in self.feed.readers.items()}
-        return csv_lines.with_fields(records, self.columns).select("file_name", *self.columns).withColumns(typed)
+        fields = csv_lines.with_fields(records, self.columns).select("file_name", *self.columns)
+        return type_columns(fields, self.feed.readers)
 
     def _ledger_entries(self, files: DataFrame, bad: DataFrame, rows: DataFrame) -> DataFrame:
         facts = files.unionByName(bad.select("file_name", "line_no"), allowMissingColumns=True).unionByName(

@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faretide.functions import clock
+from faretide.models.holdout import model_store
 from faretide.operators.clustering import k_means
 from faretide.sources.scratch import inline_table, materialize
 
 
-def cluster_zones(rides: DataFrame, k: int = 5, min_rides: int = 50, seed: int = 0) -> tuple[DataFrame, DataFrame]:
+def cluster_zones(
+    rides: DataFrame, warehouse: str, k: int = 5, min_rides: int = 50, seed: int = 0
+) -> tuple[DataFrame, DataFrame]:
     """Cluster the zones with at least `min_rides` by their 24 hourly shares of requests.
 
-    Returns the zones, with their `peak_hour`, `cluster_no` and `distance` from the cluster's mean
-    profile, and those mean profiles as one `share` per cluster and hour of the day.
+    Publishes and returns the zones, with their `peak_hour`, `cluster_no` and `distance` from the
+    cluster's mean profile, and those mean profiles as one `share` per cluster and hour of the day.
     """
     hourly = F.array(*(F.count_if(F.col("hour_of_day") == hour) for hour in range(24)))
     profiles = materialize(
@@ -33,4 +36,6 @@ def cluster_zones(rides: DataFrame, k: int = 5, min_rides: int = 50, seed: int =
     zones, means = k_means(profiles, "profile", k, seed)
     shares = [(number, hour, share) for number, mean in enumerate(means.tolist()) for hour, share in enumerate(mean)]
     schema = "cluster_no bigint, hour_of_day bigint, share double"
-    return zones.drop("profile"), inline_table(rides.sparkSession, shares, schema)
+    with model_store(rides.sparkSession, warehouse, "zone_profiles").commit("clusters") as commit:
+        mean_profiles = inline_table(rides.sparkSession, shares, schema)
+        return commit.write("rows", zones.drop("profile")), commit.write("mean_profiles", mean_profiles)

@@ -6,7 +6,6 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from decimal import ROUND_CEILING, ROUND_FLOOR, Decimal
 from functools import reduce
-from itertools import count
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,6 +44,12 @@ class Limits:
         """Whether the value is present and strictly outside."""
         return value.isNotNull() & ~self.contain(value)
 
+    def intersect(self, other: Limits) -> Limits:
+        """The range of the values that are inside both."""
+        lowers = [end for end in (self.lower, other.lower) if end is not None]
+        uppers = [end for end in (self.upper, other.upper) if end is not None]
+        return Limits(max(lowers, default=None), min(uppers, default=None))
+
 
 @dataclass(frozen=True)
 class Fences(Limits):
@@ -102,19 +107,23 @@ def iterated_fences(
     The rows are scanned once. All passes work on the counts of the distinct values.
     """
     counts = materialize(stack_columns(frame, columns).groupBy("column_name", "value").count())
-    fences = _fences(counts, floors or {}, whisker, "count")
-    kept: dict[str, Limits] = dict(fences)
-    passes = []
-    pass_numbers = count(1)
-    while fences:
-        pass_no = next(pass_numbers)
-        # A later fence can be wider than an earlier one, but what was removed stays removed.
-        kept = {n: Limits(max(kept[n].lower, f.lower), min(kept[n].upper, f.upper)) for n, f in fences.items()}
+
+    def fences_within(kept: Mapping[str, Limits]) -> dict[str, Fences]:
         remains = [(F.col("column_name") == name) & ends.contain(F.col("value")) for name, ends in kept.items()]
-        following = _fences(counts.where(reduce(or_, remains)), floors or {}, whisker, "count")
-        removed = {name: f.n_values - following.get(name, Fences()).n_values for name, f in fences.items()}
-        passes += [(n, pass_no, f.n_values, float(f.lower), float(f.upper), removed[n]) for n, f in fences.items()]
-        fences = {name: f for name, f in following.items() if removed[name]}
+        return _fences(counts.where(reduce(or_, remains)), floors or {}, whisker, "count")
+
+    kept = dict.fromkeys(columns, Limits())
+    unsettled = fences_within(kept)
+    passes, pass_no = [], 0
+    while unsettled:
+        pass_no += 1
+        # A later fence can be wider than an earlier one, but what was removed stays removed.
+        kept = {name: kept[name].intersect(fences) for name, fences in unsettled.items()}
+        following = fences_within(kept)
+        for name, fences in unsettled.items():
+            removed = fences.n_values - following.get(name, Fences()).n_values
+            passes.append((name, pass_no, fences.n_values, float(fences.lower), float(fences.upper), removed))
+        unsettled = {name: fences for name, fences in following.items() if fences.n_values < unsettled[name].n_values}
     schema = (
         "column_name string, pass_no bigint, values_in bigint, "
         "lower_bound double, upper_bound double, values_removed bigint"

@@ -14,6 +14,7 @@ from faretide.cleaning import (
     GUARDED,
     UNGUARDED,
     RideCleaning,
+    require_strictly_typed,
     type_columns,
     typed_rides,
 )
@@ -53,8 +54,10 @@ def parse_guarded_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     return _typed_in_place(spark, data_dir, *(name for name in GUARDED if name != "request_timestamp"))
 
 
-def cast_strict_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every staged row's unguarded numbers, in any literal spelling. `strict_load_check` lists the junk."""
+def cast_strict_numbers(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Every staged row's unguarded numbers, in any literal spelling. Junk is null, or an error if `strict`."""
+    if strict:
+        require_strictly_typed(staged_rides(spark, data_dir))
     return _typed_in_place(spark, data_dir, *UNGUARDED)
 
 

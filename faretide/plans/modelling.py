@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faretide.functions.arithmetic import decimals_as_doubles
 from faretide.models import cancellation, churn, demand, prepositioning, response, surge_context, zone_profiles
-from faretide.models.holdout import model_store
 from faretide.plans.inputs import rides, supply_snapshots, zones
 from faretide.sources.scratch import new_folder
 from faretide.sources.tables import read_table
@@ -34,15 +33,13 @@ def optimal_surge_caps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zones grouped by the shape of their daily demand; the clusters' mean profiles are stored beside them."""
-    clustered, profiles = zone_profiles.cluster_zones(rides(spark, data_dir, "zone_id"))
-    with model_store(spark, new_folder(spark), "zone_profiles").commit("clusters") as commit:
-        commit.write("mean_profiles", profiles)
-        return commit.write("rows", clustered)
+    clustered, _ = zone_profiles.cluster_zones(rides(spark, data_dir, "zone_id"), new_folder(spark))
+    return clustered
 
 
 def zone_cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean share of requests in each hour of the day for each cluster of `zone_profile_clusters`."""
-    _, profiles = zone_profiles.cluster_zones(rides(spark, data_dir, "zone_id"))
+    _, profiles = zone_profiles.cluster_zones(rides(spark, data_dir, "zone_id"), new_folder(spark))
     return profiles
 
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from faretide.analyses import supply
+from faretide.jobs.handoff import publish_zone_hour_panel
 from faretide.plans.inputs import rides, supply_snapshots, zones
 from faretide.sources.scratch import new_folder
-from faretide.sources.store import Store
 
 
 def _panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +21,8 @@ def supply_response(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_hour_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the zone-by-hour table of supply, demand and surge on which the supply analyses rest."""
-    return Store(spark, f"{new_folder(spark)}/zone_hour_panel").replace(_panel(spark, data_dir))
+    clean = rides(spark, data_dir, "zone_id")
+    return publish_zone_hour_panel(clean, supply_snapshots(spark, data_dir), new_folder(spark))
 
 
 def supply_demand_hourly(spark: SparkSession, data_dir: str) -> DataFrame:

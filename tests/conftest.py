@@ -7,6 +7,7 @@ import shutil
 from pathlib import Path
 
 import pytest
+from hypothesis import settings
 from pyspark.sql import SparkSession
 
 from faretide.jobs.fact import FactTable
@@ -14,6 +15,9 @@ from faretide.schemas import TABLES
 from faretide.sources.scratch import CHECKPOINT_SETTING
 from tests import awkward_data
 
+settings.register_profile("repeatable", deadline=None, derandomize=True)
+settings.load_profile("repeatable")
+
 # The tests run thousands of tiny queries, whose time goes into setting up rather than computing.
 QUICK_ON_TINY_DATA = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",

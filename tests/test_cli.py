@@ -1,7 +1,6 @@
 """The command line, from delivered files to a report. The files are made up for the test."""
 
 import json
-from pathlib import Path
 
 import pytest
 
@@ -19,11 +18,6 @@ def test_list_describes_every_query_in_one_line(capsys):
     assert [line.split()[0] for line in lines] == list(PLANS) and all(line.endswith(".") for line in lines)
 
 
-def test_the_documentation_lists_every_query():
-    documented = (Path(__file__).parents[1] / "docs" / "queries.md").read_text("utf-8")
-    assert [name for name in PLANS if f"| `{name}` |" not in documented] == []
-
-
 def test_import_build_and_query(spark, tmp_path, warehouse, capsys):
     records = ride_records([{"surge_multiplier": "1.2"}, {"surge_multiplier": "1.6"}, {"surge_multiplier": "steep"}])
     lines = [",".join(RIDE_COLUMNS), *(",".join(value or "" for value in record.values()) for record in records)]

@@ -79,7 +79,7 @@ def test_weekends_are_saturday_and_sunday_and_weeks_start_on_monday(spark):
     assert [monday.day for monday in weeks.values()] == [1, 1, 1, 8]
 
 
-@settings(max_examples=10, deadline=None, database=None)
+@settings(max_examples=10)
 @given(st.lists(st.tuples(st.decimals(-(10**12), 10**12, places=6), st.integers(1, 10**13)), min_size=1, max_size=50))
 @example([(Decimal("2.01"), 2), (Decimal("-2.01"), 2), (Decimal("1004999999999.999999"), 10**12)])
 def test_rounded_ratio_rounds_the_exact_quotient_half_away_from_zero(spark, pairs):

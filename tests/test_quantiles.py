@@ -36,7 +36,7 @@ def amounts(spark, *values):
     return inline_table(spark, [(None if v is None else Decimal(v),) for v in values], "x decimal(18,6)")
 
 
-@settings(max_examples=5, deadline=None, database=None)
+@settings(max_examples=5)
 @given(
     st.dictionaries(
         st.sampled_from([None, "", "a"]), st.lists(st.decimals(-LARGEST, LARGEST, places=6), min_size=1, max_size=30)

@@ -106,7 +106,7 @@ def test_any_short_mix_of_special_characters_survives_a_csv_round_trip(spark, wa
     assert_same_rows(rows(read_csv(spark, warehouse, ZONES)), records)
 
 
-@settings(max_examples=10, deadline=None, database=None)
+@settings(max_examples=10)
 @given(st.lists(st.tuples(*[ANY_FIELD] * 3), min_size=1, max_size=30))
 @example([('"' * 20_000, "a," * 20_000, None)])
 def test_any_text_survives_as_a_field_of_a_line(spark, records):
