@@ -142,24 +142,44 @@ def balance(outlook: DataFrame) -> DataFrame:
 def match_drivers(balanced: DataFrame) -> DataFrame:
     """Send a city's n-th spare driver to its n-th open place, serving the largest on each side first.
 
-    This needs no comparison of pairs of zones, and gives fewer moves than there are zones involved.
+    Each side's zones are laid end to end on a number line, and a move is the overlap of two of them.
+    Every overlap stops where one of its zones ends, so each zone looks up a single partner: the first
+    on the other side that has not ended yet. No pairs of zones are compared.
     """
-    parties = balanced.where((F.col("needs") > 0) | (F.col("spare") > 0)).withColumns(
-        {"receives": F.col("needs") > 0, "places": F.col("needs") + F.col("spare")}
+    parties = balanced.withColumns(
+        {"receives": F.col("needs") > 0, "places": F.col("needs") + F.col("spare"), "zones": F.lit(1)}
     )
-    parties = parties.withColumn("priority", -F.col("places"))
-    queue = with_running_totals(parties, [*_MARKET, "receives"], ["priority", "zone_id"], ["places"])
-    last = F.col("places_so_far")
-    numbered = queue.withColumn("place", F.explode(F.sequence(last - F.col("places") + 1, last)))
-
-    key = [*_MARKET, "place"]
-    about_receiver = ["trigger", "predicted_requests", "drivers_online"]
-    spare = numbered.where(~F.col("receives")).select(*key, F.col("zone_id").alias("from_zone_id"))
-    wanted = numbered.where("receives").select(*key, F.col("zone_id").alias("to_zone_id"), *about_receiver)
+    parties = parties.where(F.col("places") > 0).withColumn("priority", -F.col("places"))
+    lined_up = materialize(
+        with_running_totals(parties, [*_MARKET, "receives"], ["priority", "zone_id"], ["places", "zones"]).select(
+            *_MARKET,
+            "receives",
+            "zones",
+            F.col("zones_so_far").alias("rank"),
+            (F.col("places_so_far") - F.col("places")).alias("start"),
+            F.col("places_so_far").alias("end"),
+            F.struct("zone_id", "trigger", "predicted_requests", "drivers_online").alias("zone"),
+        )
+    )
+
+    # Of all zones that have ended so far, those that are not on a zone's own side are on the other.
+    partner_rank = F.col("own.zones_so_far") - F.col("own.rank") + 1
+    is_partner = [F.col(f"own.{key}") == F.col(f"other.{key}") for key in _MARKET]
+    is_partner += [F.col("other.receives") == ~F.col("own.receives"), F.col("other.rank") == partner_rank]
+    sender = F.when(F.col("own.receives"), F.col("other.zone")).otherwise(F.col("own.zone"))
+    receiver = F.when(F.col("own.receives"), F.col("own.zone")).otherwise(F.col("other.zone"))
     return (
-        spare.join(wanted, key)
-        .groupBy(*_MARKET, "from_zone_id", "to_zone_id", *about_receiver)
-        .agg(F.count("*").alias("drivers"))
+        with_running_totals(lined_up, _MARKET, ["end", "receives"], ["zones"])
+        .alias("own")
+        .join(lined_up.alias("other"), is_partner)
+        .select(
+            *(f"own.{key}" for key in _MARKET),
+            sender["zone_id"].alias("from_zone_id"),
+            receiver["zone_id"].alias("to_zone_id"),
+            (F.col("own.end") - F.greatest("own.start", "other.start")).alias("drivers"),
+            *(receiver[name].alias(name) for name in ("trigger", "predicted_requests", "drivers_online")),
+        )
+        .where(F.col("drivers") > 0)
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from faretide.errors import ConvergenceError
 from faretide.sources.scratch import materialize_summary
 
-# A fit has settled once a step moves the log-odds by less than this anywhere in the group's range.
+# A fit has settled once a step moves the level, and the slope relative to its size, by less than this.
 # The step is still taken, and Newton's method squares the error with each one.
 _TOLERANCE = 1e-6
 _MAX_STEPS = 200
@@ -89,7 +89,7 @@ def _newton_step(cells: DataFrame, state: DataFrame, by: str) -> DataFrame:
     level_step = F.try_divide("r", "w")
     slope_step = F.try_divide(F.col("rx") - shift * F.col("r"), F.col("wxx") - shift * F.col("wx"))
     improved = (F.col("loss") <= F.col("best_loss") * (1 + 1e-12)) & slope_step.isNotNull()
-    movement = F.abs(level_step) + F.abs(slope_step) * F.col("width")
+    movement = F.abs(level_step) + F.abs(slope_step) / (F.abs("slope") + 1 / F.col("width"))
     forward = {
         "centre": F.col("centre") + shift,
         "level": F.col("level") + F.col("slope") * shift + level_step,
@@ -97,7 +97,7 @@ def _newton_step(cells: DataFrame, state: DataFrame, by: str) -> DataFrame:
         "level_step": level_step,
         "slope_step": slope_step,
         "best_loss": F.col("loss"),
-        "moving": movement > _TOLERANCE * (1 + F.abs("slope") * F.col("width")),
+        "moving": movement > _TOLERANCE,
     }
     back = {
         "level": F.col("level") - F.col("level_step") / 2,

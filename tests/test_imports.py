@@ -5,7 +5,7 @@ from operator import itemgetter
 
 import pytest
 
-from faretide.errors import DataQualityError
+from faretide.errors import DataQualityError, StorageError
 from faretide.jobs.imports import RIDE_FEED, SUPPLY_FEED, FileImport, load_zones
 from faretide.plans.catalog import expected_sql
 from faretide.sources.tables import read_table
@@ -70,3 +70,20 @@ def test_a_zone_file_with_a_bad_key_leaves_the_dimension_as_it_was(spark, inbox,
     with pytest.raises(DataQualityError):
         load_zones(spark, str(inbox / "bad.csv"), warehouse)
     assert rows(read_table(spark, warehouse, "zones_dim")) == [("Z1", ' Gate "A",\nEast', "", None)]
+
+
+def test_a_zone_file_may_start_with_a_byte_order_mark(spark, inbox, warehouse):
+    (inbox / "zones.csv").write_bytes((ZONE_HEADER + "Z1,Café,Alder,Business").encode("utf-8-sig"))
+    assert rows(load_zones(spark, str(inbox), warehouse)) == [("Z1", "Café", "Alder", "Business")]
+
+
+@pytest.mark.parametrize(
+    "content",
+    [ZONE_HEADER + "Z1,Café,Alder", ZONE_HEADER + "Z1,Café,Alder,Business,extra", "city,zone_id,a,b\nAlder,Z1,,"],
+)
+def test_a_zone_file_of_another_shape_is_not_loaded(spark, inbox, warehouse, content):
+    (inbox / "zones.csv").write_bytes(content.encode())
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        load_zones(spark, str(inbox), warehouse)
+    with pytest.raises(StorageError):
+        read_table(spark, warehouse, "zones_dim")

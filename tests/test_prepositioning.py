@@ -4,10 +4,11 @@ from collections import Counter
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from faretide.jobs.fact import FactTable
 from faretide.models.holdout import model_store
-from faretide.models.prepositioning import backtest, balance, plan_moves
+from faretide.models.prepositioning import backtest, balance, match_drivers, plan_moves
 from faretide.plans.catalog import PLANS
 from faretide.sources.scratch import inline_table
 from faretide.sources.tables import read_table
@@ -70,6 +71,16 @@ def test_the_plan_moves_as_many_drivers_as_are_both_spare_and_needed(spark, requ
     assert moves and not sent and not received and moved == spare & needed
 
 
+def test_matching_serves_the_largest_first_whatever_their_size(spark):
+    zones = [("A", 5, 0), ("B", 3, 0), ("C", 2, 0), ("D", 1, 0), ("X", 0, 8), ("Y", 0, 1), ("even", 0, 0)]
+    markets = [("Alder", *zone) for zone in zones] + [("Birch", "E", 10**9, 0), ("Birch", "Z", 0, 2 * 10**9)]
+    balanced = inline_table(spark, markets, "city string, zone_id string, needs bigint, spare bigint").withColumns(
+        dict.fromkeys(["hour_start", "trigger", "predicted_requests", "drivers_online"], F.lit(0))
+    )
+    moves = rows(match_drivers(balanced), "from_zone_id", "to_zone_id", "drivers")
+    assert sorted(moves) == [("X", "A", 5), ("X", "B", 3), ("Y", "C", 1), ("Z", "E", 10**9)]
+
+
 def test_the_backtest_counts_each_zone_hour_once_per_role(spark):
     hour = moment("2025-03-03 10:00")
     moves = inline_table(
