@@ -32,7 +32,7 @@ class Limits:
     def contain(self, value: Column) -> Column:
         """Whether the value is present and inside."""
         # Values have six places, so moving each end inwards to six places decides the same and
-        # lets Spark compare in the column's own type, down in the Parquet scan.
+        # lets Spark compare in the column's own 64-bit type.
         inside = value.isNotNull()
         if self.lower is not None:
             inside &= value >= self.lower.quantize(_SIX_PLACES, ROUND_CEILING)

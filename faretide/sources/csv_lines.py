@@ -31,16 +31,16 @@ def with_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """
     line = F.col("line_text")
     quoted_split = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({FIELD}),"))
-    fields = F.when(line.contains('"'), quoted_split).otherwise(F.split(line, ","))
+    values = F.transform(F.when(line.contains('"'), quoted_split).otherwise(F.split(line, ",")), _value_of)
     # Exploding a one-element array splits each line once. As a plain column, the split would be
     # copied into every mention of a field in a later filter.
-    split = lines.withColumn("_fields", F.explode(F.array(fields)))
+    split = lines.withColumn("_values", F.explode(F.array(values)))
+    return split.select(*lines.columns, *(F.get("_values", place).alias(name) for place, name in enumerate(names)))
 
-    def value(field: Column) -> Column:
-        unquoted = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), unquoted).when(field != "", field)
 
-    return split.select(*lines.columns, *(value(F.get("_fields", i)).alias(name) for i, name in enumerate(names)))
+def _value_of(field: Column) -> Column:
+    unquoted = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), unquoted).when(field != "", field)
 
 
 def _file_name() -> Column:
