@@ -1,6 +1,6 @@
 """Read numbers and times out of dirty text.
 
-Every reader judges the whole text and gives null for anything else. Nothing is repaired, and the
+Every reader matches the whole text and gives null for anything else. Nothing is repaired, and the
 result does not depend on `spark.sql.ansi.enabled`. The patterns are needed because Spark's casts
 are more lenient than the rules: they trim, and accept signs, exponents and partial dates.
 """

@@ -123,7 +123,7 @@ def _outlook(predicted: DataFrame) -> DataFrame:
 
 
 def balance(outlook: DataFrame) -> DataFrame:
-    """Add the drivers that each zone `needs` and that it can `spare`. No zone does both.
+    """Add how many drivers each zone `needs` and how many it can `spare`. No zone does both.
 
     A zone's fair share of the city's drivers is in proportion to its predicted requests. A zone
     with a trigger needs what it lacks of that share, up to one driver per request. A zone above its

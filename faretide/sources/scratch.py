@@ -1,7 +1,7 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
 A result that several steps read is written once as Parquet. Unlike a cache, it survives the loss
-of executors, later steps read only the columns they need, and Spark knows its true size when it
+of executors, later steps read only the columns they need, and Spark knows its size when it
 plans a join.
 """
 

@@ -36,8 +36,10 @@ class LiveTable:
     def wait(self) -> DataFrame:
         """Block until the streams end, and return the table. If one fails, all are stopped."""
         try:
-            while not all([query.awaitTermination(1) for query in self.queries]):
-                continue
+            # Waiting for each in turn lets an error surface while the others still run.
+            running = self.queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(1)]
         finally:
             self.stop()
         return self.read()

@@ -3,6 +3,7 @@
 import pytest
 
 from faretide.cleaning import RideCleaning, typed_rides
+from faretide.errors import DataQualityError
 from faretide.jobs.fact import FactTable
 from faretide.plans.catalog import PLANS, expected_sql
 from faretide.sources.tables import read_table
@@ -40,6 +41,11 @@ def test_typing_takes_one_shuffle_and_reads_no_column_that_cannot_matter(spark,
     assert "ReadSchema: struct<ride_id:string,city:string>" in physical_plan(typed)
 
 
+def test_a_strict_cast_names_the_junk_that_it_fails_on(spark, awkward_dir):
+    with pytest.raises(DataQualityError, match="dsr='#ERR'"):
+        PLANS["cast_strict_numbers"](spark, awkward_dir, strict=True)
+
+
 def test_a_plan_cleans_staging_itself_where_no_fact_table_is_built(spark, tmp_path):
     awkward_data.write_tables(tmp_path, seed=2)
     before = set(tmp_path.iterdir())

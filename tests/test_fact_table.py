@@ -42,6 +42,13 @@ def test_a_strict_build_fails_on_junk_and_writes_nothing(spark, tmp_path, junk):
         fact.rides()
 
 
+def test_a_build_clustered_by_time_stores_the_same_rides_in_order(spark, warehouse):
+    fact = FactTable(spark, warehouse)
+    raw = staged(spark, *({"request_timestamp": f"2025-03-0{day} 10:00:00"} for day in "5381"))
+    fact.build(raw, cluster_by_time=True)
+    assert column(fact.rides(), "ride_id") == ["R3", "R1", "R0", "R2"]
+
+
 def test_a_build_needs_all_staging_columns(spark, warehouse):
     with pytest.raises(SchemaError):
         FactTable(spark, warehouse).build(staged(spark, {}).drop("payment_mode"))
