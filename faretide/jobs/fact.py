@@ -135,7 +135,7 @@ class FactTable:
         """The candidates that are new or newer than the `stored` ride, with their `change_type`."""
         # The stored candidates have a known size, so Spark can broadcast a small batch's ids
         # and filter the fact table without shuffling it.
-        touched = self._table.read().join(candidates.select("ride_id"), "ride_id", "left_semi")
+        touched = self._table.read(lambda rides: rides.join(candidates.select("ride_id"), "ride_id", "left_semi"))
         stored = F.struct(*SUPERSEDED_COLUMNS, "received_at", "update_id", "change_type").alias("stored")
         is_newer = F.struct("received_at", "update_id") > F.struct("stored.received_at", "stored.update_id")
         missed_the_build = F.col("stored").isNull() | (F.col("stored.change_type") == "inserted")

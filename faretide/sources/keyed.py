@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -28,20 +28,22 @@ class KeyedTable:
     keys: Sequence[str]
     schema: Schema | None = None
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
+    def read(self, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current row of every key.
+
+        `only` picks rows by their keys. It is applied before the overlay, so that looking up a few
+        keys does not shuffle the rest of the table.
+        """
         full_copy, upserts = self._live_commits()
         if len(full_copy) + len(upserts) <= 1:
-            return read_commits(self.store.spark, full_copy + upserts, "rows", self.schema)
-        versions = reduce(
-            DataFrame.unionByName,
-            (c.read("rows", self.schema).withColumn("_commit", F.lit(c.number)) for c in upserts),
-        )
+            return only(read_commits(self.store.spark, full_copy + upserts, "rows", self.schema))
+        numbered = (c.read("rows", self.schema).withColumn("_commit", F.lit(c.number)) for c in upserts)
+        versions = only(reduce(DataFrame.unionByName, numbered))
         newest = first_per_key(versions, self.keys, [F.desc("_commit")]) if len(upserts) > 1 else versions
         changed = newest.drop("_commit")
         if not full_copy:
             return changed
-        stored = full_copy[0].read("rows", changed.schema)
+        stored = only(full_copy[0].read("rows", changed.schema))
         return changed.unionByName(stored.join(versions.select(*self.keys), list(self.keys), "left_anti"))
 
     def upsert(self, rows: DataFrame) -> DataFrame:

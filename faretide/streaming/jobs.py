@@ -62,7 +62,7 @@ def churn_alerts(live: LiveFolder, raw: DataFrame, min_cancels: int = AT_RISK_CA
     def revise_alerts(changed: DataFrame) -> None:
         with scratch_scope():
             riders = materialize(changed.select("rider_id").distinct())
-            their_cancels = materialize(attach(cancels.read(), riders, ["rider_id"], "left_semi"))
+            their_cancels = materialize(cancels.read(lambda rows: attach(rows, riders, ["rider_id"], "left_semi")))
             alerts.upsert(_alerts_from(their_cancels, min_cancels))
         alerts.compact(live.compact_every)
 

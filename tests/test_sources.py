@@ -96,6 +96,7 @@ def test_a_keyed_table_shows_the_newest_row_before_and_after_compaction(spark, w
         table.compact(min_upserts=3)
         expected |= changes
         assert_same_rows(rows(table.read()), list(expected.items()))
+        assert rows(table.read(lambda versions: versions.where("k = 'a'"))) == [("a", expected["a"])]
     assert [commit.label for commit in table.store.commits()].count("compact") == 1
 
 
