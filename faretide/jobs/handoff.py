@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -15,6 +17,8 @@ from faretide.schemas import RIDE_COLUMNS, RIDES
 from faretide.sources.csv_files import read_csv, write_csv
 from faretide.sources.store import Store
 
+log = logging.getLogger(__name__)
+
 
 def _control_totals(rides: DataFrame) -> DataFrame:
     # A hash skips nulls, so their places are hashed too.
@@ -63,7 +67,9 @@ def refresh_dashboard_model(rides: DataFrame, zones: DataFrame, warehouse: str)
         measures = commit.write("ride_measures", ride_measures(rides, zones))
         commit.write("dim_date", date_dimension(measures))
         per_zone = measures.groupBy("zone_id").agg(F.sum("rides").alias("rides"))
-        commit.write("unknown_zones", per_zone.join(zones, "zone_id", "left_anti"))
+        unknown = commit.write("unknown_zones", per_zone.join(zones, "zone_id", "left_anti"))
+        if strays := unknown.select(total("rides")).first()[0]:
+            log.warning("%d rides have no known zone; see unknown_zones in %s", strays, commit.path)
 
         definitions = additive_measures()
         expected = rides.agg(*(measure.alias(name) for name, measure in definitions.items())).first()

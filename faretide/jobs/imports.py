@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -17,10 +18,12 @@ from faretide.operators.profiling import require_key
 from faretide.schemas import CSV_LINES, TABLES, ZONES
 from faretide.sources import csv_lines
 from faretide.sources.csv_files import read_csv
-from faretide.sources.scratch import materialize_summary, scratch_scope
+from faretide.sources.scratch import materialize, materialize_summary, scratch_scope
 from faretide.sources.store import Store
 from faretide.sources.tables import APPEND
 
+log = logging.getLogger(__name__)
+
 _LEDGER = (
     "source string, file_name string, records bigint, bad_records bigint, "
     "first_bad_line bigint, status string, loaded_rows bigint"
@@ -78,11 +81,13 @@ class FileImport:
 
     def import_folder(self, folder: str, files_per_batch: int = 1000) -> None:
         """Import the files of a folder that are not in the ledger yet, a batch at a time."""
-        files = csv_lines.list_files(self.spark, folder)
-        while batch := self._not_in_ledger(files).orderBy("file_name").take(files_per_batch):
-            with scratch_scope():
-                self.import_lines(csv_lines.read_lines(self.spark, [file.path for file in batch]))
-            files = files.where(F.col("file_name") > batch[-1].file_name)
+        with scratch_scope():
+            waiting = materialize(self._not_in_ledger(csv_lines.list_files(self.spark, folder)))
+            remaining = waiting
+            while batch := remaining.orderBy("file_name").take(files_per_batch):
+                with scratch_scope():
+                    self.import_lines(csv_lines.read_lines(self.spark, [file.path for file in batch]))
+                remaining = waiting.where(F.col("file_name") > batch[-1].file_name)
 
     def import_lines(self, lines: DataFrame, max_files: int | None = None) -> None:
         """Import new files given as `file_name`, `line_no` and `line_text`. Line 1 is the header.
@@ -102,7 +107,9 @@ class FileImport:
             bad = commit.write("quarantine", self._bad_records(records_of(files)))
             sound_files = materialize_summary(files.join(bad.select("file_name").distinct(), "file_name", "left_anti"))
             rows = commit.write("rows", self._typed(records_of(sound_files)))
-            commit.write("ledger", self._ledger_entries(files, bad, rows))
+            entries = commit.write("ledger", self._ledger_entries(files, bad, rows))
+        if refused := entries.where(F.col("status") == "refused").count():
+            log.warning("refused %d %s files; see ledger and quarantine in %s", refused, self.feed.source, commit.path)
 
     def _not_in_ledger(self, files: DataFrame) -> DataFrame:
         return files.join(self.ledger(), "file_name", "left_anti")

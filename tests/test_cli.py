@@ -7,6 +7,7 @@ import pytest
 from faretide.cli import main
 from faretide.plans.catalog import PLANS
 from faretide.schemas import RIDE_COLUMNS
+from faretide.sources.store import Store
 from tests.support import ride_records, rows
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -32,6 +33,31 @@ def test_import_build_and_query(spark, tmp_path, warehouse, capsys):
     assert rows(spark.read.parquet(str(tmp_path / "result"))) == [("Alder", 1.4, 2)]
 
 
+@pytest.fixture(scope="module")
+def built_warehouse(spark, awkward_dir, tmp_path_factory) -> str:
+    folder = str(tmp_path_factory.mktemp("built"))
+    assert main(["build", "--data", awkward_dir, "--warehouse", folder]) == 0
+    return folder
+
+
+@pytest.mark.parametrize(
+    ("command", "publishes"),
+    [
+        ("audit", "rejected_rides"),
+        ("merge --compact", "daily_zone_totals"),
+        ("publish --only current_surge", "reports/current_surge"),
+        ("export", "fact_export"),
+        ("dashboard", "dashboard_model"),
+        ("panel", "zone_hour_panel"),
+        ("train surge_context --cutoff 2025-03-16", "models/surge_context"),
+        ("stream feed_health", "live/feed_health"),
+    ],
+)
+def test_a_job_publishes_its_table(spark, awkward_dir, built_warehouse, command, publishes):
+    assert main([*command.split(), "--data", awkward_dir, "--warehouse", built_warehouse]) == 0
+    assert Store(spark, f"{built_warehouse}/{publishes}").commits()
+
+
 def test_a_refused_job_gives_one_line_and_a_failing_status(warehouse, capsys):
     assert main(["export", "--warehouse", warehouse]) == 1
     assert "has not been built" in capsys.readouterr().err

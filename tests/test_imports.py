@@ -30,7 +30,7 @@ def test_a_folder_of_ride_files_loads_like_the_table_of_their_lines(spark, inbox
     assert_matches_sql(job.rows(), expected_sql()["load_raw_rides"], awkward_dir)
 
 
-def test_each_file_is_imported_once_across_a_crash_and_later_deliveries(spark, inbox, warehouse):
+def test_each_file_is_imported_once_across_a_crash_and_later_deliveries(spark, inbox, warehouse, caplog):
     job = FileImport(spark, warehouse, SUPPLY_FEED)
     (inbox / "b.csv").write_text(SUPPLY_HEADER + "Z1,2025-03-09 02:30:00, 5,+3,-1\n" * 2)
     job.import_folder(str(inbox))
@@ -44,6 +44,7 @@ def test_each_file_is_imported_once_across_a_crash_and_later_deliveries(spark, i
 
     for _ in range(2):
         FileImport(spark, warehouse, SUPPLY_FEED).import_folder(str(inbox), files_per_batch=2)
+    assert caplog.text.count("refused 1 supply files") == 1
     assert sorted(rows(job.ledger().drop("source"))) == [
         ("a.csv", 1, 0, None, "loaded", 1),
         ("b.csv", 2, 0, None, "loaded", 2),

@@ -82,7 +82,7 @@ def test_an_export_replaces_the_last_one_unless_its_files_differ_from_the_rides(
     ]
 
 
-def test_the_dashboard_model_is_only_replaced_if_it_adds_up(spark, warehouse):
+def test_the_dashboard_model_is_only_replaced_if_it_adds_up(spark, warehouse, caplog):
     rides = typed(spark, {}, {"zone_id": "Z7"}, {"zone_id": None, "request_timestamp": "2025-03-01 00:00:00"})
     zones = table_of(spark, "zones_dim", [{"zone_id": "Z1"}])
     handoff.refresh_dashboard_model(rides, zones, warehouse)
@@ -93,6 +93,7 @@ def test_the_dashboard_model_is_only_replaced_if_it_adds_up(spark, warehouse):
     assert rows(model.read("dim_zone")) == rows(zones)
     assert column(model.read("dim_date").orderBy("request_date"), "day_type") == ["Weekend", "Weekend", "Weekday"]
     assert_same_rows(rows(model.read("unknown_zones")), [("Z7", 1), (None, 1)])
+    assert "2 rides have no known zone" in caplog.text
 
 
 def test_a_restart_publishes_only_the_missing_reports(spark, data_dir, warehouse):
