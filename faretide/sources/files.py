@@ -14,6 +14,10 @@ class SharedPath:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def qualified(self) -> str:
+        """The path with its scheme and authority, which means the same on every machine."""
+        return self._fs.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder at this path."""
         return self._fs.exists(self._path)
@@ -28,14 +32,18 @@ class SharedPath:
         """The bytes stored at or below this path."""
         return self._fs.getContentSummary(self._path).getLength()
 
-    def create(self, text: str = "") -> None:
+    def create(self, content: str | bytes = "") -> None:
         """Write a new small file. An existing file is an error, and is left as it is."""
         stream = self._fs.create(self._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
 
+    def rename(self, target: SharedPath) -> bool:
+        """Give this file or folder a name that is not taken, and say whether that worked."""
+        return not target.exists() and self._fs.rename(self._path, target._path)
+
     def read_text(self) -> str:
         """The content of a small file."""
         stream = self._fs.open(self._path)

@@ -7,7 +7,6 @@ plans a join.
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -30,25 +29,23 @@ Schema = StructType | str
 _scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
-def is_local(spark: SparkSession) -> bool:
-    """Whether the whole application runs in one process on one machine."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
+def shared_root(spark: SparkSession) -> str:
+    """The folder for intermediate tables: the session's checkpoint folder.
 
-
-def _shared_root(spark: SparkSession) -> str:
+    A session that runs in one process may lack one; its SQL warehouse folder then serves.
+    """
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root
-    if not is_local(spark):
+    if context.master.partition("[")[0] != "local":
         raise StorageError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="faretide-"))
-    return context.getCheckpointDir()
+    return spark.conf.get("spark.sql.warehouse.dir")
 
 
 def new_folder(spark: SparkSession) -> str:
     """A new shared folder that lasts until the enclosing `scratch_scope` or the application ends."""
-    folder = TemporaryFolder(spark, _shared_root(spark))
+    folder = TemporaryFolder(spark, shared_root(spark))
     if (made := _scope.get()) is not None:
         made.append(folder)
     return folder.path

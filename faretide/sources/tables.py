@@ -27,6 +27,12 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def as_pattern(path: str) -> str:
+    """A pattern that matches just this file or folder. Streams insist on a folder unless given a pattern."""
+    path = path.rstrip("/")
+    return f"{escape_glob(path[:-1])}{{{escape_glob(path[-1])}}}"
+
+
 def _paths(spark: SparkSession, data_dir: str, table: str) -> list[str]:
     plain = f"{data_dir}/{table}.parquet"
     if SharedPath(spark, plain).exists():
@@ -60,6 +66,5 @@ def stream_table(spark: SparkSession, data_dir: str, table: str, batch_bytes: in
     """`<table>.parquet` as a stream of its files, in batches of about `batch_bytes` at most."""
     if not SharedPath(spark, f"{data_dir}/{table}.parquet").exists():
         raise StorageError(f"{data_dir} holds no {table}.parquet to follow")
-    # The file source insists on a folder unless it is given a pattern, which may also match one file.
-    pattern = f"{escape_glob(f'{data_dir}/{table}')}.{{parquet}}"
+    pattern = as_pattern(f"{data_dir}/{table}.parquet")
     return spark.readStream.schema(TABLES[table]).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)

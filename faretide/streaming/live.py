@@ -12,8 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from faretide.session import default_settings
 from faretide.sources.keyed import KeyedTable
-from faretide.sources.scratch import Schema, is_local
+from faretide.sources.scratch import Schema
 from faretide.sources.store import Store
 
 # Used where the session does not choose otherwise. State that never expires must not live on the heap.
@@ -70,7 +71,7 @@ class LiveFolder:
     def append(self, name: str, stream: DataFrame) -> LiveTable:
         """Append a stream's rows, each exactly once, to a Parquet table."""
         path = f"{self.warehouse}/live/{name}"
-        query = self._start(name, stream.writeStream.format("parquet").option("path", path))
+        query = self.start(name, stream.writeStream.format("parquet").option("path", path))
         return LiveTable([query], lambda: self.spark.read.schema(stream.schema).parquet(path))
 
     def upsert(
@@ -85,22 +86,13 @@ class LiveFolder:
             if then:
                 then(stored)
 
-        query = self._start(name, stream.writeStream.outputMode("update").foreachBatch(store_batch))
+        query = self.start(name, stream.writeStream.outputMode("update").foreachBatch(store_batch))
         return LiveTable([query], table.read)
 
-    def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
+    def start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
+        """Start a stream from its checkpoint, with its state on disk."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.trigger(**trigger).option("checkpointLocation", f"{self.warehouse}/checkpoints/{name}")
-        wanted = dict(STATE_SETTINGS)
-        if is_local(self.spark):
-            # Each partition opens a database of its own, and one machine gains nothing from 200 of them.
-            wanted["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
         # A query copies the session's settings when it starts, so they can be put back right after.
-        defaults = {key: value for key, value in wanted.items() if self.spark.conf.get(key, None) is None}
-        for key, value in defaults.items():
-            self.spark.conf.set(key, value)
-        try:
+        with default_settings(self.spark, STATE_SETTINGS):
             return writer.start()
-        finally:
-            for key in defaults:
-                self.spark.conf.unset(key)
