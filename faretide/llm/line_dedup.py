@@ -73,27 +73,25 @@ def _without_spans(lines: Column, spans: Column) -> Column:
     return F.array_join(F.flatten(stretches), "\n")
 
 
-def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, window_lines: int = 3, spans_column: str = "removed_spans") -> DataFrame:
     """Cut from each text the lines of every window that occurs earlier in the corpus.
 
     Lines end at `\\n` and are compared exactly. A window is `window_lines` consecutive non-blank lines,
     with any blank ones between them. "Earlier" means in a document with a smaller id, or higher up in
     the same document; different texts with one id are ordered by their hash.
 
-    Every row is returned, with `text` replaced and two columns added: `removed_spans`, the merged
-    ranges of removed line numbers, from 0 and inclusive, and `n_removed_lines`. Null texts and those
-    with too few lines stay as they are. A text that is removed entirely becomes empty. Rows that are
-    equal in id and text count as one document, so they do not remove each other.
+    Every row is returned, with `text` replaced and with the merged ranges of removed line numbers, from 0
+    and inclusive, in `spans_column`. Null texts and those with too few lines stay as they are. A text
+    that is removed entirely becomes empty. Rows that are equal in id and text count as one document,
+    so they do not remove each other.
     """
     key, spans, lines = (unused_name(docs, name) for name in ("document", "spans", "lines"))
     found = store(repeated_spans(docs, window_lines)).toDF(key, spans)
     joined = docs.withColumn(key, row_key()).join(found, key, "left")
     untouched = F.col(spans).isNull()
-    removed = F.coalesce(spans, F.array().cast(_SPANS))
-    n_removed = F.aggregate(removed, F.lit(0).cast("long"), lambda n, s: n + s["last_line"] - s["first_line"] + 1)
     text = F.when(untouched, F.col("text")).otherwise(_without_spans(F.col(lines), F.col(spans)))
     return (
         joined.withColumn(lines, F.when(~untouched, F.split("text", "\n")))
-        .withColumns({"text": text, "removed_spans": removed, "n_removed_lines": n_removed})
+        .withColumns({"text": text, spans_column: F.coalesce(spans, F.array().cast(_SPANS))})
         .drop(key, spans, lines)
     )

@@ -2,16 +2,34 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faretide.llm.exact_dedup import ExactDedup
 from faretide.llm.language import LanguageIdentifier
+from faretide.llm.language_model import TrigramModel
 from faretide.llm.line_dedup import remove_repeated_lines
+from faretide.llm.packing import best_fit
+from faretide.llm.piece_codec import PieceCodec
+from faretide.llm.pigeonring import Pigeonring
 from faretide.llm.quality import judge_quality
+from faretide.llm.simhash import SimHash
+from faretide.llm.stages import store
+from faretide.llm.token_pieces import TokenEncoder, token_pieces
 from faretide.llm.url_filter import UrlFilter, url_path
+from faretide.llm.warc import WarcWriter, read_archive, resolve_revisits
+from faretide.llm.warc_records import REVISIT
 from faretide.sources.scratch import inline_table, new_folder
 
+NEAR_DUPLICATES = SimHash(shingle_words=3, search=Pigeonring(max_distance=2))
+SEQUENCE_TOKENS = 2048
+END_OF_DOCUMENT = 0
+# Files in the folder that the environment variable TOKENIZER_DIR names.
+TRAINING_TOKENIZER = "word_bpe_49k.json"
+SENTENCEPIECE_MODEL = "piece_bpe_32k.model"
 # The standing URL policy: verdict, host and path.
 URL_RULES = (
     ("allow", "com", "/"),
@@ -31,6 +49,12 @@ def _in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """The documents' token ids in pieces that fit a training sequence, each with the CRC-32 of its ids."""
+    encoder = TokenEncoder.from_file(Path(os.environ["TOKENIZER_DIR"], TRAINING_TOKENIZER), drops_whitespace=True)
+    return token_pieces(docs, encoder, SEQUENCE_TOKENS, END_OF_DOCUMENT).withColumn("ids_crc32", F.crc32("ids"))
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays of those with the same text, up to whitespace."""
     dedup = ExactDedup(spark, f"{data_dir}/documents.parquet", new_folder(spark))
@@ -45,6 +69,12 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return identifier.identify(docs).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint and its group of near duplicates."""
+    components = NEAR_DUPLICATES.components(_table(spark, data_dir, "documents"))
+    return components.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic counts, its probability of being good, and whether it is kept."""
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
@@ -52,9 +82,39 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "quality")
 
 
+def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of each piece of each document in as few training sequences as best fit finds."""
+    return best_fit(training_pieces(_table(spark, data_dir, "documents")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under a trigram model of four fifths of the documents."""
+    docs, held_out = _table(spark, data_dir, "documents"), _in_fold(1, 5).alias("held_out")
+    model = TrigramModel.train(docs.where(~held_out), new_folder(spark))
+    train_tokens = F.lit(model.vocabulary.n_tokens).cast("long").alias("train_tokens")
+    return model.score(docs).select("doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the three-line passages that occur earlier, and the spans removed."""
-    return remove_repeated_lines(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    cut = remove_repeated_lines(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    lengths = F.transform("removed_spans", lambda span: span["last_line"] - span["first_line"] + 1)
+    return cut.withColumn("n_removed_lines", F.aggregate(lengths, F.lit(0).cast("long"), lambda total, n: total + n))
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the pages as WARC files and read them back: each page's record type, payload size and digest."""
+    folder = new_folder(spark)
+    WarcWriter().write(_table(spark, data_dir, "pages"), folder)
+    measured = {"bytes": F.length("payload").cast("long"), "digest": F.sha1("payload")}
+    records = store(read_archive(spark, folder).withColumns(measured).drop("url", "payload"))
+    return resolve_revisits(records, ["page_id", *measured]).select(
+        "page_id",
+        F.col("response.bytes").alias("payload_bytes"),
+        F.col("response.digest").alias("payload_digest"),
+        "record_type",
+        F.when(F.col("record_type") == REVISIT, F.col("response.page_id")).alias("refers_to"),
+    )
 
 
 def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,3 +130,13 @@ def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     outcomes = pages.select("url", shown.alias("doc_id")).join(labels, "doc_id")
     rules = inline_table(spark, URL_RULES, "verdict string, host string, path string")
     return UrlFilter().judge(pages, rules, outcomes)
+
+
+def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives the text back."""
+    codec = PieceCodec.from_file(Path(os.environ["TOKENIZER_DIR"], SENTENCEPIECE_MODEL))
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", digest.alias("original"))
+    n_tokens, round_trip = F.size("ids").cast("long"), digest == F.col("original")
+    decoded = codec.decode(codec.encode(docs))
+    return decoded.select("doc_id", "ids", n_tokens.alias("n_tokens"), round_trip.alias("round_trip"))

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faretide.session import default_settings, shuffle_partitions
@@ -15,12 +16,15 @@ PARTS_PER_TASK = 4
 # Parts smaller than this are not worth the copies that they need.
 SMALLEST_PART = 64
 
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, Spark frees an action's shuffle files when it ends rather than at some later time."""
+    return default_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
 
 
 def store(frame: DataFrame) -> DataFrame:
     """Write `frame` to the shared checkpoint folder and free the shuffle files that computing it took."""
-    with default_settings(frame.sparkSession, _FREE_SHUFFLES):
+    with freeing_shuffles(frame.sparkSession):
         return materialize(frame)
 
 
