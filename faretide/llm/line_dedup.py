@@ -85,6 +85,7 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3, spans_column:
     that is removed entirely becomes empty. Rows that are equal in id and text count as one document,
     so they do not remove each other.
     """
+    docs = docs.withColumn(spans_column, F.array().cast(_SPANS))
     key, spans, lines = (unused_name(docs, name) for name in ("document", "spans", "lines"))
     found = store(repeated_spans(docs, window_lines)).toDF(key, spans)
     joined = docs.withColumn(key, row_key()).join(found, key, "left")
@@ -92,6 +93,6 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3, spans_column:
     text = F.when(untouched, F.col("text")).otherwise(_without_spans(F.col(lines), F.col(spans)))
     return (
         joined.withColumn(lines, F.when(~untouched, F.split("text", "\n")))
-        .withColumns({"text": text, spans_column: F.coalesce(spans, F.array().cast(_SPANS))})
+        .withColumns({"text": text, spans_column: F.coalesce(spans, spans_column)})
         .drop(key, spans, lines)
     )
