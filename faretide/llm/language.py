@@ -34,8 +34,8 @@ def _letter_runs(tokens: pa.Array) -> Words:
 
 
 def character_grams(words: pa.Array, length: int) -> Words:
-    """The n-grams of one length of each word, which is padded with a space at both ends."""
-    space, nothing = pa.scalar(" ", words.type), pa.scalar("", words.type)
+    """The n-grams of one length of each word. All but single characters include the spaces around the word."""
+    space, nothing = pa.scalar(" " if length > 1 else "", words.type), pa.scalar("", words.type)
     padded = pc.binary_join_element_wise(space, words, space, nothing)
     data, _ = flat_bytes(padded)
     characters = cut_bytes(data, np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data)))
