@@ -142,8 +142,13 @@ class TrieLevel:
 
 
 def quantise(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Cut the range of the values into 256 equal bins, and return each bin's mean and each value's bin."""
-    edges = np.histogram_bin_edges(values, 256)
-    codes = np.clip((values - edges[0]) / (edges[1] - edges[0]), 0, 255).astype(np.uint8)
+    """Sort the values into 256 bins, and return each bin's mean and each value's bin.
+
+    Half of the bins are spread evenly, which bounds every error. The others lie on the most frequent values.
+    """
+    distinct, counts = np.unique(values, return_counts=True)
+    even = np.linspace(distinct[0], distinct[-1], 128) if len(distinct) else []
+    anchors = np.union1d(even, distinct[np.argsort(-counts, kind="stable")[:128]])
+    codes = np.searchsorted((anchors[:-1] + anchors[1:]) / 2, values).astype(np.uint8)
     centres = np.bincount(codes, values, 256) / np.maximum(np.bincount(codes, minlength=256), 1)
     return centres.astype("<f8"), codes

@@ -46,7 +46,8 @@ class PlainModel:
         chance = (self.rare_mass if w == RARE else self.unigrams[w] + 0.5) / self.total
         for context, discount in [((v,), 0.75), ((u, v), 0.9)][: 1 if v == START else 2]:
             if seen := self.contexts[context]:
-                chance = (max(self.grams[*context, w] - discount, 0) + discount * self.followers[context] * chance) / seen
+                spared = discount * self.followers[context]
+                chance = (max(self.grams[(*context, w)] - discount, 0) + spared * chance) / seen
         return chance
 
     def check(self, row, text):

@@ -107,6 +107,7 @@ def test_odd_rows_come_out_of_their_sequences_whole(spark):
 
 def test_the_query_packs_every_token_tightly(spark, corpus_dir):
     packed = queries.best_fit_packing(spark, corpus_dir).collect()
-    expected = expected_pieces(sql_rows("SELECT doc_id, text FROM documents", corpus_dir), queries.TRAINING_TOKENIZER, 2048)
+    texts = sql_rows("SELECT doc_id, text FROM documents", corpus_dir)
+    expected = expected_pieces(texts, queries.TRAINING_TOKENIZER, 2048)
     assert sorted(piece[:5] for piece in packed) == sorted((*piece[:4], zlib.crc32(piece[4])) for piece in expected)
     assert count_sequences(packed, 2048) <= 1.005 * sequential_best_fit([piece.length for piece in packed], 2048)

@@ -55,7 +55,8 @@ def test_the_tree_of_products_finds_the_best_of_all_paths(n_matrices, seed):
     random = np.random.default_rng(seed)
     sizes = [1, *random.integers(1, 4, n_matrices - 1), 1]
     matrices = [random.normal(size=shape) for shape in zip(sizes, sizes[1:])]
-    best = max(product(*map(range, sizes)), key=lambda path: sum(m[ends] for m, ends in zip(matrices, zip(path, path[1:]))))
+    paths = product(*map(range, sizes))
+    best = max(paths, key=lambda path: sum(m[ends] for m, ends in zip(matrices, zip(path, path[1:]))))
     assert tuple(best_states(matrices)) == best
 
 

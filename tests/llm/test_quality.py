@@ -14,19 +14,21 @@ from faretide.llm.text_measures import measure_texts
 from tests.llm.support import ODD_TEXTS, documents, prose, sql_rows, with_clashing_columns, words_of
 from tests.support import column, rows
 
-TEXTS = st.none() | st.lists(st.sampled_from(["a ", "a ", "b", "É", "#", "7", "\n", ".\n", "\t", "a b c d e "])).map("".join)
+FRAGMENTS = ["a ", "a ", "b", "É", "#", "7", "\n", ".\n", "\t", "a b c d e "]
+TEXTS = st.none() | st.lists(st.sampled_from(FRAGMENTS)).map("".join)
 
 
 def brute_force(text):
     words, lines = words_of(text), [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
     counts = Counter(windows)
+    covered = {start + step for start, window in enumerate(windows) if counts[window] > 1 for step in range(5)}
     return {
         "n_words": len(words),
         "word_chars": len("".join(words)),
         "n_symbols": sum(character in "#*$%&|<>" for character in text or ""),
         "n_dup_lines": len(lines) - len(set(lines)),
-        "n_repeat_words": len({n + step for n, window in enumerate(windows) if counts[window] > 1 for step in range(5)}),
+        "n_repeat_words": len(covered),
         "n_closed_lines": sum(words_of(line)[-1].endswith(".") for line in lines),
         "n_letterless_words": sum(not any(map(str.isalpha, word)) for word in words),
         "n_upper_words": sum(map(str.isupper, words)),
@@ -48,7 +50,8 @@ def test_accuracies_are_recovered_from_votes_alone():
     votes = np.where(random.random((200_000, 4)) < np.where(truth > 0, on_good, on_bad), truth, -truth)
     patterns, texts = np.unique(votes * (random.random(votes.shape) < 0.8), axis=0, return_counts=True)
     model = LabelModel.from_patterns(RULES[:4], patterns, texts)
-    assert [model.good_share, *model.right_on_good, *model.right_on_bad] == pytest.approx([0.75, *on_good, *on_bad], abs=0.015)
+    estimates = [model.good_share, *model.right_on_good, *model.right_on_bad]
+    assert estimates == pytest.approx([0.75, *on_good, *on_bad], abs=0.015)
 
 
 def test_a_rule_that_disagrees_with_the_others_is_outvoted(spark):

@@ -42,7 +42,8 @@ def test_fingerprints_match_brute_force(texts):
 def test_any_two_differing_bits_leave_a_chain_within_all_its_budgets():
     rings = [chain_masks(-1, start, 5) for start in range(5)]
     for difference in (1 << one | 1 << other for one, other in combinations(range(64), 2)):
-        assert any(all((difference & mask).bit_count() <= n * 2 // 5 for n, mask in enumerate(ring, 1)) for ring in rings)
+        chains = ([(difference & mask).bit_count() for mask in ring] for ring in rings)
+        assert any(all(bits <= length * 2 // 5 for length, bits in enumerate(chain, 1)) for chain in chains)
 
 
 @pytest.mark.parametrize("search", [Pigeonring(2), Pigeonring(2, max_bucket=6), Pigeonring(3, 40), Pigeonring(0)])
