@@ -86,13 +86,10 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3, spans_column:
     so they do not remove each other.
     """
     docs = docs.withColumn(spans_column, F.array().cast(_SPANS))
-    key, spans, lines = (unused_name(docs, name) for name in ("document", "spans", "lines"))
+    key, spans = unused_name(docs, "document"), unused_name(docs, "spans")
     found = store(repeated_spans(docs, window_lines)).toDF(key, spans)
     joined = docs.withColumn(key, row_key()).join(found, key, "left")
-    untouched = F.col(spans).isNull()
-    text = F.when(untouched, F.col("text")).otherwise(_without_spans(F.col(lines), F.col(spans)))
-    return (
-        joined.withColumn(lines, F.when(~untouched, F.split("text", "\n")))
-        .withColumns({"text": text, spans_column: F.coalesce(spans, spans_column)})
-        .drop(key, spans, lines)
-    )
+    # Bound to a lambda's variable, the lines are split once however Spark rearranges the plan.
+    cut = F.transform(F.array(F.split("text", "\n")), lambda lines: _without_spans(lines, F.col(spans)))[0]
+    text = F.when(F.col(spans).isNull(), F.col("text")).otherwise(cut)
+    return joined.withColumns({"text": text, spans_column: F.coalesce(spans, spans_column)}).drop(key, spans)
