@@ -20,12 +20,15 @@ from faretide.llm.rows import with_fields
 from faretide.llm.stages import store
 from faretide.llm.words import Words, cut_bytes, flat_bytes
 from faretide.llm.workers import prepare_workers
+from faretide.operators.joins import attach
 
 UNDETERMINED = "und"
 # The level of whole words. The other levels are the lengths of n-grams.
 _WORD = 0
 # A feature that a language lacks is taken to be this much rarer than the rarest one that a model can hold.
 _UNSEEN_RARITY = 10
+# The most entries, of about 30 bytes each, that a model may have. It is broadcast.
+MAX_ENTRIES = 10_000_000
 
 
 def _letter_runs(tokens: pa.Array) -> Words:
@@ -126,12 +129,14 @@ class LanguageIdentifier:
         counts = words.unionByName(store(grams.groupBy(*keys).agg(summed)))
 
         totals = store(counts.groupBy("lang", "level").agg(F.sum("count").alias("total")))
-        entries = (
-            counts.join(F.broadcast(totals), ["lang", "level"])
+        entries = store(
+            attach(counts, totals, ["lang", "level"])
             .select(*keys, (F.col("count") / F.col("total")).alias("share"))
             .where(F.col("share") >= 1 / max_features)
-            .toArrow()
         )
+        if entries.count() > MAX_ENTRIES:
+            raise ValueError(f"so many languages need a smaller max_features to stay within {MAX_ENTRIES} entries")
+        entries = entries.toArrow()
         sizes = totals.where(F.col("level") == _WORD).collect()
         languages = [row.lang for row in sorted(sizes, key=lambda row: (-row.total, row.lang))]
         unseen_share = 1 / (_UNSEEN_RARITY * max_features)
