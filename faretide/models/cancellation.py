@@ -13,14 +13,11 @@ from faretide.functions.outcomes import is_rider_cancel
 from faretide.functions.pricing import RECOMMENDED_CAPS
 from faretide.models.holdout import Features, Scored, classifier_quality, fit_classifier, model_store, with_probability
 
-# Beyond this multiplier a quote is a data error, which must not steer the fit.
-_HIGHEST_MULTIPLIER = 5
-
 
 def features() -> Features:
     """The quoted surge, with a slope of its own in each capped zone type, the wait, and the conditions."""
-    multiplier = F.greatest(F.least("surge_multiplier", F.lit(_HIGHEST_MULTIPLIER)), F.lit(1))
-    surge = F.round(multiplier - 1, 2)
+    # Nearly linear over real quotes, and logarithmic beyond, so that an absurd quote cannot steer the fit.
+    surge = F.round(F.asinh(F.col("surge_multiplier") - 1), 2)
     return {
         "surge": surge,
         **{f"surge in {name}": F.when(F.col("zone_type") == name, surge) for name in RECOMMENDED_CAPS},

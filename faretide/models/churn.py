@@ -41,7 +41,7 @@ def features() -> Features:
     return {
         "activity": F.round(F.log1p("recent_activity"), 2),
         "absence": F.round(F.log1p("days_away"), 1),
-        "surge cancels": F.least("surge_cancels", F.lit(3)),
+        "surge cancels": F.round(F.log1p("surge_cancels"), 1),
         "left on a surge cancel": F.col("days_since_surge_cancel") == F.col("days_away"),
     }
 

@@ -54,10 +54,12 @@ def plan_moves(
     """Publish and return the moves for each of the `hours` from `start`, learning from earlier rides only.
 
     One row per hour and pair of zones in a city: how many `drivers` leave at `dispatch_at`, the
-    `trigger`, and the receiving zone's `predicted_requests` and `drivers_online`. The `outlook` for
-    all zones is published beside the plan.
+    `trigger`, and the receiving zone's `predicted_requests` and `drivers_online`.
+
+    Beside the plan go the `outlook`, with a row and a `status` for every zone and hour, and the demand that
+    is left `unplanned` because its zone has `no_city` to draw on or `no_supply` figure to start from.
     """
-    zones = zones.where(F.col("city").isNotNull()).select("zone_id", "zone_type", "city")
+    zones = zones.select("zone_id", "zone_type", "city")
     opens = clock.at(start)
     in_reach = opens - F.lit(timedelta(minutes=SHELF_LIFE_MINUTES)), opens + F.lit(timedelta(hours=hours))
     supply = supply.where(F.col("snapshot_time").between(*in_reach))
@@ -67,6 +69,9 @@ def plan_moves(
         known = _known_in_advance(zone_hours(zones, start, hours), supply, weather, lead_minutes)
         known = known.join(_event_hours(calendar, start, hours), ["zone_id", "slot"], "left").fillna({"event": False})
         outlook = commit.write("outlook", _outlook(model.predict(known)))
+        left_out = outlook.where(F.col("status") != "ready").groupBy("zone_id", "status", "trigger")
+        demand = F.count("*").alias("zone_hours"), F.sum("predicted_requests").alias("predicted_requests")
+        commit.write("unplanned", left_out.agg(*demand))
         moves = match_drivers(balance(outlook))
         dispatch_at = F.col("hour_start") - F.lit(timedelta(minutes=lead_minutes))
         return commit.write("rows", moves.select(dispatch_at.alias("dispatch_at"), "*"))
@@ -82,7 +87,7 @@ def _queue_history(rides: DataFrame, zones: DataFrame, start: date) -> DataFrame
 
 
 def _known_in_advance(grid: DataFrame, supply: DataFrame, weather: DataFrame, lead_minutes: int) -> DataFrame:
-    """The zone-hours that have a recent `snapshot`, and whether `rain` has been reported."""
+    """Each zone-hour with its recent `snapshot`, if any, and whether `rain` has been reported."""
     sound = supply.where(F.col("drivers_idle").between(0, F.col("drivers_online")))
     with_snapshot = asof_join(
         grid,
@@ -93,7 +98,7 @@ def _known_in_advance(grid: DataFrame, supply: DataFrame, weather: DataFrame, le
         min_gap=lead_minutes * clock.MINUTE,
         max_gap=SHELF_LIFE_MINUTES * clock.MINUTE,
         name="snapshot",
-    ).where(F.col("snapshot").isNotNull())
+    )
     markets = grid.select(*_MARKET).distinct()
     reports = with_reported_weather(markets, weather, "hour_start", lead_minutes, SHELF_LIFE_MINUTES)
     rain = reports.select(*_MARKET, F.col("reported_weather").eqNullSafe(RAIN).alias("rain"))
@@ -112,9 +117,11 @@ def _event_hours(calendar: DataFrame, start: date, hours: int) -> DataFrame:
 def _outlook(predicted: DataFrame) -> DataFrame:
     is_rush_hour = F.col("hour_factor") >= RUSH_FACTOR
     trigger = F.when(F.col("event"), "event").when(F.col("rain"), "rain").when(is_rush_hour, "rush_hour")
+    status = F.when(F.isnull("city"), "no_city").when(F.isnull("snapshot"), "no_supply").otherwise("ready")
     return predicted.select(
         *_MARKET,
         "zone_id",
+        status.alias("status"),
         trigger.alias("trigger"),
         F.col("prediction").cast("decimal(20,2)").alias("predicted_requests"),
         "snapshot.drivers_online",
@@ -127,8 +134,9 @@ def balance(outlook: DataFrame) -> DataFrame:
 
     A zone's fair share of the city's drivers is in proportion to its predicted requests. A zone
     with a trigger needs what it lacks of that share, up to one driver per request. A zone above its
-    share can spare the excess, as far as those drivers are idle.
+    share can spare the excess, as far as those drivers are idle. Only `ready` zones take part.
     """
+    outlook = outlook.where(F.col("status") == "ready")
     requests, online = F.col("predicted_requests"), F.col("drivers_online")
     cover = ratio(F.sum(online), F.sum(requests)).alias("drivers_per_request")
     fair_share = requests * F.col("drivers_per_request")

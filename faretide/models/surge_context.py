@@ -19,8 +19,6 @@ TERMS = (
     Term("day_type", ["zone_type", "day_type", "hour_of_day"]),
     Term("zone", ["zone_id"]),
 )
-# Beyond this multiplier a quote is a data error, which must not steer the fit.
-_HIGHEST_MULTIPLIER = 10
 
 
 def ride_context() -> list[Column]:
@@ -41,11 +39,10 @@ def train_and_score(rides: DataFrame, cutoff: date, warehouse: str) -> Scored:
     The baseline always predicts the mean multiplier of the rides learnt from.
     """
     is_history = F.col("request_timestamp") < clock.at(cutoff)
-    multiplier = F.least("surge_multiplier", F.lit(_HIGHEST_MULTIPLIER))
     cells = materialize(
         rides.where(is_history)
         .groupBy(*ride_context())
-        .agg(F.count("*").alias("observations"), F.sum(multiplier).alias("observed"))
+        .agg(F.count("*").alias("observations"), F.sum("surge_multiplier").alias("observed"))
     )
     with model_store(rides.sparkSession, warehouse, "surge_context").commit(str(cutoff)) as commit:
         model = FactorModel.fit(cells, TERMS, commit)

@@ -1,13 +1,14 @@
 """k-means that gives the same split on every run and never leaves a cluster empty.
 
 MLlib's seeding depends on how the rows are partitioned, and it may return fewer clusters than were
-asked for. Here the seeds come from a sample of fixed size that is drawn by a hash of the vectors.
+asked for. Here every seed is drawn from all rows, by a hash of the vectors.
 Lloyd's passes then run over all rows, one aggregate each, until no mean moves.
 """
 
 from __future__ import annotations
 
 import json
+from operator import itemgetter
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -15,8 +16,7 @@ from pyspark.sql import functions as F
 
 from faretide.errors import ConvergenceError
 
-_SEEDING_SAMPLE = 1000
-_SEEDING_TRIES = 200
+_SEEDING_TRIES = 40
 _MAX_PASSES = 500
 # Means count as settled once none of their coordinates moves further than this.
 _TOLERANCE = 1e-12
@@ -27,10 +27,9 @@ def k_means(points: DataFrame, vector: str, k: int, seed: int = 0) -> tuple[Data
 
     Returns the points with their `cluster_no` and their `distance` from its mean, and the means.
     """
-    sample = points.select(vector).distinct().orderBy(F.xxhash64(F.lit(seed), vector), vector).take(_SEEDING_SAMPLE)
-    if not sample:
-        return _assign(points, vector, np.zeros((0, 0))), np.zeros((0, 0))
-    centres = _seeds(np.array([row[0] for row in sample]), min(k, len(sample)), np.random.default_rng(seed))
+    centres = _seeds(points, vector, k, seed)
+    if not len(centres):
+        return _assign(points, vector, centres), np.zeros((0, 0))
 
     # Decimal sums do not depend on the order of their terms.
     mean = F.array(*(F.avg(F.col(vector)[i].cast("decimal(28,18)")).cast("double") for i in range(centres.shape[1])))
@@ -46,23 +45,34 @@ def k_means(points: DataFrame, vector: str, k: int, seed: int = 0) -> tuple[Data
     raise ConvergenceError(f"the clusters did not settle in {_MAX_PASSES} passes")
 
 
-def _seeds(sample: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """The best of many k-means++ draws (Arthur and Vassilvitskii, 2007) from distinct vectors."""
+def _seeds(points: DataFrame, vector: str, k: int, seed: int) -> np.ndarray:
+    """The best of several k-means++ draws (Arthur and Vassilvitskii, 2007), which all share one pass per seed.
+
+    A point is drawn in proportion to its squared gap to the seeds so far: it wins if its exponential
+    waiting time, which comes from a hash, is the least when divided by that weight.
+    """
+    distinct, tries = points.groupBy(vector).count(), [[] for _ in range(_SEEDING_TRIES)]
+    while True:
+        seeds = F.from_json(F.lit(json.dumps(tries)), "array<array<array<double>>>")
+        gap = F.coalesce(F.array_min(F.transform("seeds", lambda centre: _squared_gap(vector, centre))), F.lit(1.0))
+        per_try = distinct.select("*", F.posexplode(seeds).alias("try", "seeds"))
+        weighed = per_try.withColumn("weight", gap * F.col("count"))
+        uniform = (F.pmod(F.xxhash64(F.lit(seed), "try", F.size("seeds"), vector), F.lit(1 << 52)) + 0.5) / (1 << 52)
+        winner = F.min_by(vector, F.try_divide(-F.log(uniform), "weight"))
+        draws = sorted(weighed.groupBy("try").agg(winner, F.sum("weight").cast("float")).collect())
+        if len(tries[0]) == k or not draws or draws[0][1] is None:
+            return np.array(tries[min(draws, key=itemgetter(2), default=[0])[0]])
+        tries = [[*chosen, drawn] for chosen, (_, drawn, _) in zip(tries, draws)]
 
-    def draw() -> tuple[float, list[int]]:
-        chosen, gaps = [], np.full(len(sample), np.inf)
-        for _ in range(k):
-            chosen.append(int(random.choice(len(sample), p=gaps / gaps.sum() if chosen else None)))
-            gaps = np.minimum(gaps, ((sample - sample[chosen[-1]]) ** 2).sum(axis=1))
-        return gaps.sum(), chosen
 
-    return sample[min(draw() for _ in range(_SEEDING_TRIES))[1]]
+def _squared_gap(vector: str, centre: Column) -> Column:
+    squares = F.zip_with(vector, centre, lambda a, b: (a - b) * (a - b))
+    return F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)
 
 
 def _assign(points: DataFrame, vector: str, centres: np.ndarray) -> DataFrame:
     def gap(centre: Column, number: Column) -> Column:
-        squares = F.zip_with(vector, centre, lambda a, b: (a - b) * (a - b))
-        distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
+        distance = F.sqrt(_squared_gap(vector, centre))
         return F.struct(distance.alias("distance"), number.cast("long").alias("cluster_no"))
 
     literal = F.from_json(F.lit(json.dumps(centres.tolist())), "array<array<double>>")

@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from faretide.functions.arithmetic import total
 from faretide.operators.dedup import top_per_key
 from faretide.operators.joins import attach
-from faretide.sources.scratch import materialize_summary
+from faretide.sources.scratch import materialize
 
 
 def stratified_sample(frame: DataFrame, strata: Sequence[str], key: str, size: int, seed: int) -> DataFrame:
@@ -18,11 +19,14 @@ def stratified_sample(frame: DataFrame, strata: Sequence[str], key: str, size: i
     The draw is the rows with the least hashes of the seed and the unique `key`, so it does not
     depend on the order of the input. `weight` is the number of rows that a drawn row stands for.
     """
-    sizes = materialize_summary(frame.groupBy(*strata).agg(F.count("*").alias("_population")))
+    sizes = materialize(frame.groupBy(*strata).agg(F.count("*").alias("_population")))
     population = F.col("_population")
     lots = attach(frame, sizes, strata, "inner").withColumn("_lot", F.xxhash64(F.lit(seed), key) / 2.0**64 + 0.5)
     # Only the lowest lots can win, so only they are sorted. The chance that fewer than `size` of them
-    # pass this cut is below 10^-40.
+    # pass this cut is below 10^-40, and then all lots are sorted.
     contenders = lots.where(F.col("_lot") <= (4 * size + 100) / population)
-    drawn = top_per_key(contenders, strata, ["_lot", key], size, "_rank")
-    return drawn.select(*frame.columns, (population / F.least(population, F.lit(size))).alias("weight"))
+    drawn = materialize(top_per_key(contenders, strata, ["_lot", key], size, "_rank"))
+    due = F.least(population, F.lit(size))
+    if drawn.count() < sizes.agg(total(due)).first()[0]:
+        drawn = top_per_key(lots, strata, ["_lot", key], size, "_rank")
+    return drawn.select(*frame.columns, (population / due).alias("weight"))

@@ -105,3 +105,10 @@ def test_few_distinct_vectors_get_a_cluster_each(spark, vectors, clusters):
     assigned, means = k_means(points(spark, vectors), "v", 5)
     assert len(means) == clusters
     assert set(rows(assigned, "cluster_no", "distance")) == {(number, 0.0) for number in range(clusters)}
+
+
+def test_a_small_distant_cluster_among_many_points_is_seeded(spark):
+    centres = np.repeat([[0, 0], [1, 1], [90, 0]], [4000, 4000, 2], axis=0)
+    vectors = np.random.default_rng(1).normal(centres, 0.1)
+    assigned, _ = k_means(points(spark, vectors), "v", 3)
+    assert sorted(rows(assigned.groupBy("cluster_no").count(), "count")) == [(2,), (4000,), (4000,)]

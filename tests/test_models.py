@@ -197,3 +197,8 @@ def test_adjusted_elasticity_equals_a_regression_on_dummies(spark, awkward_dir):
     slope = np.linalg.lstsq(design, np.log(panel.avg_drivers_online))[0][0]
     found = PLANS["supply_elasticity_adjusted"](spark, awkward_dir).first()
     assert tuple(found) == pytest.approx((slope, len(panel), zones.shape[1], hours.shape[1]), rel=1e-9)
+
+
+def test_the_surge_baseline_is_the_plain_mean_however_high_a_quote(spark, warehouse):
+    rides = typed(spark, {}, {"surge_multiplier": "21"}, {"request_timestamp": f"{CUTOFF} 10:00:00"})
+    assert surge_context.train_and_score(rides, CUTOFF, warehouse).quality["baseline_rmse"] == 10

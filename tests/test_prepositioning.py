@@ -12,7 +12,7 @@ from faretide.models.prepositioning import backtest, balance, match_drivers, pla
 from faretide.plans.catalog import PLANS
 from faretide.sources.scratch import inline_table
 from faretide.sources.tables import read_table
-from tests.support import SURGE_CANCEL, moment, rows, table_of, typed
+from tests.support import SURGE_CANCEL, column, moment, rows, table_of, typed
 
 START = date(2025, 4, 7)
 
@@ -63,7 +63,12 @@ def test_the_plan_moves_as_many_drivers_as_are_both_spare_and_needed(spark, requ
         received[move.city, move.hour_start, move.to_zone_id] += move.drivers
         moved[move.city, move.hour_start] += move.drivers
 
-    for zone in balance(model_store(spark, warehouse, "driver_prepositioning").latest().read("outlook")).collect():
+    published = model_store(spark, warehouse, "driver_prepositioning").latest()
+    statuses = Counter(column(published.read("outlook"), "status"))
+    assert statuses.total() == 168 * read_table(spark, data_dir, "zones_dim").count()
+    assert sum(column(published.read("unplanned"), "zone_hours")) == statuses["no_city"] + statuses["no_supply"] > 0
+
+    for zone in balance(published.read("outlook")).collect():
         assert sent.pop(zone[:3], 0) <= zone.spare <= zone.drivers_idle
         assert received.pop(zone[:3], 0) <= zone.needs
         spare[zone[:2]] += zone.spare
