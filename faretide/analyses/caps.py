@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faretide.analyses.surge import current_surge
+from faretide.errors import DataQualityError
 from faretide.functions.arithmetic import total
 from faretide.functions.outcomes import is_cancelled, is_completed, is_surge_cancel, paid_fare
 from faretide.functions.pricing import (
@@ -19,17 +20,41 @@ from faretide.functions.pricing import (
     cap_low,
     fare_above_cap,
 )
-from faretide.operators.joins import join_null_safe
+from faretide.operators.joins import attach, join_null_safe
+from faretide.schemas import AMOUNT
 
 
-def _with_caps(frame: DataFrame, caps: Caps) -> DataFrame:
+def checked_caps(table: DataFrame) -> DataFrame:
+    """A caps table's policy, zone_type, cap_low and cap_high, which defaults to cap_low. A null cap is no cap.
+
+    Raises `DataQualityError` if a row lacks its policy, or repeats the policy and zone type of another.
+    """
+    cells = table.groupBy("policy", "zone_type").count()
+    if wrong := cells.where((F.col("count") > 1) | F.isnull("policy")).first():
+        raise DataQualityError(f"caps need one row per named policy and zone type, unlike {wrong}")
+    high = F.col("cap_high" if "cap_high" in table.columns else "cap_low")
+    return table.select("policy", "zone_type", F.col("cap_low").cast(AMOUNT), high.cast(AMOUNT).alias("cap_high"))
+
+
+def policy(table: DataFrame, name: str) -> DataFrame:
+    """One policy of a caps table, to be given as the `caps` of an analysis."""
+    chosen = checked_caps(table).where(F.col("policy") == name).drop("policy")
+    if chosen.isEmpty():
+        raise DataQualityError(f"the caps table has no policy {name!r}")
+    return chosen
+
+
+def _with_caps(frame: DataFrame, caps: Caps | DataFrame) -> DataFrame:
+    if isinstance(caps, DataFrame):
+        return attach(frame, caps, ["zone_type"])
     return frame.withColumns({"cap_low": cap_low(caps), "cap_high": cap_high(caps)})
 
 
-def surge_vs_cap(rides: DataFrame, caps: Caps = RECOMMENDED_CAPS) -> DataFrame:
-    """Each zone type's mean multiplier beside its cap. `headroom` is negative above the cap."""
+def surge_vs_cap(rides: DataFrame, caps: Caps | DataFrame = RECOMMENDED_CAPS) -> DataFrame:
+    """Each zone type's mean multiplier beside its cap, highest first. `headroom` is negative above the cap."""
     headroom = F.col("cap_low") - F.col("current_avg_surge").cast("decimal(20,2)")
-    return _with_caps(current_surge(rides), caps).withColumn("headroom", headroom)
+    beside_caps = _with_caps(current_surge(rides), caps).withColumn("headroom", headroom)
+    return beside_caps.orderBy(F.desc("current_avg_surge"), F.asc_nulls_last("zone_type"))
 
 
 def recommend_caps(
@@ -49,22 +74,24 @@ def recommend_caps(
     )
 
 
-def cap_revenue_impact(rides: DataFrame, caps: Caps = RECOMMENDED_CAPS) -> DataFrame:
-    """Reprice past rides under the caps: revenue given up against surge cancellations within reach."""
+def repricing_measures() -> list[Column]:
+    """Aggregates over rides that each have their `cap`: what it would have changed."""
     cap = F.col("cap")
     over_cap = F.col("surge_multiplier") > cap
     revenue = total(paid_fare())
-    return (
-        rides.withColumn("cap", cap_low(caps))
-        .groupBy("city", "zone_type")
-        .agg(
-            F.count("*").alias("rides"),
-            F.count_if(over_cap).alias("rides_over_cap"),
-            F.count_if(over_cap & is_surge_cancel()).alias("surge_cancels_over_cap"),
-            revenue.alias("actual_revenue"),
-            (revenue - total(F.when(is_completed(), fare_above_cap(cap)))).alias("capped_revenue"),
-        )
-    )
+    return [
+        F.count("*").alias("rides"),
+        F.count_if(over_cap).alias("rides_over_cap"),
+        F.count_if(over_cap & is_surge_cancel()).alias("surge_cancels_over_cap"),
+        revenue.alias("actual_revenue"),
+        (revenue - total(F.when(is_completed(), fare_above_cap(cap)))).alias("capped_revenue"),
+    ]
+
+
+def cap_revenue_impact(rides: DataFrame, caps: Caps | DataFrame = RECOMMENDED_CAPS) -> DataFrame:
+    """Reprice past rides under the caps: revenue given up against surge cancellations within reach."""
+    capped = _with_caps(rides, caps).withColumnRenamed("cap_low", "cap")
+    return capped.groupBy("city", "zone_type").agg(*repricing_measures())
 
 
 def recommendation_table(
@@ -74,7 +101,7 @@ def recommendation_table(
     lift: DataFrame,
     supply_response: DataFrame,
     zones: DataFrame,
-    caps: Caps = RECOMMENDED_CAPS,
+    caps: Caps | DataFrame = RECOMMENDED_CAPS,
 ) -> DataFrame:
     """One row per zone type that sets its cap beside the findings of the reports that argue for it."""
     earned = F.col("revenue_in_band")

@@ -26,6 +26,7 @@ from faretide.functions.pricing import SIX_BANDS
 from faretide.operators import profiling
 from faretide.operators.dedup import dedup_by_key
 from faretide.operators.imputation import fill_from_groups
+from faretide.operators.joins import attach
 from faretide.operators.outliers import Limits, iqr_fences, null_outside
 from faretide.sources.scratch import materialize
 
@@ -72,7 +73,11 @@ def _by_table(reports: Mapping[str, DataFrame]) -> DataFrame:
 
 def preview_rows(raw: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
     """The `n` least whole rows: a first look at a table that is the same on every run."""
-    return raw.orderBy(*map(F.asc_nulls_last, raw.columns)).limit(n)
+    # The first column alone says how far the rows can reach, which lets the scan skip nearly all others.
+    first = F.col(raw.columns[0])
+    least = raw.select(first).dropna().orderBy(first).take(n)
+    candidates = raw.where(first <= least[-1][0]) if 0 < n == len(least) else raw
+    return candidates.orderBy(*map(F.asc_nulls_last, raw.columns)).limit(n)
 
 
 def _missing_counts() -> list[Column]:
@@ -149,10 +154,15 @@ def daily_defect_counts(raw: DataFrame) -> DataFrame:
     )
 
 
+def null_counts() -> list[Column]:
+    """Aggregates: the rows, and the nulls in each audited column."""
+    nulls = (F.count_if(F.col(column).isNull()).alias(name) for name, column in AUDITED.items())
+    return [F.count("*").alias("total_rows"), *nulls]
+
+
 def null_audit(fenced: DataFrame) -> DataFrame:
     """One row: the nulls that are left after fencing, which filling and dropping then deal with."""
-    nulls = [F.count_if(F.col(column).isNull()).alias(name) for name, column in AUDITED.items()]
-    return fenced.agg(F.count("*").alias("total_rows"), *nulls)
+    return fenced.agg(*null_counts())
 
 
 def stage_row_counts(cleaning: RideCleaning) -> DataFrame:
@@ -209,18 +219,22 @@ def fare_rule_comparison(typed: DataFrame, fences: Limits, limits: Limits = BUSI
 def rejected_rows(raw: DataFrame, position: Sequence[str]) -> DataFrame:
     """Every staged row that does not become a clean ride, whole, with the `reason`.
 
-    `raw` ends in the `position` columns, which are unique per row. Verdicts are joined back on
-    those rather than on the ride id, so that the copies of one id spread over all tasks.
+    `raw` ends in the `position` columns, which are unique per row. An id that occurs once is judged where
+    it lies. Only the rows of repeated ids are ranked, and their verdicts are joined back on the position,
+    so that the copies of one id spread over all tasks.
     """
-    kept = materialize(dedup_by_key(raw, "ride_id").select("ride_id", *CORE_COLUMNS, *position))
-    fare_fences = iqr_fences(type_columns(kept), ["final_fare"])["final_fare"]
-    verdicts = kept.select(*position, F.coalesce(rejection_reason(fare_fences), F.lit("clean")).alias("reason"))
-    not_kept = F.when(F.col("ride_id").isNull(), "null_key").otherwise("duplicate")
-    return (
-        raw.join(verdicts, list(position), "left")
-        .select(*raw.columns, F.coalesce("reason", not_kept).alias("reason"))
-        .where(F.col("reason") != "clean")
-    )
+    per_id = F.count("*").alias("copies"), F.max(parsing.plain_decimal(F.col("final_fare"))).alias("final_fare")
+    ids = materialize(raw.dropna(subset="ride_id").groupBy("ride_id").agg(*per_id))
+    repeated_ids = materialize(ids.where(F.col("copies") > 1).select("ride_id"))
+    copies = materialize(attach(raw, repeated_ids, ["ride_id"], "left_semi"))
+    kept = materialize(dedup_by_key(copies, "ride_id").select("ride_id", *CORE_COLUMNS, *position))
+
+    fares = ids.where(F.col("copies") == 1).select("final_fare").union(type_columns(kept.select("final_fare")))
+    reason = rejection_reason(iqr_fences(fares, ["final_fare"])["final_fare"])
+    singles = attach(raw.withColumn("reason", reason).dropna(subset="reason"), repeated_ids, ["ride_id"], "left_anti")
+    verdicts = kept.select(*position, F.coalesce(reason, F.lit("clean")).alias("reason"))
+    ranked = copies.join(verdicts, list(position), "left").fillna({"reason": "duplicate"})
+    return singles.unionByName(ranked.where(F.col("reason") != "clean"))
 
 
 def zone_reference_check(rides: DataFrame, supply: DataFrame, zones: DataFrame) -> DataFrame:

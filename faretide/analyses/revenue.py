@@ -9,13 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faretide.functions.arithmetic import ratio, round_settled, rounded_mean, rounded_percent, total, varies
+from faretide.analyses.tallies import requests, tallied
+from faretide.functions.arithmetic import ratio, round_settled, rounded_ratio, total, varies
 from faretide.functions.outcomes import found_no_driver, is_cancelled, is_completed, is_rider_cancel, paid_fare
-from faretide.functions.pricing import FIVE_BANDS, SIX_BANDS, SurgeBands, flat_fare, surge_premium
+from faretide.functions.pricing import FIVE_BANDS, SIX_BANDS, SurgeBands
+from faretide.schemas import AMOUNT_SUM
 
 
 def _cancel_rate() -> Column:
-    return rounded_percent(is_cancelled(), 1).alias("cancel_rate_pct")
+    return rounded_ratio(100 * requests(is_cancelled()), requests(), 1).alias("cancel_rate_pct")
 
 
 def zone_band_evidence(rides: DataFrame, bands: SurgeBands = SIX_BANDS) -> DataFrame:
@@ -23,16 +25,18 @@ def zone_band_evidence(rides: DataFrame, bands: SurgeBands = SIX_BANDS) -> DataF
 
     Revenue is null, not 0, in a band where no ride was completed.
     """
+    revenue = F.round(F.sum(F.when(is_completed(), F.col("fare_sum"))))
     return (
-        rides.groupBy("zone_type", bands.label())
-        .agg(F.count("*").alias("total_rides"), _cancel_rate(), F.round(F.sum(paid_fare())).alias("revenue_in_band"))
+        tallied(rides)
+        .groupBy("zone_type", bands.label())
+        .agg(requests().alias("total_rides"), _cancel_rate(), revenue.alias("revenue_in_band"))
         .orderBy(F.asc_nulls_last("zone_type"), bands.lower_edge())
     )
 
 
 def cancel_rate_by_band(rides: DataFrame, bands: SurgeBands = FIVE_BANDS) -> DataFrame:
     """Requests and cancellation rate per surge band, from low to high."""
-    per_band = rides.groupBy(bands.label()).agg(F.count("*").alias("total_rides"), _cancel_rate())
+    per_band = tallied(rides).groupBy(bands.label()).agg(requests().alias("total_rides"), _cancel_rate())
     return per_band.orderBy(bands.lower_edge())
 
 
@@ -41,10 +45,11 @@ def revenue_lift(rides: DataFrame) -> DataFrame:
 
     A ride with a multiplier of 0 has no flat fare and is left out of both sums.
     """
-    actual, flat = F.sum("final_fare"), F.sum(flat_fare())
+    actual, flat = F.sum("priced_sum").cast(AMOUNT_SUM), F.sum("flat_sum")
     lift = 100 * ratio(actual - flat, flat)
     return (
-        rides.where(is_completed() & (F.col("surge_multiplier") > 0))
+        tallied(rides)
+        .where(is_completed() & F.col("priced_sum").isNotNull())
         .groupBy("zone_type")
         .agg(
             F.round(actual).alias("actual_revenue"),
@@ -85,9 +90,10 @@ def revenue_lift_interval(rides: DataFrame, min_rides: int = 100, z_score: float
 def cancel_reasons(rides: DataFrame) -> DataFrame:
     """Rider cancellations and failed searches for a driver by reason, most frequent first."""
     return (
-        rides.where(is_rider_cancel() | found_no_driver())
+        tallied(rides)
+        .where(is_rider_cancel() | found_no_driver())
         .groupBy("cancel_reason")
-        .agg(F.count("*").alias("total_cancellations"))
+        .agg(requests().alias("total_cancellations"))
         .orderBy(F.desc("total_cancellations"), F.asc_nulls_last("cancel_reason"))
     )
 
@@ -98,12 +104,13 @@ def zone_scorecard(rides: DataFrame) -> DataFrame:
     Unlike `revenue_lift`, the premium includes the quotes of cancelled requests.
     """
     return (
-        rides.where(F.col("ride_status").isNotNull())
+        tallied(rides)
+        .where(F.col("ride_status").isNotNull())
         .groupBy("zone_type")
         .agg(
-            rounded_mean("surge_multiplier", 2).alias("current_avg_surge"),
+            rounded_ratio(F.sum("surge_sum"), requests(), 2).alias("current_avg_surge"),
             _cancel_rate(),
-            round_settled(total(surge_premium()), 0).alias("revenue_from_surge"),
+            round_settled(total("premium_sum"), 0).alias("revenue_from_surge"),
         )
         .orderBy(F.desc("cancel_rate_pct"), F.asc_nulls_last("zone_type"))
     )

@@ -30,12 +30,17 @@ def _with_rider(rides: DataFrame) -> DataFrame:
     return rides.where(F.col("rider_id").isNotNull())
 
 
+def surge_cancels_by_rider(rides: DataFrame) -> DataFrame:
+    """Each rider's `surge_cancels`. Both churn reports can be given this in place of the rides."""
+    if "surge_cancels" in rides.columns:
+        return rides
+    return rides.groupBy("rider_id").agg(F.count_if(is_surge_cancel()).alias("surge_cancels"))
+
+
 def churn_risk_riders(rides: DataFrame, min_cancels: int = AT_RISK_CANCELS) -> DataFrame:
     """Riders who cancelled over surge at least `min_cancels` times. Rides without a rider form one group."""
     return (
-        rides.where(is_surge_cancel())
-        .groupBy("rider_id")
-        .agg(F.count("*").alias("surge_cancels"))
+        surge_cancels_by_rider(rides.where(is_surge_cancel()) if "ride_status" in rides.columns else rides)
         .where(F.col("surge_cancels") >= min_cancels)
         .orderBy(F.desc("surge_cancels"), F.asc_nulls_last("rider_id"))
     )
@@ -44,13 +49,8 @@ def churn_risk_riders(rides: DataFrame, min_cancels: int = AT_RISK_CANCELS) -> D
 def churn_risk_share(rides: DataFrame, min_cancels: int = AT_RISK_CANCELS) -> DataFrame:
     """One row: the size of the `churn_risk_riders` cohort, and its percentage of all known riders."""
     at_risk = F.count_if(F.col("surge_cancels") >= min_cancels)
-    return (
-        rides.groupBy("rider_id")
-        .agg(F.count_if(is_surge_cancel()).alias("surge_cancels"))
-        .agg(
-            at_risk.alias("at_risk_riders"),
-            rounded_ratio(100 * at_risk, F.count("rider_id"), 2).alias("pct_of_all_riders"),
-        )
+    return surge_cancels_by_rider(rides).agg(
+        at_risk.alias("at_risk_riders"), rounded_ratio(100 * at_risk, F.count("rider_id"), 2).alias("pct_of_all_riders")
     )
 
 

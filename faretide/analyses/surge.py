@@ -7,12 +7,14 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from faretide.analyses.tallies import requests, tallied
 from faretide.functions import clock
-from faretide.functions.arithmetic import mean, ratio, rounded_mean, varies
+from faretide.functions.arithmetic import mean, ratio, rounded_ratio, varies
 from faretide.functions.outcomes import is_cancelled
 from faretide.operators.dedup import top_per_key
 from faretide.operators.joins import attach
-from faretide.sources.scratch import materialize_summary
+from faretide.schemas import AMOUNT_SUM
+from faretide.sources.scratch import materialize
 
 # The groupings whose hold on surge is compared, by name.
 VARIANCE_FACTORS = {
@@ -25,14 +27,16 @@ VARIANCE_FACTORS = {
 
 
 def _avg_surge(name: str = "avg_surge") -> Column:
-    return rounded_mean("surge_multiplier", 2).alias(name)
+    return rounded_ratio(F.sum("surge_sum"), requests(), 2).alias(name)
 
 
 def surge_by_zone_type(rides: DataFrame) -> DataFrame:
     """Mean multiplier, mean quoted fare and requests per zone type, highest surge first."""
+    avg_fare = rounded_ratio(F.sum("fare_sum"), requests(), 0)
     return (
-        rides.groupBy("zone_type")
-        .agg(_avg_surge(), rounded_mean("final_fare", 0).alias("avg_fare"), F.count("*").alias("total_rides"))
+        tallied(rides)
+        .groupBy("zone_type")
+        .agg(_avg_surge(), avg_fare.alias("avg_fare"), requests().alias("total_rides"))
         .orderBy(F.desc("avg_surge"), F.asc_nulls_last("zone_type"))
     )
 
@@ -40,7 +44,8 @@ def surge_by_zone_type(rides: DataFrame) -> DataFrame:
 def current_surge(rides: DataFrame) -> DataFrame:
     """Mean multiplier per zone type, highest first: the figure that caps are set against."""
     return (
-        rides.groupBy("zone_type")
+        tallied(rides)
+        .groupBy("zone_type")
         .agg(_avg_surge("current_avg_surge"))
         .orderBy(F.desc("current_avg_surge"), F.asc_nulls_last("zone_type"))
     )
@@ -49,14 +54,15 @@ def current_surge(rides: DataFrame) -> DataFrame:
 def surge_by_city(rides: DataFrame) -> DataFrame:
     """Mean multiplier and requests per city, highest surge first."""
     return (
-        rides.groupBy("city")
-        .agg(_avg_surge(), F.count("*").alias("total_rides"))
+        tallied(rides)
+        .groupBy("city")
+        .agg(_avg_surge(), requests().alias("total_rides"))
         .orderBy(F.desc("avg_surge"), F.asc_nulls_last("city"))
     )
 
 
 def _hourly_surge(rides: DataFrame) -> DataFrame:
-    return rides.groupBy(clock.request_hour(), "zone_type").agg(_avg_surge())
+    return tallied(rides).groupBy("hour_of_day", "zone_type").agg(_avg_surge())
 
 
 def surge_by_hour(rides: DataFrame) -> DataFrame:
@@ -79,20 +85,23 @@ def peak_surge_hours(rides: DataFrame, k: int = 3) -> DataFrame:
 def dsr_by_day_type(rides: DataFrame) -> DataFrame:
     """Mean demand-supply ratio, as the rides report it, per hour of the day on weekdays and weekends."""
     return (
-        rides.groupBy(clock.request_hour(), clock.request_day_type())
-        .agg(rounded_mean("dsr", 2).alias("avg_dsr"))
+        tallied(rides)
+        .groupBy("hour_of_day", "day_type")
+        .agg(rounded_ratio(F.sum("dsr_sum"), F.sum("dsr_count"), 2).alias("avg_dsr"))
         .orderBy("day_type", "hour_of_day")
     )
 
 
-def ride_surge_deviation(rides: DataFrame, ordered: bool = False) -> DataFrame:
+def ride_surge_deviation(rides: DataFrame, ordered: bool = False, sums: DataFrame | None = None) -> DataFrame:
     """Each ride's multiplier against the unrounded mean of its zone type.
 
     The means are joined back, because a window would put each zone type's rides in one task.
     `ordered` sorts by zone type and then by difference, descending, at the price of a full shuffle.
+    Given the rides' `sums` by zone type, the rides themselves are read only once.
     """
-    exact_mean = F.sum("surge_multiplier") / F.count("surge_multiplier")
-    means = materialize_summary(rides.groupBy("zone_type").agg(_avg_surge("zone_avg_surge"), exact_mean.alias("mean")))
+    exact_mean = F.sum("surge_sum").cast(AMOUNT_SUM) / requests()
+    zone_types = tallied(rides if sums is None else sums).groupBy("zone_type")
+    means = materialize(zone_types.agg(_avg_surge("zone_avg_surge"), exact_mean.alias("mean")))
     deviations = attach(rides.select("ride_id", "rider_id", "zone_type", "surge_multiplier"), means, ["zone_type"])
     difference = F.round(F.col("surge_multiplier") - F.col("mean"), 2).cast("double")
     deviations = deviations.withColumn("diff_from_zone_avg", difference).drop("mean")

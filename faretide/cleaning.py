@@ -3,7 +3,7 @@
 The order of the stages is part of the result:
 
 1. `typed`: one row per ride id, with unreadable values null.
-2. `fenced`: distances, fares and ETAs outside their box-plot fences become null.
+2. `fenced`: distances, fares and ETAs outside their box-plot fences, or fixed limits, become null.
 3. `filled`: missing distances and ETAs take the median of their zone type.
 4. `clean`: rides without a fare, multiplier or request time are dropped. These are the quantities
    under study, so they are never made up.
@@ -18,17 +18,17 @@ from decimal import Decimal
 from functools import cached_property, reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from faretide.errors import DataQualityError
 from faretide.functions import parsing
 from faretide.operators.dedup import dedup_by_key
 from faretide.operators.imputation import fill_from_groups, group_medians
-from faretide.operators.outliers import Fences, Limits, iqr_fences, null_outside
+from faretide.operators.outliers import Limits, iqr_fences, null_outside
 from faretide.operators.profiling import offending_values
 from faretide.schemas import RIDE_COLUMNS
-from faretide.sources.scratch import materialize
+from faretide.sources.scratch import materialize, observed
 
 Reader = Callable[[Column], Column]
 
@@ -106,26 +106,41 @@ class RideCleaning:
 
     `columns` names what the caller will read besides the request time, multiplier and fare. The
     rides and their values are the same for any choice, but columns that are left out are not typed,
-    stored, fenced or filled.
+    stored, fenced or filled. Fixed `limits`, if given, take the place of all statistical fences.
     """
 
-    def __init__(self, raw: DataFrame, columns: Sequence[str] = RIDE_COLUMNS):
+    def __init__(
+        self, raw: DataFrame, columns: Sequence[str] = RIDE_COLUMNS, limits: Mapping[str, Limits] | None = None
+    ):
         wanted = {*columns, *CORE_COLUMNS}
         self.filled_columns = [name for name in FILLED_COLUMNS if name in wanted]
         if self.filled_columns:
             wanted.add("zone_type")
-        self.raw = raw
+        self.raw, self.limits = raw, limits
         self.columns = sorted(wanted, key=RIDE_COLUMNS.index)
 
     @cached_property
+    def _first_pass(self) -> tuple[DataFrame, Observation]:
+        counted = Observation()
+        return materialize(typed_rides(self.raw, self.columns, counted)), counted
+
+    @property
+    def raw_rows(self) -> int:
+        """The number of staged rows, counted while they are typed."""
+        return observed(self._first_pass[1], lambda: self.raw.agg(F.count("*").alias("rows")))["rows"]
+
+    @property
     def typed(self) -> DataFrame:
         """The typed rides, stored because fences, medians and the result all read them."""
-        return materialize(typed_rides(self.raw, self.columns))
+        return self._first_pass[0]
 
     @cached_property
-    def fences(self) -> dict[str, Fences]:
-        """The fences over all typed rides."""
-        return iqr_fences(self.typed, [name for name in FENCED_COLUMNS if name in self.columns], FENCE_FLOORS)
+    def fences(self) -> Mapping[str, Limits]:
+        """The fences over all typed rides, or the fixed limits."""
+        columns = [name for name in FENCED_COLUMNS if name in self.columns]
+        if self.limits is None:
+            return iqr_fences(self.typed, columns, FENCE_FLOORS)
+        return {name: self.limits.get(name, Limits()) for name in columns}
 
     @cached_property
     def fenced(self) -> DataFrame:
@@ -148,8 +163,10 @@ class RideCleaning:
         return self.filled.where(has_core_values())
 
 
-def typed_rides(raw: DataFrame, columns: Sequence[str] = RIDE_COLUMNS) -> DataFrame:
-    """The chosen columns of the least raw row of each ride id, typed. This is cleaning's only wide shuffle."""
+def typed_rides(raw: DataFrame, columns: Sequence[str] = RIDE_COLUMNS, counted: Observation | None = None) -> DataFrame:
+    """The chosen columns of the least raw row of each ride id, typed. `counted` learns the number of raw `rows`."""
     # Rows are compared from left to right, so columns after the last chosen one cannot change the result.
-    deciding = RIDE_COLUMNS[: max(map(RIDE_COLUMNS.index, columns)) + 1]
-    return type_columns(dedup_by_key(raw.select(*deciding), "ride_id").select(*columns))
+    deciding = raw.select(*RIDE_COLUMNS[: max(map(RIDE_COLUMNS.index, columns)) + 1])
+    if counted:
+        deciding = deciding.observe(counted, F.count("*").alias("rows"))
+    return type_columns(dedup_by_key(deciding, "ride_id").select(*columns))

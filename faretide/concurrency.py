@@ -8,6 +8,8 @@ from __future__ import annotations
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from functools import cache
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -26,3 +28,14 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Re
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
+
+
+def once(action: Callable[[], Result]) -> Callable[[], Result]:
+    """An action that runs when it is first needed, and whose result is shared by all that run side by side."""
+    lock, remembered = Lock(), cache(action)
+
+    def result() -> Result:
+        with lock:
+            return remembered()
+
+    return result

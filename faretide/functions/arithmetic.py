@@ -18,16 +18,6 @@ def rounded_ratio(numerator: Column, count: Column, places: int) -> Column:
     return F.when(numerator < 0, -steps).otherwise(steps) / unit
 
 
-def rounded_mean(values: Column | str, places: int) -> Column:
-    """Aggregate: the mean of the non-null decimals, rounded half away from zero."""
-    return rounded_ratio(F.sum(values), F.count(values), places)
-
-
-def rounded_percent(condition: Column, places: int) -> Column:
-    """Aggregate: the percentage of all rows for which `condition` is true, rounded half away from zero."""
-    return rounded_ratio(F.count_if(condition) * 100, F.count("*"), places)
-
-
 def round_settled(value: Column, places: int) -> Column:
     """Round a value that was built from quotients.
 

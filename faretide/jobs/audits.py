@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from faretide.analyses import quality
 from faretide.analyses.quality import PREVIEW_ROWS
 from faretide.concurrency import side_by_side
-from faretide.sources.scratch import inline_table, materialize_summary, scratch_scope
+from faretide.sources.scratch import inline_table, materialize, scratch_scope
 from faretide.sources.store import Store
 from faretide.sources.tables import POSITION_COLUMNS, with_position
 
@@ -29,7 +29,7 @@ def publish_raw_profile(raw: DataFrame, warehouse: str, label: str = "profile",
             spark,
             lambda: commit.write("preview", inline_table(spark, raw.take(PREVIEW_ROWS), raw.schema)),
             lambda: commit.write("repeated_ids", raw.groupBy("ride_id").count().where(F.col("count") > 1)),
-            lambda: materialize_summary(quality.invalid_numeric_values(raw, ["surge_multiplier"])),
+            lambda: materialize(quality.invalid_numeric_values(raw, ["surge_multiplier"])),
         )
         commit.write("malformed_multipliers", malformed.orderBy(F.desc("occurrences"), "raw_value").limit(examples))
         return commit.write("rows", quality.profile_summary(raw, repeated, malformed))

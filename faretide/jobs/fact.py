@@ -2,29 +2,29 @@
 
 from __future__ import annotations
 
-import logging
+from collections.abc import Mapping
 from dataclasses import asdict
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from faretide.analyses.quality import null_audit
-from faretide.cleaning import RideCleaning, rejection_reason, require_strictly_typed, type_columns
+from faretide.analyses.quality import null_audit, null_counts
+from faretide.cleaning import RideCleaning, has_core_values, rejection_reason, require_strictly_typed, type_columns
 from faretide.concurrency import side_by_side
 from faretide.errors import StorageError
+from faretide.functions import clock
 from faretide.operators.dedup import first_per_key
 from faretide.operators.imputation import fill_from_groups
 from faretide.operators.outliers import Limits, null_outside
 from faretide.operators.profiling import require_key
 from faretide.schemas import RIDE_COLUMNS, RIDE_UPDATES, RIDES, TEXT, conform
-from faretide.sources.keyed import UPSERT, KeyedTable
-from faretide.sources.scratch import materialize, scratch_scope
+from faretide.slicers import EVERYTHING, Slice
+from faretide.sources.keyed import UPSERT, KeyedTable, Version
+from faretide.sources.scratch import inline_table, materialize, observed, scratch_scope
 from faretide.sources.store import Commit, Store, read_commits
-from faretide.sources.tables import fingerprint, read_table
-
-log = logging.getLogger(__name__)
+from faretide.sources.tables import FILE_LISTING, Folders, fingerprint, list_table, read_paths, read_table
 
 BUILD = "build"
 _STORED = StructType([*RIDES, RIDE_UPDATES["update_id"], RIDE_UPDATES["received_at"], StructField("change_type", TEXT)])
@@ -34,122 +34,192 @@ SUPERSEDED_COLUMNS = ("ride_id", "zone_id", "request_timestamp", "ride_status",
 
 
 class FactTable:
-    """`rides_fact` in a warehouse folder.
+    """`rides_fact` in a warehouse folder, stored by request date.
 
     A build publishes the clean rides together with the fences and medians that cleaned them. A merge
-    publishes only the rides it changes, cleaned with those same frozen figures.
+    publishes only the rides it changes, cleaned with those same frozen figures, and keeps the updates as
+    they came, so that a later build can judge and merge them again.
+
+    With `limits`, outliers are the values outside those fixed ranges rather than outside statistical
+    fences. That table is `rides_fact_fixed_limits`, so nothing takes it for the clean rides.
     """
 
-    def __init__(self, spark: SparkSession, warehouse: str):
-        self.spark = spark
-        self.store = Store(spark, f"{warehouse}/rides_fact")
-        self._table = KeyedTable(self.store, ["ride_id"], _STORED)
+    def __init__(self, spark: SparkSession, warehouse: str, limits: Mapping[str, Limits] | None = None):
+        self.spark, self.limits = spark, limits
+        self.store = Store(spark, f"{warehouse}/{'rides_fact' if limits is None else 'rides_fact_fixed_limits'}")
+        self._table = KeyedTable(self.store, ["ride_id"], _STORED, clock.request_date())
 
-    def builds(self) -> list[Commit]:
-        """The commits that built the table from staging, oldest first."""
-        return [commit for commit in self.store.commits() if commit.label == BUILD]
+    def latest_build(self) -> Commit:
+        """The last commit that built the table from staging."""
+        if not (builds := self._commits(BUILD)):
+            raise StorageError(f"{self.store.path} has not been built")
+        return builds[-1]
 
     def report(self) -> dict:
-        """The latest build's `source`, `stage_rows`, `fences`, and `null_audit` before filling."""
-        return self._latest_build().read_note("report")
+        """The latest build's `source`, `rule`, `stage_rows`, `fences`, and `null_audit` before filling.
 
-    def rides(self) -> DataFrame:
-        """The current rides, with exact decimals."""
-        return self.rides_with_changes().select(*RIDE_COLUMNS)
+        A build that replaced another adds `previous_fences`, `rides_gained` and `rides_lost`.
+        """
+        return self.latest_build().read_note("report")
+
+    def built_rides(self, only: Slice = EVERYTHING) -> DataFrame:
+        """The rides that the latest build made of staging, without any update. Only the slice's dates are read."""
+        built = Version(self._table, self._table.version(self.latest_build()).parts)
+        return only.of(built.read(parts=only.covers)).select(*RIDE_COLUMNS)
 
-    def rides_with_changes(self) -> DataFrame:
-        """The current rides, each with its winning `update_id` and its `change_type` since the build."""
-        self._latest_build()
+    def rides(self, only: Slice = EVERYTHING) -> DataFrame:
+        """The current rides, merged updates included, with exact decimals. Only the slice's dates are read."""
+        return self.rides_with_changes(only).select(*RIDE_COLUMNS)
+
+    def rides_with_changes(self, only: Slice = EVERYTHING) -> DataFrame:
+        """The current rides, each with its winning `update_id` and its `change_type` against staging alone."""
+        self.latest_build()
         change_type = F.coalesce("change_type", F.lit("unchanged")).alias("change_type")
-        return self._table.read().select(*RIDE_COLUMNS, "update_id", change_type)
+        return only.of(self._table.version().read(parts=only.covers)).select(*RIDE_COLUMNS, "update_id", change_type)
+
+    def gained_and_lost(self) -> DataFrame:
+        """Each `ride_id` that the latest build added to the table before it (`is_new`) or removed from it."""
+        builds = self._commits(BUILD)[1:]
+        return read_commits(self.spark, builds[-1:], "gained_and_lost", "ride_id string, is_new boolean")
 
     def quarantined_updates(self) -> DataFrame:
-        """Each update that a merge could not use, once, as it was received and with the `reason`."""
-        merges = [commit for commit in self.store.commits() if commit.label == UPSERT]
-        return read_commits(self.spark, merges, "quarantine", _QUARANTINE)
+        """Each update that is unusable under the latest build, once, as it was received and with the `reason`."""
+        build, merges = self.latest_build(), self._commits(UPSERT)
+        later = [merge for merge in merges if merge.number > build.number]
+        return read_commits(self.spark, later if later == merges else [build, *later], "quarantine", _QUARANTINE)
 
     def build(self, raw: DataFrame, *, strict: bool = False, cluster_by_time: bool = False, source: str = "") -> None:
-        """Clean the staged rides and replace the table, merged updates included, with them.
+        """Clean the staged rides, merge all updates received so far into them, and replace the table in one step.
 
         `strict` refuses staging that holds junk in an unguarded number or an impossible date.
-        `cluster_by_time` spends one more shuffle on files that a filter on the request time can skip.
+        `cluster_by_time` sorts each date's files, so that a filter on the hour can skip parts of them.
         `source` identifies the state of staging for jobs that want to know whether the build is current.
         """
         raw = conform(raw, "stg_rides_raw")
         if strict:
             require_strictly_typed(raw)
-        if self.builds() and not self.store.is_at(BUILD):
-            log.warning("rebuilding %s drops its merged updates; merge the feed again afterwards", self.store.path)
         with scratch_scope(), self.store.commit(BUILD) as commit:
-            cleaning = RideCleaning(raw)
-            rides = cleaning.clean.orderBy("request_timestamp", "ride_id") if cluster_by_time else cleaning.clean
-            stored = commit.write("rows", rides)
-            clean_rows, raw_rows, audit, _ = side_by_side(
+            cleaning, nulls = RideCleaning(raw, limits=self.limits), Observation()
+            filled = fill_from_groups(cleaning.fenced.observe(nulls, *null_counts()), cleaning.medians, "zone_type")
+            order = ["request_timestamp", "ride_id"] if cluster_by_time else []
+            built = Version(self._table).with_parts(commit, filled.where(has_core_values()), order)
+            clean_rows, medians = side_by_side(
                 self.spark,
-                lambda: require_key(stored, ["ride_id"]),
-                raw.count,
-                lambda: null_audit(cleaning.fenced).first(),
+                lambda: require_key(built.read(), ["ride_id"]),
                 lambda: commit.write("medians", cleaning.medians),
             )
-            stage_rows = dict(raw=raw_rows, typed=audit.total_rows, outliers_nulled=audit.total_rows, clean=clean_rows)
-            fences = {name: asdict(found) for name, found in cleaning.fences.items()}
-            report = dict(source=source, stage_rows=stage_rows, fences=fences, null_audit=audit.asDict())
+            audit = observed(nulls, lambda: null_audit(cleaning.fenced))
+            rows = audit["total_rows"]
+            report = {
+                "source": source,
+                "rule": self._rule(),
+                "stage_rows": dict(raw=cleaning.raw_rows, typed=rows, outliers_nulled=rows, clean=clean_rows),
+                "fences": {name: asdict(found) for name, found in cleaning.fences.items()},
+                "null_audit": audit,
+            }
+            if merges := self._commits(UPSERT):
+                received = read_commits(self.spark, merges, "updates", RIDE_UPDATES)
+                built = self._overlay(commit, built, received, cleaning.fences, medians)
+                commit.write("quarantine", _unusable(received, cleaning.fences))
+            if self._commits(BUILD):
+                report |= self._compare(commit, built)
+            built.save(commit)
             commit.write_note("report", report)
 
-    def build_from(self, data_dir: str, **options: bool) -> None:
+    def build_from(self, data_dir: Folders, **options: bool) -> None:
         """`build` from the staging table in a data folder, noting which files it then had."""
         source = fingerprint(self.spark, data_dir, "stg_rides_raw")
         self.build(read_table(self.spark, data_dir, "stg_rides_raw"), source=source, **options)
 
-    def is_built_from(self, data_dir: str) -> bool:
-        """Whether the latest build comes from the staging files that the data folder has now."""
-        return bool(self.builds()) and self.report()["source"] == fingerprint(self.spark, data_dir, "stg_rides_raw")
+    def is_built_from(self, data_dir: Folders) -> bool:
+        """Whether the latest build applied this table's rule to the staging files that the data folder has now."""
+        if not self._commits(BUILD):
+            return False
+        report = self.report()
+        return (report["rule"], report["source"]) == (self._rule(), fingerprint(self.spark, data_dir, "stg_rides_raw"))
 
-    def merge(self, updates: DataFrame) -> None:
-        """Insert late rides and replace corrected ones.
+    def refresh(self, data_dir: Folders) -> None:
+        """Build again if staging has changed since the latest build, and otherwise leave the table as it is."""
+        if not self.is_built_from(data_dir):
+            self.build_from(data_dir)
+
+    def merge(self, updates: DataFrame, files: DataFrame | None = None) -> None:
+        """Insert late rides and replace corrected ones. `files` lists the feed's files that the updates are from.
 
         Per ride, the usable update with the latest `received_at` and then the greatest `update_id`
         wins, also against those merged earlier. Order, batching and redelivery therefore do not matter.
         """
-        updates = conform(updates, "ride_updates")
         fences = {name: _limits(ends) for name, ends in self.report()["fences"].items()}
-        judged = updates.withColumn("reason", rejection_reason(fences["final_fare"]))
-        usable = judged.where(F.col("reason").isNull()).drop("reason")
-        unusable = judged.where(F.col("reason").isNotNull()).distinct()
-
         with scratch_scope(), self.store.commit(UPSERT) as commit:
-            newest = first_per_key(usable, ["ride_id"], [F.desc("received_at"), F.desc("update_id")])
-            fenced = null_outside(type_columns(newest), fences)
-            candidates = materialize(fill_from_groups(fenced, self._latest_build().read("medians"), "zone_type"))
-            changes = materialize(self._beating_stored_rides(candidates))
-            commit.write("rows", changes.select(*_STORED.names))
-            replaced = changes.where(F.col("stored").isNotNull()).select("stored.*")
-            commit.write("superseded", replaced.select(*SUPERSEDED_COLUMNS))
-            commit.write("quarantine", unusable.join(self.quarantined_updates(), "update_id", "left_anti"))
+            updates = commit.write("updates", conform(updates, "ride_updates"))
+            unusable = _unusable(updates, fences).join(self.quarantined_updates(), "update_id", "left_anti")
+            medians = self.latest_build().read("medians")
+            side_by_side(
+                self.spark,
+                lambda: self._overlay(commit, self._table.version(), updates, fences, medians).save(commit),
+                lambda: commit.write("quarantine", unusable),
+                lambda: commit.write("files", inline_table(self.spark, [], FILE_LISTING) if files is None else files),
+            )
+
+    def merge_from(self, data_dir: Folders) -> None:
+        """`merge` those files of the update feed in a data folder that have not been merged yet."""
+        merged = read_commits(self.spark, self._commits(UPSERT), "files", FILE_LISTING)
+        with scratch_scope():
+            new_files = materialize(list_table(self.spark, data_dir, "ride_updates").subtract(merged))
+            if paths := [path for (path,) in new_files.select("path").collect()]:
+                self.merge(read_paths(self.spark, paths, "ride_updates"), new_files)
 
     def compact(self) -> None:
-        """Fold the merges into one full copy, which makes reading the table a plain scan again."""
+        """Rewrite the dates that merges have changed, which makes reading the table a plain scan again."""
         self._table.compact()
 
-    def _beating_stored_rides(self, candidates: DataFrame) -> DataFrame:
-        """The candidates that are new or newer than the `stored` ride, with their `change_type`."""
-        # The stored candidates have a known size, so Spark can broadcast a small batch's ids
-        # and filter the fact table without shuffling it.
-        touched = self._table.read(lambda rides: rides.join(candidates.select("ride_id"), "ride_id", "left_semi"))
-        stored = F.struct(*SUPERSEDED_COLUMNS, "received_at", "update_id", "change_type").alias("stored")
-        is_newer = F.struct("received_at", "update_id") > F.struct("stored.received_at", "stored.update_id")
-        missed_the_build = F.col("stored").isNull() | (F.col("stored.change_type") == "inserted")
-        return (
-            candidates.join(touched.select("ride_id", stored), "ride_id", "left")
-            .where(F.col("stored.update_id").isNull() | is_newer)
-            .withColumn("change_type", F.when(missed_the_build, "inserted").otherwise("updated"))
-        )
-
-    def _latest_build(self) -> Commit:
-        builds = self.builds()
-        if not builds:
-            raise StorageError(f"{self.store.path} has not been built")
-        return builds[-1]
+    def _overlay(
+        self, commit: Commit, stored: Version, updates: DataFrame, fences: Mapping[str, Limits], medians: DataFrame
+    ) -> Version:
+        """Write the rides that the updates change, and the ones that they supersede."""
+        usable = updates.where(rejection_reason(fences["final_fare"]).isNull())
+        newest = first_per_key(usable, ["ride_id"], [F.desc("received_at"), F.desc("update_id")])
+        candidates = materialize(fill_from_groups(null_outside(type_columns(newest), fences), medians, "zone_type"))
+        changes = materialize(_beating_stored_rides(candidates, stored))
+        replaced = changes.where(F.col("stored").isNotNull()).select("stored.*").select(*SUPERSEDED_COLUMNS)
+        vacated = self._table.parts_of(commit.write("superseded", replaced))
+        return stored.with_overlay(commit, changes.select(*_STORED.names), vacated)
+
+    def _compare(self, commit: Commit, built: Version) -> dict:
+        """Write the rides that a build gains and loses against the table that readers still see."""
+        sides = {False: self._table.read(), True: built.read()}
+        before, after = (rides.select("ride_id", F.lit(is_new).alias("is_new")) for is_new, rides in sides.items())
+        seen = before.union(after).groupBy("ride_id").agg(F.max("is_new").alias("is_new"), F.count("*").alias("sides"))
+        moved = commit.write("gained_and_lost", seen.where(F.col("sides") == 1).drop("sides"))
+        counts = F.count_if("is_new").alias("rides_gained"), F.count_if(~F.col("is_new")).alias("rides_lost")
+        return {"previous_fences": self.report()["fences"], **moved.agg(*counts).first().asDict()}
+
+    def _rule(self) -> str | dict[str, str]:
+        if self.limits is None:
+            return "fences"
+        return {name: f"{ends.lower} to {ends.upper}" for name, ends in self.limits.items()}
+
+    def _commits(self, label: str) -> list[Commit]:
+        return [commit for commit in self.store.commits() if commit.label == label]
+
+
+def _unusable(updates: DataFrame, fences: Mapping[str, Limits]) -> DataFrame:
+    return updates.withColumn("reason", rejection_reason(fences["final_fare"])).dropna(subset="reason").distinct()
+
+
+def _beating_stored_rides(candidates: DataFrame, table: Version) -> DataFrame:
+    """The candidates that are new or newer than the `stored` ride, with their `change_type`."""
+    # An update can move a ride from any date, so all dates are searched, but only in the few columns below.
+    # The stored candidates have a known size, so Spark can broadcast a small batch's ids.
+    touched = table.read(lambda rides: rides.join(candidates.select("ride_id"), "ride_id", "left_semi"))
+    stored = F.struct(*SUPERSEDED_COLUMNS, "received_at", "update_id", "change_type").alias("stored")
+    is_newer = F.struct("received_at", "update_id") > F.struct("stored.received_at", "stored.update_id")
+    missed_the_build = F.col("stored").isNull() | (F.col("stored.change_type") == "inserted")
+    return (
+        candidates.join(touched.select("ride_id", stored), "ride_id", "left")
+        .where(F.col("stored.update_id").isNull() | is_newer)
+        .withColumn("change_type", F.when(missed_the_build, "inserted").otherwise("updated"))
+    )
 
 
 def _limits(ends: dict) -> Limits:

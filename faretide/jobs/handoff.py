@@ -10,11 +10,12 @@ from pyspark.sql.types import StructType
 
 from faretide.analyses.dashboard import additive_measures, date_dimension, ride_measures
 from faretide.analyses.supply import zone_hour_panel
-from faretide.errors import DataQualityError
+from faretide.errors import DataQualityError, StorageError
 from faretide.functions import clock
 from faretide.functions.arithmetic import total
 from faretide.schemas import RIDE_COLUMNS, RIDES
 from faretide.sources.csv_files import read_csv, write_csv
+from faretide.sources.files import SharedPath
 from faretide.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -40,10 +41,13 @@ def export_rides_csv(rides: DataFrame, warehouse: str) -> DataFrame:
 
     The manifest holds each date's control totals as read back from the files. The export is only
     published if they, and a checksum over every value, equal those of the rides themselves.
+
+    `fact_export` holds nothing else, so any tool can read it. Manifests are kept in `fact_export_history`,
+    each with the export that it `replaced`.
     """
     spark = rides.sparkSession
     dated = rides.select(*RIDE_COLUMNS, clock.request_date())
-    with Store(spark, f"{warehouse}/fact_export").commit("export") as commit:
+    with Store(spark, f"{warehouse}/fact_export_history").commit("export") as commit:
         folder = f"{commit.path}/csv"
         # Rebalancing gives each date few files, and spreads a very large date over several tasks.
         write_csv(dated.hint("rebalance", "request_date"), folder, ["request_date"])
@@ -52,6 +56,11 @@ def export_rides_csv(rides: DataFrame, warehouse: str) -> DataFrame:
         both = manifest.unionByName(_control_totals(dated)).groupBy(*manifest.columns).count()
         if mismatch := both.where(F.col("count") != 2).first():
             raise DataQualityError(f"the export of {mismatch.request_date} does not match the fact table")
+        published = SharedPath(spark, f"{warehouse}/fact_export")
+        if published.exists():
+            published.rename(SharedPath(spark, f"{commit.path}/replaced"))
+        if not SharedPath(spark, folder).rename(published):
+            raise StorageError(f"{folder} could not take the place of the last export")
     return manifest.drop("checksum")
 
 

@@ -5,21 +5,26 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import partial, reduce
+from operator import add
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from faretide.cleaning import Reader, type_columns
+from faretide.concurrency import side_by_side
 from faretide.functions import parsing
 from faretide.functions.arithmetic import total
+from faretide.operators.dedup import first_per_key
 from faretide.operators.joins import attach
 from faretide.operators.profiling import require_key
-from faretide.schemas import CSV_LINES, TABLES, ZONES
+from faretide.schemas import CSV_LINES, TABLES, TEXT, ZONES
 from faretide.sources import csv_lines
 from faretide.sources.csv_files import read_csv
-from faretide.sources.scratch import materialize, materialize_summary, scratch_scope
-from faretide.sources.store import Store
+from faretide.sources.files import SharedPath
+from faretide.sources.scratch import inline_table, materialize, scratch_scope
+from faretide.sources.store import Commit, Store, read_commits
 from faretide.sources.tables import APPEND
 
 log = logging.getLogger(__name__)
@@ -29,15 +34,22 @@ _LEDGER = (
     "first_bad_line bigint, status string, loaded_rows bigint"
 )
 _QUARANTINE = "file_name string, line_no bigint, line_text string, problem string"
+# The label of an import that replaces a keyed table with its new state.
+_OVERRIDE = "override"
 
 
 @dataclass(frozen=True)
 class Feed:
-    """A kind of delivered file: the table it fills, and the columns that must be readable as a type."""
+    """A kind of delivered file: the table it fills, and the columns that must be readable as a type.
+
+    With a `key`, a file must give each record a key of its own, and of the files that hold a key,
+    the one whose name sorts last has its row in the table.
+    """
 
     source: str
     table: str
     readers: Mapping[str, Reader] = field(default_factory=dict)
+    key: str | None = None
 
 
 # Rides land as text, so that cleaning can decide about each value later.
@@ -52,6 +64,8 @@ SUPPLY_FEED = Feed(
         "drivers_idle": parsing.integer_literal,
     },
 )
+ZONE_FEED = Feed("zones", "zones_dim", key="zone_id")
+FEEDS = {feed.source: feed for feed in (RIDE_FEED, SUPPLY_FEED, ZONE_FEED)}
 
 
 class FileImport:
@@ -68,58 +82,97 @@ class FileImport:
         self.store = Store(spark, f"{warehouse}/{feed.table}")
 
     def rows(self) -> DataFrame:
-        """All imported records, each with its `file_name`."""
-        return self.store.read_all("rows", StructType([CSV_LINES["file_name"], *TABLES[self.feed.table]]))
+        """The stored records, each with its `file_name`."""
+        commits = self.store.commits()[-1:] if self.feed.key else self._imports()
+        return read_commits(self.spark, commits, "rows", StructType([CSV_LINES["file_name"], *TABLES[self.feed.table]]))
 
     def ledger(self) -> DataFrame:
-        """One row per file: its records, its bad records, and whether it was `loaded` or `refused`."""
-        return self.store.read_all("ledger", _LEDGER)
+        """One row per file: its records, its bad records, and whether it was `loaded`, `refused` or `empty`."""
+        return read_commits(self.spark, self._imports(), "ledger", _LEDGER)
 
     def quarantine(self) -> DataFrame:
-        """The bad records, with file, line and `problem`."""
-        return self.store.read_all("quarantine", _QUARANTINE)
+        """The bad records, with source, file, line and `problem`."""
+        bad = read_commits(self.spark, self._imports(), "quarantine", _QUARANTINE)
+        return bad.select(F.lit(self.feed.source).alias("source"), "*")
+
+    def account(self) -> DataFrame:
+        """Each file's status, with control totals of its stored rows that a sender can check against."""
+        text = F.concat_ws("", *(column.name for column in TABLES[self.feed.table] if column.dataType == TEXT))
+        totals = (
+            F.count("*").alias("stored_rows"),
+            F.sum(reduce(add, (F.isnull(name).cast("int") for name in self.columns))).alias("null_fields"),
+            F.sum(F.length(text)).alias("text_chars"),
+            F.count_if(text.contains("\n")).alias("multiline_rows"),
+        )
+        files = self.ledger().select("file_name", "source", "status")
+        return files.join(self.rows().groupBy("file_name").agg(*totals), "file_name", "left").fillna(0)
+
+    def import_folder(self, folder: str, files_per_batch: int = 1000, quoted_line_breaks: bool = False) -> None:
+        """Import the files of a folder that are not in the ledger yet, a batch at a time.
 
-    def import_folder(self, folder: str, files_per_batch: int = 1000) -> None:
-        """Import the files of a folder that are not in the ledger yet, a batch at a time."""
+        By default every line is a record, and large files are read in parallel splits. With
+        `quoted_line_breaks` a record may span lines, and each file must fit the memory of a task.
+        """
+        read = csv_lines.read_records if quoted_line_breaks else csv_lines.read_lines
         with scratch_scope():
             waiting = materialize(self._not_in_ledger(csv_lines.list_files(self.spark, folder)))
             remaining = waiting
             while batch := remaining.orderBy("file_name").take(files_per_batch):
+                is_later = F.col("file_name") > batch[-1].file_name
                 with scratch_scope():
-                    self.import_lines(csv_lines.read_lines(self.spark, [file.path for file in batch]))
-                remaining = waiting.where(F.col("file_name") > batch[-1].file_name)
+                    lines = read(self.spark, [file.path for file in batch])
+                    files = remaining.where(~is_later).drop("path").join(_record_counts(lines), "file_name", "left")
+                    self._import(materialize(files), lines, quoted_line_breaks)
+                remaining = waiting.where(is_later)
 
     def import_lines(self, lines: DataFrame, max_files: int | None = None) -> None:
         """Import new files given as `file_name`, `line_no` and `line_text`. Line 1 is the header.
 
         `max_files` ends the batch after so many files; the next call goes on from there.
         """
-        is_data = F.col("line_no") != 1
-        files = self._not_in_ledger(lines.groupBy("file_name").agg(F.count_if(is_data).alias("records")))
-        files = materialize_summary(files if max_files is None else files.orderBy("file_name").limit(max_files))
-        if files.isEmpty():
-            return
+        files = self._not_in_ledger(_record_counts(lines))
+        files = materialize(files if max_files is None else files.orderBy("file_name").limit(max_files))
+        if not files.isEmpty():
+            self._import(files, lines)
+
+    def _import(self, files: DataFrame, lines: DataFrame, quoted_line_breaks: bool = False) -> None:
+        """Publish a batch. A file without any line, not even a header, has null `records`."""
 
         def records_of(chosen: DataFrame) -> DataFrame:
-            return attach(lines.where(is_data), chosen.select("file_name"), ["file_name"], "left_semi")
-
-        with self.store.commit(APPEND) as commit:
-            bad = commit.write("quarantine", self._bad_records(records_of(files)))
-            sound_files = materialize_summary(files.join(bad.select("file_name").distinct(), "file_name", "left_anti"))
-            rows = commit.write("rows", self._typed(records_of(sound_files)))
-            entries = commit.write("ledger", self._ledger_entries(files, bad, rows))
-        if refused := entries.where(F.col("status") == "refused").count():
+            return attach(lines.where(F.col("line_no") != 1), chosen.select("file_name"), ["file_name"], "left_semi")
+
+        with self.store.commit(_OVERRIDE if self.feed.key else APPEND) as commit:
+            bad = commit.write("quarantine", self._bad_records(records_of(files), quoted_line_breaks))
+            sound_files = materialize(files.join(bad.select("file_name").distinct(), "file_name", "left_anti"))
+            rows = self._typed(records_of(sound_files))
+            if self.feed.key:
+                rows = first_per_key(self.rows().unionByName(rows), [self.feed.key], [F.desc_nulls_last("file_name")])
+            entries = commit.write("ledger", self._ledger_entries(files, bad, commit.write("rows", rows)))
+        fates = dict(entries.groupBy("status").count().collect())
+        if refused := fates.get("refused"):
             log.warning("refused %d %s files; see ledger and quarantine in %s", refused, self.feed.source, commit.path)
+        if empty := fates.get("empty"):
+            log.warning("%d %s files are empty, as after a failed upload; see %s", empty, self.feed.source, commit.path)
 
     def _not_in_ledger(self, files: DataFrame) -> DataFrame:
         return files.join(self.ledger(), "file_name", "left_anti")
 
-    def _bad_records(self, records: DataFrame) -> DataFrame:
-        if self.feed.readers:
+    def _imports(self) -> list[Commit]:
+        return [commit for commit in self.store.commits() if commit.label in (APPEND, _OVERRIDE)]
+
+    def _bad_records(self, records: DataFrame, quoted_line_breaks: bool) -> DataFrame:
+        if self.feed.readers or self.feed.key:
             records = csv_lines.with_fields(records, self.columns)
         problem = F.when(~csv_lines.is_record(F.col("line_text"), len(self.columns)), "bad_fields_or_quotes")
+        if quoted_line_breaks:
+            problem = problem.when(csv_lines.has_unquoted_return(F.col("line_text")), "unquoted_line_break")
         for name, read in self.feed.readers.items():
             problem = problem.when(F.col(name).isNotNull() & read(F.col(name)).isNull(), f"bad_{name}")
+        if key := self.feed.key:
+            firsts = materialize(records.groupBy("file_name", key).agg(F.min("line_no").alias("first_line")))
+            records = attach(records, firsts, ["file_name", key])
+            is_repeat = F.col("line_no") > F.col("first_line")
+            problem = problem.when(F.isnull(key), "null_key").when(is_repeat, "repeated_key")
         return records.select(*CSV_LINES.names, problem.alias("problem")).where(F.col("problem").isNotNull())
 
     def _typed(self, records: DataFrame) -> DataFrame:
@@ -130,13 +183,51 @@ class FileImport:
         facts = files.unionByName(bad.select("file_name", "line_no"), allowMissingColumns=True).unionByName(
             rows.select("file_name", F.lit(1).alias("loaded")), allowMissingColumns=True
         )
-        return facts.groupBy(F.lit(self.feed.source).alias("source"), "file_name").agg(
-            F.sum("records").alias("records"),
+        status = F.when(F.count("records") == 0, "empty").when(F.count("line_no") > 0, "refused").otherwise("loaded")
+        entries = facts.groupBy(F.lit(self.feed.source).alias("source"), "file_name").agg(
+            total("records").alias("records"),
             F.count("line_no").alias("bad_records"),
             F.min("line_no").alias("first_bad_line"),
-            F.when(F.count("line_no") > 0, "refused").otherwise("loaded").alias("status"),
+            status.alias("status"),
             total("loaded").alias("loaded_rows"),
         )
+        # A keyed table's rows include those of earlier files.
+        return self._not_in_ledger(entries).select(*entries.columns) if self.feed.key else entries
+
+
+def _record_counts(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("file_name").agg(F.count_if(F.col("line_no") != 1).alias("records"))
+
+
+def import_delivery(spark: SparkSession, folder: str, warehouse: str) -> DataFrame:
+    """Import the new files of a delivery, which has a folder per source, and return the `account` of all files.
+
+    Quoted line breaks are kept. Files of a source that is not among the `FEEDS` are entered in the
+    ledger `unknown_files` as refused or empty, and are not read.
+    """
+    sources = SharedPath(spark, folder).names()
+
+    def import_known(feed: Feed) -> DataFrame:
+        job = FileImport(spark, warehouse, feed)
+        if feed.source in sources:
+            job.import_folder(f"{folder}/{feed.source}", quoted_line_breaks=True)
+        return job.account()
+
+    def enter_unknown() -> DataFrame:
+        store, schema = Store(spark, f"{warehouse}/unknown_files"), "file_name string, source string, status string"
+        entries = [
+            (name, source, "refused" if SharedPath(spark, f"{folder}/{source}/{name}").size() else "empty")
+            for source in sources
+            if source not in FEEDS and SharedPath(spark, f"{folder}/{source}").is_folder()
+            for name in SharedPath(spark, f"{folder}/{source}").names()
+        ]
+        new = inline_table(spark, entries, schema).join(store.read_all("rows", schema), ["file_name", "source"], "anti")
+        if not new.isEmpty():
+            store.replace(new, APPEND)
+        return store.read_all("rows", schema)
+
+    accounts = side_by_side(spark, *(partial(import_known, feed) for feed in FEEDS.values()), enter_unknown)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), accounts).fillna(0)
 
 
 def load_zones(spark: SparkSession, csv_path: str, warehouse: str) -> DataFrame:

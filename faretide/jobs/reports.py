@@ -8,38 +8,81 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faretide.analyses import caps, revenue, riders, supply, surge
-from faretide.concurrency import side_by_side
+from faretide.analyses import caps, dashboard, revenue, riders, supply, surge, triggers
+from faretide.analyses.tallies import Keys, sum_up
+from faretide.concurrency import once, side_by_side
 from faretide.functions.arithmetic import decimals_as_doubles
 from faretide.jobs.audits import RAW_PROFILE, publish_raw_profile
 from faretide.jobs.fact import FactTable
+from faretide.operators.joins import join_null_safe
 from faretide.operators.profiling import require_key
+from faretide.slicers import EVERYTHING, Slice
+from faretide.sources.scratch import materialize, scratch_scope
 from faretide.sources.store import Store
-from faretide.sources.tables import fingerprint, read_table
-
-# Each report takes the rides, followed by the tables that `FURTHER_INPUTS` lists for it.
-REPORTS: Mapping[str, Callable[..., DataFrame]] = {
-    "surge_by_zone_type": surge.surge_by_zone_type,
-    "surge_by_hour": surge.surge_by_hour,
-    "dsr_by_day_type": surge.dsr_by_day_type,
-    "surge_by_city": surge.surge_by_city,
-    "cancel_rate_by_band": revenue.cancel_rate_by_band,
-    "revenue_lift": revenue.revenue_lift,
-    "churn_risk_riders": riders.churn_risk_riders,
-    "churn_risk_share": riders.churn_risk_share,
-    "cancel_reasons": revenue.cancel_reasons,
-    "supply_response": supply.supply_response,
-    "zone_scorecard": revenue.zone_scorecard,
-    "current_surge": surge.current_surge,
-    "ride_surge_deviation": surge.ride_surge_deviation,
-    "zone_band_evidence": revenue.zone_band_evidence,
+from faretide.sources.tables import Folders, fingerprint, read_table
+
+
+@dataclass(frozen=True)
+class Report:
+    """An analysis of the rides and of further input `tables`. One with `keys` can be rolled up from sums by those."""
+
+    analysis: Callable[..., DataFrame]
+    keys: Keys = ()
+    tables: Sequence[str] = ()
+
+    def run(self, rides: DataFrame, data_dir: Folders) -> DataFrame:
+        """The analysis of any rides, such as a slice of the fact table."""
+        return self.analysis(rides, *(read_table(rides.sparkSession, data_dir, table) for table in self.tables))
+
+
+def _on_panel(analysis: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    return lambda rides, snapshots, *more: analysis(supply.zone_hour_panel(rides, snapshots), *more)
+
+
+_TIMES = ("zone_type", "hour_of_day", "day_type")
+_OUTCOMES = ("zone_type", "surge_multiplier", "ride_status")
+_SUPPLY, _ZONES = "driver_supply_snapshot", "zones_dim"
+
+REPORTS: Mapping[str, Report] = {
+    "surge_by_zone_type": Report(surge.surge_by_zone_type, _OUTCOMES),
+    "supply_response": Report(supply.supply_response, tables=[_SUPPLY]),
+    "churn_risk_riders": Report(riders.churn_risk_riders),
+    "churn_risk_share": Report(riders.churn_risk_share),
+    "ride_surge_deviation": Report(surge.ride_surge_deviation, _OUTCOMES),
+    "surge_by_hour": Report(surge.surge_by_hour, _TIMES),
+    "dsr_by_day_type": Report(surge.dsr_by_day_type, _TIMES),
+    "surge_by_city": Report(surge.surge_by_city, ("city",)),
+    "cancel_rate_by_band": Report(revenue.cancel_rate_by_band, _OUTCOMES),
+    "revenue_lift": Report(revenue.revenue_lift, _OUTCOMES),
+    "cancel_reasons": Report(revenue.cancel_reasons, ("ride_status", "cancel_reason")),
+    "zone_scorecard": Report(revenue.zone_scorecard, _OUTCOMES),
+    "current_surge": Report(surge.current_surge, _OUTCOMES),
+    "zone_band_evidence": Report(revenue.zone_band_evidence, _OUTCOMES),
+}
+DASHBOARD_MEASURES: Mapping[str, Report] = {
+    "headline_kpis": Report(dashboard.headline_kpis),
+    "sliced_kpis": Report(dashboard.sliced_kpis),
+    "rider_wait_time": Report(dashboard.rider_wait_time),
+    "surge_heatmap": Report(surge.surge_heatmap),
+    "peak_surge_hours": Report(surge.peak_surge_hours),
+    "zone_comparison": Report(surge.zone_comparison, tables=[_ZONES]),
+    "context_uplift": Report(triggers.context_uplift),
+    "band_tradeoff": Report(revenue.band_tradeoff),
+    "ride_outcome_funnel": Report(revenue.ride_outcome_funnel),
+    "supply_demand_hourly": Report(_on_panel(supply.supply_demand_hourly), tables=[_SUPPLY]),
+    "supply_elasticity": Report(_on_panel(supply.supply_elasticity), tables=[_SUPPLY]),
+    "supply_demand_correlation": Report(_on_panel(supply.supply_demand_correlation), tables=[_SUPPLY, _ZONES]),
+    "loyalty_shield_cohort": Report(riders.loyalty_shield_cohort),
+    "surge_vs_cap": Report(caps.surge_vs_cap),
+    "recommend_caps": Report(caps.recommend_caps),
+    "cap_revenue_impact": Report(caps.cap_revenue_impact),
 }
-FURTHER_INPUTS = {"supply_response": ["driver_supply_snapshot"]}
 
 
 def _label(*inputs: str) -> str:
@@ -60,29 +103,61 @@ def read_report(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
 
 
 def publish_reports(
-    spark: SparkSession, data_dir: str, warehouse: str, names: Sequence[str] = tuple(REPORTS)
+    spark: SparkSession,
+    data_dir: Folders,
+    warehouse: str,
+    names: Sequence[str] = tuple(REPORTS),
+    only: Slice = EVERYTHING,
+    merged: bool = False,
 ) -> dict[str, DataFrame]:
     """Store the named reports, or all, under `reports/`, and return them as stored.
 
-    The fact table is built first, unless it already comes from the present staging files.
+    They are over the clean rides in the slice `only`, or with `merged` over the rides as updates have
+    corrected them. The fact table is refreshed first if staging has changed.
     """
     if unknown := sorted(set(names) - set(REPORTS)):
         raise ValueError(f"no such report: {', '.join(unknown)}")
     fact = FactTable(spark, warehouse)
-    if not fact.is_built_from(data_dir):
-        fact.build_from(data_dir)
-    version, rides = fact.store.latest().name, fact.rides()
+    fact.refresh(data_dir)
+    version = fact.store.latest() if merged else fact.latest_build()
+    rides = fact.rides(only) if merged else fact.built_rides(only)
+    sums = once(lambda: sum_up(rides, [REPORTS[name].keys for name in names if REPORTS[name].keys]))
+    by_rider = once(lambda: materialize(riders.surge_cancels_by_rider(rides)))
+
+    def make(report: Report) -> DataFrame:
+        if report.analysis is surge.ride_surge_deviation:
+            return report.analysis(rides, sums=sums()[report.keys])
+        if report.analysis in (riders.churn_risk_riders, riders.churn_risk_share):
+            return report.analysis(by_rider())
+        return report.run(sums()[report.keys] if report.keys else rides, data_dir)
 
     def publish(name: str) -> DataFrame:
-        tables = FURTHER_INPUTS.get(name, [])
-        return _publish_once(
-            _report_store(spark, warehouse, name),
-            _label(version, *(fingerprint(spark, data_dir, table) for table in tables)),
-            lambda: REPORTS[name](rides, *(read_table(spark, data_dir, table) for table in tables)),
-        )
+        tables = (fingerprint(spark, data_dir, table) for table in REPORTS[name].tables)
+        label = _label(version.name, repr((only, merged)), *tables)
+        return _publish_once(_report_store(spark, warehouse, name), label, partial(make, REPORTS[name]))
 
     distinct = list(dict.fromkeys(names))
-    return dict(zip(distinct, side_by_side(spark, *(partial(publish, name) for name in distinct))))
+    with scratch_scope():
+        return dict(zip(distinct, side_by_side(spark, *(partial(publish, name) for name in distinct))))
+
+
+def compare_slices(fact: FactTable, snapshots: DataFrame, slices: Mapping[str, Slice]) -> DataFrame:
+    """The main findings for each zone type within each named slice of one build of the clean rides."""
+
+    def findings(name: str) -> DataFrame:
+        rides = fact.built_rides(slices[name])
+        sums = sum_up(rides, [_OUTCOMES])[_OUTCOMES]
+        parts = [
+            surge.surge_by_zone_type(sums).select("zone_type", "total_rides", "avg_surge"),
+            revenue.zone_scorecard(sums).select("zone_type", "cancel_rate_pct"),
+            revenue.revenue_lift(sums).select("zone_type", "pct_lift"),
+            supply.supply_response(rides, snapshots).select("zone_type", "avg_drivers_online"),
+        ]
+        table = reduce(lambda left, right: join_null_safe(left, right, ["zone_type"]), parts)
+        at_risk = riders.churn_risk_share(rides).select("at_risk_riders").scalar()
+        return materialize(table.select(F.lit(name).alias("slice_name"), "*", at_risk.alias("at_risk_riders")))
+
+    return reduce(DataFrame.unionByName, side_by_side(fact.spark, *(partial(findings, name) for name in slices)))
 
 
 def row_counts(reports: Mapping[str, DataFrame]) -> DataFrame:
@@ -91,7 +166,7 @@ def row_counts(reports: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, counts).toDF("report", "row_count")
 
 
-def run_study(spark: SparkSession, data_dir: str, warehouse: str) -> DataFrame:
+def run_study(spark: SparkSession, data_dir: Folders, warehouse: str) -> DataFrame:
     """From the three raw sources to each zone type's cap and its evidence; returns the recommendations.
 
     The stages are: check the sources, profile staging, build the fact table, publish the reports

@@ -83,7 +83,7 @@ class DailyTotals:
             undone = before.withColumns({"rides": -F.col("rides"), "revenue": -F.col("revenue")})
             return _summed(_entries(self.fact.rides()), undone)
         merges = [commit for commit in pending if commit.label == UPSERT]
-        added, removed = (read_commits(self.spark, merges, table, _COUNTED) for table in ("rows", "superseded"))
+        added, removed = (read_commits(self.spark, merges, table, _COUNTED) for table in ("changes", "superseded"))
         return _summed(_entries(added), _entries(removed, -1))
 
 

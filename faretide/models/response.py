@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,55 +14,55 @@ from faretide.sources.scratch import materialize
 MIN_RIDES = 100
 
 
-def _price_points(rides: DataFrame) -> DataFrame:
-    """The rides summed per zone type and multiplier, which is all that the curves and the caps need."""
-    return materialize(
-        rides.dropna(subset=["zone_type", "ride_status"])
-        .where(F.col("surge_multiplier") > 0)
-        .groupBy("zone_type", "surge_multiplier")
-        .agg(
-            F.count("*").alias("rides"),
-            F.count_if(is_cancelled()).alias("cancelled_rides"),
-            F.sum("final_fare").cast("double").alias("quoted"),
-        )
-    )
-
-
-def _curves(points: DataFrame, min_rides: int) -> DataFrame:
-    return fit_logistic_curves(
-        points, by="zone_type", x="surge_multiplier", trials="rides", events="cancelled_rides", min_trials=min_rides
-    )
+class RiderResponse:
+    """The fitted response of the zone types with at least `min_rides`, for judging any number of caps."""
 
+    def __init__(self, rides: DataFrame, min_rides: int = MIN_RIDES):
+        # The rides summed per zone type and multiplier, which is all that the curves and the caps need.
+        self._points = materialize(
+            rides.dropna(subset=["zone_type", "ride_status"])
+            .where(F.col("surge_multiplier") > 0)
+            .groupBy("zone_type", "surge_multiplier")
+            .agg(
+                F.count("*").alias("rides"),
+                F.count_if(is_cancelled()).alias("cancelled_rides"),
+                F.sum("final_fare").cast("double").alias("quoted"),
+            )
+        )
+        counts = {"trials": "rides", "events": "cancelled_rides", "min_trials": min_rides}
+        self.curves = fit_logistic_curves(self._points, by="zone_type", x="surge_multiplier", **counts)
 
-def cancel_response_curves(rides: DataFrame, min_rides: int = MIN_RIDES) -> DataFrame:
-    """Per zone type with `min_rides`: the logistic `intercept` and `slope` of cancelling on the multiplier."""
-    return _curves(_price_points(rides), min_rides)
+    def expected_under(self, caps: DataFrame, labels: Sequence[str]) -> DataFrame:
+        """Expected revenue and cancellations for each row of `caps`: a fitted zone type, its `cap` and `labels`.
 
+        Every ride is quoted again at the capped multiplier and kept with the probability that its zone
+        type's curve gives.
+        """
+        multiplier = F.col("surge_multiplier").cast("double")
+        capped = F.least(multiplier, F.col("cap").cast("double"))
+        log_odds = F.col("intercept") + F.col("slope") * capped
+        fitted = self.curves.select("zone_type", "intercept", "slope").dropna().join(caps, "zone_type")
+        return (
+            self._points.join(fitted, "zone_type")
+            .groupBy("zone_type", *labels)
+            .agg(
+                F.sum(F.col("quoted") * capped / multiplier * sigmoid(-log_odds)).alias("expected_revenue"),
+                (100 * F.sum(F.col("rides") * sigmoid(log_odds)) / F.sum("rides")).alias("expected_cancel_pct"),
+            )
+        )
 
-def optimal_caps(
-    rides: DataFrame, candidates: range = range(10, 31), near_enough: float = 0.999, min_rides: int = MIN_RIDES
-) -> DataFrame:
-    """Expected revenue and cancellations of each zone type under each candidate cap, given in tenths.
+    def optimal_caps(self, candidates: range = range(10, 31), near_enough: float = 0.999) -> DataFrame:
+        """What to expect of each zone type under each candidate cap, given in tenths.
 
-    Every ride is quoted again at the capped multiplier and kept with the probability that its zone
-    type's curve gives. `is_best` marks the lowest cap that earns `near_enough` the greatest revenue.
-    """
-    points = _price_points(rides)
-    curves = _curves(points, min_rides).select("zone_type", "intercept", "slope").dropna()
-    multiplier = F.col("surge_multiplier").cast("double")
-    capped = F.least(multiplier, F.col("cap_tenths") / 10)
-    log_odds = F.col("intercept") + F.col("slope") * capped
-    zone_type = Window.partitionBy("zone_type")
-    revenue = F.col("expected_revenue")
-    return (
-        points.join(curves, "zone_type")
-        .withColumn("cap_tenths", F.explode(F.lit(list(candidates)).cast("array<bigint>")))
-        .groupBy("zone_type", "cap_tenths")
-        .agg(
-            F.sum(F.col("quoted") * capped / multiplier * sigmoid(-log_odds)).alias("expected_revenue"),
-            (100 * F.sum(F.col("rides") * sigmoid(log_odds)) / F.sum("rides")).alias("expected_cancel_pct"),
+        `is_best` marks the lowest cap that earns `near_enough` the greatest revenue.
+        """
+        tenths = F.explode(F.lit(list(candidates)).cast("array<bigint>")).alias("cap_tenths")
+        caps = self.curves.select("zone_type", tenths).withColumn("cap", F.col("cap_tenths") / 10)
+        zone_type, revenue = Window.partitionBy("zone_type"), F.col("expected_revenue")
+        good_cap = F.when(revenue >= near_enough * F.max(revenue).over(zone_type), F.col("cap_tenths"))
+        return (
+            self.expected_under(caps, ["cap_tenths"])
+            .withColumn("good_cap", good_cap)
+            .withColumn("is_best", F.col("cap_tenths") == F.min("good_cap").over(zone_type))
+            .drop("good_cap")
         )
-        .withColumn("good_cap", F.when(revenue >= near_enough * F.max(revenue).over(zone_type), F.col("cap_tenths")))
-        .withColumn("is_best", F.col("cap_tenths") == F.min("good_cap").over(zone_type))
-        .drop("good_cap")
-    )

@@ -7,20 +7,21 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from faretide.operators.joins import attach
 from faretide.operators.quantiles import exact_quantiles, stack_columns
 from faretide.schemas import AMOUNT
-from faretide.sources.scratch import materialize_summary
+from faretide.sources.scratch import materialize
 
 
-def group_medians(frame: DataFrame, columns: Sequence[str], by: str) -> DataFrame:
-    """One row per non-null group that has a value, with each column's exact median to six places."""
+def group_medians(frame: DataFrame, columns: Sequence[str], by: str, places: int = AMOUNT.scale) -> DataFrame:
+    """One row per non-null group that has a value, with each column's median. Seven `places` hold it exactly."""
     values = stack_columns(frame.where(F.col(by).isNotNull()), columns, keep=[by])
     medians = exact_quantiles(values, [by, "column_name"], [Decimal("0.5")])
-    median = F.col("quantile").cast(AMOUNT)
+    median = F.col("quantile").cast(DecimalType(AMOUNT.precision - AMOUNT.scale + places, places))
     per_column = [F.max(F.when(F.col("column_name") == name, median)).alias(name) for name in columns]
-    return materialize_summary(medians.groupBy(by).agg(*per_column))
+    return materialize(medians.groupBy(by).agg(*per_column))
 
 
 def fill_from_groups(frame: DataFrame, fillers: DataFrame, by: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faretide.errors import ConvergenceError
-from faretide.sources.scratch import materialize_summary
+from faretide.sources.scratch import materialize
 
 # A fit has settled once a step moves the level, and the slope relative to its size, by less than this.
 # The step is still taken, and Newton's method squares the error with each one.
@@ -34,14 +34,14 @@ def fit_logistic_curves(
     Returns `by`, the summed `trials` and `events`, and the coefficients of groups with `min_trials`.
     """
     cells = cells.select(by, F.col(x).cast("double").alias("x"), F.col(trials).alias("n"), F.col(events).alias("k"))
-    state = materialize_summary(_start(cells, by).where(F.col("trials") >= min_trials))
+    state = materialize(_start(cells, by).where(F.col("trials") >= min_trials))
     for _ in range(_MAX_STEPS):
         moving = state.where("moving")
         if moving.isEmpty():
             intercept = F.col("level") - F.col("slope") * F.col("centre")
             sums = F.col("trials").alias(trials), F.col("events").alias(events)
             return state.select(by, *sums, intercept.alias("intercept"), "slope")
-        state = materialize_summary(state.where("not moving").unionByName(_newton_step(cells, moving, by)))
+        state = materialize(state.where("not moving").unionByName(_newton_step(cells, moving, by)))
     raise ConvergenceError(f"the logistic curves did not settle in {_MAX_STEPS} steps")
 
 

@@ -13,6 +13,9 @@ from faretide.errors import DataQualityError
 from faretide.functions.arithmetic import total
 from faretide.functions.identity import row_digest
 from faretide.functions.parsing import is_missing, plain_double
+from faretide.sources.scratch import inline_table
+
+_VALUE_COUNTS = "column_name string, value string, count long"
 
 
 def numeric_range(frame: DataFrame, column: str) -> DataFrame:
@@ -36,9 +39,12 @@ def column_profile(frame: DataFrame) -> DataFrame:
     """Per text column: missing values, exact distinct values, and the range of its plain decimals."""
     # Counting the distinct values first means that each is parsed once, not once per row.
     distinct = frame.unpivot([], None, "column_name", "value").groupBy("column_name", "value").count()
+    # A row that counts nothing gives every column its line, also in an empty table.
+    every_column = inline_table(frame.sparkSession, [(name, None, 0) for name in frame.columns], _VALUE_COUNTS)
     value = F.col("value")
     return (
-        distinct.withColumn("number", plain_double(value))
+        distinct.union(every_column)
+        .withColumn("number", plain_double(value))
         .groupBy("column_name")
         .agg(
             total(F.when(is_missing(value), F.col("count"))).alias("missing"),

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faretide.operators.joins import attach
-from faretide.sources.scratch import materialize, materialize_summary
+from faretide.sources.scratch import materialize
 
 # Ranges per factor of e in the first pass, and pieces per range in later ones. Values below 10^12
 # fall into fewer than two million ranges on either side of zero, which bounds every window here.
@@ -40,7 +40,7 @@ def exact_quantiles(
     ranks = _locate_ranks(values, by, probabilities)
     mixed = F.sum(F.col("share") * F.col("low")).over(Window.partitionBy(*by, "p"))
     while True:
-        located = materialize_summary(ranks.withColumn("quantile", mixed))
+        located = materialize(ranks.withColumn("quantile", mixed))
         if located.where(F.col("low") < F.col("high")).isEmpty():
             return located.where(F.col("side") == 0).select(*by, "p", "n_values", "quantile")
         ranks = _narrow_ranges(values, located.drop("quantile"), by)

@@ -21,7 +21,7 @@ from faretide.cleaning import (
 from faretide.functions.arithmetic import decimals_as_doubles
 from faretide.functions.parsing import plain_decimal
 from faretide.jobs.audits import publish_rejected_rides
-from faretide.operators import dedup, outliers
+from faretide.operators import dedup, imputation, outliers
 from faretide.plans.inputs import staged_rides
 from faretide.sources.scratch import materialize, new_folder
 
@@ -106,7 +106,8 @@ def post_outlier_null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_group_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ride's distance and ETA with gaps filled by its zone type's median, and which were filled."""
     cleaning = _cleaning(spark, data_dir, "ride_id", *FILLED_COLUMNS)
-    return decimals_as_doubles(quality.flag_filled_values(cleaning.fenced, cleaning.medians))
+    exact_medians = imputation.group_medians(cleaning.fenced, FILLED_COLUMNS, "zone_type", places=7)
+    return decimals_as_doubles(quality.flag_filled_values(cleaning.fenced, exact_medians))
 
 
 def drop_missing_core(spark: SparkSession, data_dir: str) -> DataFrame:

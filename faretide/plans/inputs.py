@@ -27,9 +27,13 @@ def zones(spark: SparkSession, data_dir: str) -> DataFrame:
 def rides(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The clean rides' request time, multiplier and fare, and the given `columns`.
 
-    If a fact table has been built in the data folder, it is read. Otherwise staging is cleaned for
-    this one plan, and only as far as these columns need.
+    If the data folder holds a fact table that was built from its present staging files, that build's own
+    rows are read, without merged updates. Otherwise staging is cleaned for this one plan, and only as far
+    as these columns need. The rides are the same either way.
     """
     fact = FactTable(spark, data_dir)
-    clean = fact.rides() if fact.builds() else RideCleaning(staged_rides(spark, data_dir), columns).clean
+    if fact.is_built_from(data_dir):
+        clean = fact.built_rides()
+    else:
+        clean = RideCleaning(staged_rides(spark, data_dir), columns).clean
     return clean.select(*dict.fromkeys([*columns, *CORE_COLUMNS]))

@@ -10,7 +10,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from faretide.functions.arithmetic import decimals_as_doubles
-from faretide.models import cancellation, churn, demand, prepositioning, response, surge_context, zone_profiles
+from faretide.jobs.policies import compare_policies
+from faretide.models import cancellation, churn, demand, outlook, prepositioning, surge_context, zone_profiles
+from faretide.models.pricing_curve import audit_prices
+from faretide.models.response import RiderResponse
 from faretide.plans.inputs import rides, supply_snapshots, zones
 from faretide.sources.scratch import new_folder
 from faretide.sources.tables import read_table
@@ -23,12 +26,24 @@ _CONTEXT = ("zone_id", "zone_type", "weather_flag", "event_flag")
 
 def cancel_response_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """How steeply the chance of losing a request rises with surge in each zone type."""
-    return response.cancel_response_curves(rides(spark, data_dir, "zone_type", "ride_status"))
+    return RiderResponse(rides(spark, data_dir, "zone_type", "ride_status")).curves
 
 
 def optimal_surge_caps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected revenue and cancellations under each cap from 1.0 to 3.0, and each zone type's best cap."""
-    return response.optimal_caps(rides(spark, data_dir, "zone_type", "ride_status"))
+    return RiderResponse(rides(spark, data_dir, "zone_type", "ride_status")).optimal_caps()
+
+
+def cap_policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All rides repriced under the fixed caps and under the two derived ones, side by side."""
+    clean = rides(spark, data_dir, "zone_type", "ride_status", "cancel_reason")
+    return decimals_as_doubles(compare_policies(clean, new_folder(spark)))
+
+
+def pricing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ride's multiplier and fare against what its demand-supply ratio and base fare justify."""
+    clean = rides(spark, data_dir, "ride_id", "zone_type", "dsr", "base_fare")
+    return decimals_as_doubles(audit_prices(clean, new_folder(spark)))
 
 
 def zone_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +82,19 @@ def rider_churn_model(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT
     return churn.train_and_score(clean, cutoff, new_folder(spark)).rows
 
 
+def preposition_outlook(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+    """Every zone's idle drivers, rain forecast, events and expected requests, as known an hour ahead."""
+    return outlook.publish_outlook(
+        rides=rides(spark, data_dir, "zone_id"),
+        supply=supply_snapshots(spark, data_dir),
+        zones=zones(spark, data_dir),
+        forecasts=read_table(spark, data_dir, "weather_forecasts"),
+        calendar=read_table(spark, data_dir, "event_calendar"),
+        start=cutoff,
+        warehouse=new_folder(spark),
+    ).rows
+
+
 def _moves(spark: SparkSession, data_dir: str, clean: DataFrame, start: date) -> DataFrame:
     return prepositioning.plan_moves(
         rides=clean,

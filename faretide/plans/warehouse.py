@@ -2,17 +2,31 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from faretide.cleaning import BUSINESS_LIMITS
 from faretide.functions.arithmetic import decimals_as_doubles
 from faretide.jobs import handoff, reports
 from faretide.jobs.fact import FactTable
+from faretide.jobs.imports import RIDE_FEED, FileImport
 from faretide.jobs.totals import DailyTotals
-from faretide.plans.inputs import rides, staged_rides, zones
+from faretide.plans.inputs import rides, staged_rides, supply_snapshots, zones
 from faretide.schemas import RIDE_COLUMNS
+from faretide.slicers import EVERYTHING, Slice
 from faretide.sources.scratch import new_folder
 from faretide.sources.tables import read_table
 
+# The saved views of the pricing dashboard.
+SAVED_SLICES = {
+    "all": EVERYTHING,
+    "one_day": Slice(date(2025, 3, 30), date(2025, 3, 30)),
+    "april_offices": Slice(date(2025, 4, 1), zone_types=["Business", "Tech park"]),
+    "two_cities": Slice(cities=["Irveskvor", "Gaumarnish"]),
+    "airport_week": Slice(date(2025, 3, 10), date(2025, 3, 16), ["Irveskvor"], ["Airport"]),
+}
+
 
 def clean_rides(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Build the fact table from staging: deduplicate, type, null outliers, fill medians, drop the incomplete."""
@@ -22,12 +36,19 @@ def clean_rides(spark: SparkSession, data_dir: str, strict: bool = False) -> Dat
 
 
 def write_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the fact table in order of request time, so that time filters skip files, and read it back."""
+    """Store the fact table by date and in order of request time, so that time filters skip data, and read it back."""
     fact = FactTable(spark, new_folder(spark))
     fact.build(staged_rides(spark, data_dir), cluster_by_time=True)
     return decimals_as_doubles(fact.rides())
 
 
+def build_fact_fixed_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the fact table under the fixed business limits, which keep plausible expensive rides."""
+    fact = FactTable(spark, new_folder(spark), BUSINESS_LIMITS)
+    fact.build(staged_rides(spark, data_dir))
+    return decimals_as_doubles(fact.rides())
+
+
 def upsert_rides_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge late rides and corrections into the built fact table; returns every ride and how it changed."""
     fact = FactTable(spark, new_folder(spark))
@@ -36,6 +57,18 @@ def upsert_rides_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return decimals_as_doubles(fact.rides_with_changes())
 
 
+def refresh_fact_after_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the merged fact table after the delivered ride files arrive; returns every ride and whether it is new."""
+    warehouse = new_folder(spark)
+    fact, staging = FactTable(spark, warehouse), [data_dir, warehouse]
+    fact.refresh(staging)
+    fact.merge_from(data_dir)
+    FileImport(spark, warehouse, RIDE_FEED).import_lines(read_table(spark, data_dir, "ride_csv_lines"))
+    fact.refresh(staging)
+    refreshed = fact.rides_with_changes().drop("change_type").join(fact.gained_and_lost(), "ride_id", "left")
+    return decimals_as_doubles(refreshed.fillna({"is_new": False}))
+
+
 def restate_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published daily zone totals that merging the update feed changes, before and after."""
     totals = DailyTotals(spark, new_folder(spark))
@@ -61,6 +94,13 @@ def publish_analyses(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.row_counts(reports.publish_reports(spark, data_dir, new_folder(spark)))
 
 
+def sliced_analyses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main findings per zone type under each saved slice of dates, cities and zone types."""
+    fact = FactTable(spark, new_folder(spark))
+    fact.build(staged_rides(spark, data_dir))
+    return reports.compare_slices(fact, supply_snapshots(spark, data_dir), SAVED_SLICES)
+
+
 def surge_cap_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole study, from the raw sources to each zone type's surge cap and its evidence."""
     return reports.run_study(spark, data_dir, new_folder(spark))

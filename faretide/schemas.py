@@ -23,6 +23,8 @@ TEXT = StringType()
 COUNT = IntegerType()
 # Fares, multipliers, distances and durations: exact to six places and below 10^12 in size.
 AMOUNT = DecimalType(18, 6)
+# A sum of amounts. Anything wider would make Spark give up decimal places in further arithmetic.
+AMOUNT_SUM = DecimalType(28, 6)
 # Times are what the local clock showed. No time zone or daylight saving rule ever shifts them.
 WALL_CLOCK = TimestampNTZType()
 
@@ -89,6 +91,15 @@ EVENTS = _table(
         "expected_crowd": COUNT,
     }
 )
+FORECASTS = _table(
+    {
+        "forecast_id": LongType(),
+        "city": TEXT,
+        "issued_at": WALL_CLOCK,
+        "valid_at": WALL_CLOCK,
+        "rain_probability": DoubleType(),
+    }
+)
 
 TABLES = {
     "stg_rides_raw": RAW_RIDES,
@@ -98,6 +109,7 @@ TABLES = {
     "ride_csv_lines": CSV_LINES,
     "supply_csv_lines": CSV_LINES,
     "weather_reports": WEATHER,
+    "weather_forecasts": FORECASTS,
     "event_calendar": EVENTS,
 }
 

@@ -1,4 +1,4 @@
-"""Delivered CSV files in which every line is one record.
+"""Delivered CSV files as numbered records of text.
 
 Spark's CSV reader forgives stray and unclosed quotes, and cannot say on which line it met trouble.
 An import has to refuse such files and point at the line, so they are read as numbered lines of
@@ -8,11 +8,12 @@ text and judged with a pattern.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from faretide.sources.scratch import materialize
+from faretide.sources.scratch import inline_table, materialize
 from faretide.sources.tables import escape_glob
 
 # One field: quoted, with inner quotes doubled, or free of quotes and commas.
@@ -24,6 +25,11 @@ def is_record(line: Column, n_fields: int) -> Column:
     return line.rlike(rf"\A(?:{FIELD})(?:,(?:{FIELD})){{{n_fields - 1}}}\z")
 
 
+def has_unquoted_return(record: Column) -> Column:
+    """Whether a carriage return stands outside quotes."""
+    return record.rlike(r'\A(?:[^"\r]++|"[^"]*+")*+\r')
+
+
 def with_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add the fields of `line_text` as text columns. An empty field is null unless it is quoted.
 
@@ -49,8 +55,28 @@ def _file_name() -> Column:
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The `file_name` and `path` of each non-empty file in a folder. No content is read."""
-    return spark.read.format("binaryFile").load(folder).select(_file_name(), "path")
+    """The `file_name` and `path` of each file in a folder, also of empty ones. No content is read."""
+    # A scan would skip empty files, so this takes the listing that Spark plans the scan from.
+    paths = map(unquote, spark.read.format("binaryFile").load(escape_glob(folder)).inputFiles())
+    return inline_table(spark, [(path.rpartition("/")[2], path) for path in paths], "file_name string, path string")
+
+
+def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Like `read_lines`, for files whose quoted fields may hold line breaks. `line_no` then counts records.
+
+    Where a record ends depends on all quotes before it, so each file is read whole by one task.
+    """
+    files = spark.read.format("binaryFile").load([escape_glob(path) for path in paths])
+    # The first line is taken as it is. A quote that is never closed runs to the end of the file.
+    record = r'\G(?!\z)(?:\A[^\n]*+|(?:[^"\n]++|"[^"]*+"?+)*+)\n?'
+    records = F.regexp_extract_all(F.col("content").cast("string"), F.lit(record), 0)
+    return materialize(
+        files.select(_file_name(), F.posexplode(records).alias("place", "record")).select(
+            "file_name",
+            (F.col("place") + 1).cast("long").alias("line_no"),
+            F.regexp_replace("record", r"\r?\n\z", "").alias("line_text"),
+        )
+    )
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

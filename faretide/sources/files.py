@@ -22,6 +22,10 @@ class SharedPath:
         """Whether there is a file or folder at this path."""
         return self._fs.exists(self._path)
 
+    def is_folder(self) -> bool:
+        """Whether there is a folder at this path."""
+        return self.exists() and self._fs.getFileStatus(self._path).isDirectory()
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():

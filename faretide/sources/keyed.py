@@ -2,62 +2,112 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faretide.operators.dedup import first_per_key
-from faretide.sources.scratch import Schema
-from faretide.sources.store import Commit, Store, read_commits
+from faretide.sources.files import SharedPath
+from faretide.sources.scratch import Schema, inline_table
+from faretide.sources.store import Commit, Store
 
 UPSERT = "upsert"
+_PART = "part"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """The newest full copy in a store, overlaid with the upserts that came after it.
+    """Rows in folders by `part`, such as their date, overlaid with the upserts that came after those were written.
 
-    An upsert costs as much as the rows it changes. Readers pay for the overlay with one anti join,
-    until `compact` folds it into a new full copy. Keys are never null.
+    An upsert costs as much as the rows it changes. Readers pay for the overlay with an anti join over the
+    parts that it touched, until `compact` rewrites those parts. Keys and parts are never null, and parts
+    are few enough to list: dates or numbered buckets.
     """
 
     store: Store
     keys: Sequence[str]
-    schema: Schema | None = None
+    schema: Schema
+    part: Column
 
-    def read(self, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The current row of every key.
+    def version(self, commit: Commit | None = None) -> Version:
+        """The table as a commit left it; by default as it is now."""
+        commit = commit or next(self.store.newest_first(), None)
+        return Version(self, **commit.read_note("layout")) if commit else Version(self)
+
+    def read(self) -> DataFrame:
+        """The current row of every key."""
+        return self.version().read()
+
+    def upsert(self, rows: DataFrame) -> DataFrame:
+        """Insert or replace `rows`, which hold each key once and in the part that it had. Returns them as stored."""
+        with self.store.commit(UPSERT) as commit:
+            self.version().with_overlay(commit, rows).save(commit)
+        return commit.read("changes", self.schema)
+
+    def compact(self, min_upserts: int = 1) -> None:
+        """Rewrite the parts that upserts have touched, if at least `min_upserts` have piled up."""
+        now = self.version()
+        if len(now.overlays) >= min_upserts:
+            with self.store.commit("compact") as commit:
+                untouched = {part: holder for part, holder in now.parts.items() if part not in now.touched}
+                changed = now.read(parts=now.touched.__contains__)
+                Version(self, untouched).with_parts(commit, changed).save(commit)
+
+    def parts_of(self, rows: DataFrame) -> set[str]:
+        """The parts that some rows belong to."""
+        return {part for (part,) in rows.select(self.part.cast("string")).distinct().collect()}
+
+
+@dataclass(frozen=True)
+class Version:
+    """Which commit holds each part, the commits whose changes lie over them, and the parts that those touch."""
+
+    table: KeyedTable
+    parts: Mapping[str, str] = field(default_factory=dict)
+    overlays: Sequence[str] = ()
+    touched: Sequence[str] = ()
+
+    def read(
+        self, only: Callable[[DataFrame], DataFrame] = lambda rows: rows, parts: Callable[[str], bool] = lambda _: True
+    ) -> DataFrame:
+        """The rows of the `parts` that are asked for. The files of other parts are not opened.
 
         `only` picks rows by their keys. It is applied before the overlay, so that looking up a few
         keys does not shuffle the rest of the table.
         """
-        full_copy, upserts = self._live_commits()
-        if len(full_copy) + len(upserts) <= 1:
-            return only(read_commits(self.store.spark, full_copy + upserts, "rows", self.schema))
-        numbered = (c.read("rows", self.schema).withColumn("_commit", F.lit(c.number)) for c in upserts)
-        versions = only(reduce(DataFrame.unionByName, numbered))
-        newest = first_per_key(versions, self.keys, [F.desc("_commit")]) if len(upserts) > 1 else versions
-        changed = newest.drop("_commit")
-        if not full_copy:
-            return changed
-        stored = only(full_copy[0].read("rows", changed.schema))
-        return changed.unionByName(stored.join(versions.select(*self.keys), list(self.keys), "left_anti"))
+        keys, touched = list(self.table.keys), set(filter(parts, self.touched))
+        settled = only(self._scan(set(filter(parts, self.parts)) - touched))
+        if not touched:
+            return settled
+        changes = (self.table.store.named(name).read("changes", self.table.schema) for name in self.overlays)
+        versions = only(reduce(DataFrame.unionByName, (c.withColumn("_age", F.lit(-n)) for n, c in enumerate(changes))))
+        newest = first_per_key(versions, keys, ["_age"]) if len(self.overlays) > 1 else versions
+        changed = newest.drop("_age").where(self.table.part.cast("string").isin(touched))
+        unchanged = only(self._scan(touched & set(self.parts))).join(versions.select(*keys), keys, "left_anti")
+        return settled.unionByName(changed).unionByName(unchanged)
 
-    def upsert(self, rows: DataFrame) -> DataFrame:
-        """Insert or replace `rows`, which hold each key once. Repeating an upsert changes nothing."""
-        return self.store.replace(rows, UPSERT)
+    def with_parts(self, commit: Commit, rows: DataFrame, order: Sequence[str] = ()) -> Version:
+        """Write whole parts into a commit, with each file's rows in `order`."""
+        # Rebalancing gives each part few files, and spreads a very large part over several tasks.
+        parted = rows.withColumn(_PART, self.table.part.cast("string")).hint("rebalance", _PART)
+        folder = f"{commit.path}/rows"
+        parted.sortWithinPartitions(_PART, *order).write.parquet(folder, partitionBy=_PART)
+        written = [name.partition("=")[2] for name in SharedPath(commit.spark, folder).names() if "=" in name]
+        return replace(self, parts={**self.parts, **dict.fromkeys(written, commit.name)})
 
-    def compact(self, min_upserts: int = 1) -> None:
-        """Publish the current rows as a full copy, if at least `min_upserts` have piled up."""
-        if len(self._live_commits()[1]) >= min_upserts:
-            self.store.replace(self.read(), "compact")
-
-    def _live_commits(self) -> tuple[list[Commit], list[Commit]]:
-        """The newest full copy, as a list of at most one, and the upserts after it."""
-        commits = self.store.commits()
-        full_copy = [commit for commit in commits if commit.label != UPSERT][-1:]
-        since = full_copy[0].number if full_copy else 0
-        return full_copy, [commit for commit in commits if commit.number > since]
+    def with_overlay(self, commit: Commit, rows: DataFrame, vacated: Iterable[str] = ()) -> Version:
+        """Write changed rows into a commit. `vacated` are the parts that any of them have moved out of."""
+        touched = {*self.touched, *vacated, *self.table.parts_of(commit.write("changes", rows))}
+        return replace(self, overlays=[*self.overlays, commit.name], touched=sorted(touched))
+
+    def save(self, commit: Commit) -> None:
+        """Make this the version that the commit publishes."""
+        commit.write_note("layout", {"parts": self.parts, "overlays": self.overlays, "touched": self.touched})
+
+    def _scan(self, parts: set[str]) -> DataFrame:
+        store, schema = self.table.store, self.table.schema
+        folders = [f"{store.path}/{self.parts[part]}/rows/{_PART}={part}" for part in sorted(parts)]
+        return store.spark.read.schema(schema).parquet(*folders) if folders else inline_table(store.spark, [], schema)

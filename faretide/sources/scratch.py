@@ -7,12 +7,12 @@ plans a join.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -20,8 +20,6 @@ from faretide.errors import StorageError
 from faretide.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-# Summaries of up to this many rows are kept inside the query plan rather than in files.
-INLINE_ROWS = 1000
 
 # A schema, or its DDL text.
 Schema = StructType | str
@@ -80,16 +78,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     return write_and_read(frame, f"{new_folder(frame.sparkSession)}/rows")
 
 
-def materialize_summary(frame: DataFrame) -> DataFrame:
-    """`materialize` for a result that is usually tiny, such as one row per zone type.
+def observed(observation: Observation, recount: Callable[[], DataFrame]) -> dict:
+    """The figures that a finished action took on the side.
 
-    Up to `INLINE_ROWS` rows become part of the plan, where reading them needs no Spark job.
-    Anything larger is written to files, whole.
+    Spark drops them together with a stage that turns out to be empty. They then come from `recount`.
     """
-    rows = frame.take(INLINE_ROWS + 1)
-    if len(rows) > INLINE_ROWS:
-        return materialize(frame)
-    return inline_table(frame.sparkSession, rows, frame.schema)
+    if observation._jo.getRow().length():
+        return observation.get
+    return recount().first().asDict()
 
 
 def inline_table(spark: SparkSession, rows: Sequence[Sequence], schema: Schema) -> DataFrame:

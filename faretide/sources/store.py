@@ -1,13 +1,13 @@
 """Publish Parquet results all at once or not at all.
 
-A job writes its tables into a new folder, checks them, and then creates an empty marker file.
+A job writes its tables into a new folder, checks them, and then puts a marker in place.
 Readers only look at folders that have a marker. A failed or stopped job therefore leaves what was
 published before untouched, a reader never sees half a result, and nothing is ever overwritten.
 
-    <store>/_commits/00000001.build.<token>
+    <store>/_commits/00000001/00000001.build.<token>
     <store>/00000001.build.<token>/<table>/part-*.parquet
 
-A store takes one writer at a time.
+A marker's folder appears by a rename, which only one writer can win. Of two writers, the slower fails.
 """
 
 from __future__ import annotations
@@ -15,9 +15,11 @@ from __future__ import annotations
 import json
 import logging
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -92,21 +94,29 @@ class Store:
     spark: SparkSession
     path: str
 
+    def named(self, name: str) -> Commit:
+        """The commit with this name."""
+        return Commit(self.spark, f"{self.path}/{name}")
+
+    def newest_first(self) -> Iterator[Commit]:
+        """The published commits, looked up one by one. Finding the newest does not list the older ones."""
+        for number in range(self._count(), 0, -1):
+            # A loser's marker may have been moved inside; its name begins with an underscore and sorts last.
+            yield self.named(self._marker(number).names()[0])
+
     def commits(self) -> list[Commit]:
         """The published commits, oldest first."""
-        names = SharedPath(self.spark, f"{self.path}/_commits").names()
-        return [Commit(self.spark, f"{self.path}/{name}") for name in names]
+        return list(self.newest_first())[::-1]
 
     def latest(self) -> Commit:
         """The newest published commit."""
-        commits = self.commits()
-        if not commits:
+        if not (commit := next(self.newest_first(), None)):
             raise StorageError(f"nothing has been published in {self.path}")
-        return commits[-1]
+        return commit
 
     def is_at(self, label: str) -> bool:
         """Whether the newest commit has this label, which tells a restarted job what is done."""
-        return any(commit.label == label for commit in self.commits()[-1:])
+        return any(commit.label == label for commit in islice(self.newest_first(), 1))
 
     def read_all(self, table: str, schema: Schema | None = None) -> DataFrame:
         """The rows that all commits together added to a table."""
@@ -115,12 +125,14 @@ class Store:
     @contextmanager
     def commit(self, label: str) -> Iterator[Commit]:
         """Open a new commit, which is published only if the block ends without an error."""
-        number = self._next_number()
-        commit = Commit(self.spark, f"{self.path}/{number:08d}.{label}.{uuid.uuid4().hex[:12]}")
+        number = self._count() + 1
+        commit = self.named(f"{number:08d}.{label}.{uuid.uuid4().hex[:12]}")
         yield commit
-        if self._next_number() != number:
+        staged = f"{commit.path}/_{commit.name}"
+        SharedPath(self.spark, f"{staged}/{commit.name}").create()
+        marker = self._marker(number)
+        if not SharedPath(self.spark, staged).rename(marker) or commit.name not in marker.names():
             raise StorageError(f"another job published to {self.path} in the meantime")
-        SharedPath(self.spark, f"{self.path}/_commits/{commit.name}").create()
         log.info("published %s", commit.path)
 
     def replace(self, frame: DataFrame, label: str = "replace") -> DataFrame:
@@ -128,5 +140,12 @@ class Store:
         with self.commit(label) as commit:
             return commit.write("rows", frame)
 
-    def _next_number(self) -> int:
-        return 1 + max((commit.number for commit in self.commits()), default=0)
+    def _marker(self, number: int) -> SharedPath:
+        return SharedPath(self.spark, f"{self.path}/_commits/{number:08d}")
+
+    def _count(self) -> int:
+        """Commits are numbered without gaps, so the last number is found by doubling and bisecting."""
+        beyond = 1
+        while self._marker(beyond).exists():
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda n: not self._marker(n).exists()) - 1

@@ -1,12 +1,14 @@
 """Find the input tables in a data folder.
 
-A table is either a Parquet file or folder named `<table>.parquet`, or the store named `<table>`
-that the import jobs keep.
+A table is a Parquet file or folder named `<table>.parquet`, together with what the import jobs have
+added in the store named `<table>`. An import that replaces the table, as that of the zones does, hides
+what came before it.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,10 @@ from faretide.sources.store import Store
 APPEND = "append"
 # Where a row lies in its table; together these tell even identical rows apart.
 POSITION_COLUMNS = ("source_file", "source_row")
+FILE_LISTING = "path string, length long, modificationTime timestamp"
+
+# One data folder, or several whose tables are read together.
+Folders = str | Sequence[str]
 
 
 def escape_glob(path: str) -> str:
@@ -33,20 +39,30 @@ def as_pattern(path: str) -> str:
     return f"{escape_glob(path[:-1])}{{{escape_glob(path[-1])}}}"
 
 
-def _paths(spark: SparkSession, data_dir: str, table: str) -> list[str]:
-    plain = f"{data_dir}/{table}.parquet"
-    if SharedPath(spark, plain).exists():
-        return [plain]
-    commits = Store(spark, f"{data_dir}/{table}").commits()
-    if not commits:
+def _locate(spark: SparkSession, data_dir: Folders, table: str) -> tuple[list[str], list[str]]:
+    """The table's plain Parquet paths, and the folders of its imported rows."""
+    plain, imported = [], []
+    for folder in dict.fromkeys([data_dir] if isinstance(data_dir, str) else data_dir):
+        if SharedPath(spark, f"{folder}/{table}.parquet").exists():
+            plain.append(f"{folder}/{table}.parquet")
+        for commit in Store(spark, f"{folder}/{table}").commits():
+            if commit.label != APPEND:
+                plain, imported = [], []
+            imported.append(f"{commit.path}/rows")
+    if not plain and not imported:
         raise StorageError(f"{data_dir} holds no table {table}")
-    current = commits if commits[-1].label == APPEND else commits[-1:]
-    return [f"{commit.path}/rows" for commit in current]
+    return plain, imported
+
+
+def read_paths(spark: SparkSession, paths: Sequence[str], table: str) -> DataFrame:
+    """Parquet files or folders, checked against the declared schema of `table`."""
+    return conform(spark.read.parquet(*map(escape_glob, paths)), table)
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: Folders, table: str) -> DataFrame:
     """An input table, checked against its declared schema."""
-    return conform(spark.read.parquet(*_paths(spark, data_dir, table)), table)
+    plain, imported = _locate(spark, data_dir, table)
+    return read_paths(spark, plain + imported, table)
 
 
 def with_position(table: DataFrame) -> DataFrame:
@@ -55,16 +71,26 @@ def with_position(table: DataFrame) -> DataFrame:
     return table.withColumns({file: F.col("_metadata.file_path"), row: F.col("_metadata.row_index")})
 
 
-def fingerprint(spark: SparkSession, data_dir: str, table: str) -> str:
-    """A short text that changes when a table's files do. It reads their listing, not their content."""
-    listing = spark.read.load(_paths(spark, data_dir, table), "binaryFile", recursiveFileLookup=True)
+def list_table(spark: SparkSession, data_dir: Folders, table: str) -> DataFrame:
+    """The `FILE_LISTING` of a table. No content is read."""
+    plain, imported = _locate(spark, data_dir, table)
+    listing = spark.read.load(list(map(escape_glob, plain + imported)), "binaryFile", recursiveFileLookup=True)
+    return listing.select("path", "length", "modificationTime")
+
+
+def fingerprint(spark: SparkSession, data_dir: Folders, table: str) -> str:
+    """A short text that changes when a table's files do."""
     digest = F.coalesce(F.bit_xor(F.xxhash64("path", "length", "modificationTime")), F.lit(0))
-    return listing.select(F.hex(digest)).first()[0]
+    return list_table(spark, data_dir, table).select(F.hex(digest)).first()[0]
+
 
+def stream_table(spark: SparkSession, data_dir: Folders, table: str, batch_bytes: int = 64 << 30) -> DataFrame:
+    """`<table>.parquet` as a stream of its files, in batches of about `batch_bytes` at most.
 
-def stream_table(spark: SparkSession, data_dir: str, table: str, batch_bytes: int = 64 << 30) -> DataFrame:
-    """`<table>.parquet` as a stream of its files, in batches of about `batch_bytes` at most."""
-    if not SharedPath(spark, f"{data_dir}/{table}.parquet").exists():
-        raise StorageError(f"{data_dir} holds no {table}.parquet to follow")
-    pattern = as_pattern(f"{data_dir}/{table}.parquet")
-    return spark.readStream.schema(TABLES[table]).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+    A file stream cannot tell published imports from unfinished ones, so a table with imported rows is refused.
+    """
+    plain, imported = _locate(spark, data_dir, table)
+    if imported or len(plain) > 1:
+        raise StorageError(f"a stream follows one {table}.parquet, and would miss the other rows in {data_dir}")
+    reader = spark.readStream.schema(TABLES[table]).option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(as_pattern(plain[0]))

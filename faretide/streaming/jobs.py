@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from faretide.analyses.riders import AT_RISK_CANCELS
 from faretide.operators.dedup import top_per_key
 from faretide.operators.joins import attach
+from faretide.schemas import RIDE_COLUMNS
 from faretide.sources.scratch import materialize, scratch_scope
 from faretide.streaming import rides, updates
 from faretide.streaming.live import LiveFolder, LiveTable
@@ -16,10 +18,9 @@ _CHURN_ALERTS = "rider_id string, surge_cancels bigint, at_risk_since timestamp_
 
 
 def ingest_rides(live: LiveFolder, raw: DataFrame) -> LiveTable:
-    """Append each usable ride once to `rides`, and every unusable record to `rides_quarantine`."""
-    accepted = live.append("rides", rides.accepted_rides(raw))
-    quarantined = live.append("rides_quarantine", rides.unusable_records(raw))
-    return LiveTable([*accepted.queries, *quarantined.queries], accepted.read)
+    """Append each usable ride once to `rides`, and every unusable record to its partition `quarantined=true`."""
+    judged = live.append("rides", rides.judged_records(raw), ["quarantined"])
+    return LiveTable(judged.queries, lambda: judged.read().where(~F.col("quarantined")).select(*RIDE_COLUMNS))
 
 
 def latest_ride_state(live: LiveFolder, feed: DataFrame) -> LiveTable:
@@ -57,13 +58,15 @@ def churn_alerts(live: LiveFolder, raw: DataFrame, min_cancels: int = AT_RISK_CA
     keys = ["rider_id", "ride_id"]
     stream = rides.surge_cancels(raw)
     cancels = live.table("surge_cancels", keys, stream.schema)
-    alerts = live.table("churn_alerts", ["rider_id"], _CHURN_ALERTS)
+    alerts = live.table("churn_alerts", ["rider_id"], StructType.fromDDL(_CHURN_ALERTS))
 
     def revise_alerts(changed: DataFrame) -> None:
         with scratch_scope():
             riders = materialize(changed.select("rider_id").distinct())
-            their_cancels = materialize(cancels.read(lambda rows: attach(rows, riders, ["rider_id"], "left_semi")))
-            alerts.upsert(_alerts_from(their_cancels, min_cancels))
+            their_cancels = cancels.version().read(
+                lambda rows: attach(rows, riders, ["rider_id"], "left_semi"), cancels.parts_of(riders).__contains__
+            )
+            alerts.upsert(_alerts_from(materialize(their_cancels), min_cancels))
         alerts.compact(live.compact_every)
 
     return LiveTable(live.upsert("surge_cancels", stream, keys, then=revise_alerts).queries, alerts.read)

@@ -10,13 +10,17 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
+from faretide.schemas import WALL_CLOCK
 from faretide.session import default_settings
 from faretide.sources.keyed import KeyedTable
-from faretide.sources.scratch import Schema
 from faretide.sources.store import Store
 
+# The number of parts of a live table that has no time among its keys.
+BUCKETS = 64
 # Used where the session does not choose otherwise. State that never expires must not live on the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -64,14 +68,17 @@ class LiveFolder:
     interval: str | None = None
     compact_every: int = 50
 
-    def table(self, name: str, keys: Sequence[str], schema: Schema | None = None) -> KeyedTable:
-        """A table that is kept by upserts."""
-        return KeyedTable(Store(self.spark, f"{self.warehouse}/live/{name}"), keys, schema)
+    def table(self, name: str, keys: Sequence[str], schema: StructType) -> KeyedTable:
+        """A table that is kept by upserts. It is stored by date if a key is a time, else by a hash of the first key."""
+        dates = [F.col(key).cast("date") for key in keys if schema[key].dataType == WALL_CLOCK]
+        part = dates[0] if dates else F.pmod(F.xxhash64(keys[0]), F.lit(BUCKETS))
+        return KeyedTable(Store(self.spark, f"{self.warehouse}/live/{name}"), keys, schema, part)
 
-    def append(self, name: str, stream: DataFrame) -> LiveTable:
+    def append(self, name: str, stream: DataFrame, partition_by: Sequence[str] = ()) -> LiveTable:
         """Append a stream's rows, each exactly once, to a Parquet table."""
         path = f"{self.warehouse}/live/{name}"
-        query = self.start(name, stream.writeStream.format("parquet").option("path", path))
+        writer = stream.writeStream.format("parquet").option("path", path)
+        query = self.start(name, writer.partitionBy(list(partition_by)))
         return LiveTable([query], lambda: self.spark.read.schema(stream.schema).parquet(path))
 
     def upsert(

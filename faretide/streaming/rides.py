@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faretide.cleaning import has_core_values, rejection_reason, type_columns
+from faretide.cleaning import rejection_reason, type_columns
 from faretide.functions import clock, parsing
 from faretide.functions.identity import row_digest
 from faretide.functions.outcomes import is_cancelled, is_surge_cancel
@@ -22,15 +22,21 @@ def _placed_in_time(raw: DataFrame, place: str = "zone_id") -> DataFrame:
     return timed.dropna(subset=["ride_id", place, "requested_at"])
 
 
-def accepted_rides(raw: DataFrame) -> DataFrame:
-    """Each ride once, typed, from its first record with a readable time, multiplier and fare."""
-    usable = type_columns(raw).where(F.col("ride_id").isNotNull() & has_core_values())
-    return first_sightings(usable, ["ride_id"])
+def judged_records(raw: DataFrame) -> DataFrame:
+    """Each ride once, typed, from its first record with a readable time, multiplier and fare.
 
-
-def unusable_records(raw: DataFrame) -> DataFrame:
-    """The records that `accepted_rides` cannot use, as they came, with the `reason`."""
-    return raw.withColumn("reason", rejection_reason()).where(F.col("reason").isNotNull())
+    Every other record is `quarantined`, with the `reason` and with its text `as_received`.
+    """
+    is_unusable = F.col("reason").isNotNull()
+    judged = raw.withColumn("reason", rejection_reason()).withColumns(
+        {
+            "as_received": F.when(is_unusable, F.to_json(F.struct(*RIDE_COLUMNS))),
+            "quarantined": is_unusable,
+            # An unusable record is never a repeat, so one pass over the source serves both kinds.
+            "serial": F.when(is_unusable, F.uuid()),
+        }
+    )
+    return first_sightings(type_columns(judged), ["ride_id", "serial"]).drop("serial")
 
 
 def zone_hour_surge(raw: DataFrame) -> DataFrame:

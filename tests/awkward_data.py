@@ -11,7 +11,7 @@ from datetime import datetime, timedelta
 from pathlib import Path
 from random import Random
 
-from faretide.schemas import RIDE_COLUMNS, SUPPLY
+from faretide.schemas import FORECASTS, RIDE_COLUMNS, SUPPLY
 from tests.support import write_parquet
 
 DAYS = [datetime(2025, 3, day) for day in (2, 8, 9, 10, 16, 30)] + [datetime(2025, 4, day) for day in (6, 7, 9)]
@@ -92,6 +92,12 @@ class _Maker:
         flag = self.random.choice(["Clear", "Rain", "rain", "", None])
         return {"city": self.zone()["city"], "observed_at": self.mostly(self.time(True), [None]), "weather_flag": flag}
 
+    def forecast(self, number: int) -> dict:
+        valid = self.time().replace(minute=0)
+        issued = valid - timedelta(minutes=self.random.choice([30, 60, 60, 180]), seconds=self.mostly(0, [-0.5]))
+        values = self.zone()["city"], issued, valid, self.mostly(self.random.random(), [0, 1, -1, 999], 0.3)
+        return {"forecast_id": number, **{n: self.mostly(v, [None]) for n, v in zip(FORECASTS.names[1:], values)}}
+
     def event(self, number: int) -> dict:
         starts = self.time(True)
         ends = self.mostly(starts + timedelta(minutes=self.random.choice([-15, 0, 15, 120, 60 * 24 * 20])), [None])
@@ -124,7 +130,7 @@ class _Maker:
 
 
 def make_tables(seed: int = 1) -> dict[str, list[dict]]:
-    """The records of all eight input tables."""
+    """The records of all input tables."""
     make = _Maker(seed)
     broken_rides = ["", "a," * 21 + "a", "a," * 23 + "a", *("a," * 22 + end for end in ('"a', 'a"b', '"a"b', ' "a"'))]
     broken_supply = [
@@ -141,10 +147,11 @@ def make_tables(seed: int = 1) -> dict[str, list[dict]]:
         "supply_csv_lines": make.csv_files("supply", SUPPLY.names, make.delivered_snapshot, broken_supply),
         "weather_reports": make.with_repeats([make.report() for _ in range(250)]),
         "event_calendar": [make.event(number) for number in range(80)],
+        "weather_forecasts": make.with_repeats([make.forecast(number) for number in range(900)]),
     }
 
 
 def write_tables(folder: Path, seed: int = 1) -> None:
-    """Write all eight tables into a data folder."""
+    """Write all tables into a data folder."""
     for table, records in make_tables(seed).items():
         write_parquet(folder / f"{table}.parquet", table, records)

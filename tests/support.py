@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from faretide.cleaning import type_columns
@@ -107,19 +108,31 @@ def assert_same_rows(found: Sequence[tuple], expected: Sequence[tuple]) -> None:
         assert len(row) == len(wanted) and all(map(same, row, wanted)), f"found {row}, expected {wanted}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """The result has the columns, types and rows that DuckDB gives for `sql` over the folder's tables."""
+def sql_answer(sql: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+    """The column types and the rows that DuckDB gives for `sql` over the folder's tables."""
     with duckdb.connect() as database:
-        for table in TABLES:
-            path = Path(data_dir, f"{table}.parquet")
-            database.execute(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         answer = database.execute(sql)
         types = [(name, _DUCKDB_TYPES.get(str(kind), str(kind).lower())) for name, kind, *_ in answer.description]
-        expected = answer.fetchall()
+        return types, answer.fetchall()
+
+
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+    """The result has the columns, types and rows of `sql_answer`."""
+    types, expected = sql_answer(sql, data_dir)
     assert result.dtypes == types
     assert_same_rows(rows(result), expected)
 
 
+@contextmanager
+def recorded_writes() -> Iterator[list[DataFrame]]:
+    """Every DataFrame that is written inside the block, intermediate tables included."""
+    written, writer_of = [], ClassicDataFrame.write.fget
+    with patch.object(ClassicDataFrame, "write", property(lambda frame: written.append(frame) or writer_of(frame))):
+        yield written
+
+
 @contextmanager
 def failing_write(path_part: str) -> Iterator[None]:
     """Crash the job inside the block right after it has written a table whose path holds `path_part`."""

@@ -31,6 +31,9 @@ def test_import_build_and_query(spark, tmp_path, warehouse, capsys):
     assert json.loads(capsys.readouterr().out)["stage_rows"]["clean"] == 2
     assert main(["query", "surge_by_city", "--data", warehouse, "--output", str(tmp_path / "result")]) == 0
     assert rows(spark.read.parquet(str(tmp_path / "result"))) == [("Alder", 1.4, 2)]
+    for first_date, is_shown in [("2025-03-03", True), ("2025-03-04", False)]:
+        assert main(["report", "surge_by_city", "--from", first_date, "--warehouse", warehouse]) == 0
+        assert ("Alder" in capsys.readouterr().out) == is_shown
 
 
 @pytest.fixture(scope="module")
@@ -46,7 +49,8 @@ def built_warehouse(spark, awkward_dir, tmp_path_factory) -> str:
         ("audit", "rejected_rides"),
         ("merge --compact", "daily_zone_totals"),
         ("publish --only current_surge", "reports/current_surge"),
-        ("export", "fact_export"),
+        ("export", "fact_export_history"),
+        ("caps --merged --zone-types Airport", "surge_caps"),
         ("dashboard", "dashboard_model"),
         ("panel", "zone_hour_panel"),
         ("train surge_context --cutoff 2025-03-16", "models/surge_context"),

@@ -29,7 +29,7 @@ def test_a_build_reports_its_stages_and_stores_exact_decimals(spark, warehouse):
     assert report["stage_rows"] == {"raw": 8, "typed": 6, "outliers_nulled": 6, "clean": 4}
     assert [Decimal(report["fences"]["final_fare"][end]) for end in ("lower", "q1", "q3", "upper")] == [-1, 2, 4, 7]
     assert report["null_audit"]["null_fare"] == 2
-    assert fact.store.latest().read("rows").schema == RIDES
+    assert fact.store.latest().read("rows").drop("part").schema == RIDES
 
 
 @pytest.mark.parametrize("junk", [{"dsr": ""}, {"request_timestamp": "2025-02-30 10:00:00", "ride_id": None}])
@@ -44,7 +44,7 @@ def test_a_strict_build_fails_on_junk_and_writes_nothing(spark, tmp_path, junk):
 
 def test_a_build_clustered_by_time_stores_the_same_rides_in_order(spark, warehouse):
     fact = FactTable(spark, warehouse)
-    raw = staged(spark, *({"request_timestamp": f"2025-03-0{day} 10:00:00"} for day in "5381"))
+    raw = staged(spark, *({"request_timestamp": f"2025-03-03 0{hour}:00:00"} for hour in "5381"))
     fact.build(raw, cluster_by_time=True)
     assert column(fact.rides(), "ride_id") == ["R3", "R1", "R0", "R2"]
 
@@ -68,7 +68,7 @@ def test_order_batching_crashes_and_redelivery_do_not_change_a_merge(spark, ware
     quarantined = sorted(column(fact.quarantined_updates(), "update_id"))
     fact.merge(feed)
 
-    assert fact.store.latest().read("rows").isEmpty()
+    assert fact.store.latest().read("changes").isEmpty()
     assert quarantined and sorted(column(fact.quarantined_updates(), "update_id")) == sorted(set(quarantined))
     merged = decimals_as_doubles(fact.rides_with_changes())
     assert_matches_sql(merged, expected_sql()["upsert_rides_fact"], awkward_dir)
@@ -95,7 +95,8 @@ def test_totals_follow_merges_and_rebuilds_and_rewrite_only_changed_dates(spark,
     assert by_day(totals.restate()) == changes and totals.store.commits() == commits
     assert by_day(totals.read()) == [(4, "Z1", 1, 100), (4, None, 1, 0), (5, "Z1", 1, 100)]
 
+    # The updates of R0 and R2 outlive the rebuild.
     totals.fact.build(staged(spark, on(5), on(7)))
     totals.restate()
-    assert by_day(totals.read()) == [(5, "Z1", 1, 100), (7, "Z1", 1, 100)]
+    assert by_day(totals.read()) == [(4, None, 1, 0), (5, "Z1", 1, 100), (7, "Z1", 1, 100)]
     assert "2025-03-05" not in totals.store.latest().read_note("changed")["dates"]

@@ -6,7 +6,7 @@ from operator import itemgetter
 import pytest
 
 from faretide.errors import DataQualityError, StorageError
-from faretide.jobs.imports import RIDE_FEED, SUPPLY_FEED, FileImport, load_zones
+from faretide.jobs.imports import RIDE_FEED, SUPPLY_FEED, FileImport, import_delivery, load_zones
 from faretide.plans.catalog import expected_sql
 from faretide.sources.tables import read_table
 from tests import awkward_data
@@ -38,6 +38,7 @@ def test_each_file_is_imported_once_across_a_crash_and_later_deliveries(spark, i
     (inbox / "a.csv").write_text(SUPPLY_HEADER + '"",,,,')
     (inbox / "c.csv").write_text(SUPPLY_HEADER + "Z2,,1,1,0\nZ2,,1,1,many\nZ2,,1\n")
     (inbox / "d.csv").write_text(SUPPLY_HEADER)
+    (inbox / "e.csv").touch()
     with failing_write("ledger"):
         job.import_folder(str(inbox))
     assert job.rows().count() == 2
@@ -50,10 +51,11 @@ def test_each_file_is_imported_once_across_a_crash_and_later_deliveries(spark, i
         ("b.csv", 2, 0, None, "loaded", 2),
         ("c.csv", 3, 2, 3, "refused", 0),
         ("d.csv", 0, 0, None, "loaded", 0),
+        ("e.csv", 0, 0, None, "empty", 0),
     ]
     assert sorted(rows(job.quarantine())) == [
-        ("c.csv", 3, "Z2,,1,1,many", "bad_drivers_idle"),
-        ("c.csv", 4, "Z2,,1", "bad_fields_or_quotes"),
+        ("supply", "c.csv", 3, "Z2,,1,1,many", "bad_drivers_idle"),
+        ("supply", "c.csv", 4, "Z2,,1", "bad_fields_or_quotes"),
     ]
     assert_same_rows(
         rows(read_table(spark, warehouse, "driver_supply_snapshot")),
@@ -88,3 +90,30 @@ def test_a_zone_file_of_another_shape_is_not_loaded(spark, inbox, warehouse, con
         load_zones(spark, str(inbox), warehouse)
     with pytest.raises(StorageError):
         read_table(spark, warehouse, "zones_dim")
+
+
+def test_a_delivery_keeps_quoted_line_breaks_and_accounts_for_every_file(spark, inbox, warehouse):
+    def deliver(files):
+        for name, content in files.items():
+            (inbox / name).parent.mkdir(exist_ok=True)
+            (inbox / name).write_bytes(content.encode())
+        return rows(import_delivery(spark, str(inbox), warehouse))
+
+    deliver({"zones/2.csv": ZONE_HEADER + 'Z1,"a\r\n\n""b""",,', "rides/1.csv": "", "menus/1.csv": "soup"})
+    account = deliver(
+        {
+            "zones/1.csv": ZONE_HEADER + "Z1,old,,\r\nZ2,é,Alder,\r\n",
+            "zones/3.csv": ZONE_HEADER + "Z2,,,\nZ2,,,\n",
+            "zones/4.csv": ZONE_HEADER + "Z2,a\rb,,\n",
+            "zones/5.csv": ZONE_HEADER + "Z2,,,\n\n",
+        }
+    )
+    assert sorted(account) == [
+        ("1.csv", "menus", "refused", 0, 0, 0, 0),
+        ("1.csv", "rides", "empty", 0, 0, 0, 0),
+        ("1.csv", "zones", "loaded", 1, 1, 8, 0),
+        ("2.csv", "zones", "loaded", 1, 2, 9, 1),
+        *((f"{number}.csv", "zones", "refused", 0, 0, 0, 0) for number in (3, 4, 5)),
+    ]
+    stored = sorted(rows(read_table(spark, warehouse, "zones_dim")))
+    assert stored == [("Z1", 'a\r\n\n"b"', None, None), ("Z2", "é", "Alder", None)]

@@ -4,7 +4,8 @@ import pytest
 
 from faretide.plans import revenue, riders, supply, surge
 from faretide.plans.catalog import PLANS, expected_sql
-from tests.support import assert_matches_sql, physical_plan
+from tests import awkward_data
+from tests.support import assert_matches_sql, physical_plan, recorded_writes
 
 SQL = expected_sql()
 # The analyses have thresholds and runs that also deserve data of a realistic shape.
@@ -14,11 +15,20 @@ UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEva
 
 @pytest.mark.parametrize("name", SQL)
 def test_on_awkward_tables(spark, awkward_dir, name):
-    result = PLANS[name](spark, awkward_dir)
-    assert [operator for operator in UNSCALABLE_OPERATORS if operator in physical_plan(result)] == []
+    with recorded_writes() as written:
+        result = PLANS[name](spark, awkward_dir)
+    plans = "".join(map(physical_plan, [*written, result]))
+    assert [operator for operator in UNSCALABLE_OPERATORS if operator in plans] == []
     assert_matches_sql(result, SQL[name], awkward_dir)
 
 
+# Without a built fact table, cleaning goes only as far as a plan's columns need. These reach each depth.
+@pytest.mark.parametrize("name", ["surge_by_city", "rider_wait_time", "cancel_reasons", "driver_zone_moves"])
+def test_straight_from_staging(spark, tmp_path, name):
+    awkward_data.write_tables(tmp_path)
+    assert_matches_sql(PLANS[name](spark, str(tmp_path)), SQL[name], str(tmp_path))
+
+
 @pytest.mark.parametrize("name", ["clean_rides", *ANALYSES])
 def test_on_sample_tables(spark, sample_dir, name):
     assert_matches_sql(PLANS[name](spark, sample_dir), SQL[name], sample_dir)

@@ -71,7 +71,7 @@ def test_an_export_replaces_the_last_one_unless_its_files_differ_from_the_rides(
     with pytest.raises(DataQualityError):
         handoff.export_rides_csv(later, warehouse)
 
-    (file,) = Path(Store(spark, f"{warehouse}/fact_export").latest().path).glob("csv/*/*.csv")
+    (file,) = Path(warehouse, "fact_export").rglob("*.csv")
     with file.open(newline="") as lines:
         (record,) = csv.DictReader(lines)
     assert file.parent.name == "request_date=2025-03-09" and tuple(record) == RIDE_COLUMNS

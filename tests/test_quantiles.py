@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from faretide.operators import outliers
 from faretide.operators.imputation import impute_group_median
 from faretide.operators.quantiles import exact_quantiles
-from faretide.sources.scratch import INLINE_ROWS, inline_table
+from faretide.sources.scratch import inline_table
 from tests.support import assert_same_rows, column, rows
 
 PROBABILITIES = [Decimal(p) for p in ("0", "0.25", "0.5", "0.9999", "1")]
@@ -58,7 +58,7 @@ def test_weights_stand_for_repeated_values(spark):
 
 
 def test_the_number_of_groups_is_not_limited(spark):
-    assert_quantiles(spark, {str(g): [Decimal(g), Decimal(g * g)] for g in range(INLINE_ROWS)})
+    assert_quantiles(spark, {str(g): [Decimal(g), Decimal(g * g)] for g in range(1000)})
 
 
 def test_quartiles_are_interpolated(spark):

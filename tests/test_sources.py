@@ -15,6 +15,7 @@ from faretide.errors import SchemaError, StorageError
 from faretide.schemas import ZONES, conform
 from faretide.sources import csv_lines, scratch
 from faretide.sources.csv_files import read_csv, write_csv
+from faretide.sources.files import SharedPath
 from faretide.sources.keyed import KeyedTable
 from faretide.sources.scratch import inline_table
 from faretide.sources.store import Store
@@ -64,9 +65,16 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         scratch.new_folder(cluster)
 
 
-@pytest.mark.parametrize("size", [0, scratch.INLINE_ROWS, scratch.INLINE_ROWS + 5])
-def test_a_summary_of_any_size_is_kept_whole(spark, size):
-    assert sorted(column(scratch.materialize_summary(spark.range(size)), "id")) == list(range(size))
+def test_a_local_session_without_a_checkpoint_folder_uses_its_warehouse():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    assert scratch.shared_root(SimpleNamespace(conf={"spark.sql.warehouse.dir": "w"}, sparkContext=context)) == "w"
+
+
+@pytest.mark.parametrize("size", [0, 1005])
+def test_an_intermediate_table_of_any_size_is_computed_once_and_kept_whole(spark, size):
+    computed = spark.sparkContext.accumulator(0)
+    counted = spark.range(size).mapInArrow(lambda batches: (computed.add(len(b)) or b for b in batches), "id long")
+    assert sorted(column(scratch.materialize(counted), "id")) == list(range(size)) and computed.value == size
 
 
 def test_a_failed_commit_stays_invisible(spark, warehouse):
@@ -87,16 +95,45 @@ def test_the_slower_of_two_writers_fails(spark, warehouse):
     assert store.is_at("fast")
 
 
+def test_a_writer_that_saw_the_number_free_still_loses_it(spark, warehouse, monkeypatch):
+    store, rename = Store(spark, warehouse), SharedPath.rename
+
+    def rename_unchecked(source, target):
+        return rename(source, SimpleNamespace(exists=lambda: False, _path=target._path))
+
+    with pytest.raises(StorageError), store.commit("slow"):
+        store.replace(spark.range(1), "winner")
+        monkeypatch.setattr(SharedPath, "rename", rename_unchecked)
+    assert [commit.label for commit in store.commits()] == ["winner"]
+
+
+def test_a_batch_s_work_does_not_grow_with_the_table_s_history(spark, warehouse, monkeypatch):
+    schema, looked_up, exists = "day int, v int", [], SharedPath.exists
+    table = KeyedTable(Store(spark, warehouse), ["day"], schema, F.col("day"))
+    table.upsert(inline_table(spark, [(1, 1), (2, 1)], schema))
+    table.compact()
+    settled = table.version()
+    for _ in range(200):
+        with table.store.commit("idle") as commit:
+            settled.save(commit)
+
+    monkeypatch.setattr(SharedPath, "exists", lambda path: looked_up.append(path.qualified()) or exists(path))
+    table.upsert(inline_table(spark, [(2, 2)], schema))
+    table.compact()
+    assert len(set(looked_up)) < 25 and sorted(rows(table.read())) == [(1, 1), (2, 2)]
+    assert table.version().parts == {**settled.parts, "2": table.store.latest().name}
+
+
 def test_a_keyed_table_shows_the_newest_row_before_and_after_compaction(spark, warehouse):
     schema = "k string, v int"
-    table, expected = KeyedTable(Store(spark, warehouse), ["k"], schema), {}
+    table, expected = KeyedTable(Store(spark, warehouse), ["k"], schema, F.ascii("k") % 2), {}
     assert rows(table.read()) == []
     for changes in [{"a": 1, "b": 1}, {"b": 2, "c": 2}, {}, {"a": None}, {"a": 5, "": 5}]:
         table.upsert(inline_table(spark, changes.items(), schema))
         table.compact(min_upserts=3)
         expected |= changes
         assert_same_rows(rows(table.read()), list(expected.items()))
-        assert rows(table.read(lambda versions: versions.where("k = 'a'"))) == [("a", expected["a"])]
+        assert rows(table.version().read(lambda versions: versions.where("k = 'a'"))) == [("a", expected["a"])]
     assert [commit.label for commit in table.store.commits()].count("compact") == 1
 
 

@@ -55,7 +55,8 @@ def test_ingestion_appends_one_usable_row_per_ride_and_quarantines_the_rest(spar
     usable = rows(typed.dropna(subset="ride_id").where(has_core_values()))
     assert sorted(row[0] for row in accepted) == sorted({row[0] for row in usable})
     assert set(accepted) <= set(usable)
-    assert spark.read.parquet(f"{feeds.live.warehouse}/live/rides_quarantine").count() == len(records) - len(usable)
+    quarantined = spark.read.parquet(f"{feeds.live.warehouse}/live/rides").where("quarantined = 'true'")
+    assert quarantined.dropna(subset=["reason", "as_received"]).count() == len(records) - len(usable)
     assert PLANS["stream_ingest_rides"](spark, awkward_dir).count() == len(accepted)
 
 
