@@ -88,7 +88,8 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3, spans_column:
     docs = docs.withColumn(spans_column, F.array().cast(_SPANS))
     key, spans = unused_name(docs, "document"), unused_name(docs, "spans")
     found = store(repeated_spans(docs, window_lines)).toDF(key, spans)
-    joined = docs.withColumn(key, row_key()).join(found, key, "left")
+    # The spans grow with the corpus, so they are never broadcast and the plan is the same at every size.
+    joined = docs.withColumn(key, row_key()).join(found.hint("merge"), key, "left")
     # Bound to a lambda's variable, the lines are split once however Spark rearranges the plan.
     cut = F.transform(F.array(F.split("text", "\n")), lambda lines: _without_spans(lines, F.col(spans)))[0]
     text = F.when(F.col(spans).isNull(), F.col("text")).otherwise(cut)
