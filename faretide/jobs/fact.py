@@ -99,7 +99,9 @@ class FactTable:
         if strict:
             require_strictly_typed(raw)
         with scratch_scope(), self.store.commit(BUILD) as commit:
-            cleaning, nulls = RideCleaning(raw, limits=self.limits), Observation()
+            # Both sets of counts are taken on the side, while the rows are being written.
+            staged, nulls, row_count = Observation(), Observation(), F.count("*").alias("rows")
+            cleaning = RideCleaning(raw.observe(staged, row_count), limits=self.limits)
             filled = fill_from_groups(cleaning.fenced.observe(nulls, *null_counts()), cleaning.medians, "zone_type")
             order = ["request_timestamp", "ride_id"] if cluster_by_time else []
             built = Version(self._table).with_parts(commit, filled.where(has_core_values()), order)
@@ -109,11 +111,11 @@ class FactTable:
                 lambda: commit.write("medians", cleaning.medians),
             )
             audit = observed(nulls, lambda: null_audit(cleaning.fenced))
-            rows = audit["total_rows"]
+            raw_rows, rows = observed(staged, lambda: raw.agg(row_count))["rows"], audit["total_rows"]
             report = {
                 "source": source,
                 "rule": self._rule(),
-                "stage_rows": dict(raw=cleaning.raw_rows, typed=rows, outliers_nulled=rows, clean=clean_rows),
+                "stage_rows": dict(raw=raw_rows, typed=rows, outliers_nulled=rows, clean=clean_rows),
                 "fences": {name: asdict(found) for name, found in cleaning.fences.items()},
                 "null_audit": audit,
             }

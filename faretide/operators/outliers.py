@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faretide.operators.quantiles import exact_quantiles, stack_columns
-from faretide.sources.scratch import inline_table, materialize
+from faretide.sources.scratch import inline, inline_table, materialize
 
 QUARTILES = (Decimal("0.25"), Decimal("0.75"))
 # Fences lie this many interquartile ranges beyond the quartiles.
@@ -80,7 +80,7 @@ def iqr_fences(
 
 def _fences(values: DataFrame, floors: Floors, whisker: Decimal, weight: str | None = None) -> dict[str, Fences]:
     # Two rows per column.
-    quartiles = sorted(exact_quantiles(values, ["column_name"], QUARTILES, weight).collect())
+    quartiles = sorted(exact_quantiles(values, ["column_name"], QUARTILES, weight, keep=inline).collect())
     fences = {}
     for first, third in zip(quartiles[::2], quartiles[1::2]):
         name, q1, q3 = first.column_name, first.quantile, third.quantile

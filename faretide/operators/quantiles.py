@@ -8,7 +8,7 @@ work is done. Otherwise the range is cut up and counted again, at most three mor
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -28,19 +28,24 @@ def stack_columns(frame: DataFrame, columns: Sequence[str], keep: Sequence[str]
 
 
 def exact_quantiles(
-    values: DataFrame, by: Sequence[str], probabilities: Sequence[Decimal], weight: str | None = None
+    values: DataFrame,
+    by: Sequence[str],
+    probabilities: Sequence[Decimal],
+    weight: str | None = None,
+    keep: Callable[[DataFrame], DataFrame] = materialize,
 ) -> DataFrame:
     """Quantiles of the non-null decimal(18,6) column `value`, per group, in exact arithmetic.
 
     The quantile `p` of n values is interpolated at position `p * (n - 1)`, counted from 0.
     Probabilities have at most four decimal places. `weight` names a column that says how many
     values a row stands for. Returns the `by` columns, `p`, `n_values` and `quantile`.
+    `keep` holds each pass's result, which has two rows per group and probability.
     """
     values = values.select(*by, "value", (F.col(weight) if weight else F.lit(1)).alias("weight"))
     ranks = _locate_ranks(values, by, probabilities)
     mixed = F.sum(F.col("share") * F.col("low")).over(Window.partitionBy(*by, "p"))
     while True:
-        located = materialize(ranks.withColumn("quantile", mixed))
+        located = keep(ranks.withColumn("quantile", mixed))
         if located.where(F.col("low") < F.col("high")).isEmpty():
             return located.where(F.col("side") == 0).select(*by, "p", "n_values", "quantile")
         ranks = _narrow_ranges(values, located.drop("quantile"), by)

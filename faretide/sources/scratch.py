@@ -78,6 +78,11 @@ def materialize(frame: DataFrame) -> DataFrame:
     return write_and_read(frame, f"{new_folder(frame.sparkSession)}/rows")
 
 
+def inline(frame: DataFrame) -> DataFrame:
+    """Compute a frame whose few rows are fixed in number, and keep them inside the query plan."""
+    return inline_table(frame.sparkSession, frame.collect(), frame.schema)
+
+
 def observed(observation: Observation, recount: Callable[[], DataFrame]) -> dict:
     """The figures that a finished action took on the side.
 
