@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Iterator
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faretide.llm.parcels import pack
+from faretide.llm.parcels import PARCELS, Post, empty_parcel, gather, pack
 from faretide.llm.stages import freeing_shuffles, store
 from faretide.llm.trigram_shards import COMMON, END, FIRST_WORD, ID_BITS, RARE, START, Scorer, Shards
 from faretide.llm.words import Words, offsets_of
@@ -32,7 +32,6 @@ from faretide.sources.files import SharedPath
 # What is added to every token's count, and to that of the unseen token, in the unigram distribution.
 PSEUDO_COUNT = 0.5
 
-_PARCELS = "shard int, tag long, parcel binary"
 _FOLLOWERS = "context int, followers long"
 _ANSWERS = "block long, texts array<int>, scores array<float>"
 _BLOCKS = """ids binary,
@@ -104,6 +103,7 @@ class TrigramModel:
         max_words: int = 1_000_000,
         shard_tokens: int = 1_000_000,
         discounts: tuple[float, float] = (0.75, 0.9),
+        fan_out: int = Post.fan_out,
     ) -> TrigramModel:
         """Count every token and trigram of `docs` into the new `folder`, which is a model once it has `model.json`.
 
@@ -120,25 +120,31 @@ class TrigramModel:
             vocabulary = Vocabulary.of(spark.read.parquet(f"{folder}/words"), max_words)
 
             tries = SharedPath(spark, f"{folder}/tries").qualified()
-            shards = Shards(tries, max(math.ceil(vocabulary.n_tokens / shard_tokens), 1), *discounts)
+            post = Post(max(math.ceil(vocabulary.n_tokens / shard_tokens), 1), fan_out)
+            shards = Shards(tries, post, *discounts)
             shared = spark.sparkContext.broadcast(vocabulary)
 
             def count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for batch in batches:
                     yield shards.count_trigrams(shared.value.ids(_words_of(batch))[1])
 
-            parcels = texts.mapInArrow(count_trigrams, _PARCELS)
-            parcels = parcels.groupBy("shard").applyInArrow(lambda own: shards.count_followers(own), _PARCELS)
-            shares = parcels.groupBy("shard").applyInArrow(lambda own: shards.write_trie(own), _FOLLOWERS)
+            by_context = post.deliver(texts.mapInArrow(count_trigrams, PARCELS)).groupBy("shard")
+            nodes = post.deliver(by_context.applyInArrow(lambda own: shards.count_followers(own), PARCELS))
+            # A shard that gets no trigram has its file too, so that a missing file is always an error.
+            every_shard = spark.range(post.shards).select(F.col("id").cast("int"), F.lit(empty_parcel(5)))
+            by_trie = nodes.union(every_shard).groupBy("shard")
+            shares = by_trie.applyInArrow(lambda own: shards.write_trie(own), _FOLLOWERS)
             shares.groupBy("context").agg(F.sum("followers").alias("followers")).write.parquet(f"{folder}/contexts")
-        SharedPath(spark, f"{folder}/model.json").create(json.dumps({"max_words": max_words, "shards": asdict(shards)}))
+        settings = {"max_words": max_words, "shards": post.shards, "fan_out": fan_out, "discounts": discounts}
+        SharedPath(spark, f"{folder}/model.json").create(json.dumps(settings))
         return cls._open(spark, folder, vocabulary, shards)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> TrigramModel:
         """Open a model that `train` has finished."""
         settings = json.loads(SharedPath(spark, f"{folder}/model.json").read_text())
-        shards = Shards(**{**settings["shards"], "folder": SharedPath(spark, f"{folder}/tries").qualified()})
+        tries = SharedPath(spark, f"{folder}/tries").qualified()
+        shards = Shards(tries, Post(settings["shards"], settings["fan_out"]), *settings["discounts"])
         vocabulary = Vocabulary.of(spark.read.parquet(f"{folder}/words"), settings["max_words"])
         return cls._open(spark, folder, vocabulary, shards)
 
@@ -147,8 +153,7 @@ class TrigramModel:
         contexts = spark.read.parquet(f"{folder}/contexts").toArrow()
         followers = np.zeros(COMMON**2 + len(vocabulary.counts), np.int32)
         followers[contexts["context"].to_numpy()] = contexts["followers"].to_numpy()
-        written = frozenset(SharedPath(spark, shards.folder).names())
-        scorer = Scorer(shards, written, vocabulary.counts, vocabulary.masses / vocabulary.total_mass, followers)
+        scorer = Scorer(shards, vocabulary.counts, vocabulary.masses / vocabulary.total_mass, followers)
         return cls(spark.read.parquet(f"{folder}/words"), vocabulary, scorer)
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -167,8 +172,8 @@ class TrigramModel:
         blocks = store(encoded.withColumn("block", F.monotonically_increasing_id()))
 
         # Any task can map any shard, so Spark is free to split the requests of a busy one.
-        requests = blocks.select("block", "ids").mapInArrow(self.scorer.shards.requests, _PARCELS)
-        requests = requests.hint("rebalance", "shard").sortWithinPartitions("shard")
+        shards = self.scorer.shards
+        requests = gather(shards.post.deliver(blocks.select("block", "ids").mapInArrow(shards.requests, PARCELS)))
         answers = requests.mapInArrow(lambda own: scorer.value.answer(own), _ANSWERS)
         from_tries = answers.groupBy("block").applyInArrow(_add_answers, "block long, text int, score double")
 

@@ -1,17 +1,23 @@
-"""Send columns of small integers through a shuffle as one compressed value per destination.
+"""Send columns of small integers through a shuffle as one compressed value, a parcel, per destination.
 
-A Spark row for every token would take ten times the bytes.
+A Spark row for every token would take several times the bytes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 from faretide.llm.words import run_starts
 
+PARCELS = "shard int, parcel binary"
+
 _CODEC = "zstd"
 
 
@@ -35,20 +41,78 @@ def unpack(parcel: bytes) -> np.ndarray:
     return columns.view("<i8")[..., 0]
 
 
-def unpack_all(parcels: Iterable[bytes], n_columns: int) -> np.ndarray:
-    """The columns of several parcels, one after the other."""
-    return np.hstack([np.zeros((n_columns, 0), np.int64), *map(unpack, parcels)])
+@dataclass(frozen=True)
+class Post:
+    """Carries values to numbered shards.
+
+    A batch is never split more than `fan_out` ways, which keeps parcels large however many shards there are.
+    With more shards than that, a parcel is for a range of them, and is merged and split again on its way.
+    """
+
+    shards: int
+    fan_out: int = 512
+
+    def shard_of(self, keys: np.ndarray) -> np.ndarray:
+        """The shard that each key hashes to."""
+        mixed = keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+        return (mixed >> np.uint64(32)).astype(np.int64) % self.shards
+
+    def send(self, keys: np.ndarray, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
+        """The `PARCELS` that take each row of the columns to the shard of its key."""
+        return _address(self.shard_of(keys), columns, self._spans()[0])
+
+    def deliver(self, parcels: DataFrame) -> DataFrame:
+        """Pass on what was sent until each parcel is for a single shard."""
+        for span in self._spans()[1:]:
+            parcels = gather(parcels).mapInArrow(partial(_relay, span), PARCELS)
+        return parcels
+
+    def _spans(self) -> list[int]:
+        """How many shards a parcel is for, on each leg of its way."""
+        spans = [1]
+        while spans[0] * self.fan_out < self.shards:
+            spans.insert(0, spans[0] * self.fan_out)
+        return spans
+
+
+def gather(parcels: DataFrame) -> DataFrame:
+    """Put parcels with the same address next to each other. Spark splits a busy address over several tasks."""
+    return parcels.hint("rebalance", "shard").sortWithinPartitions("shard")
+
+
+def by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The parcels of each batch, one address at a time."""
+    for batch in batches:
+        for shard in pc.unique(batch["shard"]):
+            yield shard.as_py(), batch.filter(pc.equal(batch["shard"], shard))
+
+
+def contents(parcels: pa.RecordBatch | pa.Table) -> np.ndarray:
+    """The columns of some delivered parcels, one parcel after the other."""
+    return _opened(parcels)[1:]
+
+
+def empty_parcel(n_columns: int) -> bytes:
+    """A delivered parcel without values."""
+    return pack([np.zeros(0, np.int64)] * (n_columns + 1))
+
+
+def _opened(parcels: pa.RecordBatch | pa.Table) -> np.ndarray:
+    return np.hstack([unpack(parcel) for parcel in parcels["parcel"].to_pylist()])
+
+
+def _relay(span: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for first_shard, parcels in by_shard(batches):
+        further, *columns = _opened(parcels)
+        yield _address(first_shard + further, columns, span)
 
 
-def address(shards: np.ndarray, columns: Sequence[np.ndarray], tag: int = 0) -> pa.RecordBatch:
-    """One row (shard, tag, parcel) for each shard that some of the values go to. They keep their order."""
-    order = np.argsort(shards, kind="stable")
-    starts = np.flatnonzero(run_starts(shards[order]))
-    parcels = [pack([column[rows] for column in columns]) for rows in np.split(order, starts)[1:]]
-    return pa.record_batch(
-        {
-            "shard": shards[order[starts]].astype(np.int32),
-            "tag": np.full(len(parcels), tag, np.int64),
-            "parcel": pa.array(parcels, pa.binary()),
-        }
-    )
+def _address(shards: np.ndarray, columns: Sequence[np.ndarray], span: int) -> pa.RecordBatch:
+    """One parcel for each range of `span` shards. Its first column says how far into the range each value goes."""
+    ranges, further = np.divmod(shards, span)
+    order = np.argsort(ranges.astype(np.min_scalar_type(ranges.max(initial=0))), kind="stable")
+    starts = np.flatnonzero(run_starts(ranges[order]))
+    parcels = [pack([column[rows] for column in (further, *columns)]) for rows in np.split(order, starts)[1:]]
+    first_shards = (ranges[order[starts]] * span).astype(np.int32)
+    return pa.record_batch({"shard": first_shards, "parcel": pa.array(parcels, pa.binary())})

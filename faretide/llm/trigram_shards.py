@@ -23,10 +23,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from faretide.llm.elias_fano import TrieLevel, join_sections, split_sections
-from faretide.llm.parcels import address, unpack, unpack_all
+from faretide.llm.parcels import Post, by_shard, contents, unpack
 from faretide.llm.task_files import StagedFile, map_file
 from faretide.llm.words import offsets_of, run_starts
 
@@ -36,9 +35,6 @@ ID_BITS = 21
 # Ids below this are common. Any context with another word holds less than one part in this many of the tokens.
 COMMON = 512
 
-# The tags of the two kinds of parcels that a trie is built from.
-_TRIGRAMS, _FOLLOWERS = range(2)
-
 
 def trigrams(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each token of texts that each finish with END: the two tokens before it, and itself."""
@@ -65,50 +61,46 @@ def _sum_by(keys: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 @dataclass(frozen=True)
 class Shards:
-    """Where a model's shard files are, how many there are, and the discounts that they were built with."""
+    """Where a model's shard files are, how values get to them, and the discounts that they were built with."""
 
     folder: str
-    count: int
+    post: Post
     bigram_discount: float
     trigram_discount: float
 
-    def of(self, keys: np.ndarray) -> np.ndarray:
-        """The shard of each key."""
-        mixed = keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-        mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
-        return ((mixed >> np.uint64(32)) % np.uint64(self.count)).astype(np.min_scalar_type(self.count))
-
     def count_trigrams(self, ids: np.ndarray) -> pa.RecordBatch:
         """First step: a batch's trigram counts, addressed by context."""
         keys, counts = np.unique(_key(*trigrams(ids)), return_counts=True)
         u, v, w = _words(keys)
-        return address(self.of(np.where(_both_common(u, v), keys, _key(u, v))), [u, v, w, counts])
+        return self.post.send(np.where(_both_common(u, v), keys, _key(u, v)), [u, v, w, counts])
 
     def count_followers(self, parcels: pa.Table) -> pa.Table:
-        """Second step: add up the counts, count each context's followers, and send both to their tries."""
-        *words, counts = unpack_all(parcels["parcel"].to_pylist(), 4)
+        """Second step: add up the counts, count each context's followers, and send both to their tries.
+
+        A trigram is sent as (u, v, w, count, divisor), and a context as (u, v, 0, 0, followers).
+        """
+        *words, counts = contents(parcels)
         keys, counts = _sum_by(_key(*words), counts)
         u, v, w = words = _words(keys)
         starts = np.flatnonzero(run_starts(u, v))
-        followers = np.diff(starts, append=len(keys))
-        contexts = address(self.of(keys[starts] >> ID_BITS), [u[starts], v[starts], followers], _FOLLOWERS)
+        followers, zeros = np.diff(starts, append=len(keys)), np.zeros_like(starts)
+        contexts = self.post.send(keys[starts] >> ID_BITS, [u[starts], v[starts], zeros, zeros, followers])
         divisors = np.where(_both_common(u, v), 1, np.repeat(followers, followers))
-        return pa.Table.from_batches([contexts, address(self.of(_key(v, w)), [*words, counts, divisors], _TRIGRAMS)])
+        return pa.Table.from_batches([contexts, self.post.send(_key(v, w), [*words, counts, divisors])])
 
     def write_trie(self, parcels: pa.Table) -> pa.Table:
         """Third step: write one shard's file, and return its share of the followers of the replicated contexts.
 
         A context is numbered `COMMON * u + v` if it is a common pair, and `COMMON ** 2 + v` if it is one word.
         """
-        sent = [parcels["parcel"].filter(pc.equal(parcels["tag"], tag)).to_pylist() for tag in (_TRIGRAMS, _FOLLOWERS)]
-        columns = unpack_all(sent[_TRIGRAMS], 5)
+        columns = contents(parcels)
+        (*context, _, _, partial), columns = columns[:, columns[3] == 0], columns[:, columns[3] > 0]
         u, v, w, counts, divisors = columns = columns[:, np.argsort(_key(columns[1], columns[2], columns[0]))]
         new_word, new_pair = run_starts(v), run_starts(v, w)
         pair_of_row, pair_v, pair_w = np.cumsum(new_pair) - 1, v[new_pair], w[new_pair]
         pair_counts = np.bincount(pair_of_row, counts)
 
         # Every context but that of a first token has also been seen as a bigram.
-        *context, partial = unpack_all(sent[_FOLLOWERS], 3)
         seen = context[1] != START
         followers = np.bincount(np.searchsorted(_key(pair_v, pair_w), _key(*context)[seen]), partial[seen], len(pair_v))
         backoffs = np.where(followers > 0, self.trigram_discount * followers / pair_counts, 1)
@@ -131,12 +123,13 @@ class Shards:
         return pa.table({"context": contexts.astype(np.int32), "followers": shares})
 
     def requests(self, blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Address each token of some blocks of texts, with the number of its text, to the shard that can score it."""
+        """Address each token of some blocks of texts, with its text and block, to the shard that can score it."""
         for batch in blocks:
             for block, parcel in zip(batch["block"].to_pylist(), batch["ids"].to_pylist()):
                 u, v, w = trigrams(unpack(parcel)[0])
                 texts, order = offsets_of(w == END)[:-1], np.argsort(_key(v, w, u))
-                yield address(self.of(_key(v, w)[order]), [column[order] for column in (u, v, w, texts)], block)
+                columns = [column[order] for column in (u, v, w, texts)]
+                yield self.post.send(_key(v, w)[order], [*columns, np.full(len(w), block)])
 
     @staticmethod
     def file_name(shard: int) -> str:
@@ -149,36 +142,32 @@ class Scorer:
     """Answers requests from the shard files and from the replicated tables, whose size is fixed by the vocabulary."""
 
     shards: Shards
-    written: frozenset[str]
     counts: np.ndarray
     probabilities: np.ndarray
     followers: np.ndarray
 
     def answer(self, requests: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For each request, its block, the texts that it has tokens of, and what those add to each text's score."""
-        for batch in requests:
-            for shard in pc.unique(batch["shard"]):
-                own = batch.filter(pc.equal(batch["shard"], shard))
-                parcels = [unpack(parcel) for parcel in own["parcel"].to_pylist()]
-                request = np.repeat(np.arange(len(own)), [parcel.shape[1] for parcel in parcels])
-                u, v, w, texts = np.hstack(parcels)
-                keys, scores = _sum_by(request << 32 | texts, self._log_terms(shard.as_py(), u, v, w))
-                offsets = np.searchsorted(keys, np.arange(len(own) + 1) << 32).astype(np.int32)
-                texts = pa.ListArray.from_arrays(offsets, keys.astype(np.int32))
-                scores = pa.ListArray.from_arrays(offsets, scores.astype(np.float32))
-                yield pa.record_batch({"block": own["tag"], "texts": texts, "scores": scores})
+        """For each block with tokens in a shard: the texts that those are from, and what they add to their scores."""
+        for shard, parcels in by_shard(requests):
+            u, v, w, texts, blocks = contents(parcels)
+            blocks, block_of_token = np.unique(blocks, return_inverse=True)
+            keys, scores = _sum_by(block_of_token << 32 | texts, self._log_terms(shard, u, v, w))
+            offsets = np.searchsorted(keys, np.arange(len(blocks) + 1) << 32).astype(np.int32)
+            texts = pa.ListArray.from_arrays(offsets, keys.astype(np.int32))
+            scores = pa.ListArray.from_arrays(offsets, scores.astype(np.float32))
+            yield pa.record_batch({"block": blocks, "texts": texts, "scores": scores})
 
     def _log_terms(self, shard: int, u: np.ndarray, v: np.ndarray, w: np.ndarray) -> np.ndarray:
-        discounted, boosts, log_backoffs = np.zeros((3, len(w)))
-        if (name := self.shards.file_name(shard)) in self.written:
-            first, second, third = map(TrieLevel, split_sections(map_file(f"{self.shards.folder}/{name}")))
-            words, which = np.unique(v, return_inverse=True)
-            pairs = second.find(first.find(np.zeros_like(words), words)[which], w)
-            discounted = 10 ** second.value(0, pairs, -np.inf)
-            log_backoffs = second.value(1, np.where(w == END, -1, pairs), 0.0)
-            boosts = 10 ** third.value(0, third.find(np.where(v == START, -1, pairs), u), -np.inf)
-            common = _both_common(u, v)
-            boosts[common] /= np.maximum(self.followers[COMMON * u[common] + v[common]], 1)
+        levels = split_sections(map_file(f"{self.shards.folder}/{self.shards.file_name(shard)}"))
+        first, second, third = map(TrieLevel, levels)
+        words, which = np.unique(v, return_inverse=True)
+        pairs = second.find(first.find(np.zeros_like(words), words)[which], w)
+        discounted = 10 ** second.value(0, pairs, -np.inf)
+        log_backoffs = second.value(1, np.where(w == END, -1, pairs), 0.0)
+        boosts = 10 ** third.value(0, third.find(np.where(v == START, -1, pairs), u), -np.inf)
+        common = _both_common(u, v)
+        boosts[common] /= np.maximum(self.followers[COMMON * u[common] + v[common]], 1)
+
         spared = self.shards.bigram_discount * self.followers[COMMON**2 + v]
         unigram, context_counts = self.probabilities[w], self.counts[v]
         bigram = np.where(context_counts > 0, (discounted + spared * unigram) / np.maximum(context_counts, 1), unigram)

@@ -95,10 +95,10 @@ def test_the_smoothing_is_a_distribution():
         assert sum(plain.probability(*context, word) for word in [*plain.frequent, RARE]) == pytest.approx(1)
 
 
-@pytest.mark.parametrize(("max_words", "shard_tokens"), [(10**6, 3000), (40, 10**6), (0, 500)])
-def test_scores_match_a_plain_model_however_it_is_sharded(spark, tmp_path, max_words, shard_tokens):
+@pytest.mark.parametrize(("max_words", "shard_tokens", "fan_out"), [(10**6, 3000, 3), (40, 10**6, 2), (0, 2000, 99)])
+def test_scores_match_a_plain_model_however_it_is_sharded(spark, tmp_path, max_words, shard_tokens, fan_out):
     training = [*ODD_TEXTS, *(prose(seed, 200) for seed in range(20)), *["hot pair " * 50] * 30, prose(0, 30_000)]
-    TrigramModel.train(documents(spark, enumerate(training)), str(tmp_path), max_words, shard_tokens)
+    TrigramModel.train(documents(spark, enumerate(training)), str(tmp_path), max_words, shard_tokens, fan_out=fan_out)
     model = TrigramModel.load(spark, str(tmp_path))
     plain = PlainModel(training, model.vocabulary.words.to_pylist())
     texts = {**dict(enumerate([*training, prose(99, 500), "never seen"])), None: "Hot pair"}
