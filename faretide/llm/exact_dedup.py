@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from faretide.llm.rows import WHITESPACE
 from faretide.llm.stages import join_groups, store
+from faretide.session import default_settings
 from faretide.sources.scratch import new_folder, scratch_scope
 from faretide.sources.store import Store
 from faretide.sources.tables import as_pattern, escape_glob
@@ -30,6 +31,8 @@ from faretide.streaming.live import LiveFolder
 
 # `variant` is null where the text equals the anchor's. After a digest collision it is the text itself.
 _VERDICTS = "doc_id long, digest string, locator struct<file: string, row: long>, variant string"
+# RocksDB would reserve megabytes of disk for every partition, however little state that has.
+_NO_PREALLOCATION = {"spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false"}
 
 
 def collapse_whitespace(text: Column) -> Column:
@@ -80,7 +83,9 @@ class ExactDedup:
         stamped = logged.withColumn("arrived", F.current_timestamp())
         anchors = stamped.groupBy("digest").agg(F.min(F.struct("arrived", *_precedence())).alias("anchor"))
         updates = logged.unionByName(anchors, allowMissingColumns=True)
-        live.start("anchors", updates.writeStream.outputMode("update").foreachBatch(self._judge)).awaitTermination()
+        with default_settings(self.spark, _NO_PREALLOCATION):
+            judging = live.start("anchors", updates.writeStream.outputMode("update").foreachBatch(self._judge))
+        judging.awaitTermination()
 
     def groups(self) -> DataFrame:
         """One row per document judged so far: doc_id, keep_id, group_size, kept and digest."""
