@@ -175,7 +175,8 @@ class TrigramModel:
         shards = self.scorer.shards
         requests = gather(shards.post.deliver(blocks.select("block", "ids").mapInArrow(shards.requests, PARCELS)))
         answers = requests.mapInArrow(lambda own: scorer.value.answer(own), _ANSWERS)
-        from_tries = answers.groupBy("block").applyInArrow(_add_answers, "block long, text int, score double")
+        # Stored now, so that the shuffle of the requests is freed before that of the rare words begins.
+        from_tries = store(answers.groupBy("block").applyInArrow(_add_answers, "block long, text int, score double"))
 
         rare = blocks.select("block", F.inline("rare")).join(self.word_counts, "word", "left")
         mass, occurrences = F.coalesce("count", F.lit(0)) + PSEUDO_COUNT, F.col("occurrences")

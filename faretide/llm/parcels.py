@@ -5,6 +5,8 @@ A Spark row for every token would take several times the bytes.
 
 from __future__ import annotations
 
+import io
+import struct
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -19,26 +21,40 @@ from faretide.llm.words import run_starts
 PARCELS = "shard int, parcel binary"
 
 _CODEC = "zstd"
+# The number of columns and their length; and for each column its least value, whether it is sorted, and its width.
+_HEADER, _COLUMN_HEADER = struct.Struct("<BI"), struct.Struct("<q?B")
 
 
 def pack(columns: Sequence[np.ndarray]) -> bytes:
-    """Equally long columns of non-negative integers as bytes. Bytes of equal significance are compressed together."""
-    widths = [(int(column.max(initial=0)).bit_length() + 7) // 8 for column in columns]
-    planes = [column.astype("<i8").view(np.uint8).reshape(-1, 8).T[:width] for column, width in zip(columns, widths)]
-    header = len(columns[0]).to_bytes(8, "little") + bytes([len(widths), *widths])
-    return header + pa.compress(np.concatenate(planes).tobytes(), _CODEC, asbytes=True)
+    """Equally long columns of non-negative integers as bytes.
+
+    A sorted column is replaced by its steps. Each column's bytes of equal significance are compressed on their own.
+    """
+    parts = [_HEADER.pack(len(columns), len(columns[0]))]
+    for column in columns:
+        least = int(column.min()) if len(column) else 0
+        steps = np.diff(column, prepend=least)
+        is_sorted = bool((steps >= 0).all())
+        values = np.ascontiguousarray(steps if is_sorted else column - least, "<i8")
+        width = (int(values.max(initial=0)).bit_length() + 7) // 8
+        parts.append(_COLUMN_HEADER.pack(least, is_sorted, width))
+        for plane in values.view(np.uint8).reshape(-1, 8).T[:width]:
+            compressed = pa.compress(plane.tobytes(), _CODEC, asbytes=True)
+            parts += [len(compressed).to_bytes(4, "little"), compressed]
+    return b"".join(parts)
 
 
 def unpack(parcel: bytes) -> np.ndarray:
     """The columns that `pack` was given, as the rows of a matrix."""
-    length, widths = int.from_bytes(parcel[:8], "little"), parcel[9 : 9 + parcel[8]]
-    data = pa.decompress(parcel[9 + len(widths) :], length * sum(widths), _CODEC, asbytes=True)
-    planes = iter(np.frombuffer(data, np.uint8).reshape(sum(widths), length))
-    columns = np.zeros((len(widths), length, 8), np.uint8)
-    for column, width in zip(columns, widths):
-        for place in range(width):
-            column[:, place] = next(planes)
-    return columns.view("<i8")[..., 0]
+    read = io.BytesIO(parcel).read
+    columns = np.zeros(_HEADER.unpack(read(_HEADER.size)), "<i8")
+    for column in columns:
+        least, is_sorted, width = _COLUMN_HEADER.unpack(read(_COLUMN_HEADER.size))
+        for plane in column.view(np.uint8).reshape(-1, 8).T[:width]:
+            compressed = read(int.from_bytes(read(4), "little"))
+            plane[:] = np.frombuffer(pa.decompress(compressed, len(column), _CODEC), np.uint8)
+        column[:] = least + (np.cumsum(column) if is_sorted else column)
+    return columns
 
 
 @dataclass(frozen=True)
