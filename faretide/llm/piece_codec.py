@@ -13,7 +13,6 @@ A text of one chunk has a single state at either end. It goes straight to the th
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -26,7 +25,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faretide.llm.piece_lattice import CONTROL, NORMAL, PieceLattice
+from faretide.llm.piece_lattice import CONTROL, NORMAL, Arc, PieceLattice, Sweep
 from faretide.llm.stages import store
 from faretide.llm.words import cut_bytes, flat_bytes, offsets_of, run_starts
 from faretide.llm.workers import prepare_workers
@@ -112,27 +111,26 @@ class PieceCodec:
 
     def transfer_matrix(self, text: str, begin: int, end: int) -> list[list[float]]:
         """A chunk's matrix, less the weight between its first and last seam, which all paths share."""
-        lattice, seams = self.lattice, self._seams(text, begin, end)
-        entries, exits = lattice.states(text, begin), lattice.states(text, end)
+        entries, exits = self.lattice.states(text, begin), self.lattice.states(text, end)
 
-        def to_exits(state: tuple[int, int]) -> np.ndarray:
-            paths = lattice.best_paths(text, state, end)
-            return np.array([paths[exit_][0] if exit_ in paths else -math.inf for exit_ in exits])
+        def weights(entries: list[Arc], exits: list[Arc]) -> np.ndarray:
+            return np.transpose(list(map(Sweep.between(self.lattice, text, entries, exits).weights_to, exits)))
 
-        if not seams:
-            return [to_exits(entry).tolist() for entry in entries]
-        to_seam = [lattice.best_path(text, entry, seams[0])[0] for entry in entries]
-        return np.add.outer(to_seam, to_exits((seams[-1], seams[-1]))).tolist()
+        if seams := self._seams(text, begin, end):
+            return max_plus(weights(entries, seams[:1]), weights(seams[1:], exits)).tolist()
+        return weights(entries, exits).tolist()
 
     def backtrace(self, text: str, begin: int, end: int, entry: int, exit_: int) -> bytes:
         """The ids of the pieces that start in a chunk, on the best path between two of its states."""
-        lattice, seams = self.lattice, self._seams(text, begin, end)
-        state, ids = lattice.states(text, begin)[entry], b""
-        if seams:
-            ids = lattice.backtrace(lattice.best_path(text, state, seams[0]))
-            ids += lattice.between_seams([text[seams[0] : seams[-1]]])[0].as_py()
-            state = seams[-1], seams[-1]
-        return ids + lattice.backtrace(lattice.best_paths(text, state, end)[lattice.states(text, end)[exit_]])
+        first, last = self.lattice.states(text, begin)[entry], self.lattice.states(text, end)[exit_]
+
+        def path(first: Arc, last: Arc) -> bytes:
+            return Sweep.between(self.lattice, text, [first], [last]).backtrace(last)[0].as_py()
+
+        if seams := self._seams(text, begin, end):
+            middle = self.lattice.between_seams([text[seams[0][0] : seams[1][0]]])[0].as_py()
+            return path(first, seams[0]) + middle + path(seams[1], last)
+        return path(first, last)
 
     def texts_of(self, id_lists: pa.Array) -> pa.Array:
         """`decode` for one batch."""
@@ -153,10 +151,10 @@ class PieceCodec:
             surfaces += [piece.replace(_SPACE_MARK, " ").encode() if kind == NORMAL else leading, leading]
         return pa.array(surfaces, pa.large_binary())
 
-    def _seams(self, text: str, begin: int, end: int) -> list[int]:
-        """The first and the last seam of a chunk, if it has any."""
+    def _seams(self, text: str, begin: int, end: int) -> list[Arc]:
+        """The states of the first and the last seam of a chunk, if it has any."""
         seams = begin + np.flatnonzero(self.lattice.seams(text)[begin : end + 1])
-        return seams[[0, -1]].tolist() if len(seams) else []
+        return [(seam, seam) for seam in seams[[0, -1]].tolist()] if len(seams) else []
 
     def _fuse_unknowns(self, ids: Column) -> Column:
         """A model without byte pieces gives a run of unknown characters a single id."""

@@ -4,7 +4,7 @@ An arc is a stretch of the text that is a piece, or one unknown character. Paths
 max-plus semiring. In a unigram model an arc weighs its piece's score. A BPE model has no such scores, but
 its encoding is the only path on which every two neighbours would also come out of merging just their own
 characters (Berglund and van der Merwe, 2023); so a step weighs 0 where that holds, and minus infinity
-elsewhere.
+elsewhere. Either way, only one path to each position is worth extending.
 
 A path crosses a position inside some arc. Those arcs are the position's states. At a seam, which no
 piece spans, there is a single state, and what lies between two seams has a best path of its own.
@@ -14,11 +14,8 @@ from __future__ import annotations
 
 import math
 import struct
-from array import array
-from collections import defaultdict
-from collections.abc import Iterator
-from functools import cached_property, lru_cache
-from operator import itemgetter
+from collections.abc import Iterator, Sequence
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -31,11 +28,13 @@ NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 UNIGRAM, BPE = 1, 2
 # How much worse than the worst piece a unigram model scores an unknown character.
 _UNKNOWN_PENALTY = 10.0
-_PAIR_SLOTS = 1 << 22
+# The sizes of the hash tables of character pairs and of piece pairs.
+_PAIR_SLOTS, _STEP_SLOTS = 1 << 22, 1_048_573
+_CODE_POINT_BITS = 21
+_WORDS_PER_SWEEP = 10_000
 
-# An arc is its start and end. A path is its weight, its last piece and the path before that.
+# An arc is its start and end in a text.
 Arc = tuple[int, int]
-Path = tuple[float, str, "Path | None"]
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -51,8 +50,12 @@ def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
         yield field, bytes(next(data) for _ in range(value)) if kind else value
 
 
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+
+
 def _pair_slots(text: str) -> np.ndarray:
-    points = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    points = _code_points(text)
     return (points[:-1] * np.uint32(40_503) + points[1:]) % np.uint32(_PAIR_SLOTS)
 
 
@@ -71,8 +74,6 @@ class PieceLattice:
 
         self._ids = {self.pieces[n]: n for n in np.flatnonzero(self.kinds == NORMAL).tolist()}
         self._scores = {p: struct.unpack("<f", entries[n].get(2, bytes(4)))[0] for p, n in self._ids.items()}
-        self._unknown_score = min(self._scores.values()) - _UNKNOWN_PENALTY
-        self._prefixes = {piece[:end] for piece in self._ids for end in range(1, len(piece))}
         self.longest = max(map(len, self._ids))
         self.unknown_id = int(np.flatnonzero(self.kinds == UNKNOWN)[0])
         self.byte_ids = {int(self.pieces[n][3:5], 16): n for n in np.flatnonzero(self.kinds == BYTE).tolist()}
@@ -92,42 +93,42 @@ class PieceLattice:
         """The arcs in which a path can reach a position. They depend on `longest` characters to either side."""
         if position in (0, len(text)) or self.seams(text[position - 1 : position + 1])[1]:
             return [(position, position)]
-        starts = range(max(position - self.longest, 0), position)
-        arcs = ((start, start + len(piece)) for start in starts for piece in self._pieces_at(text, start))
+        origin = max(position - self.longest, 0)
+        found = np.argwhere(self.arcs(text[origin : position + self.longest])[: position - origin] >= 0).tolist()
+        arcs = ((origin + start, origin + start + extra + 1) for start, extra in found)
         return [arc for arc in arcs if arc[1] >= position]
 
-    def best_paths(self, text: str, state: Arc, stop: int) -> dict[Arc, Path]:
-        """The best path from `state` to each arc that reaches the position `stop`."""
-        step, ending = self._step, defaultdict(list)
-        ending[state[1]].append((0.0, text[state[0] : state[1]], None))
-        for start in range(state[1], stop):
-            arrivals = ending.pop(start, None)
-            for piece in self._pieces_at(text, start) if arrivals else ():
-                best, before = -math.inf, None
-                for path in arrivals:
-                    if (weight := path[0] + step(path[1], piece)) > best:
-                        best, before = weight, path
-                if before:
-                    ending[start + len(piece)].append((best, piece, before))
-        return {(end - len(path[1]), end): path for end, paths in ending.items() for path in paths}
-
-    def best_path(self, text: str, state: Arc, seam: int) -> Path:
-        """The best path from `state` to a seam."""
-        return max(self.best_paths(text, state, seam).values(), key=itemgetter(0), default=(-math.inf, "", None))
-
-    def backtrace(self, path: Path) -> bytes:
-        """The ids along a path after its first state, as 32-bit integers. Unknown characters may become bytes."""
-        ids = array("i")
-        while path[2]:
-            _, piece, path = path
-            if piece in self._ids or not self.byte_ids:
-                ids.append(self._ids.get(piece, self.unknown_id))
-            else:
-                ids.extend(self.byte_ids[byte] for byte in reversed(piece.encode()))
-        return ids[::-1].tobytes()
+    def arcs(self, text: str) -> np.ndarray:
+        """For each position, the ids of the pieces of 1, 2 and more characters that start there; -1 for none."""
+        edges, piece_of_edge = self._trie
+        points = _code_points(text)
+        table = np.full((len(points), self.longest), -1, np.int32)
+        starts, nodes = np.arange(len(points)), np.zeros(len(points), np.int64)
+        for extra in range(self.longest):
+            inside = np.searchsorted(starts, len(points) - extra)
+            starts, wanted = starts[:inside], nodes[:inside] << _CODE_POINT_BITS | points[starts[:inside] + extra]
+            edge = np.searchsorted(edges, wanted, "right") - 1
+            starts, edge = starts[edges[edge] == wanted], edge[edges[edge] == wanted]
+            table[starts, extra], nodes = piece_of_edge[edge], edge + 1
+        table[table[:, 0] < 0, 0] = self.unknown_id
+        return table
+
+    def step_weights(self, before: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+        """The weight of each piece after another. At a seam, the unknown piece stands for what came before."""
+        if self._method == UNIGRAM:
+            return self._unigram_scores[pieces]
+        known_pairs, known_weights = self._steps
+        pairs = before.astype(np.int64) * len(self.pieces) + pieces
+        weights, missing = known_weights[pairs % _STEP_SLOTS], known_pairs[pairs % _STEP_SLOTS] != pairs
+        if missing.any():
+            new, which = np.unique(pairs[missing], return_inverse=True)
+            new_weights = np.array([self._merge_weight(*divmod(pair, len(self.pieces))) for pair in new.tolist()])
+            known_pairs[new % _STEP_SLOTS], known_weights[new % _STEP_SLOTS] = new, new_weights
+            weights[missing] = new_weights[which]
+        return weights
 
     def between_seams(self, texts: list[str]) -> pa.Array:
-        """The `backtrace` of each text's best path, for texts that begin and end at seams.
+        """The ids of each text's best path, as 32-bit integers, for texts that begin and end at seams.
 
         Equal stretches between seams, mostly words, have equal best paths, so each is searched once.
         """
@@ -142,7 +143,13 @@ class PieceLattice:
 
     @cached_property
     def _memo(self) -> WordMemo:
-        return WordMemo(lambda words: (self.backtrace(self.best_path(word, (0, 0), len(word))) for word in words))
+        return WordMemo(self._encode_words, capacity=300_000)
+
+    def _encode_words(self, words: Sequence[str]) -> Iterator[bytes]:
+        for first in range(0, len(words), _WORDS_PER_SWEEP):
+            some = words[first : first + _WORDS_PER_SWEEP]
+            seams = offsets_of(np.fromiter(map(len, some), np.int64))
+            yield from Sweep(self, "".join(some), seams[:-1], seams[:-1], seams[1:]).backtrace().to_numpy(False)
 
     @cached_property
     def _inside_a_piece(self) -> np.ndarray:
@@ -152,22 +159,31 @@ class PieceLattice:
         table[_pair_slots("".join(pairs))[::2]] = True
         return table
 
-    def _pieces_at(self, text: str, start: int) -> list[str]:
-        pieces, piece, end = [text[start]], text[start], start + 1
-        while piece in self._prefixes and end < len(text):
-            end += 1
-            if (piece := text[start:end]) in self._ids:
-                pieces.append(piece)
-        return pieces
+    @cached_property
+    def _trie(self) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted edges, each a parent node and a code point, and the piece that each completes.
+
+        The root is node 0, and edge n leads to node n + 1.
+        """
+        prefixes = sorted({piece[:end] for piece in self._ids for end in range(len(piece) + 1)})
+        nodes = {prefix: node for node, prefix in enumerate(sorted(prefixes, key=len))}
+        edges = [nodes[prefix[:-1]] << _CODE_POINT_BITS | ord(prefix[-1]) for prefix in nodes if prefix]
+        return np.array(edges), np.array([self._ids.get(prefix, -1) for prefix in nodes if prefix])
 
     @cached_property
-    def _step(self):
-        """The weight of a piece that follows another."""
-        if self._method == UNIGRAM:
-            return lambda _, piece: self._scores.get(piece, self._unknown_score)
-        return lru_cache(1 << 18)(self._merge_weight)
+    def _unigram_scores(self) -> np.ndarray:
+        unknown = min(self._scores.values()) - _UNKNOWN_PENALTY
+        return np.array([self._scores.get(piece, unknown) for piece in self.pieces])
+
+    @cached_property
+    def _steps(self) -> tuple[np.ndarray, np.ndarray]:
+        """A cache of piece pairs and their weights, in which a newer pair takes the slot of an older one."""
+        return np.full(_STEP_SLOTS, -1), np.zeros(_STEP_SLOTS, np.float32)
 
-    def _merge_weight(self, left: str, right: str) -> float:
+    def _merge_weight(self, before: int, piece: int) -> float:
+        if piece == self.unknown_id:
+            return 0.0
+        left, right = "" if before == self.unknown_id else self.pieces[before], self.pieces[piece]
         parts, score = list(left + right), self._scores.get
         while len(parts) > 1:
             scores = [score(one + other, -math.inf) for one, other in zip(parts, parts[1:])]
@@ -176,3 +192,82 @@ class PieceLattice:
             place = scores.index(best)
             parts[place] += parts.pop(place + 1)
         return 0.0 if parts == ([left, right] if left else [right]) else -math.inf
+
+
+class Sweep:
+    """The best paths of many searches in one text, which advance together, a position at a time.
+
+    Each search enters through the arc from its `origin` to its `entered`, and runs up to its `end`.
+    """
+
+    def __init__(self, lattice: PieceLattice, text: str, origins: np.ndarray, entered: np.ndarray, ends: np.ndarray):
+        self._lattice, self._text = lattice, text
+        self._arcs, needed = np.empty((len(text), lattice.longest), np.int32), slice(origins.min(), ends.max())
+        self._arcs[needed] = lattice.arcs(text[needed])
+        self._origins, self._entered, self._ends = origins, entered, ends
+        # Each search has a cell for every position from `entered` to `end`, with the best path's weight and last arc.
+        cells = offsets_of(ends - entered + 1)
+        self._first_cell, self._weight = cells[:-1], np.full(cells[-1], -np.inf)
+        self._piece, self._length = np.full(cells[-1], lattice.unknown_id, np.int32), np.zeros(cells[-1], np.int16)
+        self._weight[self._first_cell] = 0
+        inside = origins < entered
+        self._piece[self._first_cell[inside]] = self._arcs[origins[inside], (entered - origins - 1)[inside]]
+
+        running, spans = np.arange(len(ends)), ends - entered
+        for step in range(spans.max(initial=0)):
+            running = running[spans[running] > step]
+            reached = running[self._weight[self._first_cell[running] + step] > -np.inf]
+            row, extra = np.nonzero(self._arcs[entered[reached] + step] >= 0)
+            fits = step + extra < spans[reached[row]]
+            searches, extra = reached[row[fits]], extra[fits]
+            source, pieces = self._first_cell[searches] + step, self._arcs[entered[searches] + step, extra]
+            weights, target = self._extended(source, pieces), source + extra + 1
+            better = weights > self._weight[target]
+            target = target[better]
+            self._weight[target], self._piece[target] = weights[better], pieces[better]
+            self._length[target] = extra[better] + 1
+
+    @classmethod
+    def between(cls, lattice: PieceLattice, text: str, entries: Sequence[Arc], exits: Sequence[Arc]) -> Sweep:
+        """One search from each entry, far enough for all exits."""
+        return cls(lattice, text, *np.array(entries).T, np.full(len(entries), max(end for _, end in exits)))
+
+    def weights_to(self, arc: Arc) -> np.ndarray:
+        """For each search, the weight of its best path that ends in an arc, or at a seam."""
+        start, end = arc
+        cells = self._first_cell + np.maximum(start - self._entered, 0)
+        weights = self._weight[cells]
+        if start < end:
+            weights = self._extended(cells, np.full(len(cells), self._arcs[start, end - start - 1]))
+        is_entry = (self._origins == start) & (self._entered == end)
+        return np.select([is_entry, start >= self._entered], [0.0, weights], -np.inf)
+
+    def backtrace(self, last_arc: Arc = (0, 0)) -> pa.Array:
+        """For each search, the ids of its best path after its entry, as 32-bit integers.
+
+        The paths end in `last_arc` if that is not empty. Unknown characters become bytes if the model has those.
+        """
+        start, end = last_arc
+        cursors, first = self._first_cell + self._ends - self._entered, self._first_cell
+        if start < end:
+            self._piece[cursors], self._length[cursors] = self._arcs[start, end - start - 1], end - start
+        on_path = np.zeros(len(self._piece), bool)
+        while (going := cursors > first).any():
+            cursors, first = cursors[going], first[going]
+            on_path[cursors] = True
+            cursors = cursors - self._length[cursors]
+
+        cells = np.flatnonzero(on_path)
+        ids, widths = self._piece[cells], np.ones(len(cells), np.int64)
+        if self._lattice.byte_ids:
+            unknown = np.flatnonzero(ids == self._lattice.unknown_id)
+            searches = np.searchsorted(self._first_cell, cells[unknown]) - 1
+            positions = cells[unknown] - self._first_cell[searches] + self._entered[searches] - 1
+            spelt = [self._text[position].encode() for position in positions.tolist()]
+            widths[unknown] = list(map(len, spelt))
+            ids = np.repeat(ids, widths)
+            ids[ids == self._lattice.unknown_id] = [self._lattice.byte_ids[byte] for byte in b"".join(spelt)]
+        return cut_bytes(ids, 4 * offsets_of(widths)[np.append(np.searchsorted(cells, self._first_cell), len(cells))])
+
+    def _extended(self, cells: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+        return self._weight[cells] + self._lattice.step_weights(self._piece[cells], pieces)
