@@ -63,33 +63,41 @@ class SimHash:
 
         Repeated rows are each returned. A component in which every id is null has the id null.
         """
-        ids = id_of("document").alias("doc_id"), "fingerprint", id_of("root").alias("component_id")
-        return self._roots(docs).select(*ids)
+        prints = store(self._prints(docs))
+        classes = _classes(prints)
+        members = join_groups(prints, self._with_roots(classes), ["fingerprint"], "document", sizes=classes)
+        return members.select(id_of("document").alias("doc_id"), "fingerprint", id_of("root").alias("component_id"))
 
     def drop_near_duplicates(self, docs: DataFrame) -> DataFrame:
-        """Of each component the one row with the smallest id, with all its columns.
+        """Of each component the one row with the smallest id, with all its columns. The texts are shuffled once.
 
         Of rows that are equal in id and text, the choice is arbitrary but the same on every run.
         """
         key, rank = unused_name(docs, "document"), unused_name(docs, "rank")
-        keepers = store(self._roots(docs).where("document = root").select(F.col("document").alias(key)))
+        rooted = self._with_roots(_classes(self._prints(docs)))
+        keepers = store(rooted.where("node = root").select(F.col("node").alias(key)))
+        # With keys of the very same type, the join reuses the partitions and the order of the ranking.
+        keyed = docs.withColumn(key, row_key().cast(keepers.schema[key].dataType))
         tie_break = F.xxhash64(F.struct("*").dropFields("text").cast("string"))
-        distinct = top_per_key(docs.withColumn(key, row_key()), [key], [tie_break], 1, rank)
-        return distinct.join(keepers, key, "left_semi").drop(key, rank)
+        # Spark would move a semi join ahead of the ranking, which thins out repeated rows before the shuffle.
+        return top_per_key(keyed, [key], [tie_break], 1, rank).join(keepers.hint("merge"), key).drop(key, rank)
 
-    def _roots(self, docs: DataFrame) -> DataFrame:
-        """Each row's `document` key and fingerprint, and the `root`: the least key of its component."""
+    def _prints(self, docs: DataFrame) -> DataFrame:
+        """Each row's `document` key and its `fingerprint`."""
         prepare_workers(docs.sparkSession)
 
         @F.arrow_udf("long")
         def fingerprint(texts: pa.Array) -> pa.Array:
             return self.fingerprints(texts)
 
-        prints = store(docs.select(row_key().alias("document"), fingerprint("text").alias("fingerprint")))
-        # However many documents share a fingerprint, only the first of them is searched for.
-        classes = store(
-            prints.groupBy("fingerprint").agg(F.min("document").alias("node"), F.count("*").alias("group_size"))
-        )
+        return docs.select(row_key().alias("document"), fingerprint("text").alias("fingerprint"))
+
+    def _with_roots(self, classes: DataFrame) -> DataFrame:
+        """Add each class's `root`: the least document key of its component."""
         rooted = classes.join(connected_components(self.search.links(classes)), "node", "left")
-        members = join_groups(prints, rooted, ["fingerprint"], "document", sizes=classes)
-        return members.select("document", "fingerprint", F.coalesce("root", "node").alias("root"))
+        return rooted.withColumn("root", F.coalesce("root", "node"))
+
+
+def _classes(prints: DataFrame) -> DataFrame:
+    """One row per fingerprint. However many documents share it, only the first of them, its `node`, is searched for."""
+    return store(prints.groupBy("fingerprint").agg(F.min("document").alias("node"), F.count("*").alias("group_size")))

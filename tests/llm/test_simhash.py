@@ -1,5 +1,6 @@
 """Fingerprints, the pigeonring search and connected components, each against brute force."""
 
+import re
 from collections import Counter
 from itertools import combinations
 from random import Random
@@ -12,6 +13,7 @@ from faretide.llm import queries
 from faretide.llm.components import connected_components
 from faretide.llm.pigeonring import Pigeonring, chain_masks
 from faretide.llm.simhash import SimHash
+from faretide.llm.stages import store
 from faretide.sources.scratch import inline_table
 from tests.llm.support import ODD_TEXTS, ascii_lower, documents, prose, sql_rows, with_clashing_columns, words_of
 from tests.support import rows
@@ -76,6 +78,13 @@ def test_one_row_of_each_group_stays(spark):
     assert Counter(rows(kept, "doc_id", "rank")) == Counter((doc_id, "rank") for doc_id in [4, 8, None, 6, 6])
 
 
+def test_texts_are_shuffled_once_and_only_after_repeated_rows_are_thinned_out(spark, capsys):
+    SimHash().drop_near_duplicates(store(documents(spark, [(1, "one"), (1, "one"), (2, "two")]))).explain()
+    steps = re.findall(r"SortMergeJoin|Exchange|Partial|FileScan", capsys.readouterr().out)
+    texts, keepers = ["Exchange", "Partial", "FileScan"], ["Exchange", "FileScan"]
+    assert steps == ["SortMergeJoin", *texts, *keepers]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert rows(SimHash().drop_near_duplicates(documents(spark, []))) == []
 
