@@ -16,6 +16,8 @@ from faretide.sources.store import Commit, Store
 
 UPSERT = "upsert"
 _PART = "part"
+# `fold` rewrites stored rows only along with later changes of at least this share of their size.
+_WORTH_REWRITING = 0.5
 
 
 @dataclass(frozen=True)
@@ -47,14 +49,26 @@ class KeyedTable:
             self.version().with_overlay(commit, rows).save(commit)
         return commit.read("changes", self.schema)
 
-    def compact(self, min_upserts: int = 1) -> None:
-        """Rewrite the parts that upserts have touched, if at least `min_upserts` have piled up."""
-        now = self.version()
-        if len(now.overlays) >= min_upserts:
+    def compact(self) -> None:
+        """Rewrite the parts that upserts have touched, so that no overlay is left."""
+        if self.version().overlays:
             with self.store.commit("compact") as commit:
-                untouched = {part: holder for part, holder in now.parts.items() if part not in now.touched}
-                changed = now.read(parts=now.touched.__contains__)
-                Version(self, untouched).with_parts(commit, changed).save(commit)
+                self.version().compacted(commit).save(commit)
+
+    def fold(self, max_overlays: int) -> None:
+        """Once `max_overlays` have piled up, merge the newest ones, at a cost in proportion to what has changed.
+
+        Going back in time, each overlay joins in unless it is much larger than all later ones together. The
+        touched parts come last. A row is thus rewritten a logarithmic number of times, even if every upsert
+        touches every part.
+        """
+        if len(self.version().overlays) >= max_overlays:
+            with self.store.commit("fold") as commit:
+                now = self.version()
+                sizes = now.layer_sizes()
+                too_large = (n for n in range(2, len(sizes)) if sum(sizes[:n]) < _WORTH_REWRITING * sizes[n])
+                newest = next(too_large, None)
+                (now.folded(commit, newest) if newest else now.compacted(commit)).save(commit)
 
     def parts_of(self, rows: DataFrame) -> set[str]:
         """The parts that some rows belong to."""
@@ -82,8 +96,7 @@ class Version:
         settled = only(self._scan(set(filter(parts, self.parts)) - touched))
         if not touched:
             return settled
-        changes = (self.table.store.named(name).read("changes", self.table.schema) for name in self.overlays)
-        versions = only(reduce(DataFrame.unionByName, (c.withColumn("_age", F.lit(-n)) for n, c in enumerate(changes))))
+        versions = only(self._changes(self.overlays))
         newest = first_per_key(versions, keys, ["_age"]) if len(self.overlays) > 1 else versions
         changed = newest.drop("_age").where(self.table.part.cast("string").isin(touched))
         unchanged = only(self._scan(touched & set(self.parts))).join(versions.select(*keys), keys, "left_anti")
@@ -103,11 +116,35 @@ class Version:
         touched = {*self.touched, *vacated, *self.table.parts_of(commit.write("changes", rows))}
         return replace(self, overlays=[*self.overlays, commit.name], touched=sorted(touched))
 
+    def compacted(self, commit: Commit) -> Version:
+        """Write the touched parts, with all their changes, into a commit."""
+        untouched = {part: holder for part, holder in self.parts.items() if part not in self.touched}
+        return Version(self.table, untouched).with_parts(commit, self.read(parts=self.touched.__contains__))
+
+    def folded(self, commit: Commit, newest: int) -> Version:
+        """Write that many of the newest overlays into a commit as a single one."""
+        changes = self._changes(self.overlays[-newest:])
+        commit.write("changes", first_per_key(changes, self.table.keys, ["_age"]).drop("_age"))
+        return replace(self, overlays=[*self.overlays[:-newest], commit.name])
+
+    def layer_sizes(self) -> list[int]:
+        """The stored bytes of each overlay, newest first, and then those of all touched parts together."""
+        store = self.table.store
+        overlays = ([f"{store.path}/{name}/changes"] for name in reversed(self.overlays))
+        layers = [*overlays, self._folders(set(self.touched) & set(self.parts))]
+        return [sum(SharedPath(store.spark, folder).size() for folder in layer) for layer in layers]
+
     def save(self, commit: Commit) -> None:
         """Make this the version that the commit publishes."""
         commit.write_note("layout", {"parts": self.parts, "overlays": self.overlays, "touched": self.touched})
 
+    def _changes(self, overlays: Sequence[str]) -> DataFrame:
+        changes = (self.table.store.named(name).read("changes", self.table.schema) for name in overlays)
+        return reduce(DataFrame.unionByName, (rows.withColumn("_age", F.lit(-n)) for n, rows in enumerate(changes)))
+
+    def _folders(self, parts: set[str]) -> list[str]:
+        return [f"{self.table.store.path}/{self.parts[part]}/rows/{_PART}={part}" for part in sorted(parts)]
+
     def _scan(self, parts: set[str]) -> DataFrame:
-        store, schema = self.table.store, self.table.schema
-        folders = [f"{store.path}/{self.parts[part]}/rows/{_PART}={part}" for part in sorted(parts)]
+        store, schema, folders = self.table.store, self.table.schema, self._folders(parts)
         return store.spark.read.schema(schema).parquet(*folders) if folders else inline_table(store.spark, [], schema)

@@ -67,7 +67,7 @@ def churn_alerts(live: LiveFolder, raw: DataFrame, min_cancels: int = AT_RISK_CA
                 lambda rows: attach(rows, riders, ["rider_id"], "left_semi"), cancels.parts_of(riders).__contains__
             )
             alerts.upsert(_alerts_from(materialize(their_cancels), min_cancels))
-        alerts.compact(live.compact_every)
+        alerts.fold(live.max_overlays)
 
     return LiveTable(live.upsert("surge_cancels", stream, keys, then=revise_alerts).queries, alerts.read)
 

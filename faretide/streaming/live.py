@@ -60,13 +60,14 @@ class LiveFolder:
     """Where streams keep their tables and checkpoints, and how they are triggered.
 
     With an `interval` such as "1 minute" the streams run until stopped. Without one they work off
-    the input that is there and end, which suits a scheduler.
+    the input that is there and end, which suits a scheduler. A table's batches are merged whenever a
+    reader would have to lay `max_overlays` of them over each other.
     """
 
     spark: SparkSession
     warehouse: str
     interval: str | None = None
-    compact_every: int = 50
+    max_overlays: int = 50
 
     def table(self, name: str, keys: Sequence[str], schema: StructType) -> KeyedTable:
         """A table that is kept by upserts. It is stored by date if a key is a time, else by a hash of the first key."""
@@ -89,7 +90,7 @@ class LiveFolder:
 
         def store_batch(changed: DataFrame, _batch_id: int) -> None:
             stored = table.upsert(changed)
-            table.compact(self.compact_every)
+            table.fold(self.max_overlays)
             if then:
                 then(stored)
 

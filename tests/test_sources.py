@@ -130,11 +130,52 @@ def test_a_keyed_table_shows_the_newest_row_before_and_after_compaction(spark, w
     assert rows(table.read()) == []
     for changes in [{"a": 1, "b": 1}, {"b": 2, "c": 2}, {}, {"a": None}, {"a": 5, "": 5}]:
         table.upsert(inline_table(spark, changes.items(), schema))
-        table.compact(min_upserts=3)
+        table.fold(max_overlays=3)
         expected |= changes
         assert_same_rows(rows(table.read()), list(expected.items()))
         assert rows(table.version().read(lambda versions: versions.where("k = 'a'"))) == [("a", expected["a"])]
-    assert [commit.label for commit in table.store.commits()].count("compact") == 1
+    assert [commit.label for commit in table.store.commits()].count("fold") == 1
+
+
+def test_changes_to_every_part_rewrite_the_table_only_once_they_are_large(spark, warehouse):
+    table = KeyedTable(Store(spark, warehouse), ["id"], "id long, batch int, filler string", F.col("id") % 4)
+    expected = {}
+
+    def upsert(batch, keys):
+        filler = F.sha2(F.concat_ws("/", "id", F.lit(batch)), 256)
+        table.upsert(spark.range(keys.start, keys.stop).withColumns({"batch": F.lit(batch), "filler": filler}))
+        table.fold(max_overlays=3)
+        expected.update(dict.fromkeys(keys, batch))
+        assert len(table.version().overlays) < 3
+
+    upsert(0, range(20_000))
+    table.compact()
+    settled = table.version().parts
+    upsert(1, range(4_000))
+    [middling] = table.version().overlays
+    for batch in range(2, 6):
+        upsert(batch, range(4 * batch, 4 * batch + 8))
+    assert (table.version().parts, table.version().overlays[0]) == (settled, middling)
+    assert sorted(rows(table.read(), "id", "batch")) == sorted(expected.items())
+
+    upsert(6, range(15_000, 25_000))
+    assert not table.version().overlays and set(table.version().parts.values()) == {table.store.latest().name}
+    assert sorted(rows(table.read(), "id", "batch")) == sorted(expected.items())
+
+
+def test_compaction_keeps_an_upsert_that_lands_just_before_it_begins(spark, warehouse, monkeypatch):
+    schema = "day int, v int"
+    table = KeyedTable(Store(spark, warehouse), ["day"], schema, F.col("day"))
+    table.upsert(inline_table(spark, [(1, 1)], schema))
+
+    def commit_after_another_writer(store, label):
+        monkeypatch.undo()
+        table.upsert(inline_table(spark, [(2, 2)], schema))
+        return store.commit(label)
+
+    monkeypatch.setattr(Store, "commit", commit_after_another_writer)
+    table.compact()
+    assert sorted(rows(table.read())) == [(1, 1), (2, 2)]
 
 
 def test_any_short_mix_of_special_characters_survives_a_csv_round_trip(spark, warehouse):

@@ -17,7 +17,7 @@ class Feeds:
 
     def __init__(self, spark, folder, interval=None):
         self.spark, self.folder, self.deliveries = spark, folder, 0
-        self.live = LiveFolder(spark, str(folder / "warehouse"), interval, compact_every=2)
+        self.live = LiveFolder(spark, str(folder / "warehouse"), interval, max_overlays=2)
 
     def deliver(self, table, records):
         self.deliveries += 1
