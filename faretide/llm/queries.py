@@ -22,6 +22,7 @@ from faretide.llm.token_pieces import TokenEncoder, token_pieces
 from faretide.llm.url_filter import UrlFilter, url_path
 from faretide.llm.warc import WarcWriter, read_archive, resolve_revisits
 from faretide.llm.warc_records import REVISIT
+from faretide.operators.joins import attach
 from faretide.sources.scratch import inline_table, new_folder
 
 NEAR_DUPLICATES = SimHash(shingle_words=3, search=Pigeonring(max_distance=2))
@@ -121,13 +122,14 @@ def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's verdict under the URL policy or, where no rule fits, by its host's reputation.
 
     A page whose path ends in a number shows the document with that id. It counts as bad if that
-    document is labelled as of low quality or as toxic.
+    document is labelled as of low quality or as toxic. Any number of pages may show one document,
+    and a label without an id fits no page.
     """
     pages = _table(spark, data_dir, "pages").select("page_id", "url")
     shown = F.regexp_extract(url_path(F.col("url")), r"/([0-9]+)(?:/|\.html?)?\z", 1).try_cast("long")
     bad = (F.col("quality") == 0) | (F.col("toxic") == 1)
-    labels = _table(spark, data_dir, "labels").select("doc_id", bad.alias("bad"))
-    outcomes = pages.select("url", shown.alias("doc_id")).join(labels, "doc_id")
+    labels = _table(spark, data_dir, "labels").select("doc_id", bad.alias("bad")).dropna(subset="doc_id")
+    outcomes = attach(pages.select("url", shown.alias("doc_id")), labels, ["doc_id"], "inner")
     rules = inline_table(spark, URL_RULES, "verdict string, host string, path string")
     return UrlFilter().judge(pages, rules, outcomes)
 

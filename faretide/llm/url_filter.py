@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faretide.llm.stages import join_groups, store
+from faretide.operators.joins import attach
 
 # Common public suffixes of two labels. Any other host's suffix is its last label.
 TWO_LABEL_SUFFIXES = (
@@ -182,5 +183,6 @@ def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
     name = F.concat("ending", "path")
     rule = F.struct(F.length(name).alias("length"), "verdict", name.alias("name"), "path")
     by_ending = store(rules.groupBy("ending").agg(F.collect_list(rule).alias("rules")))
-    fitting = hosts.select("host", F.explode(endings).alias("ending")).join(by_ending, "ending")
+    # Most hosts share a few endings, such as `com`, and a block list may be too long to broadcast.
+    fitting = attach(hosts.select("host", F.explode(endings).alias("ending")), by_ending, ["ending"], "inner")
     return fitting.groupBy("host").agg(F.flatten(F.collect_list("rules")).alias("rules"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from faretide.llm import queries
 from faretide.llm.url_filter import UrlFilter, prior_strength
+from faretide.operators import joins
 from faretide.sources.scratch import inline_table
 from tests.llm.support import sql_rows, with_clashing_columns
 from tests.support import assert_same_rows, physical_plan, rows
@@ -75,6 +76,21 @@ def test_an_empty_table_stays_empty(spark):
     assert rows(judge(spark, [], rules=[])) == []
 
 
+def test_hot_documents_and_endings_meet_labels_and_rules_too_large_to_broadcast(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "HOT_KEYS", 10)
+    # These addresses are made up for the test. A third of the pages show the one bad document.
+    cases = [("http://spam.org/0", "block")] * 100 + [("http://plain.net/about", "allow")] * 100
+    cases += [(f"http://h{n}.net/en/{n}", "allow") for n in range(1, 50)] + [("http://example.com/en/1", "block")]
+    cases += [(f"http://h{n}.net/es/{n}", "block") for n in range(1, 51)]
+    pages = inline_table(spark, [(n, url) for n, (url, _) in enumerate(cases)], "page_id long, url string")
+    labels = [(None, 0, 1), *((n, int(n > 0), 0) for n in range(51))]
+    pages.write.parquet(str(tmp_path / "pages.parquet"))
+    inline_table(spark, labels, "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    found = rows(queries.url_filter(spark, str(tmp_path)), "page_id", "verdict")
+    assert_same_rows(found, [(n, verdict) for n, (_, verdict) in enumerate(cases)])
+
+
 def test_the_query_applies_the_policy_without_python(spark, corpus_dir):
     result = queries.url_filter(spark, corpus_dir)
     urls = dict(sql_rows("SELECT page_id, url FROM pages", corpus_dir))
