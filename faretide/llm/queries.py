@@ -17,12 +17,11 @@ from faretide.llm.piece_codec import PieceCodec
 from faretide.llm.pigeonring import Pigeonring
 from faretide.llm.quality import judge_quality
 from faretide.llm.simhash import SimHash
-from faretide.llm.stages import store
+from faretide.llm.stages import join_groups, store
 from faretide.llm.token_pieces import TokenEncoder, token_pieces
 from faretide.llm.url_filter import UrlFilter, url_path
 from faretide.llm.warc import WarcWriter, read_archive, resolve_revisits
 from faretide.llm.warc_records import REVISIT
-from faretide.operators.joins import attach
 from faretide.sources.scratch import inline_table, new_folder
 
 NEAR_DUPLICATES = SimHash(shingle_words=3, search=Pigeonring(max_distance=2))
@@ -128,8 +127,12 @@ def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = _table(spark, data_dir, "pages").select("page_id", "url")
     shown = F.regexp_extract(url_path(F.col("url")), r"/([0-9]+)(?:/|\.html?)?\z", 1).try_cast("long")
     bad = (F.col("quality") == 0) | (F.col("toxic") == 1)
-    labels = _table(spark, data_dir, "labels").select("doc_id", bad.alias("bad")).dropna(subset="doc_id")
-    outcomes = attach(pages.select("url", shown.alias("doc_id")), labels, ["doc_id"], "inner")
+    labels = _table(spark, data_dir, "labels").select("doc_id", bad.alias("bad"))
+    showing = pages.withColumn("doc_id", shown).dropna(subset="doc_id")
+    sizes = store(showing.groupBy("doc_id").agg(F.count("*").alias("group_size")))
+    # The labels grow with the corpus, so they are never broadcast.
+    labelled = sizes.join(labels.hint("merge"), "doc_id").hint("merge")
+    outcomes = join_groups(showing, labelled, ["doc_id"], "page_id", sizes=sizes)
     rules = inline_table(spark, URL_RULES, "verdict string, host string, path string")
     return UrlFilter().judge(pages, rules, outcomes)
 

@@ -76,7 +76,7 @@ def test_an_empty_table_stays_empty(spark):
     assert rows(judge(spark, [], rules=[])) == []
 
 
-def test_hot_documents_and_endings_meet_labels_and_rules_too_large_to_broadcast(spark, tmp_path, monkeypatch):
+def test_hot_documents_and_endings_are_judged_without_broadcasting_all_rules(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "HOT_KEYS", 10)
     # These addresses are made up for the test. A third of the pages show the one bad document.
