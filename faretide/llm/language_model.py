@@ -1,9 +1,9 @@
 """Train a word trigram model on a corpus, and score texts with it.
 
 The model grows with the corpus, so it is never broadcast: it is a folder of memory-mapped Elias-Fano
-tries (see `trigram_shards`), and the tokens travel to them. Only the most frequent words, a fixed number,
-have ids. The others share the class RARE in the tries, and get their exact share of that class from a
-distributed join with the table of all word counts.
+tries (see `trigram_shards`), and the tokens travel to them. Every training word has its own id, its
+rank by falling count. The most frequent words find theirs in a broadcast table of fixed size, and the rare
+ones through a distributed join. Where that line is drawn does not change the model.
 
 Tokens are the words of a text, split at ASCII whitespace and with A-Z lower-cased, and then one end mark.
 """
@@ -22,30 +22,33 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faretide.llm.parcels import PARCELS, Post, empty_parcel, gather, pack
+from faretide.llm.parcels import PARCELS, Post, empty_parcel, gather, pack, unpack
 from faretide.llm.stages import freeing_shuffles, store
-from faretide.llm.trigram_shards import COMMON, END, FIRST_WORD, ID_BITS, RARE, START, Scorer, Shards
+from faretide.llm.trigram_shards import COMMON, END, FIRST_WORD, START, UNSEEN, Scorer, Shards, rare_figures
 from faretide.llm.words import Words, offsets_of
 from faretide.llm.workers import prepare_workers
+from faretide.operators.ordered import with_running_totals
 from faretide.sources.files import SharedPath
+from faretide.sources.scratch import new_folder, scratch_scope, write_and_read
 
 # What is added to every token's count, and to that of the unseen token, in the unigram distribution.
 PSEUDO_COUNT = 0.5
 
-_FOLLOWERS = "context int, followers long"
+_FOLLOWERS = "context long, followers long"
 _ANSWERS = "block long, texts array<int>, scores array<float>"
-_BLOCKS = """ids binary,
-    texts array<struct<doc_id: long, n_tokens: long, n_known: long, base_score: double>>,
-    rare array<struct<text: int, word: string, occurrences: long>>"""
+_DRAFTS = "doc_ids array<long>, ids binary, others array<string>"
+_BLOCKS = "block long, doc_ids array<long>, ids binary, rare binary"
+_UNIGRAM_TOTALS = "block long, text int, doc_id long, n_tokens long, n_known long, base_score double"
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The words that have ids, the count of every id, and the number of different training words without one."""
+    """The frequent words, the counts of the ids up to theirs, and how many words and tokens of training are rare."""
 
     words: pa.Array
     counts: np.ndarray
     rare_words: int
+    rare_tokens: int
 
     @classmethod
     def of(cls, word_counts: DataFrame, max_words: int) -> Vocabulary:
@@ -58,20 +61,18 @@ class Vocabulary:
         frequent = word_counts.where(magnitude >= least).toArrow().sort_by(by_falling_count)
         rare_words, rare_tokens = (sum(band[part] for m, band in bands.items() if m < least) for part in (0, 1))
         counts = np.append(np.zeros(FIRST_WORD, np.int64), frequent["count"].to_numpy())
-        counts[[START, END, RARE]] = n_texts, n_texts, rare_tokens
-        return cls(frequent["word"].combine_chunks(), counts, rare_words)
+        counts[[START, END]] = n_texts
+        return cls(frequent["word"].combine_chunks(), counts, rare_words, rare_tokens)
 
     @property
     def n_tokens(self) -> int:
         """The number of training tokens."""
-        return int(self.counts[END:].sum())
+        return int(self.counts[END:].sum()) + self.rare_tokens
 
     @cached_property
     def masses(self) -> np.ndarray:
-        """Each id's smoothed count. RARE has those of all rare words and of the unseen token."""
-        masses = self.counts + PSEUDO_COUNT
-        masses[RARE] += PSEUDO_COUNT * self.rare_words
-        return masses
+        """The smoothed `counts`."""
+        return self.counts + PSEUDO_COUNT
 
     @cached_property
     def total_mass(self) -> float:
@@ -79,19 +80,33 @@ class Vocabulary:
         distinct = len(self.words) + self.rare_words + bool(self.counts[END])
         return self.n_tokens + PSEUDO_COUNT * (distinct + 1)
 
-    def ids(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The id of each distinct word, and the ids of all tokens with END after each text."""
+    def number_rare_words(self, word_counts: DataFrame) -> DataFrame:
+        """The `word`, `id` and `count` of every other training word. The ids go on in the order of `words`."""
+        rare = word_counts.where(F.col("word").isNotNull())
+        if len(self.words):
+            rare = rare.where(F.col("count") < int(self.counts[-1]))
+        rare = rare.withColumns({"rarity": -F.col("count"), "words": F.lit(1)})
+        ranked = with_running_totals(rare, [], ["rarity", "word"], ["words"])
+        return ranked.select("word", (F.col("words_so_far") + (len(self.counts) - 1)).alias("id"), "count")
+
+    def ids(self, words: Words) -> tuple[np.ndarray, pa.Array]:
+        """The ids of all tokens with END after each text, and the distinct words that are not frequent.
+
+        Those stand in with `len(counts)` plus their place among themselves, until they have been looked up.
+        """
         places = pc.index_in(self.words, words.distinct.cast(self.words.type)).fill_null(-1).to_numpy()
-        of_distinct = np.full(len(words.distinct), RARE)
+        of_distinct = np.full(len(words.distinct), UNSEEN)
         of_distinct[places[places >= 0]] = FIRST_WORD + np.flatnonzero(places >= 0)
-        return of_distinct, np.insert(of_distinct[words.codes], offsets_of(words.count())[1:], END)
+        others = np.flatnonzero(of_distinct == UNSEEN)
+        of_distinct[others] = len(self.counts) + np.arange(len(others))
+        return np.insert(of_distinct[words.codes], offsets_of(words.count())[1:], END), words.distinct.take(others)
 
 
 @dataclass(frozen=True)
 class TrigramModel:
     """A trained model in a shared folder."""
 
-    word_counts: DataFrame
+    rare_words: DataFrame
     vocabulary: Vocabulary
     scorer: Scorer
 
@@ -107,34 +122,41 @@ class TrigramModel:
     ) -> TrigramModel:
         """Count every token and trigram of `docs` into the new `folder`, which is a model once it has `model.json`.
 
-        `shard_tokens` bounds a task's memory, at about 200 bytes each. `discounts`, between 0 and 1, are those
-        of bigrams and trigrams. A null text is just an end mark, and repeated rows count each time.
+        `max_words` bounds the table that is broadcast, and changes no score. `shard_tokens` bounds a task's
+        memory, at about 200 bytes each. `discounts`, between 0 and 1, are those of bigrams and trigrams. A null
+        text is just an end mark, and repeated rows count each time.
         """
-        if max_words > (1 << ID_BITS) - FIRST_WORD or not all(0 < discount < 1 for discount in discounts):
-            raise ValueError(f"ids must fit {ID_BITS} bits, and discounts must lie between 0 and 1")
+        if not all(0 < discount < 1 for discount in discounts):
+            raise ValueError("discounts must lie between 0 and 1")
         spark, texts = docs.sparkSession, docs.select("text")
         prepare_workers(spark)
-        with freeing_shuffles(spark):
+        with scratch_scope(), freeing_shuffles(spark):
             counted = texts.mapInArrow(_count_words, "word string, count long")
-            counted.groupBy("word").agg(F.sum("count").alias("count")).write.parquet(f"{folder}/words")
-            vocabulary = Vocabulary.of(spark.read.parquet(f"{folder}/words"), max_words)
+            word_counts = write_and_read(counted.groupBy("word").agg(F.sum("count").alias("count")), f"{folder}/words")
+            vocabulary = Vocabulary.of(word_counts, max_words)
+            rare_words = store(vocabulary.number_rare_words(word_counts))
+            blocks = _encode(texts.withColumn("doc_id", F.lit(None)), vocabulary, rare_words.select("word", "id"))
 
             tries = SharedPath(spark, f"{folder}/tries").qualified()
             post = Post(max(math.ceil(vocabulary.n_tokens / shard_tokens), 1), fan_out)
             shards = Shards(tries, post, *discounts)
-            shared = spark.sparkContext.broadcast(vocabulary)
 
             def count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for batch in batches:
-                    yield shards.count_trigrams(shared.value.ids(_words_of(batch))[1])
+                    for ids in batch["ids"].to_pylist():
+                        yield shards.count_trigrams(unpack(ids)[0])
 
-            by_context = post.deliver(texts.mapInArrow(count_trigrams, PARCELS)).groupBy("shard")
+            by_context = post.deliver(blocks.select("ids").mapInArrow(count_trigrams, PARCELS)).groupBy("shard")
             nodes = post.deliver(by_context.applyInArrow(lambda own: shards.count_followers(own), PARCELS))
             # A shard that gets no trigram has its file too, so that a missing file is always an error.
             every_shard = spark.range(post.shards).select(F.col("id").cast("int"), F.lit(empty_parcel(5)))
             by_trie = nodes.union(every_shard).groupBy("shard")
             shares = by_trie.applyInArrow(lambda own: shards.write_trie(own), _FOLLOWERS)
-            shares.groupBy("context").agg(F.sum("followers").alias("followers")).write.parquet(f"{folder}/contexts")
+            followers = shares.groupBy("context").agg(F.sum("followers").alias("followers"))
+            contexts = write_and_read(followers, f"{folder}/contexts")
+            # Every word has a follower, if only the end mark.
+            by_id = contexts.select((F.col("context") - COMMON**2).alias("id"), "followers")
+            rare_words.join(by_id.hint("merge"), "id").write.parquet(f"{folder}/rare_words")
         settings = {"max_words": max_words, "shards": post.shards, "fan_out": fan_out, "discounts": discounts}
         SharedPath(spark, f"{folder}/model.json").create(json.dumps(settings))
         return cls._open(spark, folder, vocabulary, shards)
@@ -150,11 +172,12 @@ class TrigramModel:
 
     @classmethod
     def _open(cls, spark: SparkSession, folder: str, vocabulary: Vocabulary, shards: Shards) -> TrigramModel:
-        contexts = spark.read.parquet(f"{folder}/contexts").toArrow()
-        followers = np.zeros(COMMON**2 + len(vocabulary.counts), np.int32)
+        followers = np.zeros(COMMON**2 + len(vocabulary.counts), np.int64)
+        contexts = spark.read.parquet(f"{folder}/contexts").where(F.col("context") < len(followers)).toArrow()
         followers[contexts["context"].to_numpy()] = contexts["followers"].to_numpy()
-        scorer = Scorer(shards, vocabulary.counts, vocabulary.masses / vocabulary.total_mass, followers)
-        return cls(spark.read.parquet(f"{folder}/words"), vocabulary, scorer)
+        scorer = Scorer(shards, vocabulary.counts, vocabulary.masses, vocabulary.total_mass, followers)
+        rare_words = spark.read.parquet(f"{folder}/rare_words").select("word", "id", "count", "followers")
+        return cls(rare_words, vocabulary, scorer)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """One row per document: doc_id, n_tokens, n_known, base_score and score.
@@ -164,33 +187,20 @@ class TrigramModel:
         that repeat an id or lack one are each scored, and further columns are not read. A model that was
         trained on nothing gives every text 0.
         """
-        spark, vocabulary = docs.sparkSession, self.vocabulary
+        spark = docs.sparkSession
         prepare_workers(spark)
-        shared, scorer = spark.sparkContext.broadcast(vocabulary), spark.sparkContext.broadcast(self.scorer)
-        texts = docs.select(F.col("doc_id").cast("long"), "text")
-        encoded = texts.mapInArrow(lambda batches: (_block(batch, shared.value) for batch in batches), _BLOCKS)
-        blocks = store(encoded.withColumn("block", F.monotonically_increasing_id()))
+        blocks = _encode(docs, self.vocabulary, self.rare_words)
+        scorer = spark.sparkContext.broadcast(self.scorer)
 
         # Any task can map any shard, so Spark is free to split the requests of a busy one.
         shards = self.scorer.shards
-        requests = gather(shards.post.deliver(blocks.select("block", "ids").mapInArrow(shards.requests, PARCELS)))
+        requests = gather(shards.post.deliver(blocks.drop("doc_ids").mapInArrow(shards.requests, PARCELS)))
         answers = requests.mapInArrow(lambda own: scorer.value.answer(own), _ANSWERS)
-        # Stored now, so that the shuffle of the requests is freed before that of the rare words begins.
+        # Stored now, so that the shuffle of the requests does not last as long as the result.
         from_tries = store(answers.groupBy("block").applyInArrow(_add_answers, "block long, text int, score double"))
 
-        rare = blocks.select("block", F.inline("rare")).join(self.word_counts, "word", "left")
-        mass, occurrences = F.coalesce("count", F.lit(0)) + PSEUDO_COUNT, F.col("occurrences")
-        from_rare_words = rare.select(
-            "block",
-            "text",
-            F.when(F.col("count").isNotNull(), occurrences).alias("n_known"),
-            (occurrences * F.log10(mass / vocabulary.total_mass)).alias("base_score"),
-            (occurrences * F.log10(mass / float(vocabulary.masses[RARE]))).alias("score"),
-        )
-
-        parts = blocks.select("block", F.posexplode("texts").alias("text", "own")).select("block", "text", "own.*")
-        for more in (from_tries, from_rare_words):
-            parts = parts.unionByName(more, allowMissingColumns=True)
+        from_unigrams = blocks.mapInArrow(lambda own: _unigram_totals(own, scorer.value), _UNIGRAM_TOTALS)
+        parts = from_unigrams.unionByName(from_tries, allowMissingColumns=True)
         totals = [F.sum(name).alias(name) for name in ("n_tokens", "n_known", "base_score", "score")]
         return parts.groupBy("block", "text").agg(F.max("doc_id").alias("doc_id"), *totals).drop("block", "text")
 
@@ -206,30 +216,63 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": tokens, "count": np.append(np.bincount(words.codes), len(batch))})
 
 
-def _block(batch: pa.RecordBatch, vocabulary: Vocabulary) -> pa.RecordBatch:
-    """One row for a batch: its token ids, each text's totals over the tokens with an id, and its rare words."""
-    words = _words_of(batch)
-    of_distinct, ids = vocabulary.ids(words)
-    has_id = of_distinct != RARE
-    log_probabilities = np.log10(vocabulary.masses[np.append(of_distinct, END)] / vocabulary.total_mass)
-    texts = {
-        "doc_id": batch["doc_id"],
-        "n_tokens": words.count() + 1,
-        "n_known": words.count(has_id[words.codes]) + bool(vocabulary.counts[END]),
-        "base_score": words.total(log_probabilities[:-1] * has_id) + log_probabilities[-1],
-    }
-    found, occurrences = np.unique((words.owners << 32 | words.codes)[~has_id[words.codes]], return_counts=True)
-    rare = {
-        "text": (found >> 32).astype(np.int32),
-        "word": words.distinct.take(found.astype(np.int32)).cast(pa.string()),
-        "occurrences": occurrences,
-    }
-    return pa.record_batch({"ids": [pack([ids])], "texts": _as_one_list(texts), "rare": _as_one_list(rare)})
-
-
-def _as_one_list(columns: dict) -> pa.ListArray:
-    rows = pa.record_batch(columns).to_struct_array()
-    return pa.ListArray.from_arrays([0, len(rows)], rows)
+def _encode(docs: DataFrame, vocabulary: Vocabulary, rare_words: DataFrame) -> DataFrame:
+    """Store the texts as blocks of token ids. A block's `rare` packs the numbers that `rare_words` has for its words.
+
+    A block asks for each word once, so no word is a hot key of the join.
+    """
+    spark = docs.sparkSession
+    folder, shared, first_rare = new_folder(spark), spark.sparkContext.broadcast(vocabulary), len(vocabulary.counts)
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    with scratch_scope(), freeing_shuffles(spark):
+        drafts = texts.mapInArrow(lambda batches: (_draft(batch, shared.value) for batch in batches), _DRAFTS)
+        drafts = store(drafts.withColumn("block", F.monotonically_increasing_id()))
+        asked = drafts.select(F.col("block").alias("asker"), F.posexplode("others").alias("place", "word"))
+        found = asked.join(rare_words.hint("merge"), "word").drop("word")
+        both = drafts.drop("others").groupBy("block").cogroup(found.groupBy("asker"))
+        blocks = both.applyInArrow(lambda draft, own: _block(draft, own, first_rare), _BLOCKS)
+        return write_and_read(blocks, f"{folder}/rows")
+
+
+def _draft(batch: pa.RecordBatch, vocabulary: Vocabulary) -> pa.RecordBatch:
+    """One row for a batch: its documents' ids, its token ids, and the words that are still to be looked up."""
+    ids, others = vocabulary.ids(_words_of(batch))
+    doc_ids, others = _as_one_list(batch["doc_id"]), _as_one_list(others.cast(pa.string()))
+    return pa.record_batch({"doc_ids": doc_ids, "ids": [pack([ids])], "others": others})
+
+
+def _block(draft: pa.Table, found: pa.Table, first_rare: int) -> pa.Table:
+    """Replace a draft's stand-ins by the ids that were found, and by UNSEEN where there is none."""
+    ids, found = unpack(draft["ids"][0].as_py())[0], found.sort_by("id")
+    waiting = np.flatnonzero(ids >= first_rare)
+    places = ids[waiting] - first_rare
+    of_place = np.full(places.max(initial=-1) + 1, UNSEEN)
+    of_place[found["place"].to_numpy()] = found["id"].to_numpy()
+    ids[waiting] = of_place[places]
+    rare = pack([column.to_numpy() for column in found.drop_columns(["asker", "place"]).columns])
+    return pa.table({"block": draft["block"], "doc_ids": draft["doc_ids"], "ids": [pack([ids])], "rare": [rare]})
+
+
+def _as_one_list(values: pa.Array) -> pa.ListArray:
+    return pa.ListArray.from_arrays([0, len(values)], values)
+
+
+def _unigram_totals(blocks: Iterator[pa.RecordBatch], scorer: Scorer) -> Iterator[pa.RecordBatch]:
+    for batch in blocks:
+        for block, doc_ids, ids, rare in zip(*(batch[name] for name in ("block", "doc_ids", "ids", "rare"))):
+            ids, rare = unpack(ids.as_py())[0], unpack(rare.as_py())
+            counts = scorer.counts[np.where(ids < len(scorer.counts), ids, UNSEEN)] + rare_figures(ids, rare)[0]
+            texts = offsets_of(ids == END)[:-1]
+            yield pa.record_batch(
+                {
+                    "block": pa.repeat(block, len(doc_ids)),
+                    "text": np.arange(len(doc_ids), dtype=np.int32),
+                    "doc_id": doc_ids.values,
+                    "n_tokens": np.bincount(texts),
+                    "n_known": np.bincount(texts[counts > 0], minlength=len(doc_ids)),
+                    "base_score": np.bincount(texts, np.log10((counts + PSEUDO_COUNT) / scorer.total_mass)),
+                }
+            )
 
 
 def _add_answers(answers: pa.Table) -> pa.Table:

@@ -14,6 +14,8 @@ charges in advance for the next token, so every token is scored by one walk in o
 
 Pairs of two common words can be hot contexts. Their trigrams are counted all over the cluster, and the
 division by their followers waits until a query, where it comes from a small replicated table.
+
+c(v), followers(v) and P(w) are replicated for the frequent words. For a rare word they come with the request.
 """
 
 from __future__ import annotations
@@ -29,9 +31,8 @@ from faretide.llm.parcels import Post, by_shard, contents, unpack
 from faretide.llm.task_files import StagedFile, map_file
 from faretide.llm.words import offsets_of, run_starts
 
-# The ids of the marks before and after a text, and of the class of rare words. Words follow by falling count.
-START, END, RARE, FIRST_WORD = range(4)
-ID_BITS = 21
+# The ids of the marks before and after a text, and of words never seen in training. Words follow by falling count.
+START, END, UNSEEN, FIRST_WORD = range(4)
 # Ids below this are common. Any context with another word holds less than one part in this many of the tokens.
 COMMON = 512
 
@@ -42,12 +43,51 @@ def trigrams(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.where(v == START, START, np.roll(v, 1)), v, ids
 
 
-def _key(*words: np.ndarray) -> np.ndarray:
-    return sum(word << ID_BITS * place for place, word in enumerate(reversed(words)))
+def rare_figures(ids: np.ndarray, rare: np.ndarray) -> np.ndarray:
+    """The count and the followers of each token that is a rare word, and zeros for the other tokens.
+
+    The rows of `rare` are the rising ids, the counts and the followers of the rare words of the tokens' block.
+    """
+    figures = np.zeros((2, len(ids)), np.int64)
+    if rare.size:
+        places = np.flatnonzero(ids >= rare[0, 0])
+        figures[:, places] = rare[1:, np.searchsorted(rare[0], ids[places])]
+    return figures
+
+
+def _key(keys: np.ndarray, *further: np.ndarray) -> np.ndarray:
+    """One number per n-gram that sorts as its ids do, however wide they are. Keys of two calls do not compare."""
+    for words in further:
+        if _bits(keys) + _bits(words) > 63:
+            keys = _ranks(keys)
+        if _bits(keys) + _bits(words) > 63:
+            words = _ranks(words)
+        keys = keys << _bits(words) | words
+    return keys
+
+
+def _bits(numbers: np.ndarray) -> int:
+    return int(numbers.max(initial=0)).bit_length()
+
+
+def _ranks(numbers: np.ndarray) -> np.ndarray:
+    return np.unique(numbers, return_inverse=True)[1]
+
+
+def _route(*words: np.ndarray) -> np.ndarray:
+    """A hash of each n-gram that is the same in every task. It only picks a shard, so collisions do no harm."""
+    hashes = np.zeros(len(words[0]), np.uint64)
+    for word in words:
+        hashes = hashes * np.uint64(0x100000001B3) + word.astype(np.uint64)
+    return hashes
 
 
-def _words(keys: np.ndarray) -> list[np.ndarray]:
-    return [keys >> ID_BITS * place & (1 << ID_BITS) - 1 for place in (2, 1, 0)]
+def _add_up(u: np.ndarray, v: np.ndarray, w: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+    """The different trigrams in order, and the sum of the counts of each."""
+    keys = _key(u, v, w)
+    order = np.argsort(keys)
+    starts = np.flatnonzero(run_starts(keys[order]))
+    return [*(word[order[starts]] for word in (u, v, w)), np.add.reduceat(counts[order], starts)]
 
 
 def _both_common(u: np.ndarray, v: np.ndarray) -> np.ndarray:
@@ -70,26 +110,23 @@ class Shards:
 
     def count_trigrams(self, ids: np.ndarray) -> pa.RecordBatch:
         """First step: a batch's trigram counts, addressed by context."""
-        keys, counts = np.unique(_key(*trigrams(ids)), return_counts=True)
-        u, v, w = _words(keys)
-        return self.post.send(np.where(_both_common(u, v), keys, _key(u, v)), [u, v, w, counts])
+        u, v, w, counts = _add_up(*trigrams(ids), np.ones_like(ids))
+        return self.post.send(np.where(_both_common(u, v), _route(u, v, w), _route(u, v)), [u, v, w, counts])
 
     def count_followers(self, parcels: pa.Table) -> pa.Table:
         """Second step: add up the counts, count each context's followers, and send both to their tries.
 
         A trigram is sent as (u, v, w, count, divisor), and a context as (u, v, 0, 0, followers).
         """
-        *words, counts = contents(parcels)
-        keys, counts = _sum_by(_key(*words), counts)
-        u, v, w = words = _words(keys)
+        u, v, w, counts = _add_up(*contents(parcels))
         starts = np.flatnonzero(run_starts(u, v))
-        followers, zeros = np.diff(starts, append=len(keys)), np.zeros_like(starts)
-        contexts = self.post.send(keys[starts] >> ID_BITS, [u[starts], v[starts], zeros, zeros, followers])
+        followers, zeros = np.diff(starts, append=len(counts)), np.zeros_like(starts)
+        contexts = self.post.send(_route(u[starts], v[starts]), [u[starts], v[starts], zeros, zeros, followers])
         divisors = np.where(_both_common(u, v), 1, np.repeat(followers, followers))
-        return pa.Table.from_batches([contexts, self.post.send(_key(v, w), [*words, counts, divisors])])
+        return pa.Table.from_batches([contexts, self.post.send(_route(v, w), [u, v, w, counts, divisors])])
 
     def write_trie(self, parcels: pa.Table) -> pa.Table:
-        """Third step: write one shard's file, and return its share of the followers of the replicated contexts.
+        """Third step: write one shard's file, and return its share of the followers of words and common pairs.
 
         A context is numbered `COMMON * u + v` if it is a common pair, and `COMMON ** 2 + v` if it is one word.
         """
@@ -102,7 +139,8 @@ class Shards:
 
         # Every context but that of a first token has also been seen as a bigram.
         seen = context[1] != START
-        followers = np.bincount(np.searchsorted(_key(pair_v, pair_w), _key(*context)[seen]), partial[seen], len(pair_v))
+        keys = _key(np.append(pair_v, context[0][seen]), np.append(pair_w, context[1][seen]))
+        followers = np.bincount(np.searchsorted(*np.split(keys, [len(pair_v)])), partial[seen], len(pair_v))
         backoffs = np.where(followers > 0, self.trigram_discount * followers / pair_counts, 1)
         boosts = (counts - self.trigram_discount) / (self.trigram_discount * divisors)
 
@@ -120,16 +158,17 @@ class Shards:
         common = _both_common(pair_v, pair_w)
         contexts = np.append(COMMON * pair_v[common] + pair_w[common], COMMON**2 + words)
         shares = np.append(followers[common], np.bincount(word_of_pair)).astype(np.int64)
-        return pa.table({"context": contexts.astype(np.int32), "followers": shares})
+        return pa.table({"context": contexts, "followers": shares})
 
     def requests(self, blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Address each token of some blocks of texts, with its text and block, to the shard that can score it."""
         for batch in blocks:
-            for block, parcel in zip(batch["block"].to_pylist(), batch["ids"].to_pylist()):
-                u, v, w = trigrams(unpack(parcel)[0])
+            for block, ids, rare in zip(*(batch[name].to_pylist() for name in ("block", "ids", "rare"))):
+                (u, v, w), rare = trigrams(unpack(ids)[0]), unpack(rare)
                 texts, order = offsets_of(w == END)[:-1], np.argsort(_key(v, w, u))
-                columns = [column[order] for column in (u, v, w, texts)]
-                yield self.post.send(_key(v, w)[order], [*columns, np.full(len(w), block)])
+                u, v, w, texts = (column[order] for column in (u, v, w, texts))
+                figures = *rare_figures(v, rare), rare_figures(w, rare)[0]
+                yield self.post.send(_route(v, w), [u, v, w, *figures, texts, np.full(len(w), block)])
 
     @staticmethod
     def file_name(shard: int) -> str:
@@ -139,25 +178,26 @@ class Shards:
 
 @dataclass(frozen=True)
 class Scorer:
-    """Answers requests from the shard files and from the replicated tables, whose size is fixed by the vocabulary."""
+    """Answers requests from the shard files and from the replicated tables of the frequent words."""
 
     shards: Shards
     counts: np.ndarray
-    probabilities: np.ndarray
+    masses: np.ndarray
+    total_mass: float
     followers: np.ndarray
 
     def answer(self, requests: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each block with tokens in a shard: the texts that those are from, and what they add to their scores."""
         for shard, parcels in by_shard(requests):
-            u, v, w, texts, blocks = contents(parcels)
+            u, v, w, *figures, texts, blocks = contents(parcels)
             blocks, block_of_token = np.unique(blocks, return_inverse=True)
-            keys, scores = _sum_by(block_of_token << 32 | texts, self._log_terms(shard, u, v, w))
+            keys, scores = _sum_by(block_of_token << 32 | texts, self._log_terms(shard, u, v, w, figures))
             offsets = np.searchsorted(keys, np.arange(len(blocks) + 1) << 32).astype(np.int32)
             texts = pa.ListArray.from_arrays(offsets, keys.astype(np.int32))
             scores = pa.ListArray.from_arrays(offsets, scores.astype(np.float32))
             yield pa.record_batch({"block": blocks, "texts": texts, "scores": scores})
 
-    def _log_terms(self, shard: int, u: np.ndarray, v: np.ndarray, w: np.ndarray) -> np.ndarray:
+    def _log_terms(self, shard: int, u: np.ndarray, v: np.ndarray, w: np.ndarray, figures: list) -> np.ndarray:
         levels = split_sections(map_file(f"{self.shards.folder}/{self.shards.file_name(shard)}"))
         first, second, third = map(TrieLevel, levels)
         words, which = np.unique(v, return_inverse=True)
@@ -168,7 +208,10 @@ class Scorer:
         common = _both_common(u, v)
         boosts[common] /= np.maximum(self.followers[COMMON * u[common] + v[common]], 1)
 
-        spared = self.shards.bigram_discount * self.followers[COMMON**2 + v]
-        unigram, context_counts = self.probabilities[w], self.counts[v]
+        # A rare word has the figures of an unseen one, plus those that its request brings.
+        v_counts, v_followers, w_counts = figures
+        v, w = (np.where(word < len(self.counts), word, UNSEEN) for word in (v, w))
+        spared = self.shards.bigram_discount * (self.followers[COMMON**2 + v] + v_followers)
+        unigram, context_counts = (self.masses[w] + w_counts) / self.total_mass, self.counts[v] + v_counts
         bigram = np.where(context_counts > 0, (discounted + spared * unigram) / np.maximum(context_counts, 1), unigram)
         return np.log10(boosts + bigram) + log_backoffs

@@ -9,16 +9,16 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from faretide.llm import queries
+from faretide.llm import queries, trigram_shards
 from faretide.llm.elias_fano import EliasFano, TrieLevel
 from faretide.llm.language_model import TrigramModel
-from faretide.llm.parcels import pack, unpack
+from faretide.llm.parcels import Post, contents, pack, unpack
 from tests.llm.support import ODD_TEXTS, ascii_lower, documents, prose, sql_rows, with_clashing_columns, words_of
 from tests.support import rows
 
 NUMBERS = st.lists(st.integers(0, 40) | st.integers(0, 5000) | st.integers(0, 2**62), max_size=200)
 # Marks that no word can equal, because they hold a space.
-START, END, RARE = "< s >", "< /s >", "< rare >"
+START, END, UNSEEN = "< s >", "< /s >", "< unseen >"
 
 
 def tokens_of(text):
@@ -28,22 +28,20 @@ def tokens_of(text):
 class PlainModel:
     """Interpolated absolute discounting in dictionaries, without quantisation."""
 
-    def __init__(self, texts, frequent=None):
+    def __init__(self, texts):
         self.unigrams = Counter(token for text in texts for token in tokens_of(text))
-        self.frequent = {*(self.unigrams if frequent is None else frequent), END}
         self.total = self.unigrams.total() + 0.5 * (len(self.unigrams) + 1)
-        self.rare_mass = 0.5 + sum(n + 0.5 for word, n in self.unigrams.items() if word not in self.frequent)
         self.grams = Counter(gram[cut:] for text in texts for gram in self.trigrams(text) for cut in (0, 1))
         self.followers, self.contexts = Counter(gram[:-1] for gram in self.grams), Counter()
         for gram, count in self.grams.items():
             self.contexts[gram[:-1]] += count
 
     def trigrams(self, text):
-        ids = [START, START, *(token if token in self.frequent else RARE for token in tokens_of(text))]
+        ids = [START, START, *tokens_of(text)]
         return zip(ids, ids[1:], ids[2:])
 
     def probability(self, u, v, w):
-        chance = (self.rare_mass if w == RARE else self.unigrams[w] + 0.5) / self.total
+        chance = (self.unigrams[w] + 0.5) / self.total
         for context, discount in [((v,), 0.75), ((u, v), 0.9)][: 1 if v == START else 2]:
             if seen := self.contexts[context]:
                 spared = discount * self.followers[context]
@@ -53,8 +51,7 @@ class PlainModel:
     def check(self, row, text):
         tokens = tokens_of(text)
         masses = [self.unigrams[token] + 0.5 for token in tokens]
-        in_class = sum(math.log10(mass / self.rare_mass) for t, mass in zip(tokens, masses) if t not in self.frequent)
-        score = in_class + sum(math.log10(self.probability(*gram)) for gram in self.trigrams(text))
+        score = sum(math.log10(self.probability(*gram)) for gram in self.trigrams(text))
         assert (row.n_tokens, row.n_known) == (len(tokens), sum(mass > 1 for mass in masses))
         assert row.base_score == pytest.approx(sum(math.log10(mass / self.total) for mass in masses), rel=1e-9)
         assert row.score == pytest.approx(score, abs=0.02 + 0.002 * len(tokens))
@@ -90,9 +87,9 @@ def test_a_parcel_round_trip(numbers):
 
 
 def test_the_smoothing_is_a_distribution():
-    plain = PlainModel([prose(1, 300), None], frequent=["ta", "ri", "no"])
-    for context in [(START, START), (START, RARE), (RARE, "ta"), ("no", "no")]:
-        assert sum(plain.probability(*context, word) for word in [*plain.frequent, RARE]) == pytest.approx(1)
+    plain = PlainModel([prose(1, 300), None])
+    for context in [(START, START), (START, UNSEEN), (UNSEEN, "ta"), ("no", "no")]:
+        assert sum(plain.probability(*context, word) for word in [*plain.unigrams, UNSEEN]) == pytest.approx(1)
 
 
 @pytest.mark.parametrize(("max_words", "shard_tokens", "fan_out"), [(10**6, 3000, 3), (40, 10**6, 2), (0, 2000, 99)])
@@ -100,7 +97,7 @@ def test_scores_match_a_plain_model_however_it_is_sharded(spark, tmp_path, max_w
     training = [*ODD_TEXTS, *(prose(seed, 200) for seed in range(20)), *["hot pair " * 50] * 30, prose(0, 30_000)]
     TrigramModel.train(documents(spark, enumerate(training)), str(tmp_path), max_words, shard_tokens, fan_out=fan_out)
     model = TrigramModel.load(spark, str(tmp_path))
-    plain = PlainModel(training, model.vocabulary.words.to_pylist())
+    plain = PlainModel(training)
     texts = {**dict(enumerate([*training, prose(99, 500), "never seen"])), None: "Hot pair"}
     scored = model.score(with_clashing_columns(documents(spark, [*texts.items(), (5, texts[5])]))).collect()
     assert len(model.vocabulary.words) <= max_words and len(scored) == len(texts) + 1
@@ -108,6 +105,23 @@ def test_scores_match_a_plain_model_however_it_is_sharded(spark, tmp_path, max_w
         plain.check(row, texts[row.doc_id])
 
 
+def test_scores_do_not_depend_on_how_many_words_are_broadcast(spark, tmp_path):
+    training = [*(prose(seed, 300) for seed in range(10)), "alpha beta gamma", "delta epsilon zeta"]
+    docs, scores = documents(spark, enumerate(["alpha beta gamma", "alpha epsilon gamma", *training])), []
+    for max_words in (40, 1 << 22):
+        model = TrigramModel.train(documents(spark, enumerate(training)), f"{tmp_path}/{max_words}", max_words, 1000)
+        scores.append(dict(rows(model.score(docs), "doc_id", "score")))
+        assert scores[-1][0] > scores[-1][1] + 1
+    assert scores[0] == pytest.approx(scores[1], rel=1e-6)
+
+
+@pytest.mark.parametrize("bits", [21, 31, 62])
+def test_trigrams_of_wide_ids_are_counted_apart(bits):
+    ids = np.random.default_rng(1).choice([trigram_shards.END, 5, 6, (1 << bits) + 5, (1 << bits) + 6], 500)
+    *words, counts = contents(trigram_shards.Shards("", Post(3), 0.75, 0.9).count_trigrams(ids))
+    assert sorted(zip(zip(*words), counts)) == sorted(Counter(zip(*trigram_shards.trigrams(ids))).items())
+
+
 def test_a_model_of_nothing(spark, tmp_path):
     model = TrigramModel.train(documents(spark, []), str(tmp_path))
     assert rows(model.score(documents(spark, [(1, "a b")]))) == [(1, 3, 0, 0, 0)]
