@@ -3,6 +3,9 @@
 A word that any language knows costs each language the negative log of its frequency there. An unknown
 word costs the mean over its known character n-grams, of the greatest length at which any is known.
 The language with the least total cost over the whole text wins.
+
+The model holds every word and n-gram of the training texts, so it is a stored table. Frequent words are
+also broadcast. All other words, and the n-grams of unknown ones, are looked up by a distributed join.
 """
 
 from __future__ import annotations
@@ -13,13 +16,16 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faretide.llm.rows import with_fields
+from faretide.llm.parcels import pack, unpack
+from faretide.llm.rows import unused_name, with_fields
 from faretide.llm.stages import store
-from faretide.llm.words import Words, cut_bytes, flat_bytes
+from faretide.llm.words import Words, cut_bytes, flat_bytes, offsets_of
 from faretide.llm.workers import prepare_workers
+from faretide.operators.dedup import first_per_key
 from faretide.operators.joins import attach
 
 UNDETERMINED = "und"
@@ -27,9 +33,14 @@ UNDETERMINED = "und"
 _WORD = 0
 # A feature that a language lacks is taken to be this much rarer than the rarest one that a model can hold.
 _UNSEEN_RARITY = 10
-# The most entries, of about 30 bytes each, that a model may have. It is broadcast.
+# The most entries, of about 30 bytes each, that the broadcast part of a model may have.
 MAX_ENTRIES = 10_000_000
 
+_DRAFTS = """digests array<binary>, lettered array<boolean>, n_words array<double>, savings array<double>,
+    others array<string>, uses binary"""
+_GRAMS = "word string, level int, feature string"
+_PREDICTIONS = "digest binary, lang_pred string, score double"
+
 
 def _letter_runs(tokens: pa.Array) -> Words:
     """The lower-cased runs of letters, with their accents, in each whitespace-separated token."""
@@ -77,7 +88,7 @@ def _counted(lang: pa.Scalar, level: int, features: Words, weight_of_owner: np.n
 
 
 @dataclass(frozen=True)
-class _Level:
+class _Savings:
     """A sparse table: for each feature, the languages that have it and how much less it costs them than others."""
 
     features: pa.Array
@@ -85,12 +96,12 @@ class _Level:
     savings: pa.ListArray
 
     @classmethod
-    def of(cls, entries: pa.Table, languages: Sequence[str], unseen_share: float) -> _Level:
+    def of(cls, entries: pa.Table, languages: Sequence[str]) -> _Savings:
         entries = entries.sort_by("feature")
         runs = pc.run_end_encode(entries["feature"].combine_chunks())
         offsets = np.append(0, runs.run_ends).astype(np.int32)
         places = pc.index_in(entries["lang"], pa.array(languages, pa.string())).combine_chunks()
-        savings = np.log(entries["share"].to_numpy() / unseen_share)
+        savings = entries["saving"].to_numpy()
         return cls(runs.values, pa.ListArray.from_arrays(offsets, places), pa.ListArray.from_arrays(offsets, savings))
 
     def look_up(self, distinct: pa.Array, n_languages: int) -> tuple[np.ndarray, np.ndarray]:
@@ -105,20 +116,81 @@ class _Level:
         return known, matrix
 
 
+@dataclass(frozen=True)
+class _Frequent:
+    """What is broadcast: the frequent words with their savings in all languages, and the frequent n-grams by length."""
+
+    n_languages: int
+    words: _Savings
+    grams: dict[int, pa.Array]
+
+    def drafts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One row for each batch: its texts' savings from frequent words, and where they use other words."""
+        for batch in batches:
+            tokens = Words.of(batch["text"])
+            words = _letter_runs(tokens.distinct)
+            known, savings = self.words.look_up(words.distinct, self.n_languages)
+            is_other = ~known[words.codes]
+            places = offsets_of(~known)[words.codes[is_other]]
+            uses = pa.LargeListArray.from_arrays(offsets_of(words.count(is_other)), places).take(tokens.codes)
+            lists = {
+                "digests": batch["digest"].cast(pa.binary()),
+                "lettered": pc.match_substring_regex(batch["text"], r"\pL").fill_null(False),
+                "n_words": tokens.total(words.count()),
+                "savings": np.concatenate([tokens.total(words.total(row)) for row in savings]),
+                "others": words.distinct.filter(~known).cast(pa.string()),
+            }
+            row = pa.record_batch({name: pa.ListArray.from_arrays([0, len(own)], own) for name, own in lists.items()})
+            parcel = pack([tokens.owners[pc.list_parent_indices(uses).to_numpy()], uses.flatten().to_numpy()])
+            yield row.append_column("uses", pa.array([parcel]))
+
+    def backoff_grams(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each word's n-grams, from the longest down to the first length at which one is sure to be known."""
+        for batch in batches:
+            words = batch["word"]
+            for length in sorted(self.grams, reverse=True):
+                if not len(words):
+                    break
+                grams = character_grams(words, length)
+                level = np.full(len(grams.owners), length, np.int32)
+                yield pa.record_batch({"word": words.take(grams.owners), "level": level, "feature": grams.values})
+                known = np.zeros(len(grams.distinct), bool)
+                known[pc.index_in(self.grams[length], grams.distinct).drop_null().to_numpy()] = True
+                words = words.filter(grams.total(known) == 0)
+
+
+def _decide(draft: pa.Table, found: pa.Table, languages: Sequence[str]) -> pa.Table:
+    """Add the savings that were found for a draft's other words, and pick each text's language."""
+    digests, n_words, savings = (pc.list_flatten(draft[name]) for name in ("digests", "n_words", "savings"))
+    texts, places = unpack(draft["uses"][0].as_py())
+    of_place = np.zeros((places.max(initial=-1) + 1, len(languages)), np.float32)
+    of_place[found["place"].to_numpy()] = pc.list_flatten(found["savings"]).to_numpy().reshape(-1, len(languages))
+    further = [np.bincount(texts, row[places], len(digests)) for row in of_place.T]
+    savings = savings.to_numpy().reshape(len(languages), -1) + further
+    evidence = (savings - savings.max(axis=0)) / np.sqrt(np.maximum(n_words.to_numpy(), 1))
+    lettered = pc.list_flatten(draft["lettered"]).to_numpy()
+    names = pc.if_else(lettered, pa.array(languages, pa.string()).take(savings.argmax(axis=0)), UNDETERMINED)
+    return pa.table({"digest": digests, "lang_pred": names, "score": lettered / np.exp(evidence).sum(axis=0)})
+
+
+def _digest() -> Column:
+    return F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
+
+
 @dataclass(frozen=True)
 class LanguageIdentifier:
     """Frequencies of words and n-grams in each language. The languages are listed from most to least text."""
 
     languages: Sequence[str]
-    levels: Sequence[_Level]
+    features: DataFrame
+    frequent: _Frequent
 
     @classmethod
     def train(cls, docs: DataFrame, longest_gram: int = 5, max_features: int = 200_000) -> LanguageIdentifier:
         """Count the words and n-grams of all rows of `docs` that have a `lang`.
 
-        A language keeps the features that make up at least 1 / `max_features` of their level. The model
-        therefore has at most that many entries per language and level, however large the corpus is, and
-        rarer words are scored through their n-grams. Repeated rows count each time.
+        Features that make up at least 1 / `max_features` of their level in some language are broadcast. That
+        only saves work: no result depends on it. Repeated rows count each time.
         """
         prepare_workers(docs.sparkSession)
         schema, keys = "lang string, level int, feature string, count long", ["lang", "level", "feature"]
@@ -129,29 +201,39 @@ class LanguageIdentifier:
         counts = words.unionByName(store(grams.groupBy(*keys).agg(summed)))
 
         totals = store(counts.groupBy("lang", "level").agg(F.sum("count").alias("total")))
-        entries = store(
-            attach(counts, totals, ["lang", "level"])
-            .select(*keys, (F.col("count") / F.col("total")).alias("share"))
-            .where(F.col("share") >= 1 / max_features)
-        )
-        if entries.count() > MAX_ENTRIES:
+        sizes = sorted(totals.collect(), key=lambda row: (-row.total, row.lang))
+        languages = [row.lang for row in sizes if row.level == _WORD]
+        unseen_share = 1 / (_UNSEEN_RARITY * max((row.total for row in sizes), default=1))
+        share = F.col("count") / F.col("total")
+        entries = attach(counts, totals, ["lang", "level"])
+        savings = F.map_from_entries(F.collect_list(F.struct("lang", F.log(share / unseen_share).cast("float"))))
+        is_frequent = F.max(share) >= 1 / max_features
+        features = store(entries.groupBy(*keys[1:]).agg(savings.alias("savings"), is_frequent.alias("frequent")))
+
+        frequent = features.where("frequent").select("level", "feature", F.explode("savings").alias("lang", "saving"))
+        frequent_words = frequent.where(F.col("level") == _WORD)
+        frequent_grams = features.where(F.col("frequent") & (F.col("level") != _WORD)).select("level", "feature")
+        if frequent_words.count() + frequent_grams.count() > MAX_ENTRIES:
             raise ValueError(f"so many languages need a smaller max_features to stay within {MAX_ENTRIES} entries")
-        entries = entries.toArrow()
-        sizes = totals.where(F.col("level") == _WORD).collect()
-        languages = [row.lang for row in sorted(sizes, key=lambda row: (-row.total, row.lang))]
-        unseen_share = 1 / (_UNSEEN_RARITY * max_features)
-        by_level = (entries.filter(pc.field("level") == level) for level in range(longest_gram + 1))
-        return cls(languages, [_Level.of(level, languages, unseen_share) for level in by_level])
+        listed, lengths = frequent_grams.toArrow(), range(1, longest_gram + 1)
+        by_length = {n: listed.filter(pc.field("level") == n)["feature"].combine_chunks() for n in lengths}
+        shared = _Frequent(len(languages), _Savings.of(frequent_words.toArrow(), languages), by_length)
+        return cls(languages, features, shared)
 
     def identify(self, docs: DataFrame) -> DataFrame:
-        """Add `lang_pred` and its `score`, from 0 to 1, to every row. Only `text` is looked at.
+        """Add `lang_pred` and its `score`, from 0 to 1, to every row, keeping their order. Only `text` is looked at.
 
         A text that is null or has no letter is `und` with score 0, and so is every text if nothing was
         learnt. Ties, as for a text in an unknown script, go to the language with the most training text.
         The score is the winner's share of the likelihood, damped by the root of the number of words
         because the words of a text are not independent.
         """
-        return with_fields(docs, self._prediction(docs.sparkSession))
+        if not self.languages:
+            return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
+        key, place, name = (unused_name(docs, name) for name in ("digest", "place", "prediction"))
+        keyed = docs.withColumns({key: _digest(), place: F.monotonically_increasing_id()})
+        joined = keyed.join(self._predictions(docs).toDF(key, name).hint("merge"), key, "left")
+        return with_fields(joined.sort(place), F.col(name)).drop(key, place, name)
 
     def keep_identified(
         self, docs: DataFrame, min_score: float = 0.5, languages: Sequence[str] | None = None
@@ -162,42 +244,45 @@ class LanguageIdentifier:
         """
         if not self.languages:
             return docs.where(F.col("text").rlike(r"\p{L}"))
-        found = self._prediction(docs.sparkSession)
+        key, found = unused_name(docs, "digest"), F.col("prediction")
         wanted = list(self.languages if languages is None else languages)
-        return docs.where(found["lang_pred"].isin(wanted) & (found["score"] >= min_score))
-
-    def _prediction(self, spark: SparkSession) -> Column:
-        prepare_workers(spark)
-        model = spark.sparkContext.broadcast(self)
-
-        @F.arrow_udf("lang_pred string, score double")
-        def predict(texts: pa.Array) -> pa.Array:
-            return model.value.predict(texts)
-
-        return predict("text")
+        is_kept = found["lang_pred"].isin(wanted) & (found["score"] >= min_score)
+        # While few texts are rejected, the others are filtered where they lie.
+        rejected = store(self._predictions(docs).where(~is_kept).select(F.col("digest").alias(key)))
+        return attach(docs.withColumn(key, _digest()), rejected, [key], "left_anti").drop(key)
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
-        """`identify` for one batch."""
-        names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
-        lettered = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
-        if self.languages and lettered.any():
-            tokens = Words.of(texts.filter(lettered))
-            words = _letter_runs(tokens.distinct)
-            savings = np.array([tokens.total(words.total(row)) for row in self._word_savings(words.distinct)])
-            evidence = (savings - savings.max(axis=0)) / np.sqrt(np.maximum(tokens.total(words.count()), 1))
-            names[lettered] = np.array(self.languages, object)[savings.argmax(axis=0)]
-            scores[lettered] = 1 / np.exp(evidence).sum(axis=0)
-        return pa.StructArray.from_arrays([pa.array(names, pa.string()), scores], ["lang_pred", "score"])
-
-    def _word_savings(self, words: pa.Array) -> np.ndarray:
-        known, savings = self.levels[_WORD].look_up(words, len(self.languages))
-        unknown = np.flatnonzero(~known)
-        for length in range(len(self.levels) - 1, 0, -1):
-            if not len(unknown):
-                break
-            grams = character_grams(words.take(unknown), length)
-            known, gram_savings = self.levels[length].look_up(grams.distinct, len(self.languages))
-            n_known = grams.total(known)
-            savings[:, unknown] = [grams.total(row) / np.maximum(n_known, 1) for row in gram_savings]
-            unknown = unknown[n_known == 0]
-        return savings
+        """`identify` for a few texts that are in memory. It runs Spark jobs, so a task cannot call it."""
+        docs = self.features.sparkSession.createDataFrame(pa.table({"place": np.arange(len(texts)), "text": texts}))
+        found = self.identify(docs).drop("text").toArrow().sort_by("place").drop_columns("place")
+        return pa.StructArray.from_arrays([column.combine_chunks() for column in found.columns], found.column_names)
+
+    def _predictions(self, docs: DataFrame) -> DataFrame:
+        """The `digest` and `prediction` of each different text. Rows find theirs by the digest, and need no id."""
+        prepare_workers(docs.sparkSession)
+        languages, shared = self.languages, docs.sparkSession.sparkContext.broadcast(self.frequent)
+        texts = docs.select(_digest().alias("digest"), "text")
+        drafts = texts.mapInArrow(lambda batches: shared.value.drafts(batches), _DRAFTS)
+        drafts = store(drafts.withColumn("block", F.monotonically_increasing_id()))
+
+        # A block asks for each word once, so no word is a hot key of the join.
+        asked = drafts.select(F.col("block").alias("asker"), F.posexplode("others").alias("place", "word"))
+        savings = self._word_savings(asked.select("word").distinct(), shared)
+        found = store(asked.join(savings.hint("merge"), "word").drop("word"))
+        both = drafts.drop("others").groupBy("block").cogroup(found.groupBy("asker"))
+        decided = both.applyInArrow(lambda draft, own: _decide(draft, own, languages), _PREDICTIONS)
+        return store(decided.groupBy("digest").agg(F.max(F.struct("lang_pred", "score")).alias("prediction")))
+
+    def _word_savings(self, words: DataFrame, shared: Broadcast[_Frequent]) -> DataFrame:
+        """Each word's `savings`, in the order of the languages. A word of which no n-gram is known has no row."""
+        known = self.features.where(F.col("level") == _WORD).select(F.col("feature").alias("word"), "savings")
+        words = store(words.join(known.hint("merge"), "word", "left"))
+        unknown = words.where(F.col("savings").isNull()).select("word")
+        grams = unknown.mapInArrow(lambda batches: shared.value.backoff_grams(batches), _GRAMS)
+        grams = grams.join(self.features.where(F.col("level") != _WORD).hint("merge"), ["level", "feature"])
+
+        each = [F.coalesce(F.try_element_at("savings", F.lit(lang)), F.lit(0.0)) for lang in self.languages]
+        means = grams.groupBy("word", "level").agg(F.array(*map(F.avg, each)).cast("array<float>").alias("savings"))
+        backed_off = first_per_key(means, ["word"], [F.desc("level")]).drop("level")
+        own = words.dropna(subset="savings").withColumn("savings", F.array(*each).cast("array<float>"))
+        return own.unionByName(store(backed_off))

@@ -48,6 +48,17 @@ def test_the_score_follows_from_the_word_frequencies(spark):
     assert found == {"lang_pred": "x", "score": pytest.approx(1 / (1 + math.exp(-2 * math.log(3) / 2)))}
 
 
+def test_rare_words_and_grams_count_however_few_features_are_broadcast(spark):
+    examples = labelled(spark, [("lala " * 90 + "krz " * 3 + "krzkrz", "soft"), ("krz " * 60 + "quvwy", "hard")])
+    # A rare word, a word that is frequent in one language only, an unknown word with rare n-grams, and all three.
+    texts = pa.array(["krzkrz", "krz", "quvwyla", "krzkrz-quvwyla krz krzkrz"])
+    few, all_ = (LanguageIdentifier.train(examples, max_features=n).predict(texts) for n in (10, 10**6))
+    assert few.field("lang_pred").to_pylist() == ["soft", "hard", "hard", "soft"]
+    assert few.field("score")[1].as_py() == pytest.approx((60 / 61) / (60 / 61 + 3 / 94))
+    assert few.field("lang_pred") == all_.field("lang_pred")
+    assert few.field("score").to_pylist() == pytest.approx(all_.field("score").to_pylist())
+
+
 def test_odd_rows(spark, identifier):
     records = [(1, None), (2, ""), (3, "12 + 3\n"), (4, "雨が降る"), (None, "pft"), (None, "pft")]
     docs = with_clashing_columns(documents(spark, [*records, (5, prose(3, 200_000, HARD))]))
