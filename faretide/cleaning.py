@@ -61,6 +61,8 @@ BUSINESS_LIMITS = {
     "final_fare": Limits(Decimal(10), Decimal(3000)),
     "driver_eta_min": Limits(Decimal(0)),
 }
+# A Parquet row group cannot be split, so the typed rides are kept in files that a task can sort a few of.
+TYPED_ROWS_PER_FILE = 250_000
 
 
 def type_columns(raw: DataFrame, readers: Mapping[str, Reader] = RIDE_READERS) -> DataFrame:
@@ -122,7 +124,7 @@ class RideCleaning:
     @cached_property
     def typed(self) -> DataFrame:
         """The typed rides, stored because fences, medians and the result all read them."""
-        return materialize(typed_rides(self.raw, self.columns))
+        return materialize(typed_rides(self.raw, self.columns), maxRecordsPerFile=TYPED_ROWS_PER_FILE)
 
     @cached_property
     def fences(self) -> Mapping[str, Limits]:
@@ -154,7 +156,7 @@ class RideCleaning:
 
 
 def typed_rides(raw: DataFrame, columns: Sequence[str] = RIDE_COLUMNS) -> DataFrame:
-    """The chosen columns of the least raw row of each ride id, typed. This is cleaning's only wide shuffle."""
+    """The chosen columns of the least raw row of each ride id, typed."""
     # Rows are compared from left to right, so columns after the last chosen one cannot change the result.
     deciding = RIDE_COLUMNS[: max(map(RIDE_COLUMNS.index, columns)) + 1]
     return type_columns(dedup_by_key(raw.select(*deciding), "ride_id").select(*columns))

@@ -19,6 +19,7 @@ from faretide.operators.dedup import first_per_key
 from faretide.operators.imputation import fill_from_groups
 from faretide.operators.outliers import Limits, null_outside
 from faretide.operators.profiling import require_key
+from faretide.operators.sifting import sifted_join
 from faretide.schemas import RIDE_COLUMNS, RIDE_UPDATES, RIDES, TEXT, conform
 from faretide.slicers import EVERYTHING, Slice
 from faretide.sources.keyed import UPSERT, KeyedTable, Version
@@ -99,12 +100,12 @@ class FactTable:
         if strict:
             require_strictly_typed(raw)
         with scratch_scope(), self.store.commit(BUILD) as commit:
-            # Both sets of counts are taken on the side, while the rows are being written.
+            # Both sets of counts are taken on the side, by the first pass over their rows.
             staged, nulls, row_count = Observation(), Observation(), F.count("*").alias("rows")
             cleaning = RideCleaning(raw.observe(staged, row_count), limits=self.limits)
             filled = fill_from_groups(cleaning.fenced.observe(nulls, *null_counts()), cleaning.medians, "zone_type")
             order = ["request_timestamp", "ride_id"] if cluster_by_time else []
-            built = Version(self._table).with_parts(commit, filled.where(has_core_values()), order)
+            built = Version(self._table).with_parts(commit, filled.where(has_core_values()), order, scanned=True)
             clean_rows, medians = side_by_side(
                 self.spark,
                 lambda: require_key(built.read(), ["ride_id"]),
@@ -212,8 +213,7 @@ def _unusable(updates: DataFrame, fences: Mapping[str, Limits]) -> DataFrame:
 def _beating_stored_rides(candidates: DataFrame, table: Version) -> DataFrame:
     """The candidates that are new or newer than the `stored` ride, with their `change_type`."""
     # An update can move a ride from any date, so all dates are searched, but only in the few columns below.
-    # The stored candidates have a known size, so Spark can broadcast a small batch's ids.
-    touched = table.read(lambda rides: rides.join(candidates.select("ride_id"), "ride_id", "left_semi"))
+    touched = table.read(lambda rides: sifted_join(rides, candidates.select("ride_id"), ["ride_id"], "left_semi"))
     stored = F.struct(*SUPERSEDED_COLUMNS, "received_at", "update_id", "change_type").alias("stored")
     is_newer = F.struct("received_at", "update_id") > F.struct("stored.received_at", "stored.update_id")
     missed_the_build = F.col("stored").isNull() | (F.col("stored.change_type") == "inserted")

@@ -7,6 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from faretide.operators.sifting import sift
+from faretide.sources.scratch import materialize
+
+# Up to this many rows, sorting them all is quicker than first finding the keys that repeat.
+SORTED_WHOLE = 500_000
+
 
 def top_per_key(
     frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, rank: str = "rank"
@@ -31,6 +37,14 @@ def dedup_by_key(frame: DataFrame, key: str) -> DataFrame:
 
     The survivor is the least row, comparing columns from left to right with nulls last. Unlike
     `dropDuplicates`, this picks the same row after a retry or a change of partitioning.
+
+    Of a large table, the keys are counted first, and only the rows whose key may repeat are sorted and
+    shuffled. `frame` is read several times, and has to give the same rows each time.
     """
     order = [F.asc_nulls_last(name) for name in frame.columns if name != key] or [key]
-    return first_per_key(frame.where(F.col(key).isNotNull()), [key], order)
+    keyed = frame.where(F.col(key).isNotNull())
+    if frame.count() <= SORTED_WHOLE:
+        return first_per_key(keyed, [key], order)
+    repeated = keyed.groupBy(key).agg(F.count("*").alias("_rows")).where(F.col("_rows") > 1)
+    contested, single = sift(keyed, materialize(repeated.select(key)), [key])
+    return single.unionByName(first_per_key(contested, [key], order))

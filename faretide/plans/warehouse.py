@@ -12,6 +12,7 @@ from faretide.jobs import handoff, reports
 from faretide.jobs.fact import FactTable
 from faretide.jobs.imports import RIDE_FEED, FileImport
 from faretide.jobs.totals import DailyTotals
+from faretide.operators.sifting import sifted_join
 from faretide.plans.inputs import rides, staged_rides, supply_snapshots, zones
 from faretide.schemas import RIDE_COLUMNS
 from faretide.slicers import EVERYTHING, Slice
@@ -65,7 +66,7 @@ def refresh_fact_after_delivery(spark: SparkSession, data_dir: str) -> DataFrame
     fact.merge_from(data_dir)
     FileImport(spark, warehouse, RIDE_FEED).import_lines(read_table(spark, data_dir, "ride_csv_lines"))
     fact.refresh(staging)
-    refreshed = fact.rides_with_changes().drop("change_type").join(fact.gained_and_lost(), "ride_id", "left")
+    refreshed = sifted_join(fact.rides_with_changes().drop("change_type"), fact.gained_and_lost(), ["ride_id"], "left")
     return decimals_as_doubles(refreshed.fillna({"is_new": False}))
 
 

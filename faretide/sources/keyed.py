@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass, field, replace
 from functools import reduce
 
@@ -10,7 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faretide.operators.dedup import first_per_key
+from faretide.operators.sifting import sifted_join
 from faretide.sources.files import SharedPath
+from faretide.sources.partitioned import arranged_by
 from faretide.sources.scratch import Schema, inline_table
 from faretide.sources.store import Commit, Store
 
@@ -18,6 +21,8 @@ UPSERT = "upsert"
 _PART = "part"
 # `fold` rewrites stored rows only along with later changes of at least this share of their size.
 _WORTH_REWRITING = 0.5
+# Spark broadcasts the keys of overlays up to this size. Larger ones could make it shuffle every stored row.
+SMALL_OVERLAY_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -75,6 +80,10 @@ class KeyedTable:
         return {part for (part,) in rows.select(self.part.cast("string")).distinct().collect()}
 
 
+def _all_rows(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 @dataclass(frozen=True)
 class Version:
     """Which commit holds each part, the commits whose changes lie over them, and the parts that those touch."""
@@ -85,7 +94,7 @@ class Version:
     touched: Sequence[str] = ()
 
     def read(
-        self, only: Callable[[DataFrame], DataFrame] = lambda rows: rows, parts: Callable[[str], bool] = lambda _: True
+        self, only: Callable[[DataFrame], DataFrame] = _all_rows, parts: Callable[[str], bool] = lambda _: True
     ) -> DataFrame:
         """The rows of the `parts` that are asked for. The files of other parts are not opened.
 
@@ -99,15 +108,22 @@ class Version:
         versions = only(self._changes(self.overlays))
         newest = first_per_key(versions, keys, ["_age"]) if len(self.overlays) > 1 else versions
         changed = newest.drop("_age").where(self.table.part.cast("string").isin(touched))
-        unchanged = only(self._scan(touched & set(self.parts))).join(versions.select(*keys), keys, "left_anti")
+        stored, replaced = only(self._scan(touched & set(self.parts))), versions.select(*keys)
+        if only is _all_rows and sum(self._overlay_sizes()) > SMALL_OVERLAY_BYTES:
+            unchanged = sifted_join(stored, replaced, keys, "left_anti")
+        else:
+            unchanged = stored.join(replaced, keys, "left_anti")
         return settled.unionByName(changed).unionByName(unchanged)
 
-    def with_parts(self, commit: Commit, rows: DataFrame, order: Sequence[str] = ()) -> Version:
-        """Write whole parts into a commit, with each file's rows in `order`."""
+    def with_parts(self, commit: Commit, rows: DataFrame, order: Sequence[str] = (), scanned: bool = False) -> Version:
+        """Write whole parts into a commit, with each file's rows in `order`.
+
+        Rows that are `scanned` straight from stored files are shuffled only if their files would otherwise be small.
+        """
+        parted, folder = rows.withColumn(_PART, self.table.part.cast("string")), f"{commit.path}/rows"
         # Rebalancing gives each part few files, and spreads a very large part over several tasks.
-        parted = rows.withColumn(_PART, self.table.part.cast("string")).hint("rebalance", _PART)
-        folder = f"{commit.path}/rows"
-        parted.sortWithinPartitions(_PART, *order).write.parquet(folder, partitionBy=_PART)
+        with arranged_by(parted, _PART) if scanned else nullcontext(parted.hint("rebalance", _PART)) as arranged:
+            arranged.sortWithinPartitions(_PART, *order).write.parquet(folder, partitionBy=_PART)
         written = [name.partition("=")[2] for name in SharedPath(commit.spark, folder).names() if "=" in name]
         return replace(self, parts={**self.parts, **dict.fromkeys(written, commit.name)})
 
@@ -129,15 +145,17 @@ class Version:
 
     def layer_sizes(self) -> list[int]:
         """The stored bytes of each overlay, newest first, and then those of all touched parts together."""
-        store = self.table.store
-        overlays = ([f"{store.path}/{name}/changes"] for name in reversed(self.overlays))
-        layers = [*overlays, self._folders(set(self.touched) & set(self.parts))]
-        return [sum(SharedPath(store.spark, folder).size() for folder in layer) for layer in layers]
+        folders = self._folders(set(self.touched) & set(self.parts))
+        return [*self._overlay_sizes(), sum(SharedPath(self.table.store.spark, folder).size() for folder in folders)]
 
     def save(self, commit: Commit) -> None:
         """Make this the version that the commit publishes."""
         commit.write_note("layout", {"parts": self.parts, "overlays": self.overlays, "touched": self.touched})
 
+    def _overlay_sizes(self) -> list[int]:
+        store = self.table.store
+        return [SharedPath(store.spark, f"{store.path}/{name}/changes").size() for name in reversed(self.overlays)]
+
     def _changes(self, overlays: Sequence[str]) -> DataFrame:
         changes = (self.table.store.named(name).read("changes", self.table.schema) for name in overlays)
         return reduce(DataFrame.unionByName, (rows.withColumn("_age", F.lit(-n)) for n, rows in enumerate(changes)))

@@ -66,16 +66,16 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def write_and_read(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write a new Parquet table and return a DataFrame over the written files."""
-    frame.write.parquet(path, partitionBy=list(partition_by) or None)
+def write_and_read(frame: DataFrame, path: str, partition_by: Sequence[str] = (), **options: int) -> DataFrame:
+    """Write a new Parquet table, with the writer's `options`, and return a DataFrame over the written files."""
+    frame.write.options(**options).parquet(path, partitionBy=list(partition_by) or None)
     stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
     return stored.select(*frame.columns) if partition_by else stored
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute `frame` once, now, and cut its lineage."""
-    return write_and_read(frame, f"{new_folder(frame.sparkSession)}/rows")
+def materialize(frame: DataFrame, **options: int) -> DataFrame:
+    """Compute `frame` once, now, and cut its lineage. `options` go to the Parquet writer."""
+    return write_and_read(frame, f"{new_folder(frame.sparkSession)}/rows", **options)
 
 
 def inline(frame: DataFrame) -> DataFrame:
