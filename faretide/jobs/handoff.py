@@ -16,6 +16,7 @@ from faretide.functions.arithmetic import total
 from faretide.schemas import RIDE_COLUMNS, RIDES
 from faretide.sources.csv_files import read_csv, write_csv
 from faretide.sources.files import SharedPath
+from faretide.sources.partitioned import arranged_by
 from faretide.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -49,8 +50,8 @@ def export_rides_csv(rides: DataFrame, warehouse: str) -> DataFrame:
     dated = rides.select(*RIDE_COLUMNS, clock.request_date())
     with Store(spark, f"{warehouse}/fact_export_history").commit("export") as commit:
         folder = f"{commit.path}/csv"
-        # Rebalancing gives each date few files, and spreads a very large date over several tasks.
-        write_csv(dated.hint("rebalance", "request_date"), folder, ["request_date"])
+        with arranged_by(dated, "request_date") as arranged:
+            write_csv(arranged, folder, ["request_date"])
         exported = read_csv(spark, folder, StructType([*RIDES, dated.schema["request_date"]]))
         manifest = commit.write("manifest", _control_totals(exported))
         both = manifest.unionByName(_control_totals(dated)).groupBy(*manifest.columns).count()

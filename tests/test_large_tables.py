@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from faretide import cleaning
+from faretide.functions.arithmetic import decimals_as_doubles
+from faretide.jobs import handoff
 from faretide.jobs.fact import FactTable
 from faretide.operators import dedup, sifting
 from faretide.plans.catalog import PLANS, expected_sql
@@ -90,6 +92,15 @@ def test_a_task_sorts_a_bounded_number_of_rows_by_folder(spark, monkeypatch):
     assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
 
 
+def test_an_export_does_not_shuffle_rides_that_fill_their_files(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(partitioned, "LEAST_ROWS_PER_FILE", 30)
+    rides = materialize(cleaning.type_columns(rides_on(spark, [1] * 150 + [2] * 50)))
+    with recorded_writes() as written:
+        manifest = decimals_as_doubles(handoff.export_rides_csv(rides, warehouse))
+    assert "Exchange" not in physical_plan(written[0])
+    assert sorted(rows(manifest, "rides", "total_fare")) == [(50, 5_000), (150, 15_000)]
+
+
 @pytest.mark.parametrize("how", ["left", "left_anti", "left_semi"])
 def test_a_sifted_join_gives_the_rows_of_a_plain_one(spark, monkeypatch, how):
     monkeypatch.setattr(sifting, "SLOTS", 1)
