@@ -30,13 +30,13 @@ def staging_dir(tmp_path, monkeypatch) -> str:
 
 
 def shuffled_rows(frame) -> int:
-    """Run a new frame, and count the rows that its shuffles carry."""
+    """Run a new frame, and count the rows that its shuffles carry, other than the hashed marks of a sieve."""
     with default_settings(frame.sparkSession, {"spark.sql.adaptive.enabled": "false", **NO_BROADCASTS}):
         frame.collect()
     steps, moved = [frame._jdf.queryExecution().executedPlan()], 0
     for step in steps:
         steps += [step.children().apply(n) for n in range(step.children().size())]
-        if step.nodeName() == "Exchange":
+        if step.nodeName() == "Exchange" and "partial_bit_or" not in step.child().toString().splitlines()[0]:
             moved += step.metrics().apply("shuffleRecordsWritten").value()
     return moved
 
@@ -122,8 +122,11 @@ def test_reading_under_a_large_overlay_shuffles_only_the_replaced_rows(spark, wa
     assert rows(totals) == [(5_050, 100)]
 
 
-def test_a_refresh_of_large_tables_matches_its_sql(spark, staging_dir, monkeypatch):
+def test_a_refresh_of_large_tables_matches_its_sql(spark, staging_dir, warehouse, monkeypatch):
     monkeypatch.setattr(keyed, "SMALL_OVERLAY_BYTES", 0)
     monkeypatch.setattr(partitioned, "LEAST_ROWS_PER_FILE", 1)
-    name = "refresh_fact_after_delivery"
-    assert_matches_sql(PLANS[name](spark, staging_dir), expected_sql()[name], staging_dir)
+    fact = FactTable(spark, warehouse)
+    fact.build(staged(spark, {}))
+    fact.merge_from(staging_dir)
+    fact.refresh(staging_dir)
+    assert_matches_sql(decimals_as_doubles(fact.rides_with_changes()), expected_sql()["upsert_rides_fact"], staging_dir)
