@@ -26,7 +26,7 @@ from faretide.llm.parcels import PARCELS, Post, empty_parcel, gather, pack, unpa
 from faretide.llm.stages import freeing_shuffles, store
 from faretide.llm.trigram_shards import COMMON, END, FIRST_WORD, START, UNSEEN, Scorer, Shards, rare_figures
 from faretide.llm.words import Words, offsets_of
-from faretide.llm.workers import prepare_workers
+from faretide.llm.workers import prepare_workers, releasing_memory
 from faretide.operators.ordered import with_running_totals
 from faretide.sources.files import SharedPath
 from faretide.sources.scratch import new_folder, scratch_scope, write_and_read
@@ -131,7 +131,7 @@ class TrigramModel:
         spark, texts = docs.sparkSession, docs.select("text")
         prepare_workers(spark)
         with scratch_scope(), freeing_shuffles(spark):
-            counted = texts.mapInArrow(_count_words, "word string, count long")
+            counted = texts.mapInArrow(lambda own: releasing_memory(_count_words(own)), "word string, count long")
             word_counts = write_and_read(counted.groupBy("word").agg(F.sum("count").alias("count")), f"{folder}/words")
             vocabulary = Vocabulary.of(word_counts, max_words)
             rare_words = store(vocabulary.number_rare_words(word_counts))
@@ -225,7 +225,7 @@ def _encode(docs: DataFrame, vocabulary: Vocabulary, rare_words: DataFrame) -> D
     folder, shared, first_rare = new_folder(spark), spark.sparkContext.broadcast(vocabulary), len(vocabulary.counts)
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     with scratch_scope(), freeing_shuffles(spark):
-        drafts = texts.mapInArrow(lambda batches: (_draft(batch, shared.value) for batch in batches), _DRAFTS)
+        drafts = texts.mapInArrow(lambda own: releasing_memory(_draft(batch, shared.value) for batch in own), _DRAFTS)
         drafts = store(drafts.withColumn("block", F.monotonically_increasing_id()))
         asked = drafts.select(F.col("block").alias("asker"), F.posexplode("others").alias("place", "word"))
         found = asked.join(rare_words.hint("merge"), "word").drop("word")

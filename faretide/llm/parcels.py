@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from faretide.llm.words import run_starts
+from faretide.llm.words import offsets_of, run_starts
 
 PARCELS = "shard int, parcel binary"
 
@@ -46,14 +46,21 @@ def pack(columns: Sequence[np.ndarray]) -> bytes:
 
 def unpack(parcel: bytes) -> np.ndarray:
     """The columns that `pack` was given, as the rows of a matrix."""
-    read = io.BytesIO(parcel).read
-    columns = np.zeros(_HEADER.unpack(read(_HEADER.size)), "<i8")
+    return _unpack_into(np.zeros(_HEADER.unpack_from(parcel), "<i8"), parcel)
+
+
+def _unpack_into(columns: np.ndarray, parcel: bytes) -> np.ndarray:
+    """Fill a matrix of zeros that has the parcel's shape."""
+    read = io.BytesIO(parcel[_HEADER.size :]).read
     for column in columns:
         least, is_sorted, width = _COLUMN_HEADER.unpack(read(_COLUMN_HEADER.size))
         for plane in column.view(np.uint8).reshape(-1, 8).T[:width]:
             compressed = read(int.from_bytes(read(4), "little"))
             plane[:] = np.frombuffer(pa.decompress(compressed, len(column), _CODEC), np.uint8)
-        column[:] = least + (np.cumsum(column) if is_sorted else column)
+        if is_sorted and width:
+            np.cumsum(column, out=column)
+        if least:
+            column += least
     return columns
 
 
@@ -115,7 +122,12 @@ def empty_parcel(n_columns: int) -> bytes:
 
 
 def _opened(parcels: pa.RecordBatch | pa.Table) -> np.ndarray:
-    return np.hstack([unpack(parcel) for parcel in parcels["parcel"].to_pylist()])
+    packed = parcels["parcel"].to_pylist()
+    n_columns, lengths = zip(*map(_HEADER.unpack_from, packed))
+    columns = np.zeros((n_columns[0], sum(lengths)), "<i8")
+    for parcel, start, length in zip(packed, offsets_of(lengths), lengths):
+        _unpack_into(columns[:, start : start + length], parcel)
+    return columns
 
 
 def _relay(span: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

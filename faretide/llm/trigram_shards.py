@@ -35,6 +35,8 @@ from faretide.llm.words import offsets_of, run_starts
 START, END, UNSEEN, FIRST_WORD = range(4)
 # Ids below this are common. Any context with another word holds less than one part in this many of the tokens.
 COMMON = 512
+# Tokens that walk a trie together. A walk takes some thirty arrays of this length.
+WALK_TOKENS = 1 << 15
 
 
 def trigrams(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -74,6 +76,12 @@ def _ranks(numbers: np.ndarray) -> np.ndarray:
     return np.unique(numbers, return_inverse=True)[1]
 
 
+def _runs(*columns: np.ndarray) -> list[np.ndarray]:
+    """The columns with each run of equal rows reduced to one, and then the number of each row's run."""
+    starts = run_starts(*columns)
+    return [*(column[starts] for column in columns), np.cumsum(starts) - 1]
+
+
 def _route(*words: np.ndarray) -> np.ndarray:
     """A hash of each n-gram that is the same in every task. It only picks a shard, so collisions do no harm."""
     hashes = np.zeros(len(words[0]), np.uint64)
@@ -131,8 +139,10 @@ class Shards:
         A context is numbered `COMMON * u + v` if it is a common pair, and `COMMON ** 2 + v` if it is one word.
         """
         columns = contents(parcels)
-        (*context, _, _, partial), columns = columns[:, columns[3] == 0], columns[:, columns[3] > 0]
-        u, v, w, counts, divisors = columns = columns[:, np.argsort(_key(columns[1], columns[2], columns[0]))]
+        *context, partial = (columns[n][columns[3] == 0] for n in (0, 1, 4))
+        rows = np.flatnonzero(columns[3])
+        rows = rows[np.argsort(_key(*(columns[n][rows] for n in (1, 2, 0))))]
+        u, v, w, counts, divisors = columns = columns.take(rows, axis=1)
         new_word, new_pair = run_starts(v), run_starts(v, w)
         pair_of_row, pair_v, pair_w = np.cumsum(new_pair) - 1, v[new_pair], w[new_pair]
         pair_counts = np.bincount(pair_of_row, counts)
@@ -189,22 +199,30 @@ class Scorer:
     def answer(self, requests: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each block with tokens in a shard: the texts that those are from, and what they add to their scores."""
         for shard, parcels in by_shard(requests):
-            u, v, w, *figures, texts, blocks = contents(parcels)
-            blocks, block_of_token = np.unique(blocks, return_inverse=True)
-            keys, scores = _sum_by(block_of_token << 32 | texts, self._log_terms(shard, u, v, w, figures))
-            offsets = np.searchsorted(keys, np.arange(len(blocks) + 1) << 32).astype(np.int32)
-            texts = pa.ListArray.from_arrays(offsets, keys.astype(np.int32))
-            scores = pa.ListArray.from_arrays(offsets, scores.astype(np.float32))
-            yield pa.record_batch({"block": blocks, "texts": texts, "scores": scores})
-
-    def _log_terms(self, shard: int, u: np.ndarray, v: np.ndarray, w: np.ndarray, figures: list) -> np.ndarray:
-        levels = split_sections(map_file(f"{self.shards.folder}/{self.shards.file_name(shard)}"))
-        first, second, third = map(TrieLevel, levels)
-        words, which = np.unique(v, return_inverse=True)
-        pairs = second.find(first.find(np.zeros_like(words), words)[which], w)
-        discounted = 10 ** second.value(0, pairs, -np.inf)
-        log_backoffs = second.value(1, np.where(w == END, -1, pairs), 0.0)
-        boosts = 10 ** third.value(0, third.find(np.where(v == START, -1, pairs), u), -np.inf)
+            yield self._answer_from(shard, contents(parcels))
+
+    def _answer_from(self, shard: int, tokens: np.ndarray) -> pa.RecordBatch:
+        sections = split_sections(map_file(f"{self.shards.folder}/{self.shards.file_name(shard)}"))
+        levels, (u, v, w, *figures, texts, block_of_token) = list(map(TrieLevel, sections)), tokens
+        # In the order of the trie, tokens that share a path walk it once, and each walk stays in one region.
+        order, terms = np.argsort(_key(v, w)), np.empty(len(w))
+        for own in np.split(order, range(WALK_TOKENS, len(order), WALK_TOKENS)):
+            terms[own] = self._log_terms(levels, u[own], v[own], w[own], [figure[own] for figure in figures])
+        blocks = np.unique(_runs(block_of_token)[0])
+        keys, scores = _sum_by(np.searchsorted(blocks, block_of_token) << 32 | texts, terms)
+        offsets = np.searchsorted(keys, np.arange(len(blocks) + 1) << 32).astype(np.int32)
+        texts = pa.ListArray.from_arrays(offsets, keys.astype(np.int32))
+        scores = pa.ListArray.from_arrays(offsets, scores.astype(np.float32))
+        return pa.record_batch({"block": blocks, "texts": texts, "scores": scores})
+
+    def _log_terms(self, levels: list, u: np.ndarray, v: np.ndarray, w: np.ndarray, figures: list) -> np.ndarray:
+        first, second, third = levels
+        pair_v, pair_w, pair_of_token = _runs(v, w)
+        words, word_of_pair = _runs(pair_v)
+        pairs = second.find(first.find(np.zeros_like(words), words)[word_of_pair], pair_w)
+        discounted = (10 ** second.value(0, pairs, -np.inf))[pair_of_token]
+        log_backoffs = second.value(1, np.where(pair_w == END, -1, pairs), 0.0)[pair_of_token]
+        boosts = 10 ** third.value(0, third.find(np.where(pair_v == START, -1, pairs)[pair_of_token], u), -np.inf)
         common = _both_common(u, v)
         boosts[common] /= np.maximum(self.followers[COMMON * u[common] + v[common]], 1)
 

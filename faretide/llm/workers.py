@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import io
 import zipfile
+from collections.abc import Iterator
 from importlib.resources import files
 from weakref import WeakSet
 
+import pyarrow as pa
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
@@ -35,6 +37,22 @@ def prepare_workers(spark: SparkSession) -> None:
         _supplied.add(spark.sparkContext)
 
 
+def releasing_memory(results: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's lazy `results`, with the worker's freed memory handed back to the system before and after them.
+
+    Workers outlive their tasks. Arrow and NumPy each keep what they have freed, and cannot use the other's.
+    """
+    _release_memory()
+    yield from results
+    _release_memory()
+
+
+def _release_memory() -> None:
+    # The system pool is the C heap, which NumPy uses too.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def _zipped(package: str) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:

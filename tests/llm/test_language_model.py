@@ -1,10 +1,12 @@
 """Elias-Fano sequences, tries and parcels against NumPy, and the trigram model against dictionaries."""
 
 import math
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -138,3 +140,26 @@ def test_the_query_matches_a_plain_model_and_beats_unigrams_on_held_out_texts(sp
     assert not texts and {row.doc_id for row in scored if row.held_out} == held_out
     assert {row.train_tokens for row in scored} == {plain.unigrams.total()}
     assert sum(row.score - row.base_score for row in scored if row.held_out) > 0
+
+
+def test_answering_takes_little_more_memory_than_the_requests_and_ignores_how_walks_are_cut(tmp_path, monkeypatch):
+    n_tokens, n_ids = 400_000, 5_000
+    ids = np.random.default_rng(0).integers(trigram_shards.FIRST_WORD, n_ids, n_tokens)
+    ids[199::200] = trigram_shards.END
+    shards = trigram_shards.Shards(tmp_path.as_uri(), Post(1), 0.75, 0.9)
+    shards.write_trie(shards.count_followers(shards.count_trigrams(ids)))
+    counts, followers = np.bincount(ids), np.ones(trigram_shards.COMMON**2 + n_ids, np.int64)
+    scorer = trigram_shards.Scorer(shards, counts, counts + 0.5, n_tokens + n_ids / 2, followers)
+    block = pa.record_batch({"block": [7], "ids": [pack([ids])], "rare": [pack([ids[:0]] * 3)]})
+    requests = list(shards.requests([block]))
+
+    tracemalloc.start()
+    try:
+        answers = list(scorer.answer(requests))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 170 * n_tokens
+
+    monkeypatch.setattr(trigram_shards, "WALK_TOKENS", n_tokens)
+    assert list(scorer.answer(requests)) == answers
