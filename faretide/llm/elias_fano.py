@@ -15,6 +15,8 @@ from faretide.llm.words import offsets_of
 _WORD = np.dtype("<u8")
 # For each byte, the places of its set bits in order.
 _SET_BITS = np.argsort(~np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], 1, bitorder="little"), 1, "stable")
+# With this many queries to a word of the bit vector, listing its set bits is cheaper than a search for each.
+_DENSE_QUERIES = 2
 
 
 def join_sections(sections: Sequence[np.ndarray]) -> np.ndarray:
@@ -69,18 +71,31 @@ class EliasFano:
 
     def successor(self, targets: np.ndarray) -> np.ndarray:
         """For each target, the place of the first number that is not less; the length if there is none."""
+        return self.search(targets)[0]
+
+    def search(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each target's `successor`, and whether the number there equals it."""
         reachable = np.minimum(targets, self._last)
         high, low = reachable >> self._low_bits, reachable & self._low_mask
         # The numbers with these high bits lie between two consecutive zeros. Bisect their low bits.
         first = np.where(high > 0, self._select(np.maximum(high - 1, 0), ones=False) - high + 1, 0)
         end = self._select(high, ones=False) - high
-        open_ = np.flatnonzero(first < end)
-        while len(open_):
-            middle = (first[open_] + end[open_]) >> 1
-            below = self._low_part(middle) < low[open_]
-            first[open_[below]], end[open_[~below]] = middle[below] + 1, middle[~below]
-            open_ = open_[first[open_] < end[open_]]
-        return np.where(targets > self._last, self._length, first)
+        places = np.where(targets > self._last, self._length, self._bisect(first, end, low))
+        return places, (places < end) & (self._low_part(places) == low)
+
+    def _bisect(self, first: np.ndarray, end: np.ndarray, low: np.ndarray) -> np.ndarray:
+        """The first place of each range whose low bits are not less than `low`, or else its end."""
+        # With the longest ranges in front, those that need a step of a given size are always a prefix.
+        n_steps = np.frexp(end - first)[1].astype(np.int8)
+        order = np.argsort(-n_steps, kind="stable")
+        below, last, low = first[order] - 1, end[order] - 1, low[order]
+        for step in reversed(range(n_steps.max(initial=0))):
+            own = slice(np.count_nonzero(n_steps > step))
+            probes = np.minimum(below[own] + (1 << step), last[own])
+            below[own] += (probes - below[own]) * (self._low_part(probes) < low[own])
+        places = np.empty_like(below)
+        places[order] = below + 1
+        return places
 
     def _low_part(self, places: np.ndarray) -> np.ndarray:
         bits = places * self._low_bits
@@ -89,6 +104,12 @@ class EliasFano:
     def _select(self, ranks: np.ndarray, ones: bool) -> np.ndarray:
         """Where in the bit vector the one, or the zero, of each rank lies."""
         before = self._ones_before if ones else self._zeros_before
+        if len(ranks):
+            first, last = np.searchsorted(before, [ranks.min(), ranks.max()], "right") - 1
+            if len(ranks) >= _DENSE_QUERIES * (last - first + 1):
+                words = self._high[first : last + 1]
+                bits = np.unpackbits((words if ones else ~words).view(np.uint8), bitorder="little")
+                return 64 * first + np.flatnonzero(bits.view(bool)).take(ranks - before[first])
         index = np.searchsorted(before, ranks, "right") - 1
         words = self._high[index] if ones else ~self._high[index]
         ranks, skipped = (ranks - before[index]).astype(np.uint8), np.zeros(len(index), np.uint8)
@@ -129,8 +150,8 @@ class TrieLevel:
         base, last = (self._words[self._pointers[distinct + side]][which] for side in (0, 1))
         targets = base + words[asked] + 1
         asked, targets = asked[targets <= last], targets[targets <= last]
-        places = self._words.successor(targets)
-        nodes[asked] = np.where(self._words[places] == targets, places - 1, -1)
+        places, is_found = self._words.search(targets)
+        nodes[asked] = np.where(is_found, places - 1, -1)
         return nodes
 
     def value(self, column: int, nodes: np.ndarray, absent: float) -> np.ndarray:

@@ -10,6 +10,7 @@ import struct
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,13 +34,13 @@ def pack(columns: Sequence[np.ndarray]) -> bytes:
     parts = [_HEADER.pack(len(columns), len(columns[0]))]
     for column in columns:
         least = int(column.min()) if len(column) else 0
-        steps = np.diff(column, prepend=least)
-        is_sorted = bool((steps >= 0).all())
-        values = np.ascontiguousarray(steps if is_sorted else column - least, "<i8")
+        values, is_sorted = column - least, bool((column[1:] >= column[:-1]).all())
+        if is_sorted:
+            np.subtract(column[1:], column[:-1], out=values[1:])
         width = (int(values.max(initial=0)).bit_length() + 7) // 8
         parts.append(_COLUMN_HEADER.pack(least, is_sorted, width))
-        for plane in values.view(np.uint8).reshape(-1, 8).T[:width]:
-            compressed = pa.compress(plane.tobytes(), _CODEC, asbytes=True)
+        for shift in range(0, 8 * width, 8):
+            compressed = pa.compress((values >> shift).astype(np.uint8), _CODEC, asbytes=True)
             parts += [len(compressed).to_bytes(4, "little"), compressed]
     return b"".join(parts)
 
@@ -138,9 +139,15 @@ def _relay(span: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 def _address(shards: np.ndarray, columns: Sequence[np.ndarray], span: int) -> pa.RecordBatch:
     """One parcel for each range of `span` shards. Its first column says how far into the range each value goes."""
-    ranges, further = np.divmod(shards, span)
-    order = np.argsort(ranges.astype(np.min_scalar_type(ranges.max(initial=0))), kind="stable")
+    ranges, further = map(_narrowed, np.divmod(shards, span))
+    order = np.argsort(ranges, kind="stable")
     starts = np.flatnonzero(run_starts(ranges[order]))
-    parcels = [pack([column[rows] for column in (further, *columns)]) for rows in np.split(order, starts)[1:]]
-    first_shards = (ranges[order[starts]] * span).astype(np.int32)
+    columns = [_narrowed(column).take(order) for column in (further, *columns)]
+    parcels = [pack([column[start:end] for column in columns]) for start, end in pairwise([*starts, len(order)])]
+    first_shards = ranges[order[starts]].astype(np.int32) * span
     return pa.record_batch({"shard": first_shards, "parcel": pa.array(parcels, pa.binary())})
+
+
+def _narrowed(column: np.ndarray) -> np.ndarray:
+    """Non-negative integers in the smallest type that holds them, so that more of them fit the processor's cache."""
+    return column.astype(np.min_scalar_type(column.max(initial=0)))

@@ -20,7 +20,7 @@ c(v), followers(v) and P(w) are replicated for the frequent words. For a rare wo
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -68,6 +68,35 @@ def _key(keys: np.ndarray, *further: np.ndarray) -> np.ndarray:
     return keys
 
 
+def _order(*columns: np.ndarray) -> np.ndarray:
+    """The stable order of the rows of some columns of non-negative integers, however wide they are.
+
+    NumPy sorts numbers much faster than it finds their order, so each number carries its row's place in its low
+    bits. The columns' bits that do not fit beside it are sorted in further passes, the least significant first.
+    """
+    places = np.arange(len(columns[0]))
+    place_bits, order = _bits(places), None
+    for keys in _digits(columns, 63 - place_bits):
+        keys = (keys if order is None else keys.take(order)) << place_bits | places
+        keys.sort()
+        keys &= (1 << place_bits) - 1
+        order = keys if order is None else order.take(keys)
+    return order
+
+
+def _digits(columns: Sequence[np.ndarray], width: int) -> Iterator[np.ndarray]:
+    """Each row's numbers written side by side, and cut from the right into pieces of `width` bits."""
+    digit, used = np.zeros(len(columns[0]), np.int64), 0
+    for column in reversed(columns):
+        bits = _bits(column)
+        while bits > (free := width - used):
+            yield digit | (column & (1 << free) - 1) << used
+            digit, used, column, bits = np.zeros_like(digit), 0, column >> free, bits - free
+        digit |= column << used
+        used += bits
+    yield digit
+
+
 def _bits(numbers: np.ndarray) -> int:
     return int(numbers.max(initial=0)).bit_length()
 
@@ -92,10 +121,10 @@ def _route(*words: np.ndarray) -> np.ndarray:
 
 def _add_up(u: np.ndarray, v: np.ndarray, w: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
     """The different trigrams in order, and the sum of the counts of each."""
-    keys = _key(u, v, w)
-    order = np.argsort(keys)
-    starts = np.flatnonzero(run_starts(keys[order]))
-    return [*(word[order[starts]] for word in (u, v, w)), np.add.reduceat(counts[order], starts)]
+    order = _order(u, v, w)
+    words = [word.take(order) for word in (u, v, w)]
+    starts = np.flatnonzero(run_starts(*words))
+    return [*(word[starts] for word in words), np.add.reduceat(counts.take(order), starts)]
 
 
 def _both_common(u: np.ndarray, v: np.ndarray) -> np.ndarray:
@@ -103,8 +132,9 @@ def _both_common(u: np.ndarray, v: np.ndarray) -> np.ndarray:
 
 
 def _sum_by(keys: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    distinct, which = np.unique(keys, return_inverse=True)
-    return distinct, np.bincount(which, amounts).astype(amounts.dtype)
+    order = _order(keys)
+    distinct, which = _runs(keys.take(order))
+    return distinct, np.bincount(which, amounts.take(order)).astype(amounts.dtype)
 
 
 @dataclass(frozen=True)
@@ -141,7 +171,7 @@ class Shards:
         columns = contents(parcels)
         *context, partial = (columns[n][columns[3] == 0] for n in (0, 1, 4))
         rows = np.flatnonzero(columns[3])
-        rows = rows[np.argsort(_key(*(columns[n][rows] for n in (1, 2, 0))))]
+        rows = rows[_order(*(columns[n][rows] for n in (1, 2, 0)))]
         u, v, w, counts, divisors = columns = columns.take(rows, axis=1)
         new_word, new_pair = run_starts(v), run_starts(v, w)
         pair_of_row, pair_v, pair_w = np.cumsum(new_pair) - 1, v[new_pair], w[new_pair]
@@ -175,8 +205,8 @@ class Shards:
         for batch in blocks:
             for block, ids, rare in zip(*(batch[name].to_pylist() for name in ("block", "ids", "rare"))):
                 (u, v, w), rare = trigrams(unpack(ids)[0]), unpack(rare)
-                texts, order = offsets_of(w == END)[:-1], np.argsort(_key(v, w, u))
-                u, v, w, texts = (column[order] for column in (u, v, w, texts))
+                texts, order = offsets_of(w == END)[:-1], _order(v, w, u)
+                u, v, w, texts = (column.take(order) for column in (u, v, w, texts))
                 figures = *rare_figures(v, rare), rare_figures(w, rare)[0]
                 yield self.post.send(_route(v, w), [u, v, w, *figures, texts, np.full(len(w), block)])
 
@@ -205,7 +235,7 @@ class Scorer:
         sections = split_sections(map_file(f"{self.shards.folder}/{self.shards.file_name(shard)}"))
         levels, (u, v, w, *figures, texts, block_of_token) = list(map(TrieLevel, sections)), tokens
         # In the order of the trie, tokens that share a path walk it once, and each walk stays in one region.
-        order, terms = np.argsort(_key(v, w)), np.empty(len(w))
+        order, terms = _order(v, w), np.empty(len(w))
         for own in np.split(order, range(WALK_TOKENS, len(order), WALK_TOKENS)):
             terms[own] = self._log_terms(levels, u[own], v[own], w[own], [figure[own] for figure in figures])
         blocks = np.unique(_runs(block_of_token)[0])

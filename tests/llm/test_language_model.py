@@ -163,3 +163,43 @@ def test_answering_takes_little_more_memory_than_the_requests_and_ignores_how_wa
 
     monkeypatch.setattr(trigram_shards, "WALK_TOKENS", n_tokens)
     assert list(scorer.answer(requests)) == answers
+
+
+def test_a_dense_walk_searches_the_bit_vector_twice_per_parent_and_not_per_node(monkeypatch):
+    parents, words = np.divmod(np.arange(0, 60_000, 3), 100)
+    level = TrieLevel(TrieLevel.encode(parents, 600, words))
+    searched, search = [], np.searchsorted
+
+    def counting_search(numbers, targets, *side):
+        searched.append(len(targets))
+        return search(numbers, targets, *side)
+
+    monkeypatch.setattr(np, "searchsorted", counting_search)
+    assert level.find(parents, words).tolist() == list(range(len(words)))
+    assert sum(searched) < 2 * 600 + 20
+
+
+@pytest.mark.parametrize("n_targets", [3, 30_000])
+def test_sparse_and_dense_searches_tell_which_targets_are_present(n_targets):
+    random = np.random.default_rng(2)
+    numbers = np.sort(np.append(random.integers(0, 1 << 30, 5_000), random.integers(0, 4_000, 3_000)))
+    targets = random.choice(numbers, n_targets) + random.integers(0, 2, n_targets)
+    places, is_found = EliasFano(EliasFano.encode(numbers)).search(targets)
+    assert places.tolist() == np.searchsorted(numbers, targets).tolist()
+    assert is_found.tolist() == np.isin(targets, numbers).tolist()
+
+
+@given(NUMBERS)
+def test_rows_of_any_width_are_ordered_stably(numbers):
+    wide = np.array(numbers, np.int64)
+    columns = [wide % 3, wide, wide[::-1]]
+    assert trigram_shards._order(*columns).tolist() == np.lexsort(columns[::-1]).tolist()
+
+
+@given(NUMBERS)
+def test_values_of_any_width_reach_their_shards_in_order(numbers):
+    keys, post = np.arange(len(numbers) + 1), Post(300)
+    values, order = np.array([0, *numbers], np.int64), np.argsort(post.shard_of(keys), kind="stable")
+    parcels = post.send(keys, [keys, values])
+    assert parcels["shard"].to_pylist() == np.unique(post.shard_of(keys)).tolist()
+    assert contents(parcels).tolist() == [keys[order].tolist(), values[order].tolist()]
