@@ -56,8 +56,8 @@ def sum_up(rides: DataFrame, key_sets: Sequence[Keys]) -> dict[Keys, DataFrame]:
     banded = tallied(rides).withColumn("surge_band", SIX_BANDS.label())
     banded = banded.withColumn("surge_multiplier", SIX_BANDS.lower_edge())
     sums = [F.sum(name).alias(name) for name in _measures(rides)]
-    finest = banded.groupBy(*keys).agg(*sums)
-    summed = finest.groupingSets(key_sets, *keys).agg(F.grouping_id().alias("left_out"), *sums)
+    # Each set is summed on its own. All keys together would leave nearly a row per ride to shuffle.
+    summed = banded.groupingSets(key_sets, *keys).agg(F.grouping_id().alias("left_out"), *sums)
     stored = write_and_read(summed, f"{new_folder(rides.sparkSession)}/rows", ["left_out"])
 
     def rows_of(key_set: Keys) -> DataFrame:

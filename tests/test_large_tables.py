@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from faretide import cleaning
+from faretide.analyses.tallies import sum_up
 from faretide.functions.arithmetic import decimals_as_doubles
 from faretide.jobs import handoff
 from faretide.jobs.fact import FactTable
@@ -130,3 +131,13 @@ def test_a_refresh_of_large_tables_matches_its_sql(spark, staging_dir, warehouse
     fact.merge_from(staging_dir)
     fact.refresh(staging_dir)
     assert_matches_sql(decimals_as_doubles(fact.rides_with_changes()), expected_sql()["upsert_rides_fact"], staging_dir)
+
+
+def test_sums_by_several_keys_do_not_shuffle_their_combinations(spark):
+    times = [f"2025-03-03 {hour:02d}:00:00" for hour in range(20)]
+    raw = staged(spark, *({"city": f"City {n}", "request_timestamp": time} for n in range(20) for time in times))
+    rides = materialize(cleaning.type_columns(raw).coalesce(1))
+    with recorded_writes() as written:
+        sums = sum_up(rides, [("city",), ("hour_of_day",)])
+    assert shuffled_rows(written[0].select("*")) == 40
+    assert [rows(found, "requests", "fare_sum") for found in sums.values()] == [[(20, 2_000)] * 20] * 2
